@@ -83,3 +83,52 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     sc = spark.sparkContext
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(checkpoint_root(spark))
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``logsift`` importable in Python workers (once per Spark context).
+
+    Steps that run Python on executors (clustering, parameter extraction,
+    model calls) unpickle functions of this package there; the package is
+    zipped on the driver and distributed with ``addPyFile``.
+    """
+    import zipfile
+
+    sc = spark.sparkContext
+    key = sc.applicationId
+    if key in _SHIPPED:
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    out_dir = tempfile.mkdtemp(prefix="logsift-pyfiles-")
+    archive = os.path.join(out_dir, "logsift.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(pkg_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
+    sc.addPyFile(archive)
+    _SHIPPED.add(key)
+
+
+def _hadoop_path(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """True when the path exists on its file system (local, HDFS or object store)."""
+    p, fs = _hadoop_path(spark, path)
+    return bool(fs.exists(p))
+
+
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the entries directly inside a folder; empty when it does not exist."""
+    p, fs = _hadoop_path(spark, folder)
+    if not fs.exists(p):
+        return []
+    return [s.getPath().getName() for s in fs.listStatus(p)]
