@@ -38,10 +38,11 @@ def json_value(text: Column) -> Column:
     """VARIANT of the text when it is exactly one JSON value, else null."""
     t = strip_outer_space(text)
     arr = _parse(F.concat(F.lit("["), t, F.lit("]")))
-    wrapped = _parse(F.concat(F.lit('{"k":'), t, F.lit("}")))
     one = F.try_variant_get(arr, "$[1]", "variant").isNull() & F.try_variant_get(arr, "$[0]", "variant").isNotNull()
     first = F.try_variant_get(arr, "$[0]", "variant")
-    return F.when(wrapped.isNotNull() & one, first)
+    # Only a ']' can end the array wrapper early, so text without one needs no second parse.
+    closes_early = F.when(t.contains("]"), _parse(F.concat(F.lit('{"k":'), t, F.lit("}"))).isNull()).otherwise(False)
+    return F.when(one & ~closes_early, first)
 
 
 def json_object(text: Column) -> Column:

@@ -24,7 +24,7 @@ from __future__ import annotations
 import math
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logsift.config import WILDCARD, MiningConfig
@@ -56,18 +56,15 @@ def assign_blocks(lists: DataFrame, config: MiningConfig) -> DataFrame:
     """Add token_count, lead (after the fan-out cap) and salt to distinct token lists."""
     keyed = lists.where(F.size("tokens") > 0).select(
         "signature", "tokens", "count", F.size("tokens").cast("int").alias("token_count"),
-                         _lead_expr(F.col("tokens"), config.lead_tokens).alias("raw_lead"))
+        _lead_expr(F.col("tokens"), config.lead_tokens).alias("raw_lead"))
     lead_stats = (keyed.groupBy("token_count", F.col("raw_lead").alias("lead"))
                   .agg(F.sum("count").alias("lines"), F.count(F.lit(1)).alias("lists")))
-    mapping = capped_leads(lead_stats.select("token_count", "lead", "lines"), config.max_children)
-    block_sizes = (lead_stats.join(mapping, ["token_count", "lead"])
-                   .groupBy("token_count", "kept_lead").agg(F.sum("lists").alias("block_lists")))
-    salts = block_sizes.select(
-        "token_count", "kept_lead",
-        F.greatest(F.lit(1), F.ceil(F.col("block_lists") / F.lit(config.target_group_rows))).cast("long")
-        .alias("n_salts"))
-    leads = mapping.join(salts, ["token_count", "kept_lead"]).select(
-        "token_count", F.col("lead").alias("raw_lead"), "kept_lead", "n_salts")
+    capped = capped_leads(lead_stats, config.max_children)
+    block = Window.partitionBy("token_count", "kept_lead")
+    leads = (capped.withColumn("block_lists", F.sum("lists").over(block))
+             .select("token_count", F.col("lead").alias("raw_lead"), F.col("kept_lead"),
+                     F.greatest(F.lit(1), F.ceil(F.col("block_lists") / F.lit(config.target_group_rows)))
+                     .cast("long").alias("n_salts")))
     return (keyed.join(leads, ["token_count", "raw_lead"])
             .select("signature", "count", "token_count", F.col("kept_lead").alias("lead"),
                     F.pmod(F.xxhash64("signature"), F.col("n_salts")).alias("salt"), "n_salts"))

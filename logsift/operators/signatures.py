@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from logsift.config import DEFAULT_MASK_RULES, MASK_NAMES, WILDCARD, MiningConfig
 from logsift.functions import jsonvals as J
 from logsift.functions.fields import log_fields, utc_date
-from logsift.functions.masking import count_occurrences, mask_column, mask_token, signature_column, tokens_column
+from logsift.functions.masking import (count_occurrences, mask_column, mask_token, signature_column,
+                                       token_pattern, tokens_column)
 
 
 def with_signature(logs: DataFrame, config: MiningConfig = MiningConfig()) -> DataFrame:
@@ -143,36 +144,42 @@ def lead_token(tokens: Column) -> Column:
 
 
 def capped_leads(lead_stats: DataFrame, max_children: int) -> DataFrame:
-    """Map (token_count, lead) to the kept lead under the fan-out cap.
+    """Add ``kept_lead`` to (token_count, lead, lines, ...) rows under the fan-out cap.
 
     When a token count has more than ``max_children`` distinct leads, the
     ``max_children - 1`` non-wildcard leads with the most lines keep their value
-    (ties: smaller lead first) and all others share the wildcard.
-    ``lead_stats`` has token_count, lead, lines; returns token_count, lead, kept_lead.
+    (ties: smaller lead first) and all others share the wildcard.  The windows
+    run over one row per distinct lead of a token count.
     """
     per_count = Window.partitionBy("token_count")
-    ordered = per_count.orderBy(F.col("is_wild"), F.col("lines").desc(), F.col("lead"))
+    ordered = per_count.orderBy(F.col("_wild"), F.col("lines").desc(), F.col("lead"))
     ranked = (lead_stats
-              .withColumn("is_wild", F.col("lead") == WILDCARD)
-              .withColumn("n_leads", F.count(F.lit(1)).over(per_count))
-              .withColumn("pos", F.row_number().over(ordered)))
-    keep = (F.col("n_leads") <= max_children) | (~F.col("is_wild") & (F.col("pos") <= max_children - 1))
-    return ranked.select("token_count", "lead",
-                         F.when(keep, F.col("lead")).otherwise(F.lit(WILDCARD)).alias("kept_lead"))
+              .withColumn("_wild", F.col("lead") == WILDCARD)
+              .withColumn("_n_leads", F.count(F.lit(1)).over(per_count))
+              .withColumn("_pos", F.row_number().over(ordered)))
+    keep = (F.col("_n_leads") <= max_children) | (~F.col("_wild") & (F.col("_pos") <= max_children - 1))
+    return (ranked.withColumn("kept_lead", F.when(keep, F.col("lead")).otherwise(F.lit(WILDCARD)))
+            .drop("_wild", "_n_leads", "_pos"))
+
+
+def has_tokens(raw: Column, extra_delimiters: tuple[str, ...] = ("_",)) -> Column:
+    """True when the line yields at least one token (masks never add or remove delimiters)."""
+    return raw.rlike(token_pattern(extra_delimiters))
 
 
 def block_summary(logs: DataFrame, config: MiningConfig = MiningConfig()) -> DataFrame:
     """Lines and distinct token lists per mining block (token count, lead)."""
     masked = mask_column(F.col("raw"), config.mask_rules)
-    toks = logs.select(tokens_column(masked, config.extra_delimiters).alias("tokens"))
-    per_list = (toks.where(F.size("tokens") > 0)
-                .groupBy("tokens").agg(F.count(F.lit(1)).alias("lines"))
-                .select(F.size("tokens").cast("int").alias("token_count"),
-                        lead_token(F.col("tokens")).alias("lead"), "lines"))
-    lead_stats = per_list.groupBy("token_count", "lead").agg(F.sum("lines").alias("lines"),
-                                                             F.count(F.lit(1)).alias("lists"))
-    mapping = capped_leads(lead_stats.select("token_count", "lead", "lines"), config.max_children)
-    return (lead_stats.join(mapping, ["token_count", "lead"])
+    sig = signature_column(tokens_column(masked, config.extra_delimiters))
+    per_list = (logs.where(has_tokens(F.col("raw"), config.extra_delimiters))
+                .select(sig.alias("signature"))
+                .groupBy("signature").agg(F.count(F.lit(1)).alias("lines")))
+    first = F.split(F.col("signature"), " ", 2)
+    keyed = per_list.select((F.size(F.split(F.col("signature"), " ")).cast("int")).alias("token_count"),
+                            lead_token(first).alias("lead"), "lines")
+    lead_stats = keyed.groupBy("token_count", "lead").agg(F.sum("lines").alias("lines"),
+                                                          F.count(F.lit(1)).alias("lists"))
+    return (capped_leads(lead_stats, config.max_children)
             .groupBy("token_count", F.col("kept_lead").alias("lead"))
             .agg(F.sum("lines").cast("long").alias("lines"),
                  F.sum("lists").cast("long").alias("distinct_token_lists")))

@@ -17,9 +17,23 @@ SUMMARY_LINES = "summary_lines"    # lines of earlier job outputs
 MODEL_CALLS = "model_calls"        # recorded language-model calls
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the cluster has cores.
+
+    A table stored as one large file with a single row group is read by one
+    task, which would then run all per-line masking and parsing alone.  A scan
+    of many files already has enough splits and is returned unchanged, so the
+    extra shuffle only happens where it pays for itself.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     prepare_session(spark)
-    return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+    return spread(spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet"))
 
 
 def log_records(spark: SparkSession, tables_dir: str) -> DataFrame:
