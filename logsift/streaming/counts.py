@@ -49,6 +49,9 @@ def upsert_batch(changed: DataFrame, batch_id: int, table_root: str) -> None:
     spark = changed.sparkSession
     target = f"{table_root.rstrip('/')}/v={batch_id:012d}"
     if path_exists(spark, f"{target}/_SUCCESS"):
+        # Already written by an earlier attempt; the batch must still be consumed
+        # so the streaming state of this batch is committed.
+        changed.write.format("noop").mode("overwrite").save()
         return
     prev_path = latest_version(spark, table_root, before=batch_id)
     rows = changed.select("template", "count", "last_arrival")
