@@ -28,9 +28,6 @@ def decode_failed_records(errors: DataFrame, logs: DataFrame) -> DataFrame:
                     F.coalesce(F.col("_landed"), F.lit(False)).alias("landed_later")))
 
 
-DECODE_FAILED_RECORDS_SQL = None  # Base64 strictness differs between engines; tested against Python instead.
-
-
 def failed_record_summary(errors: DataFrame, logs: DataFrame) -> DataFrame:
     ids = landed_ids(logs).select(F.col("record_id").alias("_landed_id"))
     keyed = errors.select("error_type", "error_code", utc_date(F.col("arrival_ts")).alias("arrival_date"),
