@@ -155,3 +155,34 @@ def split_bad_lines(logs: DataFrame) -> tuple[DataFrame, DataFrame]:
 def quarantine_report(quarantined: DataFrame) -> DataFrame:
     return quarantined.select("record_id", "object_key", "line_no",
                               F.char_length("raw").cast("int").alias("chars"))
+
+
+def producer_volume(logs: DataFrame) -> DataFrame:
+    """Lines, bytes, records, active days and share of all lines per sending host.
+
+    Shows which producers dominate the stream (hot keys for every per-producer
+    aggregation) and whether their lines are plain text or JSON.
+    """
+    per = (logs.select("producer", "record_id", utf8_bytes(F.col("raw")).alias("nbytes"),
+                       utc_date(F.col("arrival_ts")).alias("d"),
+                       J.strip_outer_space(F.col("raw")).startswith("{").cast("long").alias("jsonish"))
+           .groupBy("producer")
+           .agg(F.count(F.lit(1)).alias("lines"), F.sum("nbytes").cast("long").alias("bytes"),
+                F.countDistinct("record_id").alias("records"), F.countDistinct("d").alias("active_days"),
+                F.sum("jsonish").cast("long").alias("json_lines")))
+    # One row holding the grand total, joined on a constant key.
+    total = per.agg(F.sum("lines").alias("_all")).withColumn("_k", F.lit(0))
+    return (per.withColumn("_k", F.lit(0)).join(F.broadcast(total), "_k")
+            .select("producer", "lines", "bytes", "records", "active_days", "json_lines",
+                    (F.col("lines") / F.col("_all")).alias("share")))
+
+
+PRODUCER_VOLUME_SQL = """
+SELECT producer, count(*) AS lines, CAST(sum(strlen(raw)) AS BIGINT) AS bytes,
+       count(DISTINCT record_id) AS records,
+       count(DISTINCT CAST(timezone('UTC', arrival_ts) AS DATE)) AS active_days,
+       count(*) FILTER (WHERE starts_with(trim(raw, E' \\t\\n\\r'), '{')) AS json_lines,
+       count(*) / sum(count(*)) OVER () AS share
+FROM log_records
+GROUP BY producer
+"""

@@ -99,3 +99,18 @@ def findings_history(lines: DataFrame) -> DataFrame:
                     J.long_field(v, "count").alias("count"), f["template"].alias("template"),
                     f["possibleRootCause"].alias("possibleRootCause"), f["impact"].alias("impact"),
                     f["relationships"].alias("relationships")))
+
+
+def template_count_trend(parsed: DataFrame) -> DataFrame:
+    """Count of every template in each earlier run, with the change since its previous run.
+
+    Runs re-count all data, so a template's count should only grow; a drop
+    means lines were lost or templates were re-mined differently.  The window
+    runs over one row per run of one template.
+    """
+    per_run = (parsed.where(F.col("template").isNotNull())
+               .groupBy("template", "run_ts").agg(F.max("count").alias("count")))
+    w = Window.partitionBy("template").orderBy("run_ts")
+    prev = F.lag("count").over(w)
+    return per_run.select("template", "run_ts", "count", (F.col("count") - prev).alias("change"),
+                          F.coalesce(F.col("count") < prev, F.lit(False)).alias("dropped"))

@@ -6,10 +6,7 @@ lazy DataFrame; nothing runs until the caller acts on it.
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from logsift.config import MiningConfig
 from logsift.operators import failed, landing, profiling, replies, signatures, summaries
@@ -49,6 +46,11 @@ def quarantine_bad_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return landing.quarantine_report(bad)
 
 
+def producer_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines, bytes and share of the stream per sending host."""
+    return landing.producer_volume(tables.log_records(spark, tables_dir))
+
+
 # --- payload fields -----------------------------------------------------------
 
 
@@ -143,6 +145,11 @@ def batch_summary_templates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return summaries.batch_templates(latest_template_counts(spark, tables_dir).select("template", "count"))
 
 
+def template_count_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each template's count per earlier run and its change since the previous run."""
+    return summaries.template_count_trend(parse_template_summaries(spark, tables_dir))
+
+
 def findings_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return summaries.findings_history(tables.summary_lines(spark, tables_dir))
 
@@ -177,6 +184,3 @@ def parse_action_replies(spark: SparkSession, tables_dir: str) -> DataFrame:
 def findings_with_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return replies.findings_with_counts(parse_analysis_replies(spark, tables_dir),
                                         latest_template_counts(spark, tables_dir))
-
-
-DEFAULT_STATS_DATE = date(2025, 6, 15)

@@ -18,6 +18,7 @@ CASES = [
     (reports.redelivered_records, landing.REDELIVERED_RECORDS_SQL),
     (reports.dedup_log_records, landing.DEDUP_LOG_RECORDS_SQL),
     (reports.failed_record_summary, failed.FAILED_RECORD_SUMMARY_SQL),
+    (reports.producer_volume, landing.PRODUCER_VOLUME_SQL),
 ]
 
 
