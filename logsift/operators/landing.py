@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from logsift.functions import jsonvals as J
 from logsift.functions.fields import log_fields, seconds_between, utc_date, utf8_bytes
+from logsift.session import materialize
 
 
 def landed_day_inventory(logs: DataFrame) -> DataFrame:
@@ -163,13 +164,14 @@ def producer_volume(logs: DataFrame) -> DataFrame:
     Shows which producers dominate the stream (hot keys for every per-producer
     aggregation) and whether their lines are plain text or JSON.
     """
-    per = (logs.select("producer", "record_id", utf8_bytes(F.col("raw")).alias("nbytes"),
-                       utc_date(F.col("arrival_ts")).alias("d"),
-                       J.strip_outer_space(F.col("raw")).startswith("{").cast("long").alias("jsonish"))
-           .groupBy("producer")
-           .agg(F.count(F.lit(1)).alias("lines"), F.sum("nbytes").cast("long").alias("bytes"),
-                F.countDistinct("record_id").alias("records"), F.countDistinct("d").alias("active_days"),
-                F.sum("jsonish").cast("long").alias("json_lines")))
+    per = materialize(
+        logs.select("producer", "record_id", utf8_bytes(F.col("raw")).alias("nbytes"),
+                    utc_date(F.col("arrival_ts")).alias("d"),
+                    J.strip_outer_space(F.col("raw")).startswith("{").cast("long").alias("jsonish"))
+        .groupBy("producer")
+        .agg(F.count(F.lit(1)).alias("lines"), F.sum("nbytes").cast("long").alias("bytes"),
+             F.countDistinct("record_id").alias("records"), F.countDistinct("d").alias("active_days"),
+             F.sum("jsonish").cast("long").alias("json_lines")))
     # One row holding the grand total, joined on a constant key.
     total = per.agg(F.sum("lines").alias("_all")).withColumn("_k", F.lit(0))
     return (per.withColumn("_k", F.lit(0)).join(F.broadcast(total), "_k")

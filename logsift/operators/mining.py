@@ -181,38 +181,29 @@ def mine_and_tag(lines: DataFrame, config: MiningConfig = MiningConfig(), raw_co
 
 def _online_miner(config: MiningConfig):
     sim_th, max_clusters, similarity = config.sim_th, config.max_clusters, config.similarity
-    max_children, n_lead = config.max_children, config.lead_tokens
-    rules, delims = config.mask_rules, config.extra_delimiters
+    max_children = config.max_children
 
-    import re
-
-    delim_re = re.compile("[" + "".join(re.escape(d) for d in delims) + r"\s]+")
-    compiled = [(re.compile(r.py_pattern), f"<:{r.name}:>") for r in rules]
-
-    def lead_of(tokens):
-        parts = [WILDCARD if any(ch.isdigit() and ch.isascii() for ch in t) else t for t in tokens[:n_lead]]
-        return " ".join(parts)
+    def lead_of(tokens, n_lead):
+        return " ".join(WILDCARD if any("0" <= ch <= "9" for ch in t) else t for t in tokens[:n_lead])
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values(["object_key", "line_no"], kind="mergesort")
         leads_seen: dict[int, set] = {}
         clusterers: dict[tuple, Clusterer] = {}
         out = []
-        for raw in pdf["raw"]:
+        for raw, sig in zip(pdf["raw"], pdf["signature"]):
             if raw is None:
                 out.append(None)
                 continue
-            text = raw
-            for pat, tok in compiled:
-                text = pat.sub(tok, text)
-            tokens = [t for t in delim_re.split(text) if t]
-            if not tokens:
+            if not sig:
                 out.append("")
                 continue
+            tokens = sig.split(" ")
             n = len(tokens)
-            lead = lead_of(tokens)
+            lead = lead_of(tokens, config.lead_tokens)
             seen = leads_seen.setdefault(n, set())
             if lead not in seen:
+                # The first max_children - 1 leads seen keep their own branch.
                 if lead != WILDCARD and len(seen - {WILDCARD}) >= max_children - 1:
                     lead = WILDCARD
                 seen.add(lead)
@@ -227,19 +218,22 @@ def _online_miner(config: MiningConfig):
     return run
 
 
-def tag_lines_online(lines: DataFrame, config: MiningConfig = MiningConfig(), shard_rows: int = 50000,
+def tag_lines_online(lines: DataFrame, config: MiningConfig = MiningConfig(), shard_rows: int = 20000,
                      total_rows: int | None = None) -> DataFrame:
     """Tag each line with its template as of its arrival, one miner per shard.
 
     A shard is a hash bucket of landed objects, read in (object_key, line_no)
     order; whole objects stay together, as when one task reads a set of files.
     Shards hold about ``shard_rows`` lines and the miner state is capped by
-    ``max_clusters``, so each task's memory stays bounded.
+    ``max_clusters``, so each task's memory stays bounded.  Masking and
+    tokenising run in the JVM; only the clustering runs in Python.
     """
     ship_package(lines.sparkSession)
     if total_rows is None:
         total_rows = lines.count()
     n_shards = max(1, math.ceil(total_rows / shard_rows))
+    masked = mask_column(F.col("raw"), config.mask_rules)
+    sig = signature_column(tokens_column(masked, config.extra_delimiters))
     sharded = lines.select(F.pmod(F.xxhash64("object_key"), F.lit(n_shards)).alias("shard"),
-                           "object_key", "line_no", "raw")
+                           "object_key", "line_no", "raw", sig.alias("signature"))
     return sharded.groupBy("shard").applyInPandas(_online_miner(config), _ONLINE_SCHEMA)

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from logsift.config import DEFAULT_MASK_RULES, MASK_NAMES, WILDCARD, MiningConfig
 from logsift.functions import jsonvals as J
 from logsift.functions.fields import log_fields, utc_date
+from logsift.session import materialize
 from logsift.functions.masking import (count_occurrences, mask_column, mask_token, signature_column,
                                        token_pattern, tokens_column)
 
@@ -68,9 +69,9 @@ def rank_by_count(counts: DataFrame, count_col: str, partition_cols: list[str] |
 
 
 def masked_template_counts(logs: DataFrame, config: MiningConfig = MiningConfig()) -> DataFrame:
-    counts = (with_signature(logs.select("raw"), config)
-              .groupBy(F.col("signature").alias("template"))
-              .agg(F.count(F.lit(1)).alias("count")))
+    counts = materialize(with_signature(logs.select("raw"), config)
+                         .groupBy(F.col("signature").alias("template"))
+                         .agg(F.count(F.lit(1)).alias("count")))
     return rank_by_count(counts, "count")
 
 
@@ -122,18 +123,18 @@ def _share_of_group(counts: DataFrame, group_col: str, lines_col: str = "lines")
 
 
 def masked_templates_per_service(logs: DataFrame, config: MiningConfig = MiningConfig()) -> DataFrame:
-    counts = (_service_and_signature(logs, config)
-              .groupBy("service", F.col("signature").alias("template"))
-              .agg(F.count(F.lit(1)).alias("lines")))
+    counts = materialize(_service_and_signature(logs, config)
+                         .groupBy("service", F.col("signature").alias("template"))
+                         .agg(F.count(F.lit(1)).alias("lines")))
     return _share_of_group(counts, "service")
 
 
 def error_templates_by_service(logs: DataFrame, config: MiningConfig = MiningConfig()) -> DataFrame:
     """Signatures of ERROR lines ranked within their service (ties share a rank)."""
-    counts = (_service_and_signature(logs, config)
-              .where(F.col("level") == "ERROR")
-              .groupBy("service", F.col("signature").alias("template"))
-              .agg(F.count(F.lit(1)).alias("lines")))
+    counts = materialize(_service_and_signature(logs, config)
+                         .where(F.col("level") == "ERROR")
+                         .groupBy("service", F.col("signature").alias("template"))
+                         .agg(F.count(F.lit(1)).alias("lines")))
     ranked = rank_by_count(counts, "lines", ["service"])
     return _share_of_group(ranked, "service").select("service", "template", "lines", "rank", "share")
 

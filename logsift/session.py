@@ -132,3 +132,14 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     if not fs.exists(p):
         return []
     return [s.getPath().getName() for s in fs.listStatus(p)]
+
+
+def materialize(df):
+    """Write an intermediate result once to the shared checkpoint folder and read it back.
+
+    Used where one aggregate feeds several branches of a plan (a rank and a
+    share, say): without it each branch would rescan and re-parse the input.
+    The checkpoint survives lost executors, unlike a cache.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

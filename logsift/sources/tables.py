@@ -20,14 +20,17 @@ MODEL_CALLS = "model_calls"        # recorded language-model calls
 def spread(df: DataFrame) -> DataFrame:
     """Spread a scan that yields fewer partitions than the cluster has cores.
 
-    A table stored as one large file with a single row group is read by one
-    task, which would then run all per-line masking and parsing alone.  A scan
-    of many files already has enough splits and is returned unchanged, so the
-    extra shuffle only happens where it pays for itself.
+    A table stored as one file with a single row group is read by one task,
+    which would then run all per-line masking and parsing alone.  Such a scan
+    is repartitioned and cached: the cache keeps Catalyst from pushing filters
+    (and the parsing inside them) back below the repartition, and later
+    queries of the session reuse it.  Only inputs with fewer splits than cores
+    take this path, so what is cached is small; a scan of many files is
+    returned unchanged.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
+        return df.repartition(cores).cache()
     return df
 
 
