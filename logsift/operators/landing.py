@@ -145,14 +145,18 @@ def split_bad_lines(logs: DataFrame) -> tuple[DataFrame, DataFrame]:
     A line is quarantined when, trimmed, it starts with '{' but is not exactly
     one JSON object.  Clean rows pass on unchanged with all their columns.
     """
-    trimmed = J.strip_outer_space(F.col("raw"))
-    bad = trimmed.startswith("{") & J.json_object(F.col("raw")).isNull()
-    flagged = logs.withColumn("_bad", bad)
+    flagged = flag_bad_lines(logs)
     clean = flagged.where(~F.col("_bad")).drop("_bad")
     quarantined = flagged.where(F.col("_bad")).drop("_bad")
     return clean, quarantined
 
 
+def flag_bad_lines(logs: DataFrame) -> DataFrame:
+    """Add ``_bad``: the line, trimmed, starts with '{' but is not exactly one JSON object."""
+    trimmed = J.strip_outer_space(F.col("raw"))
+    return logs.withColumn("_bad", trimmed.startswith("{") & J.json_object(F.col("raw")).isNull())
+
+
 def quarantine_report(quarantined: DataFrame) -> DataFrame:
     return quarantined.select("record_id", "object_key", "line_no",
                               F.char_length("raw").cast("int").alias("chars"))

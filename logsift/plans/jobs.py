@@ -158,7 +158,28 @@ def stats_for_date(spark: SparkSession, tables_dir: str, day: date = STATS_DATE)
     return parameters.stats_for_date(masked_template_stats(spark, tables_dir), day)
 
 
-# --- failed deliveries and triage labels --------------------------------------------
+# --- failed deliveries, quarantine and triage labels ---------------------------------
+
+
+def run_quarantine(logs: DataFrame, clean_path: str, quarantine_path: str) -> None:
+    """Write clean lines (all columns, unchanged) and quarantined lines to separate tables."""
+    from logsift.operators import landing
+
+    flagged = landing.flag_bad_lines(logs).persist()
+    try:
+        flagged.where(~F.col("_bad")).drop("_bad").write.mode("overwrite").parquet(clean_path)
+        flagged.where(F.col("_bad")).drop("_bad").write.mode("overwrite").parquet(quarantine_path)
+    finally:
+        flagged.unpersist()
+
+
+def quarantine_bad_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines that start like JSON but are not one valid JSON object, kept apart from clean lines."""
+    from logsift.operators import landing
+
+    work = new_work_dir(spark, "quarantine")
+    run_quarantine(tables.log_records(spark, tables_dir), f"{work}/clean", f"{work}/quarantine")
+    return landing.quarantine_report(spark.read.parquet(f"{work}/quarantine"))
 
 
 def write_landed_lines(lines: DataFrame, landed_root: str) -> None:

@@ -40,12 +40,6 @@ def late_line_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return landing.late_line_dates(tables.log_records(spark, tables_dir))
 
 
-def quarantine_bad_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Lines that start like JSON but are not one valid JSON object."""
-    _, bad = landing.split_bad_lines(tables.log_records(spark, tables_dir))
-    return landing.quarantine_report(bad)
-
-
 def producer_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines, bytes and share of the stream per sending host."""
     return landing.producer_volume(tables.log_records(spark, tables_dir))

@@ -9,7 +9,7 @@ import pytest
 
 import bruteforce as B
 from conftest import table_rows
-from logsift.plans import reports
+from logsift.plans import jobs, reports
 
 
 @pytest.fixture(scope="module")
@@ -103,7 +103,7 @@ def test_redelivered_records(spark, odd_dir, logs):
 
 
 def test_quarantine_bad_lines(spark, odd_dir, logs):
-    got = collect(reports.quarantine_bad_lines(spark, odd_dir), ["record_id", "object_key", "line_no", "chars"])
+    got = collect(jobs.quarantine_bad_lines(spark, odd_dir), ["record_id", "object_key", "line_no", "chars"])
     want = collections.Counter()
     for r in logs:
         t = B.ustrip(r["raw"])

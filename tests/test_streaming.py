@@ -41,7 +41,10 @@ def test_land_stream_exactly_once(spark, tmp_path):
     source, landed, ckpt = str(tmp_path / "src"), str(tmp_path / "landed"), str(tmp_path / "ckpt")
     parts = [_log_rows(0, 5), _log_rows(1, 4), _log_rows(2, 3)]
     expected = collections.Counter()
-    start = lambda s: landing.land_stream(s, landed, ckpt, available_now=True)
+
+    def start(stream):
+        return landing.land_stream(stream, landed, ckpt, available_now=True)
+
     for i, part in enumerate(parts):
         spark.createDataFrame(part, LOG_SCHEMA).coalesce(1).write.parquet(f"{source}/part={i}")
         for raw, ts in part:
@@ -59,7 +62,10 @@ def test_land_stream_exactly_once(spark, tmp_path):
 def test_incremental_counts_exactly_once(spark, tmp_path):
     source, table, ckpt = str(tmp_path / "src"), str(tmp_path / "table"), str(tmp_path / "ckpt")
     parts = [_log_rows(0, 6), _log_rows(3, 6)]
-    start = lambda s: counts.start_incremental_counts(s, table, ckpt, available_now=True)
+
+    def start(stream):
+        return counts.start_incremental_counts(stream, table, ckpt, available_now=True)
+
     every = []
     for i, part in enumerate(parts):
         spark.createDataFrame(part, LOG_SCHEMA).coalesce(1).write.parquet(f"{source}/part={i}")
@@ -99,3 +105,31 @@ def test_route_failed_records(spark, tmp_path):
     assert got == collections.Counter({("processing-failed", "2025", "06", "03", 1, None, None, None): 1,
                                        ("delivery-failed", "2025", "06", "04", 2, 2, "E1", "aGVsbG8K"): 2})
     assert not os.path.exists(os.path.join(root, "2025")), "nothing lands outside errors/"
+
+
+def test_rewriting_a_date_replaces_only_that_date(spark, tmp_path):
+    from logsift.plans import jobs
+
+    schema = "call_id long, run_ts timestamp, position int, template string, classification string"
+    d1, d2 = datetime(2025, 6, 1, 9), datetime(2025, 6, 2, 9)
+    first = spark.createDataFrame([(1, d1, 1, "a", "NOISE"), (2, d2, 1, "b", "IMPORTANT")], schema)
+    jobs.write_classifications(first, str(tmp_path))
+    jobs.write_classifications(first, str(tmp_path))
+    again = spark.createDataFrame([(3, d2, 1, "c", "SUSPICIOUS")], schema)
+    jobs.write_classifications(again, str(tmp_path))
+    back = spark.read.schema(jobs.CLASSIFICATION_SCHEMA).json(f"{tmp_path}/interesting")
+    got = sorted((r["date"], r["call_id"]) for r in back.collect())
+    assert got == [("2025-06-01", 1), ("2025-06-02", 3)]
+
+
+def test_quarantine_keeps_clean_rows_unchanged(spark, tmp_path):
+    from logsift.plans import jobs
+
+    # Lines made up for the test: valid JSON, truncated JSON, trailing junk, plain text, blank.
+    rows = [(1, '{"a": 1}'), (2, '{"a": 1'), (3, '{"a": 1} x'), (4, "plain text"), (5, "  "), (6, '{"a": [1]}]')]
+    df = spark.createDataFrame(rows, "record_id long, raw string")
+    jobs.run_quarantine(df, str(tmp_path / "clean"), str(tmp_path / "bad"))
+    clean = sorted(tuple(r) for r in spark.read.parquet(str(tmp_path / "clean")).collect())
+    bad = sorted(r["record_id"] for r in spark.read.parquet(str(tmp_path / "bad")).collect())
+    assert clean == [(1, '{"a": 1}'), (4, "plain text"), (5, "  ")]
+    assert bad == [2, 3, 6]
