@@ -97,7 +97,7 @@ class MiningConfig:
     mask_rules: tuple[MaskRule, ...] = field(default=DEFAULT_MASK_RULES)
     similarity: str = "positional"
     prefix_tokens: int | None = None
-    target_group_rows: int = 20000
+    target_group_rows: int = 5000
     merge_fan_in: int = 16
 
     @property

@@ -19,6 +19,7 @@ active templates (numpy), so one task handles tens of thousands of lines.
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 
 from logsift.config import WILDCARD
 
@@ -57,6 +58,20 @@ class Clusterer:
             out[i] = idx
         return out
 
+    def encode_all(self, token_lists) -> np.ndarray:
+        """Token ids of many equal-length lists at once (wildcards never equal anything)."""
+        flat = np.array([t for toks in token_lists for t in toks], dtype=object)
+        codes, uniques = pd.factorize(flat)
+        base = len(self.words)
+        for w in uniques:
+            self.vocab[w] = len(self.words)
+            self.words.append(w)
+        ids = codes.astype(np.int64) + base
+        wild = self.vocab.get(WILDCARD)
+        if wild is not None:
+            ids[ids == wild] = _OPEN
+        return ids.reshape(len(token_lists), self.length)
+
     def _grow(self) -> None:
         cap = self.templates.shape[0] * 2
         for name in ("templates", "wilds", "last_used", "active", "sizes"):
@@ -80,7 +95,10 @@ class Clusterer:
 
     def add(self, tokens, weight: int = 1) -> int:
         """Cluster one token list; returns the cluster index."""
-        x = self._ids(tokens)
+        return self.add_ids(self._ids(tokens), weight)
+
+    def add_ids(self, x: np.ndarray, weight: int = 1) -> int:
+        """Cluster one list given as token ids (see ``encode_all``)."""
         self.clock += 1
         idx = np.flatnonzero(self.active[: self.n])
         best = -1
@@ -132,5 +150,6 @@ def cluster_token_lists(token_lists, weights=None, sim_th=0.4, max_clusters=1024
         return [], []
     c = Clusterer(len(token_lists[0]), sim_th, max_clusters, similarity)
     weights = weights if weights is not None else [1] * len(token_lists)
-    assigned = [c.add(t, w) for t, w in zip(token_lists, weights)]
+    encoded = c.encode_all(token_lists)
+    assigned = [c.add_ids(x, w) for x, w in zip(encoded, weights)]
     return assigned, [c.template(i) for i in range(c.n)]

@@ -115,7 +115,11 @@ def mine_signatures(lines: DataFrame, config: MiningConfig = MiningConfig(), raw
                 .select("signature", F.col("signature").alias("template"), "count",
                         F.lit(0).alias("token_count"), F.lit(None).cast("string").alias("lead")))
     blocked = assign_blocks(lists, config)
+    # An explicit partition count keeps adaptive execution from folding the
+    # clustering groups into a few tasks; the groups are CPU-bound, not large.
+    parallel = 2 * lines.sparkSession.sparkContext.defaultParallelism
     local = (blocked.select("token_count", "lead", "salt", "signature", "count")
+             .repartition(parallel, "token_count", "lead", "salt")
              .groupBy("token_count", "lead", "salt")
              .applyInPandas(_local_clusters(config), _LOCAL_SCHEMA)).checkpoint()
     # The largest salt count decides how many merge levels run; one number reaches the driver.
