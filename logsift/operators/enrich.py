@@ -32,7 +32,7 @@ from pyspark.sql import types as T
 
 from logsift.operators.replies import MAX_ATTEMPTS, THROTTLE_MARK
 from logsift.operators.summaries import dense_index
-from logsift.session import ship_package
+from logsift.session import path_exists, ship_package
 
 CALLS_SCHEMA = T.StructType([
     T.StructField("call_id", T.LongType()), T.StructField("run_ts", T.TimestampType()),
@@ -125,6 +125,33 @@ def call_model(prompts: DataFrame, client_factory: Callable[[], Callable[[str],
             .mapInPandas(run, CALLS_SCHEMA))
 
 
+def call_model_once(prompts: DataFrame, client_factory: Callable[[], Callable[[str], str]], reply_store: str,
+                    concurrency: int = 8, **call_args) -> DataFrame:
+    """Like ``call_model``, but answered prompts are kept in ``reply_store`` and not sent again.
+
+    Each reply is appended to the store (Parquet) with the SHA-256 of its
+    prompt before anything parses it; a rerun, or a retried task, sends only
+    prompts without a stored reply that has a body.  Calls are still
+    at-least-once: a task lost after calling but before its write calls again.
+    """
+    spark = prompts.sparkSession
+    keyed = prompts.withColumn("prompt_hash", F.sha2(F.col("prompt"), 256))
+    if path_exists(spark, reply_store):
+        stored = spark.read.parquet(reply_store)
+        answered = stored.where(F.col("body").isNotNull()).select("prompt_hash").distinct()
+        todo = keyed.join(answered, "prompt_hash", "left_anti")
+    else:
+        todo = keyed
+    hashes = todo.select("call_id", "prompt_hash")
+    fresh = call_model(todo, client_factory, concurrency, **call_args).join(hashes, "call_id")
+    fresh.write.mode("append").parquet(reply_store)
+    stored = spark.read.parquet(reply_store)
+    latest = (stored.groupBy("prompt_hash")
+              .agg(F.max_by(F.struct(*CALLS_SCHEMA.fieldNames()), F.col("body").isNotNull()).alias("r")))
+    return (keyed.select("call_id", "prompt_hash").join(latest, "prompt_hash")
+            .select("call_id", "r.run_ts", "r.kind", "r.templates", "r.attempt_errors", "r.body"))
+
+
 # --- an offline client ---------------------------------------------------------------
 
 

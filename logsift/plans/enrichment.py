@@ -37,15 +37,20 @@ def _template_batches(spark: SparkSession, tables_dir: str, batch_size: int = 5)
 
 
 def analyze_templates(batches: DataFrame, latest: DataFrame, client_factory=enrich.rule_based_client,
-                      concurrency: int = 8, **call_args) -> tuple[DataFrame, DataFrame]:
+                      concurrency: int = 8, reply_store: str | None = None,
+                      **call_args) -> tuple[DataFrame, DataFrame]:
     """(findings, calls) for template batches (template, count, batch_id, position).
 
     Each finding's ``count`` is the template's true count from ``latest``;
-    the model's own figure stays in ``reported_count``.
+    the model's own figure stays in ``reported_count``.  With ``reply_store``,
+    prompts answered by an earlier run are not sent again.
     """
     lines = batches.withColumn("line", F.to_json(F.struct("template", "count")))
     prompts = enrich.build_prompts(lines, "analysis", "line")
-    calls = enrich.call_model(prompts, client_factory, concurrency, **call_args).checkpoint()
+    if reply_store:
+        calls = enrich.call_model_once(prompts, client_factory, reply_store, concurrency, **call_args).checkpoint()
+    else:
+        calls = enrich.call_model(prompts, client_factory, concurrency, **call_args).checkpoint()
     findings = replies.parse_analysis_replies(calls)
     counted = replies.findings_with_counts(findings, latest)
     full = findings.join(counted.select("call_id", "position", "true_count"), ["call_id", "position"])
@@ -59,8 +64,9 @@ def analyze_templates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     latest = summaries.latest_template_counts(
         summaries.parse_template_summaries(tables.summary_lines(spark, tables_dir)))
     batches = _template_batches(spark, tables_dir)
-    findings, _ = analyze_templates(batches, latest)
-    out = jobs.run_folder(new_work_dir(spark, "analysis"), datetime.now(timezone.utc), "log-analysis")
+    work = new_work_dir(spark, "analysis")
+    findings, _ = analyze_templates(batches, latest, reply_store=f"{work}/replies")
+    out = jobs.run_folder(f"{work}/output", datetime.now(timezone.utc), "log-analysis")
     jobs.write_json_lines(findings, out)
     return spark.read.schema(FINDINGS_SCHEMA).json(out)
 

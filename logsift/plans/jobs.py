@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from datetime import date, datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -46,17 +46,20 @@ def run_mining_job(lines: DataFrame, output_root: str, run_ts: datetime | None =
 
     Writes ``-logs`` (raw, template) and ``-template-summary`` (template, count,
     most frequent first) under the run stamp; writes nothing when there are no
-    lines.  Returns the two folders.
+    lines.  Returns the two folders and the number of lines tagged.
     """
     if lines.isEmpty():
         return None
     run_ts = run_ts or _now()
     tagged, summary = mining.mine_and_tag(lines.select("raw"), config)
+    # The tagged-lines write counts its rows on the way, without another scan.
+    observation = Observation("tagged_lines")
+    tagged = tagged.observe(observation, F.count(F.lit(1)).alias("lines"))
     logs_dir = run_folder(output_root, run_ts, "logs")
     summary_dir = run_folder(output_root, run_ts, "template-summary")
     write_json_lines(tagged.select("raw", "template"), logs_dir)
     write_json_lines(summary.orderBy(F.col("count").desc(), F.col("template")), summary_dir)
-    return {"logs": logs_dir, "template-summary": summary_dir}
+    return {"logs": logs_dir, "template-summary": summary_dir, "lines": observation.get["lines"]}
 
 
 def mine_templates_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -119,3 +119,30 @@ def test_rule_based_client_runs_every_kind(spark):
     calls = enrich.call_model(prompts, enrich.rule_based_client, concurrency=2)
     statuses = {r["kind"]: r["status"] for r in replies.model_call_outcomes(calls).collect()}
     assert statuses == {"analysis": "ok", "triage": "ok", "patterns": "ok", "actions": "ok"}
+
+
+class CountingModel:
+    """Counts calls in a file so the test can see how many prompts were sent; made up for the test."""
+
+    def __init__(self, log_path):
+        self.log_path = log_path
+
+    def __call__(self, prompt):
+        with open(self.log_path, "a") as fh:
+            fh.write("x\n")
+        return _env("[]")
+
+
+def test_stored_replies_are_not_requested_again(spark, tmp_path):
+    log = str(tmp_path / "calls.log")
+    rows = [(i, "analysis", [f"t{i}"], enrich.PROMPT_HEADERS["analysis"] + json.dumps({"template": f"t{i}"}))
+            for i in range(6)]
+    prompts = spark.createDataFrame(rows, "call_id long, kind string, templates array<string>, prompt string")
+    store = str(tmp_path / "replies")
+    factory = CountingModel(log)
+    first = enrich.call_model_once(prompts.where("call_id < 4"), lambda: factory, store, concurrency=2)
+    assert sorted(r["call_id"] for r in first.collect()) == [0, 1, 2, 3]
+    second = enrich.call_model_once(prompts, lambda: factory, store, concurrency=2)
+    assert sorted(r["call_id"] for r in second.collect()) == [0, 1, 2, 3, 4, 5]
+    with open(log) as fh:
+        assert len(fh.readlines()) == 6

@@ -125,3 +125,22 @@ def test_online_tagging_uses_templates_as_of_arrival(spark):
     assert got[("b", 1)] == "open file"
     assert got[("b", 2)] == ""
     assert got[("b", 3)] is None
+
+
+def test_mining_job_outputs_read_back(spark, lines_df, tmp_path):
+    from datetime import datetime, timezone
+
+    from logsift.operators import summaries
+    from logsift.plans import jobs
+    from logsift.sources.landed import read_job_outputs, read_template_summaries
+
+    out = str(tmp_path / "out")
+    dirs = jobs.run_mining_job(lines_df, out, datetime(2025, 6, 20, 5, 35, 37, tzinfo=timezone.utc))
+    assert dirs["lines"] == lines_df.count()
+    assert dirs["template-summary"].endswith("2025/06/20/2025-06-20T05-35-37-template-summary")
+    parsed = summaries.parse_template_summaries(read_template_summaries(spark, out).withColumn("line_id", F.lit(0)))
+    counts = {r["template"]: r["count"] for r in parsed.collect()}
+    assert sum(counts.values()) == lines_df.count()
+    assert counts[None] == 1, "the null line's group is written with an explicit null template"
+    runs = {(r["kind"], r["lines"]) for r in summaries.summary_run_inventory(read_job_outputs(spark, out)).collect()}
+    assert ("logs", lines_df.count()) in runs

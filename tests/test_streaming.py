@@ -133,3 +133,14 @@ def test_quarantine_keeps_clean_rows_unchanged(spark, tmp_path):
     bad = sorted(r["record_id"] for r in spark.read.parquet(str(tmp_path / "bad")).collect())
     assert clean == [(1, '{"a": 1}'), (4, "plain text"), (5, "  ")]
     assert bad == [2, 3, 6]
+
+
+def test_landed_store_reads_back_line_for_line(spark, tmp_path):
+    from logsift.sources.landed import read_logs
+
+    source, landed, ckpt = str(tmp_path / "src"), str(tmp_path / "landed"), str(tmp_path / "ckpt")
+    rows = _log_rows(0, 7)
+    spark.createDataFrame(rows, LOG_SCHEMA).write.parquet(f"{source}/part=0")
+    _run(spark, source, lambda s: landing.land_stream(s, landed, ckpt, available_now=True))
+    got = collections.Counter(r["raw"] for r in read_logs(spark, landed).collect())
+    assert got == collections.Counter(raw for raw, _ in rows)
