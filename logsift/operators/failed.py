@@ -13,13 +13,20 @@ from pyspark.sql import functions as F
 from logsift.functions.fields import decode_base64_line, utc_date
 
 
-def landed_ids(logs: DataFrame) -> DataFrame:
-    return logs.select("record_id").distinct()
+def landed_ids(logs: DataFrame, errors: DataFrame) -> DataFrame:
+    """Distinct ids of failed records that also occur in the landed lines.
+
+    The landed side is semi-joined to the failed ids before it is made
+    distinct, so only the few landed rows that matter are shuffled (and the
+    runtime bloom filter of the semi-join can prune the landed scan).
+    """
+    failed_ids = errors.select("record_id").distinct()
+    return logs.select("record_id").join(failed_ids, "record_id", "left_semi").distinct()
 
 
 def decode_failed_records(errors: DataFrame, logs: DataFrame) -> DataFrame:
     """Every failed record with its decoded line and whether it landed later."""
-    ids = landed_ids(logs).select(F.col("record_id").alias("_landed_id"), F.lit(True).alias("_landed"))
+    ids = landed_ids(logs, errors).select(F.col("record_id").alias("_landed_id"), F.lit(True).alias("_landed"))
     decoded = errors.select("record_id", "error_type", "error_code", "arrival_ts",
                             decode_base64_line(F.col("raw_data")).alias("raw"))
     return (decoded.join(ids, decoded["record_id"] == ids["_landed_id"], "left")
@@ -29,7 +36,7 @@ def decode_failed_records(errors: DataFrame, logs: DataFrame) -> DataFrame:
 
 
 def failed_record_summary(errors: DataFrame, logs: DataFrame) -> DataFrame:
-    ids = landed_ids(logs).select(F.col("record_id").alias("_landed_id"))
+    ids = landed_ids(logs, errors).select(F.col("record_id").alias("_landed_id"))
     keyed = errors.select("error_type", "error_code", utc_date(F.col("arrival_ts")).alias("arrival_date"),
                           "record_id", "attempts")
     flagged = (keyed.join(ids, keyed["record_id"] == ids["_landed_id"], "left")
@@ -54,7 +61,7 @@ GROUP BY 1, 2, 3
 
 def recover_failed_lines(errors: DataFrame, logs: DataFrame) -> DataFrame:
     """Decoded lines of failed records that never landed, one per record id."""
-    ids = landed_ids(logs)
+    ids = landed_ids(logs, errors)
     candidates = (errors.select("record_id", "arrival_ts", "object_key",
                                 decode_base64_line(F.col("raw_data")).alias("raw"))
                   .where(F.col("raw").isNotNull())

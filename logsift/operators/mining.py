@@ -24,7 +24,7 @@ from __future__ import annotations
 import math
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logsift.config import WILDCARD, MiningConfig
@@ -60,8 +60,8 @@ def assign_blocks(lists: DataFrame, config: MiningConfig) -> DataFrame:
     lead_stats = (keyed.groupBy("token_count", F.col("raw_lead").alias("lead"))
                   .agg(F.sum("count").alias("lines"), F.count(F.lit(1)).alias("lists")))
     capped = capped_leads(lead_stats, config.max_children)
-    block = Window.partitionBy("token_count", "kept_lead")
-    leads = (capped.withColumn("block_lists", F.sum("lists").over(block))
+    sizes = capped.groupBy("token_count", "kept_lead").agg(F.sum("lists").alias("block_lists"))
+    leads = (capped.join(sizes, ["token_count", "kept_lead"])
              .select("token_count", F.col("lead").alias("raw_lead"), F.col("kept_lead"),
                      F.greatest(F.lit(1), F.ceil(F.col("block_lists") / F.lit(config.target_group_rows)))
                      .cast("long").alias("n_salts")))

@@ -149,18 +149,22 @@ def capped_leads(lead_stats: DataFrame, max_children: int) -> DataFrame:
 
     When a token count has more than ``max_children`` distinct leads, the
     ``max_children - 1`` non-wildcard leads with the most lines keep their value
-    (ties: smaller lead first) and all others share the wildcard.  The windows
-    run over one row per distinct lead of a token count.
+    (ties: smaller lead first) and all others share the wildcard.  Only the top
+    leads are ranked (a row-number filter that Spark evaluates as a per-task
+    top-k before the shuffle), and the number of leads per token count is a
+    plain aggregate, so no task ever sorts all leads of a token count.
     """
-    per_count = Window.partitionBy("token_count")
-    ordered = per_count.orderBy(F.col("_wild"), F.col("lines").desc(), F.col("lead"))
-    ranked = (lead_stats
-              .withColumn("_wild", F.col("lead") == WILDCARD)
-              .withColumn("_n_leads", F.count(F.lit(1)).over(per_count))
-              .withColumn("_pos", F.row_number().over(ordered)))
-    keep = (F.col("_n_leads") <= max_children) | (~F.col("_wild") & (F.col("_pos") <= max_children - 1))
-    return (ranked.withColumn("kept_lead", F.when(keep, F.col("lead")).otherwise(F.lit(WILDCARD)))
-            .drop("_wild", "_n_leads", "_pos"))
+    n_leads = lead_stats.groupBy("token_count").agg(F.count(F.lit(1)).alias("_n_leads"))
+    order = Window.partitionBy("token_count").orderBy(F.col("lines").desc(), F.col("lead"))
+    top = (lead_stats.where(F.col("lead") != WILDCARD)
+           .withColumn("_pos", F.row_number().over(order))
+           .where(F.col("_pos") <= max_children - 1)
+           .select("token_count", "lead", F.lit(True).alias("_top")))
+    joined = (lead_stats.join(n_leads, "token_count")
+              .join(top, ["token_count", "lead"], "left"))
+    keep = (F.col("_n_leads") <= max_children) | F.coalesce(F.col("_top"), F.lit(False))
+    return (joined.withColumn("kept_lead", F.when(keep, F.col("lead")).otherwise(F.lit(WILDCARD)))
+            .drop("_n_leads", "_top"))
 
 
 def has_tokens(raw: Column, extra_delimiters: tuple[str, ...] = ("_",)) -> Column:
