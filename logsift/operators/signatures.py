@@ -182,8 +182,8 @@ def block_summary(logs: DataFrame, config: MiningConfig = MiningConfig()) -> Dat
     first = F.split(F.col("signature"), " ", 2)
     keyed = per_list.select((F.size(F.split(F.col("signature"), " ")).cast("int")).alias("token_count"),
                             lead_token(first).alias("lead"), "lines")
-    lead_stats = keyed.groupBy("token_count", "lead").agg(F.sum("lines").alias("lines"),
-                                                          F.count(F.lit(1)).alias("lists"))
+    lead_stats = materialize(keyed.groupBy("token_count", "lead").agg(F.sum("lines").alias("lines"),
+                                                                      F.count(F.lit(1)).alias("lists")))
     return (capped_leads(lead_stats, config.max_children)
             .groupBy("token_count", F.col("kept_lead").alias("lead"))
             .agg(F.sum("lines").cast("long").alias("lines"),

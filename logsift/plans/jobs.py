@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from logsift.config import MiningConfig
-from logsift.functions.fields import date_parts, utc_date
+from logsift.functions.fields import utc_date
 from logsift.operators import mining, parameters, replies, signatures
 from logsift.session import new_work_dir
 from logsift.sources import tables
@@ -185,11 +185,11 @@ def quarantine_bad_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return landing.quarantine_report(spark.read.parquet(f"{work}/quarantine"))
 
 
-def write_landed_lines(lines: DataFrame, landed_root: str) -> None:
-    """Append lines as gzip text under ``yyyy/MM/dd/`` of their arrival date."""
-    y, m, d = date_parts(utc_date(F.col("arrival_ts")))
-    (lines.select(y.alias("_y"), m.alias("_m"), d.alias("_d"), "raw")
-     .write.mode("append").option("compression", "gzip").partitionBy("_y", "_m", "_d").text(landed_root))
+def write_landed_lines(lines: DataFrame, landed_root: str, batch_id: int = 0) -> None:
+    """Write lines as gzip text under ``yyyy/MM/dd/`` of their arrival date, as the stream does."""
+    from logsift.streaming.landing import land_batch
+
+    land_batch(lines.select("raw", "arrival_ts"), batch_id, landed_root)
 
 
 def recover_failed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -209,6 +209,7 @@ def write_classifications(labels: DataFrame, root: str) -> None:
     """JSON lines under ``interesting/date=<yyyy-MM-dd>/``; a rewrite replaces only its dates."""
     (labels.withColumn("date", F.date_format(utc_date(F.col("run_ts")), "yyyy-MM-dd"))
      .drop("run_ts")
+     .hint("rebalance", "date")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .option("ignoreNullFields", "false").partitionBy("date").json(f"{root.rstrip('/')}/interesting"))
 
