@@ -31,7 +31,7 @@ from logsift.config import WILDCARD, MiningConfig
 from logsift.functions.drain import Clusterer, cluster_token_lists
 from logsift.functions.masking import mask_column, signature_column, tokens_column
 from logsift.operators.signatures import capped_leads
-from logsift.session import ensure_checkpoint_dir, ship_package
+from logsift.session import ensure_checkpoint_dir, ship_package, stage_table
 
 _LOCAL_SCHEMA = "token_count int, lead string, salt long, signature string, template string, count long"
 _MERGE_SCHEMA = "token_count int, lead string, salt long, template string, merged string, count long"
@@ -44,12 +44,25 @@ def _lead_expr(tokens, n_lead: int):
     return parts[0] if n_lead == 1 else F.concat_ws(" ", *parts)
 
 
-def token_lists(lines: DataFrame, config: MiningConfig, raw_col: str = "raw") -> DataFrame:
-    """(signature, tokens, count) per distinct token list, empty and null lists included."""
+def with_signatures(lines: DataFrame, config: MiningConfig, raw_col: str = "raw") -> DataFrame:
+    """Add ``_sig``: the line's tokens joined by single spaces ('' for blank, null for null)."""
     masked = mask_column(F.col(raw_col), config.mask_rules)
-    toks = lines.select(tokens_column(masked, config.extra_delimiters).alias("tokens"))
-    return (toks.groupBy("tokens").agg(F.count(F.lit(1)).alias("count"))
-            .select(signature_column(F.col("tokens")).alias("signature"), "tokens", "count"))
+    return lines.withColumn("_sig", signature_column(tokens_column(masked, config.extra_delimiters)))
+
+
+def token_lists(lines: DataFrame, config: MiningConfig, raw_col: str = "raw") -> DataFrame:
+    """(signature, tokens, count) per distinct token list, empty and null lists included.
+
+    Uses the ``_sig`` column when the lines already carry it (see
+    ``with_signatures``); tokens hold no delimiter, so splitting the
+    signature on single spaces gives them back exactly.
+    """
+    if "_sig" not in lines.columns:
+        lines = with_signatures(lines, config, raw_col)
+    counts = lines.groupBy(F.col("_sig").alias("signature")).agg(F.count(F.lit(1)).alias("count"))
+    tokens = F.when(F.col("signature") == "", F.array().cast("array<string>")).otherwise(
+        F.split(F.col("signature"), " "))
+    return counts.select("signature", tokens.alias("tokens"), "count")
 
 
 def assign_blocks(lists: DataFrame, config: MiningConfig) -> DataFrame:
@@ -122,8 +135,8 @@ def mine_signatures(lines: DataFrame, config: MiningConfig = MiningConfig(), raw
              .repartition(parallel, "token_count", "lead", "salt")
              .groupBy("token_count", "lead", "salt")
              .applyInPandas(_local_clusters(config), _LOCAL_SCHEMA)).checkpoint()
-    # The largest salt count decides how many merge levels run; one number reaches the driver.
-    n_groups = blocked.agg(F.max("n_salts")).first()[0] or 1
+    # The largest salt decides how many merge levels run; one number reaches the driver.
+    n_groups = (local.agg(F.max("salt")).first()[0] or 0) + 1
     block = ["token_count", "lead"]
     # Lineage of every local template: (block, salt0, template0) -> (current group, current template).
     lineage = (local.groupBy(*block, "salt", "template").agg(F.sum("count").alias("count"))
@@ -158,8 +171,7 @@ def mine_signatures(lines: DataFrame, config: MiningConfig = MiningConfig(), raw
 def tag_lines(lines: DataFrame, assignments: DataFrame, config: MiningConfig = MiningConfig(),
               raw_col: str = "raw") -> DataFrame:
     """Every input line with its final template ('' for blank lines, null for null lines)."""
-    masked = mask_column(F.col(raw_col), config.mask_rules)
-    keyed = lines.withColumn("_sig", signature_column(tokens_column(masked, config.extra_delimiters)))
+    keyed = lines if "_sig" in lines.columns else with_signatures(lines, config, raw_col)
     amap = assignments.select(F.col("signature").alias("_sig"), F.col("template").alias("_tmpl"))
     joined = keyed.join(amap, "_sig", "left")
     template = (F.when(F.col(raw_col).isNull(), F.lit(None).cast("string"))
@@ -174,8 +186,11 @@ def mine_and_tag(lines: DataFrame, config: MiningConfig = MiningConfig(), raw_co
     The summary comes from the per-signature counts, not from a second pass
     over the tagged lines.
     """
-    assignments = mine_signatures(lines, config, raw_col)
-    tagged = tag_lines(lines, assignments, config, raw_col)
+    # Masking is the costliest per-line step; lines are masked once and stored
+    # with their signature, then both mining and tagging read that table.
+    staged = stage_table(with_signatures(lines, config, raw_col), "signed-lines")
+    assignments = mine_signatures(staged, config, raw_col)
+    tagged = tag_lines(staged, assignments, config, raw_col)
     summary = assignments.groupBy("template").agg(F.sum("count").cast("long").alias("count"))
     return tagged, summary
 

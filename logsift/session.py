@@ -143,3 +143,15 @@ def materialize(df):
     """
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def stage_table(df, label: str):
+    """Write a DataFrame as Parquet under a fresh folder of the shared root and read it back.
+
+    Cuts lineage like a checkpoint but stores compressed columns, for
+    intermediate tables as large as the input (lines with their signature).
+    """
+    spark = df.sparkSession
+    path = f"{new_work_dir(spark, label)}/table"
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
