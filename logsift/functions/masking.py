@@ -123,3 +123,54 @@ def mask_with_spans_py(raw: str | None, rules: tuple[MaskRule, ...] = DEFAULT_MA
         text = "".join(parts)
         masks = new_masks
     return text, [m[2] for m in masks]
+
+
+def with_masks_and_parameters(df, raw_col: str = "raw", rules: tuple[MaskRule, ...] = DEFAULT_MASK_RULES):
+    """Add ``_masked``, ``_params`` and ``_exact`` computed by JVM expressions.
+
+    Each rule's matches are collected from the text it is applied to; rules
+    sharing a mask name get internal names in the chain, so the k-th
+    occurrence of a rule's mask in the final text is that rule's k-th match.
+    Intermediate texts and match lists are separate columns, so every regex
+    runs once per line.  ``_exact`` is false for lines where a rule without a
+    boundary guard (the command rule) could match across earlier masks, or
+    that already hold mask-like text; those need ``mask_with_spans_py``.
+    """
+    internal = []
+    seen: dict[str, int] = {}
+    for rule in rules:
+        seen[rule.name] = seen.get(rule.name, 0) + 1
+        internal.append(f"{rule.name}{seen[rule.name]}" if seen[rule.name] > 1 else rule.name)
+    out = df.withColumn("_t", F.col(raw_col))
+    for k, (rule, name) in enumerate(zip(rules, internal)):
+        out = (out.withColumn(f"_hits{k}", F.regexp_extract_all(F.col("_t"), F.lit(rule.pattern), 0))
+                  .withColumn("_t", F.regexp_replace(F.col("_t"), rule.pattern,
+                                                     mask_token(name).replace("$", "\\$"))))
+    names_re = "|".join(re.escape(n) for n in internal)
+    out = out.withColumn("_order", F.regexp_extract_all(F.col("_t"), F.lit(f"<:({names_re}):>"), 1))
+    order = F.col("_order")
+
+    def value_at(name_col, i):
+        occurrence = F.size(F.filter(F.slice(order, 1, i + 1), lambda y: y == name_col))
+        expr = F.lit(None).cast("string")
+        for k, name in enumerate(internal):
+            expr = F.when(name_col == name, F.element_at(F.col(f"_hits{k}"), occurrence)).otherwise(expr)
+        return expr
+
+    masked = F.col("_t")
+    for rule, name in zip(rules, internal):
+        if name != rule.name:
+            masked = F.replace(masked, F.lit(mask_token(name)), F.lit(mask_token(rule.name)))
+    risky = F.col(raw_col).contains(MASK_PREFIX)
+    for r in rules:
+        if r.pattern.startswith("(?<!["):
+            continue
+        if "executed cmd" in r.pattern:
+            risky = risky | F.col(raw_col).contains("executed cmd ")
+        else:
+            risky = F.lit(True)
+    hits = [f"_hits{k}" for k in range(len(rules))]
+    return (out.withColumn("_params", F.transform(order, value_at))
+               .withColumn("_masked", masked)
+               .withColumn("_exact", F.coalesce(~risky, F.lit(True)))
+               .drop("_t", "_order", *hits))

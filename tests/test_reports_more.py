@@ -329,3 +329,20 @@ def test_masked_template_stats(spark, odd_dir, logs):
     got = rows_of(jobs.masked_template_stats(spark, odd_dir),
                   ["template_id", "service", "date", "cnt_24h", "cnt_7d", "rarity", "first_seen", "last_seen"])
     assert got == want
+
+
+def test_jvm_parameters_match_the_exact_helper(spark, odd_dir, logs):
+    from pyspark.sql import functions as F
+
+    from logsift.functions.masking import mask_with_spans_py, with_masks_and_parameters
+
+    df = spark.createDataFrame([(r["raw"],) for r in logs], "raw string")
+    rows = with_masks_and_parameters(df).select("raw", "_masked", "_params", "_exact").collect()
+    checked = 0
+    for r in rows:
+        if not r["_exact"]:
+            assert "executed cmd " in r["raw"] or "<:" in r["raw"]
+            continue
+        checked += 1
+        assert (r["_masked"], list(r["_params"])) == mask_with_spans_py(r["raw"]), r["raw"]
+    assert checked > len(rows) * 0.9
