@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 from logsift.config import MiningConfig
 from logsift.functions.drain import cluster_token_lists
 from logsift.operators import mining
-from logsift.session import ship_package
+from logsift.session import list_names, path_exists, ship_package
 
 CATALOG_SCHEMA = T.StructType([
     T.StructField("template_id", T.StringType()), T.StructField("template", T.StringType()),
@@ -87,3 +87,58 @@ def update_catalog(catalog: DataFrame, new_lines: DataFrame, config: MiningConfi
     tagged = (assignments.join(new_map, ["token_count", "lead", "template"], "left")
               .select("signature", F.coalesce("merged", "template").alias("template"), "count"))
     return updated, id_map, tagged
+
+
+def _versions(spark, root: str, before: int | None = None) -> list[int]:
+    out = []
+    for name in list_names(spark, root):
+        if name.startswith("v=") and path_exists(spark, f"{root}/{name}/catalog/_SUCCESS"):
+            v = int(name[2:])
+            if before is None or v < before:
+                out.append(v)
+    return sorted(out)
+
+
+def read_catalog(spark, root: str, before: int | None = None) -> DataFrame:
+    """The newest complete catalog version under ``root`` (empty when there is none)."""
+    versions = _versions(spark, root.rstrip("/"), before)
+    if not versions:
+        return spark.createDataFrame([], CATALOG_SCHEMA)
+    return spark.read.schema(CATALOG_SCHEMA).parquet(f"{root.rstrip('/')}/v={versions[-1]:012d}/catalog")
+
+
+def read_id_maps(spark, root: str) -> DataFrame:
+    """Every id map written so far, with the version that wrote it."""
+    paths = [f"{root.rstrip('/')}/v={v:012d}/id_map" for v in _versions(spark, root.rstrip("/"))]
+    paths = [p for p in paths if path_exists(spark, f"{p}/_SUCCESS")]
+    if not paths:
+        return spark.createDataFrame([], "old_id string, new_id string, old_template string, "
+                                         "new_template string, changed boolean, version long")
+    return (spark.read.parquet(*paths).withColumn("_path", F.col("_metadata.file_path"))
+            .withColumn("version", F.regexp_extract("_path", r"/v=([0-9]+)/", 1).cast("long")).drop("_path"))
+
+
+def update_batch(batch: DataFrame, batch_id: int, root: str, config: MiningConfig = MiningConfig()) -> None:
+    """Fold one micro-batch of lines into the catalog as version ``batch_id``.
+
+    The previous version is the newest one older than ``batch_id``, so a batch
+    replayed after a crash rebuilds the same version from the same inputs.
+    """
+    spark = batch.sparkSession
+    target = f"{root.rstrip('/')}/v={batch_id:012d}"
+    if path_exists(spark, f"{target}/id_map/_SUCCESS"):
+        return
+    saved = read_catalog(spark, root, before=batch_id)
+    updated, id_map, _ = update_catalog(saved, batch.select("raw"), config)
+    updated.write.mode("overwrite").parquet(f"{target}/catalog")
+    id_map.write.mode("overwrite").parquet(f"{target}/id_map")
+
+
+def start_catalog_updates(lines: DataFrame, root: str, checkpoint: str, available_now: bool = False,
+                          trigger: str = "300 seconds", config: MiningConfig = MiningConfig()):
+    """Keep a versioned template catalog under ``root`` current as lines land (streaming)."""
+    writer = (lines.select("raw").writeStream
+              .foreachBatch(lambda df, bid: update_batch(df, bid, root, config))
+              .option("checkpointLocation", checkpoint))
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=trigger)
+    return writer.start()

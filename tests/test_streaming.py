@@ -144,3 +144,27 @@ def test_landed_store_reads_back_line_for_line(spark, tmp_path):
     _run(spark, source, lambda s: landing.land_stream(s, landed, ckpt, available_now=True))
     got = collections.Counter(r["raw"] for r in read_logs(spark, landed).collect())
     assert got == collections.Counter(raw for raw, _ in rows)
+
+
+def test_catalog_updates_generalise_and_map_ids(spark, tmp_path):
+    import hashlib
+
+    from logsift.streaming import catalog
+
+    root, source, ckpt = str(tmp_path / "catalog"), str(tmp_path / "src"), str(tmp_path / "ckpt")
+    t = datetime(2025, 6, 1)
+    first = [("open file alpha ok", t)] * 3 + [("", t), ("job done", t)]
+    second = [("open file beta ok", t), ("open file gamma ok", t), ("job done", t)]
+    for i, part in enumerate([first, second]):
+        spark.createDataFrame(part, LOG_SCHEMA).coalesce(1).write.parquet(f"{source}/part={i}")
+        _run(spark, source, lambda s: catalog.start_catalog_updates(s, root, ckpt, available_now=True))
+    _drop_last_commit(ckpt)
+    _run(spark, source, lambda s: catalog.start_catalog_updates(s, root, ckpt, available_now=True))
+    got = {r["template"]: r["count"] for r in catalog.read_catalog(spark, root).collect()}
+    assert got == {"open file <*> ok": 5, "job done": 2, "": 1}
+    def md5(text):
+        return hashlib.md5(text.encode()).hexdigest()
+
+    maps = {(r["old_id"], r["new_id"], r["changed"]) for r in catalog.read_id_maps(spark, root).collect()}
+    assert (md5("open file alpha ok"), md5("open file <*> ok"), True) in maps
+    assert (md5("job done"), md5("job done"), False) in maps
