@@ -114,3 +114,25 @@ def template_count_trend(parsed: DataFrame) -> DataFrame:
     prev = F.lag("count").over(w)
     return per_run.select("template", "run_ts", "count", (F.col("count") - prev).alias("change"),
                           F.coalesce(F.col("count") < prev, F.lit(False)).alias("dropped"))
+
+
+SUMMARY_RUN_INVENTORY_SQL = r"""
+WITH runs AS (
+  SELECT path, raw,
+         regexp_extract(path, '(^|/)([0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}-[0-9]{2}-[0-9]{2})-(template-summary|logs|log-analysis)/', 2) AS folder_stamp,
+         regexp_extract(path, '(^|/)([0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}-[0-9]{2}-[0-9]{2})-(template-summary|logs|log-analysis)/', 3) AS folder_kind,
+         regexp_extract(path, '(^|/)([0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}-[0-9]{2}-[0-9]{2})-template-summary\.json$', 2) AS file_stamp
+  FROM summary_lines
+), named AS (
+  SELECT path, raw,
+         CASE WHEN folder_stamp <> '' THEN folder_stamp WHEN file_stamp <> '' THEN file_stamp END AS stamp,
+         CASE WHEN folder_stamp <> '' THEN folder_kind WHEN file_stamp <> '' THEN 'template-summary' END AS kind
+  FROM runs
+)
+SELECT timezone('UTC', strptime(stamp, '%Y-%m-%dT%H-%M-%S')) AS run_ts, kind,
+       count(DISTINCT path) AS files, count(*) AS lines,
+       count(*) FILTER (WHERE regexp_matches(raw, '^\s*$')) AS blank_lines
+FROM named
+WHERE kind IS NOT NULL
+GROUP BY 1, 2
+"""

@@ -9,7 +9,7 @@ from datetime import date, datetime, timezone
 import duckdb
 import pytest
 
-from logsift.operators import failed, landing
+from logsift.operators import failed, landing, summaries
 from logsift.plans import reports
 
 CASES = [
@@ -19,6 +19,7 @@ CASES = [
     (reports.dedup_log_records, landing.DEDUP_LOG_RECORDS_SQL),
     (reports.failed_record_summary, failed.FAILED_RECORD_SUMMARY_SQL),
     (reports.producer_volume, landing.PRODUCER_VOLUME_SQL),
+    (reports.summary_run_inventory, summaries.SUMMARY_RUN_INVENTORY_SQL),
 ]
 
 
@@ -34,7 +35,7 @@ def _norm(v):
 def test_query_matches_sql(spark, odd_dir, query, sql):
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for name in ("log_records", "error_records"):
+    for name in ("log_records", "error_records", "summary_lines"):
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{os.path.join(odd_dir, name + '.parquet')}')")
     rel = con.execute(sql)
     cols = [d[0] for d in rel.description]
