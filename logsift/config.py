@@ -26,6 +26,8 @@ class MaskRule:
     name: str
     pattern: str
     py_pattern: str
+    # A literal every match contains; lines without it skip the rule's regex.
+    required: str | None = None
 
 
 def _bounded(core: str) -> str:
@@ -57,9 +59,9 @@ DEFAULT_MASK_RULES: tuple[MaskRule, ...] = (
     MaskRule("IP", _bounded(_IP), _bounded(_IP)),
     MaskRule("SEQ", _bounded(_SEQ_LOWER), _bounded(_SEQ_LOWER)),
     MaskRule("SEQ", _bounded(_SEQ_UPPER), _bounded(_SEQ_UPPER)),
-    MaskRule("HEX", _bounded(_HEX), _bounded(_HEX)),
+    MaskRule("HEX", _bounded(_HEX), _bounded(_HEX), "0x"),
     MaskRule("NUM", _bounded(_NUM), _bounded(_NUM)),
-    MaskRule("CMD", _CMD_JAVA, _CMD_PY),
+    MaskRule("CMD", _CMD_JAVA, _CMD_PY, "executed cmd "),
 )
 
 MASK_PREFIX = "<:"

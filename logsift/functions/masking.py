@@ -24,7 +24,9 @@ def mask_column(raw: Column, rules: tuple[MaskRule, ...] = DEFAULT_MASK_RULES) -
     """Apply the rules in order, each to the previous rule's output."""
     out = raw
     for rule in rules:
-        out = F.regexp_replace(out, rule.pattern, mask_token(rule.name).replace("$", "\\$"))
+        replaced = F.regexp_replace(out, rule.pattern, mask_token(rule.name).replace("$", "\\$"))
+        # Rules whose matches need a rare literal skip the regex on other lines.
+        out = F.when(out.contains(rule.required), replaced).otherwise(out) if rule.required else replaced
     return out
 
 
@@ -143,9 +145,13 @@ def with_masks_and_parameters(df, raw_col: str = "raw", rules: tuple[MaskRule, .
         internal.append(f"{rule.name}{seen[rule.name]}" if seen[rule.name] > 1 else rule.name)
     out = df.withColumn("_t", F.col(raw_col))
     for k, (rule, name) in enumerate(zip(rules, internal)):
-        out = (out.withColumn(f"_hits{k}", F.regexp_extract_all(F.col("_t"), F.lit(rule.pattern), 0))
-                  .withColumn("_t", F.regexp_replace(F.col("_t"), rule.pattern,
-                                                     mask_token(name).replace("$", "\\$"))))
+        hits = F.regexp_extract_all(F.col("_t"), F.lit(rule.pattern), 0)
+        replaced = F.regexp_replace(F.col("_t"), rule.pattern, mask_token(name).replace("$", "\\$"))
+        if rule.required:
+            present = F.col("_t").contains(rule.required)
+            hits = F.when(present, hits).otherwise(F.array().cast("array<string>"))
+            replaced = F.when(present, replaced).otherwise(F.col("_t"))
+        out = out.withColumn(f"_hits{k}", hits).withColumn("_t", replaced)
     names_re = "|".join(re.escape(n) for n in internal)
     out = out.withColumn("_order", F.regexp_extract_all(F.col("_t"), F.lit(f"<:({names_re}):>"), 1))
     order = F.col("_order")
