@@ -17,17 +17,19 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Unicode white space at either end of a line.
-_OUTER_SPACE = r"^[\p{IsWhite_Space}]+|[\p{IsWhite_Space}]+$"
+# The characters with the Unicode White_Space property (str.isspace also
+# accepts the separators U+001C..U+001F, which are not White_Space).
+UNICODE_SPACE = "".join(chr(c) for c in range(0x3001) if chr(c).isspace() and not 0x1C <= c <= 0x1F)
 
 
 def strip_outer_space(col: Column) -> Column:
-    return F.regexp_replace(col, _OUTER_SPACE, "")
+    """The text without Unicode white space at either end."""
+    return F.btrim(col, F.lit(UNICODE_SPACE))
 
 
 def is_blank(col: Column) -> Column:
     """True when the text is empty or only Unicode white space."""
-    return col.rlike(r"^[\p{IsWhite_Space}]*$")
+    return strip_outer_space(col) == ""
 
 
 def _parse(text: Column) -> Column:
