@@ -16,12 +16,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from logsift.config import DEFAULT_MASK_RULES, MASK_NAMES, WILDCARD, MiningConfig
-from logsift.functions import jsonvals as J
+from logsift.config import MASK_NAMES, WILDCARD, MiningConfig
 from logsift.functions.fields import log_fields, utc_date
-from logsift.session import materialize
 from logsift.functions.masking import (count_occurrences, mask_column, mask_token, signature_column,
                                        token_pattern, tokens_column)
+from logsift.session import materialize
 
 
 def with_signature(logs: DataFrame, config: MiningConfig = MiningConfig()) -> DataFrame:
