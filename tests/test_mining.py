@@ -144,3 +144,38 @@ def test_mining_job_outputs_read_back(spark, lines_df, tmp_path):
     assert counts[None] == 1, "the null line's group is written with an explicit null template"
     runs = {(r["kind"], r["lines"]) for r in summaries.summary_run_inventory(read_job_outputs(spark, out)).collect()}
     assert ("logs", lines_df.count()) in runs
+
+
+def test_fan_out_cap_keeps_top_leads(spark):
+    """Token count 3 gets 150 leads; only the 99 busiest (ties by text) keep a branch."""
+    from logsift.operators import signatures
+
+    rows = []
+    for i in range(150):
+        lead = f"w{chr(97 + i % 26)}{chr(97 + i // 26)}"
+        rows += [(f"{lead} x y",)] * (1 + i % 7)
+    # Leads holding a digit always share the wildcard branch; made up for the test.
+    rows += [("9lives x y",)] * 3
+    df = spark.createDataFrame(rows, "raw string")
+    got = {(r["token_count"], r["lead"]): r["lines"] for r in signatures.block_summary(df).collect()}
+    per_lead = collections.Counter(r[0].split(" ")[0] for r in rows)
+    ranked = sorted((lead for lead in per_lead if not lead[0].isdigit()), key=lambda l: (-per_lead[l], l))
+    kept = set(ranked[:99])
+    want = collections.Counter()
+    for lead, n in per_lead.items():
+        want[(3, lead if lead in kept else "<*>")] += n
+    assert got == dict(want)
+
+
+def test_hot_block_is_split_into_bounded_groups(spark):
+    """One block holding most lines is salted into groups near the target size."""
+    rows = [(f"user u{i} did thing t{i % 13}",) for i in range(3000)] + [("other line here",)] * 50
+    df = spark.createDataFrame(rows, "raw string")
+    config = MiningConfig(target_group_rows=200)
+    lists = mining.token_lists(df, config)
+    blocked = mining.assign_blocks(lists, config)
+    sizes = [r["count"] for r in blocked.groupBy("token_count", "lead", "salt").count().collect()]
+    assert max(sizes) <= 2 * 200, sizes
+    counts = {r["template"]: r["count"] for r in mining.mine_and_tag(df, config)[1].collect()}
+    assert counts["user <*> did thing <*>"] == 3000
+    assert counts["other line here"] == 50
