@@ -66,7 +66,10 @@ def mine_templates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mine all landed lines and return the written template summary, ranked."""
     out = new_work_dir(spark, "mining")
     dirs = run_mining_job(tables.log_records(spark, tables_dir), out)
-    summary = spark.read.schema(SUMMARY_SCHEMA).json(dirs["template-summary"])
+    if dirs is None:
+        summary = spark.createDataFrame([], SUMMARY_SCHEMA)
+    else:
+        summary = spark.read.schema(SUMMARY_SCHEMA).json(dirs["template-summary"])
     return signatures.rank_by_count(summary, "count")
 
 

@@ -17,6 +17,7 @@ import math
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from logsift.functions.fields import date_parts, utc_date, utf8_bytes
 from logsift.session import path_exists
@@ -85,6 +86,8 @@ def land_stream(records: DataFrame, landed_root: str, checkpoint: str, trigger:
 
 def read_landed(spark, landed_root: str) -> DataFrame:
     """Every landed line with the year, month and day of the folder it landed under."""
+    if not path_exists(spark, landed_root):
+        return spark.createDataFrame([], "year string, month string, day string, raw string")
     df = (spark.read.option("recursiveFileLookup", "true").text(landed_root)
           .select(F.col("value").alias("raw"), F.col("_metadata.file_path").alias("_path")))
     parts = r"/([0-9]{4})/([0-9]{2})/([0-9]{2})/batch-[0-9]+/[^/]+$"
@@ -121,6 +124,11 @@ def route_stream(records: DataFrame, errors_root: str, checkpoint: str, trigger:
 
 
 def read_routed(spark, errors_root: str, schema) -> DataFrame:
+    """Every routed record with the error type, year, month and day of its folder."""
+    if not path_exists(spark, errors_root):
+        empty = T.StructType([T.StructField(n, T.StringType()) for n in ("folder_type", "year", "month", "day")]
+                             + [schema[c] for c in ERROR_COLUMNS])
+        return spark.createDataFrame([], empty)
     df = (spark.read.schema(schema).option("recursiveFileLookup", "true")
           .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").json(errors_root)
           .withColumn("_path", F.col("_metadata.file_path")))
