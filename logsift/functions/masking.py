@@ -145,13 +145,15 @@ def with_masks_and_parameters(df, raw_col: str = "raw", rules: tuple[MaskRule, .
         internal.append(f"{rule.name}{seen[rule.name]}" if seen[rule.name] > 1 else rule.name)
     out = df.withColumn("_t", F.col(raw_col))
     for k, (rule, name) in enumerate(zip(rules, internal)):
-        hits = F.regexp_extract_all(F.col("_t"), F.lit(rule.pattern), 0)
         replaced = F.regexp_replace(F.col("_t"), rule.pattern, mask_token(name).replace("$", "\\$"))
         if rule.required:
-            present = F.col("_t").contains(rule.required)
-            hits = F.when(present, hits).otherwise(F.array().cast("array<string>"))
-            replaced = F.when(present, replaced).otherwise(F.col("_t"))
-        out = out.withColumn(f"_hits{k}", hits).withColumn("_t", replaced)
+            replaced = F.when(F.col("_t").contains(rule.required), replaced).otherwise(F.col("_t"))
+        # Matches are collected only where the rule changed the line.
+        hits = F.when(F.col("_r") != F.col("_t"), F.regexp_extract_all(F.col("_t"), F.lit(rule.pattern), 0)
+                      ).otherwise(F.array().cast("array<string>"))
+        out = (out.withColumn("_r", replaced)
+                  .withColumn(f"_hits{k}", hits)
+                  .withColumn("_t", F.col("_r")).drop("_r"))
     names_re = "|".join(re.escape(n) for n in internal)
     out = out.withColumn("_order", F.regexp_extract_all(F.col("_t"), F.lit(f"<:({names_re}):>"), 1))
     order = F.col("_order")
