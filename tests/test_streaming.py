@@ -168,3 +168,20 @@ def test_catalog_updates_generalise_and_map_ids(spark, tmp_path):
     maps = {(r["old_id"], r["new_id"], r["changed"]) for r in catalog.read_id_maps(spark, root).collect()}
     assert (md5("open file alpha ok"), md5("open file <*> ok"), True) in maps
     assert (md5("job done"), md5("job done"), False) in maps
+
+
+def test_command_line_jobs_run_end_to_end(spark, tmp_path):
+    """Land lines, mine them from the landed files, then analyse the written summary."""
+    from logsift.plans import cli
+
+    source, landed, ckpt, out = (str(tmp_path / n) for n in ("src", "landed", "ckpt", "out"))
+    rows = _log_rows(0, 8) + [("worker 7 executed cmd \"retry 1\" trace deadbeef cafebabe 00c0ffee", datetime(2025, 6, 2))]
+    spark.createDataFrame(rows, LOG_SCHEMA).write.parquet(f"{source}/part=0")
+    _run(spark, source, lambda s: landing.land_stream(s, landed, ckpt, available_now=True))
+    assert cli.main(["mine"]) == 1, "missing arguments end with status 1"
+    assert cli.main(["mine", landed, out, "--run-ts", "2025-06-20T05:35:37Z"]) == 0
+    assert cli.main(["analyze", out, "--run-ts", "2025-06-20T06:00:00Z"]) == 0
+    findings = spark.read.json(f"{out}/2025/06/20/2025-06-20T06-00-00-log-analysis")
+    templates = {r["template"] for r in findings.collect()}
+    assert "session <:NUM:> timed out after <:NUM:>" in templates
+    assert "worker <:NUM:> executed cmd <:CMD:> trace <:SEQ:>" in templates
