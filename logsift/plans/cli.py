@@ -1,6 +1,6 @@
 """Command-line entry points for the two batch jobs of the log service.
 
-    python -m logsift.plans.cli mine <landed_root> <output_root> [--run-ts ...]
+    python -m logsift.plans.cli mine <landed_root> <output_root> [--run-ts ...] [--online]
     python -m logsift.plans.cli analyze <output_root> [<findings_root>] [--client module:factory]
 
 ``mine`` reads every landed line under ``landed_root`` (gzip text, any depth,
@@ -44,8 +44,16 @@ def _client_factory(spec: str | None):
     return getattr(importlib.import_module(module), name)
 
 
-def run_mine(spark, landed_root: str, output_root: str, run_ts: datetime, config: MiningConfig = MiningConfig()):
-    return jobs.run_mining_job(read_logs(spark, landed_root).select("raw"), output_root, run_ts, config)
+def run_mine(spark, landed_root: str, output_root: str, run_ts: datetime, config: MiningConfig = MiningConfig(),
+             online: bool = False):
+    lines = read_logs(spark, landed_root)
+    if online:
+        # Each object is read whole and in order (gzip is not split), so an id
+        # taken right after the scan orders the lines of an object.
+        lines = lines.select(F.col("path").alias("object_key"), F.monotonically_increasing_id().alias("line_no"),
+                             "raw")
+        return jobs.run_mining_job(lines, output_root, run_ts, config, mode="online")
+    return jobs.run_mining_job(lines.select("raw"), output_root, run_ts, config)
 
 
 def run_analyze(spark, output_root: str, findings_root: str, run_ts: datetime, client_factory=None):
@@ -66,6 +74,8 @@ def main(argv: list[str] | None = None) -> int:
     mine.add_argument("landed_root")
     mine.add_argument("output_root")
     mine.add_argument("--run-ts", help="UTC run time, ISO 8601 (default: now)")
+    mine.add_argument("--online", action="store_true",
+                      help="tag each line with its template as of its arrival, one miner per shard")
     analyze = sub.add_parser("analyze", help="analyse the templates of earlier summaries with a model")
     analyze.add_argument("output_root")
     analyze.add_argument("findings_root", nargs="?")
@@ -77,7 +87,7 @@ def main(argv: list[str] | None = None) -> int:
         return 1
     spark = build_session(app_name=f"logsift-{args.command}")
     if args.command == "mine":
-        dirs = run_mine(spark, args.landed_root, args.output_root, _run_ts(args.run_ts))
+        dirs = run_mine(spark, args.landed_root, args.output_root, _run_ts(args.run_ts), online=args.online)
         print("no lines; nothing written" if dirs is None else f"{dirs['lines']} lines -> {dirs['logs']}, "
               f"{dirs['template-summary']}")
     else:

@@ -41,17 +41,26 @@ def write_json_lines(df: DataFrame, path: str) -> None:
 
 
 def run_mining_job(lines: DataFrame, output_root: str, run_ts: datetime | None = None,
-                   config: MiningConfig = MiningConfig()) -> dict[str, str] | None:
+                   config: MiningConfig = MiningConfig(), mode: str = "final") -> dict[str, str] | None:
     """Mine templates of ``lines`` (a ``raw`` column) and write tagged lines and counts.
 
     Writes ``-logs`` (raw, template) and ``-template-summary`` (template, count,
     most frequent first) under the run stamp; writes nothing when there are no
     lines.  Returns the two folders and the number of lines tagged.
+
+    ``mode="final"`` tags every line with its cluster's final template.
+    ``mode="online"`` tags each line with its template as of its arrival, one
+    miner per shard of objects; ``lines`` then also needs ``object_key`` and
+    ``line_no``, and the summary counts the as-of-arrival templates.
     """
     if lines.isEmpty():
         return None
     run_ts = run_ts or _now()
-    tagged, summary = mining.mine_and_tag(lines.select("raw"), config)
+    if mode == "online":
+        tagged = mining.tag_lines_online(lines.select("object_key", "line_no", "raw"), config)
+        summary = tagged.groupBy("template").agg(F.count(F.lit(1)).alias("count"))
+    else:
+        tagged, summary = mining.mine_and_tag(lines.select("raw"), config)
     # The tagged-lines write counts its rows on the way, without another scan.
     observation = Observation("tagged_lines")
     tagged = tagged.observe(observation, F.count(F.lit(1)).alias("lines"))

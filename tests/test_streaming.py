@@ -185,3 +185,16 @@ def test_command_line_jobs_run_end_to_end(spark, tmp_path):
     templates = {r["template"] for r in findings.collect()}
     assert "session <:NUM:> timed out after <:NUM:>" in templates
     assert "worker <:NUM:> executed cmd <:CMD:> trace <:SEQ:>" in templates
+
+
+def test_command_line_online_mining(spark, tmp_path):
+    from logsift.plans import cli
+
+    source, landed, ckpt, out = (str(tmp_path / n) for n in ("src", "landed", "ckpt", "out"))
+    rows = [("open file alpha ok", datetime(2025, 6, 1, 9)), ("open file beta ok", datetime(2025, 6, 1, 9, 1))]
+    spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1).write.parquet(f"{source}/part=0")
+    _run(spark, source, lambda s: landing.land_stream(s, landed, ckpt, available_now=True))
+    assert cli.main(["mine", landed, out, "--online", "--run-ts", "2025-06-20T05:35:37Z"]) == 0
+    tagged = spark.read.json(f"{out}/2025/06/20/2025-06-20T05-35-37-logs")
+    got = {r["raw"]: r["template"] for r in tagged.collect()}
+    assert got == {"open file alpha ok": "open file alpha ok", "open file beta ok": "open file <*> ok"}
