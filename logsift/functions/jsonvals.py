@@ -14,7 +14,7 @@ number is never read as a string, and a count written as text is not a number.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # The characters with the Unicode White_Space property (str.isspace also
@@ -33,6 +33,11 @@ def is_blank(col: Column) -> Column:
 
 
 def _parse(text: Column) -> Column:
+    # A repeated key keeps its last value only with this setting; make sure the
+    # session that will run the expression has it.
+    spark = SparkSession.getActiveSession()
+    if spark is not None:
+        spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return F.try_parse_json(text)
 
 

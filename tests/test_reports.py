@@ -198,3 +198,15 @@ def test_latest_template_counts_and_batches(spark, odd_dir):
     assert all(v == 5 for k, v in sizes.items() if k != max(sizes))
     for b in sizes:
         assert sorted(r["position"] for r in batches if r["batch_id"] == b) == list(range(1, sizes[b] + 1))
+
+
+def test_repeated_json_key_keeps_last_value(spark):
+    from logsift.operators import profiling
+
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "false")
+    # Lines made up for the test: a repeated key, trailing text, a bracket after the object.
+    rows = [("k", 1, '{"lvl": "INFO", "lvl": "ERROR", "ts": "2025-06-03T09:00:01.310Z"}'),
+            ("k", 2, '{"lvl": "WARN"} trailing'), ("k", 3, '{"lvl": "WARN"}]'), ("k", 4, ' {"lvl": 5} ')]
+    df = spark.createDataFrame(rows, "object_key string, line_no long, raw string")
+    got = {r["line_no"]: (r["level"], r["ts"] is not None) for r in profiling.parse_log_fields(df).collect()}
+    assert got == {1: ("ERROR", True), 2: (None, False), 3: (None, False), 4: (None, False)}
