@@ -31,7 +31,7 @@ from logsift.config import WILDCARD, MiningConfig
 from logsift.functions.drain import Clusterer, cluster_token_lists
 from logsift.functions.masking import mask_column, signature_column, tokens_column
 from logsift.operators.signatures import capped_leads
-from logsift.session import ensure_checkpoint_dir, ship_package, stage_table
+from logsift.session import materialize, ship_package, stage_table
 
 _LOCAL_SCHEMA = "token_count int, lead string, salt long, signature string, template string, count long"
 _MERGE_SCHEMA = "token_count int, lead string, salt long, template string, merged string, count long"
@@ -121,9 +121,8 @@ def mine_signatures(lines: DataFrame, config: MiningConfig = MiningConfig(), raw
     checkpointed to the shared checkpoint folder, so each expensive step runs
     once and a lost executor does not force the Python step to rerun.
     """
-    ensure_checkpoint_dir(lines.sparkSession)
     ship_package(lines.sparkSession)
-    lists = token_lists(lines, config, raw_col).checkpoint()
+    lists = materialize(token_lists(lines, config, raw_col), "token-lists")
     specials = (lists.where(F.coalesce(F.size("tokens"), F.lit(-1)) <= 0)
                 .select("signature", F.col("signature").alias("template"), "count",
                         F.lit(0).alias("token_count"), F.lit(None).cast("string").alias("lead")))
@@ -134,7 +133,8 @@ def mine_signatures(lines: DataFrame, config: MiningConfig = MiningConfig(), raw
     local = (blocked.select("token_count", "lead", "salt", "signature", "count")
              .repartition(parallel, "token_count", "lead", "salt")
              .groupBy("token_count", "lead", "salt")
-             .applyInPandas(_local_clusters(config), _LOCAL_SCHEMA)).checkpoint()
+             .applyInPandas(_local_clusters(config), _LOCAL_SCHEMA))
+    local = materialize(local, "local-clusters")
     # The largest salt decides how many merge levels run; one number reaches the driver.
     n_groups = (local.agg(F.max("salt")).first()[0] or 0) + 1
     block = ["token_count", "lead"]

@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from logsift.operators import enrich, replies, summaries
 from logsift.plans import jobs
-from logsift.session import new_work_dir
+from logsift.session import materialize, new_work_dir
 from logsift.sources import tables
 
 FINDINGS_SCHEMA = T.StructType([
@@ -48,9 +48,10 @@ def analyze_templates(batches: DataFrame, latest: DataFrame, client_factory=enri
     lines = batches.withColumn("line", F.to_json(F.struct("template", "count")))
     prompts = enrich.build_prompts(lines, "analysis", "line")
     if reply_store:
-        calls = enrich.call_model_once(prompts, client_factory, reply_store, concurrency, **call_args).checkpoint()
+        calls = materialize(enrich.call_model_once(prompts, client_factory, reply_store, concurrency, **call_args),
+                            "model-calls")
     else:
-        calls = enrich.call_model(prompts, client_factory, concurrency, **call_args).checkpoint()
+        calls = materialize(enrich.call_model(prompts, client_factory, concurrency, **call_args), "model-calls")
     findings = replies.parse_analysis_replies(calls)
     counted = replies.findings_with_counts(findings, latest)
     full = findings.join(counted.select("call_id", "position", "true_count"), ["call_id", "position"])
@@ -76,7 +77,7 @@ def identify_patterns_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     batches = _template_batches(spark, tables_dir)
     lines = batches.withColumn("line", F.to_json(F.struct("template", "count")))
     prompts = enrich.build_prompts(lines, "patterns", "line")
-    calls = enrich.call_model(prompts, enrich.rule_based_client).checkpoint()
+    calls = materialize(enrich.call_model(prompts, enrich.rule_based_client), "model-calls")
     return replies.parse_pattern_replies(calls)
 
 
@@ -93,7 +94,7 @@ def plan_actions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
                                                     "impact")))
              .withColumnRenamed("call_id", "batch_id"))
     prompts = enrich.build_prompts(items, "actions", "line")
-    calls = enrich.call_model(prompts, enrich.rule_based_client).checkpoint()
+    calls = materialize(enrich.call_model(prompts, enrich.rule_based_client), "model-calls")
     return replies.parse_action_replies(calls)
 
 
@@ -108,8 +109,9 @@ def daily_triage_job(spark: SparkSession, tables_dir: str, day: date = TRIAGE_DA
     batched = enrich.batch_items(keyed, "_key", 5).withColumn(
         "line", F.to_json(F.struct("template_id", "template_text", "cnt_24h", "cnt_7d", "rarity")))
     prompts = enrich.build_prompts(batched, "triage", "line", template_col="template_text")
-    calls = enrich.call_model(prompts, enrich.rule_based_client,
-                              run_ts=datetime(day.year, day.month, day.day, 12, tzinfo=timezone.utc)).checkpoint()
+    calls = materialize(enrich.call_model(prompts, enrich.rule_based_client,
+                                          run_ts=datetime(day.year, day.month, day.day, 12, tzinfo=timezone.utc)),
+                        "model-calls")
     labels = replies.triage_classifications(calls).select("call_id", "run_ts", "position", "template",
                                                           "classification")
     root = new_work_dir(spark, "triage")

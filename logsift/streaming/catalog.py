@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 from logsift.config import MiningConfig
 from logsift.functions.drain import cluster_token_lists
 from logsift.operators import mining
-from logsift.session import list_names, path_exists, ship_package
+from logsift.session import list_names, materialize, path_exists, ship_package
 
 CATALOG_SCHEMA = T.StructType([
     T.StructField("template_id", T.StringType()), T.StructField("template", T.StringType()),
@@ -74,8 +74,8 @@ def update_catalog(catalog: DataFrame, new_lines: DataFrame, config: MiningConfi
     fresh = catalog_from_assignments(assignments)
     both = (catalog.select("token_count", "lead", F.lit(0).alias("origin"), "template", "count")
             .unionByName(fresh.select("token_count", "lead", F.lit(1).alias("origin"), "template", "count")))
-    merged = (both.groupBy("token_count", "lead")
-              .applyInPandas(_merge(config), _MERGE_SCHEMA)).checkpoint()
+    merged = materialize(both.groupBy("token_count", "lead").applyInPandas(_merge(config), _MERGE_SCHEMA),
+                         "catalog-merge")
     updated = (merged.groupBy("token_count", "lead", F.col("merged").alias("template"))
                .agg(F.sum("count").cast("long").alias("count"))
                .select(F.md5("template").alias("template_id"), "template", "token_count", "lead", "count"))
