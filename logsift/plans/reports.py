@@ -178,3 +178,12 @@ def parse_action_replies(spark: SparkSession, tables_dir: str) -> DataFrame:
 def findings_with_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return replies.findings_with_counts(parse_analysis_replies(spark, tables_dir),
                                         latest_template_counts(spark, tables_dir))
+
+
+def preview(df: DataFrame, n: int = 20) -> DataFrame:
+    """The first ``n`` rows of any result, for a quick look at a job's input or output.
+
+    Only a limit: Spark stops reading once it has ``n`` rows, so previews of
+    large scans stay cheap.
+    """
+    return df.limit(n)
