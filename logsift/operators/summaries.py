@@ -8,10 +8,13 @@ template's count is taken from the latest run that lists it, never summed.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logsift.functions import jsonvals as J
+from logsift.session import materialize
 
 RUN_KINDS = ("template-summary", "logs", "log-analysis")
 _STAMP = r"[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}-[0-9]{2}-[0-9]{2}"
@@ -63,13 +66,16 @@ def latest_template_counts(parsed: DataFrame) -> DataFrame:
             .select("template", F.col("latest.count").alias("count"), "runs", "first_run_ts", "last_run_ts"))
 
 
-def dense_index(df: DataFrame, order_col: str, buckets: int = 64) -> DataFrame:
+def dense_index(df: DataFrame, order_col: str, rows_per_bucket: int = 100_000) -> DataFrame:
     """Add ``idx``, a gap-free 0-based index, without a single-partition sort.
 
-    Rows are spread over hash buckets of ``order_col``, numbered within each
-    bucket, and shifted by the sizes of the buckets before them; only the
-    per-bucket counts (``buckets`` rows) are ranked globally.
+    Rows are spread over hash buckets of ``order_col`` (about
+    ``rows_per_bucket`` each; the row count is the one number that reaches
+    the driver), numbered within each bucket, and shifted by the sizes of the
+    buckets before them; only the per-bucket counts are ranked globally.
     """
+    df = materialize(df, "to-index")
+    buckets = max(1, math.ceil(df.count() / rows_per_bucket))
     b = df.withColumn("_bucket", F.pmod(F.xxhash64(order_col), F.lit(buckets)))
     sizes = b.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_size"))
     offsets = sizes.select("_bucket", (F.coalesce(F.sum("_size").over(
