@@ -237,20 +237,18 @@ def _online_miner(config: MiningConfig):
     return run
 
 
-def tag_lines_online(lines: DataFrame, config: MiningConfig = MiningConfig(), shard_rows: int = 20000,
-                     total_rows: int | None = None) -> DataFrame:
+def tag_lines_online(lines: DataFrame, config: MiningConfig = MiningConfig(), shards: int | None = None) -> DataFrame:
     """Tag each line with its template as of its arrival, one miner per shard.
 
     A shard is a hash bucket of landed objects, read in (object_key, line_no)
     order; whole objects stay together, as when one task reads a set of files.
-    Shards hold about ``shard_rows`` lines and the miner state is capped by
-    ``max_clusters``, so each task's memory stays bounded.  Masking and
-    tokenising run in the JVM; only the clustering runs in Python.
+    By default there are as many shards as the input has partitions (about one
+    128 MB split each, known from planning without running a job), and the
+    miner state is capped by ``max_clusters``, so each task stays bounded.
+    Masking and tokenising run in the JVM; only the clustering runs in Python.
     """
     ship_package(lines.sparkSession)
-    if total_rows is None:
-        total_rows = lines.count()
-    n_shards = max(1, math.ceil(total_rows / shard_rows))
+    n_shards = shards or max(1, lines.rdd.getNumPartitions())
     masked = mask_column(F.col("raw"), config.mask_rules)
     sig = signature_column(tokens_column(masked, config.extra_delimiters))
     sharded = lines.select(F.pmod(F.xxhash64("object_key"), F.lit(n_shards)).alias("shard"),

@@ -118,7 +118,7 @@ def test_online_tagging_uses_templates_as_of_arrival(spark):
     rows = [("a", 1, "open file alpha ok"), ("a", 2, "open file beta ok"), ("a", 3, "open file gamma ok"),
             ("b", 1, "open file"), ("b", 2, ""), ("b", 3, None)]
     df = spark.createDataFrame(rows, "object_key string, line_no long, raw string")
-    got = {(r["object_key"], r["line_no"]): r["template"] for r in mining.tag_lines_online(df, shard_rows=100).collect()}
+    got = {(r["object_key"], r["line_no"]): r["template"] for r in mining.tag_lines_online(df, shards=3).collect()}
     assert got[("a", 1)] == "open file alpha ok"
     assert got[("a", 2)] == "open file <*> ok"
     assert got[("a", 3)] == "open file <*> ok"
