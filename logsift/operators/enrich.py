@@ -32,7 +32,7 @@ from pyspark.sql import types as T
 
 from logsift.operators.replies import MAX_ATTEMPTS, THROTTLE_MARK
 from logsift.operators.summaries import dense_index
-from logsift.session import path_exists, ship_package
+from logsift.session import ensure_checkpoint_dir, path_exists, ship_package
 
 CALLS_SCHEMA = T.StructType([
     T.StructField("call_id", T.LongType()), T.StructField("run_ts", T.TimestampType()),
@@ -107,6 +107,8 @@ def call_model(prompts: DataFrame, client_factory: Callable[[], Callable[[str],
                run_ts: datetime | None = None) -> DataFrame:
     """Call the model once per prompt row; returns a model-calls table."""
     ship_package(prompts.sparkSession)
+    # Callers checkpoint the replies before parsing them.
+    ensure_checkpoint_dir(prompts.sparkSession)
     stamp = (run_ts or datetime.now(timezone.utc)).astimezone(timezone.utc)
 
     def run(batches):

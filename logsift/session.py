@@ -134,15 +134,16 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(p)]
 
 
-def materialize(df, label: str = "stage"):
+def materialize(df, label: str | None = None):
     """Write an intermediate result once to the shared checkpoint folder and read it back.
 
-    Used where one result feeds several branches of a plan (a rank and a
-    share, say) or is expensive to recompute (clustering, model replies):
-    without it each branch would rescan and re-parse the input.  Stored as
-    Parquet, it survives lost executors, unlike a cache, and stays compact.
+    Used where one aggregate feeds several branches of a plan (a rank and a
+    share, say): without it each branch would rescan and re-parse the input.
+    The checkpoint survives lost executors, unlike a cache, and keeps the
+    partitioning of the result.  ``label`` only names the purpose.
     """
-    return stage_table(df, label)
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
 
 
 def stage_table(df, label: str):
