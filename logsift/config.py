@@ -44,10 +44,18 @@ def _bounded(core: str) -> str:
 #   5 HEX  0x followed by hex digits of either case
 #   6 NUM  digits with an optional sign
 #   7 CMD  the shortest double-quoted text right after "executed cmd "
-_ID = "(?:[0-9a-f]{2,}:){3,}[0-9a-f]{2,}"
+#
+# The repeated groups are possessive: they never step back, so a long dump costs
+# linear time and no stack.  In exchange each group states where it may end.
+_ENDS = f"(?!{ALNUM_CLASS})"
+_LOW = "[0-9a-f]{6,}+"
+_UP = "(?:[0-9A-F]{4})++"
+_ID = f"[0-9a-f]{{2,}}+(?::[0-9a-f]{{2,}}+{_ENDS}){{3,}}+"
 _IP = r"[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}"
-_SEQ_LOWER = "(?:[0-9a-f]{6,} ?){3,}"
-_SEQ_UPPER = "(?:[0-9A-F]{4} ?){4,}"
+# Three runs of six may also stand together without a space.
+_SEQ_LOWER = (f"(?=[0-9a-f]{{18,}}+{_ENDS}|[0-9a-f]{{12,}}+ {_LOW}{_ENDS}|{_LOW} [0-9a-f]{{12,}}+{_ENDS}"
+              f"|{_LOW} {_LOW} {_LOW}{_ENDS}){_LOW}(?: {_LOW}{_ENDS})*+(?: {_ENDS})?")
+_SEQ_UPPER = (f"(?=(?:[0-9A-F]{{4}} ?){{3}}{_UP}{_ENDS}){_UP}{_ENDS}(?: {_UP}{_ENDS})*+(?: {_ENDS})?")
 _HEX = "0x[0-9a-fA-F]+"
 _NUM = "[-+]?[0-9]+"
 # Java's "." stops at \n, \r, \u0085, \u2028 and \u2029; the Python twin says so explicitly.
@@ -81,13 +89,14 @@ class MiningConfig:
         ``prefix_tokens`` tokens (``depth`` - 3 by default, one for depth 4).
     max_children: distinct leading tokens kept per token count before the rest
         share the wildcard branch.
-    max_clusters: clusters one miner keeps in its working set; the least
-        recently matched leaves it but stays in the output.
+    max_clusters: clusters that one online miner holds, over all its blocks; the
+        least recently matched is forgotten.  Batch mining keeps every cluster.
     extra_delimiters: characters that split tokens besides white space.
     similarity: "positional" (equal positions / length) or "jaccard"
         (token-set intersection / union).
-    target_group_rows: distinct token lists one clustering task takes before
-        a block is split into salted sub-blocks.
+    groups: parts into which every block is dealt by a hash of the token list.
+        The number is the same for all blocks, so the part of a list, and with
+        it the result, does not depend on how many other lines there are.
     merge_fan_in: sub-block results merged per task in the tree merge.
     """
 
@@ -99,8 +108,8 @@ class MiningConfig:
     mask_rules: tuple[MaskRule, ...] = field(default=DEFAULT_MASK_RULES)
     similarity: str = "positional"
     prefix_tokens: int | None = None
-    target_group_rows: int = 5000
-    merge_fan_in: int = 16
+    groups: int = 32
+    merge_fan_in: int = 8
 
     @property
     def lead_tokens(self) -> int:

@@ -9,8 +9,7 @@ Similarity is the share of positions where the cluster's template and the line
 hold the same token; wildcards never count as equal.  The best cluster at or
 above ``sim_th`` takes the line (ties: more wildcards, then the older cluster);
 differing positions of its template become ``<*>``.  Otherwise the line starts
-a new cluster.  At most ``max_clusters`` clusters stay searchable; the least
-recently matched one leaves the working set but stays in the output.
+a new cluster.  A caller that must bound its memory can ``drop`` clusters.
 
 The similarity search is a vectorised comparison of the line against all
 active templates (numpy), so one task handles tens of thousands of lines.
@@ -28,17 +27,16 @@ _OPEN = -2      # wildcard in an input line: equal to nothing
 
 
 class Clusterer:
-    def __init__(self, length: int, sim_th: float = 0.4, max_clusters: int = 1024,
-                 similarity: str = "positional"):
+    def __init__(self, length: int, sim_th: float = 0.4, similarity: str = "positional"):
         self.length = length
         self.sim_th = sim_th
-        self.max_clusters = max_clusters
         self.jaccard = similarity == "jaccard"
         self.vocab: dict[str, int] = {}
         self.words: list[str] = []
         self.templates = np.empty((16, max(length, 1)), dtype=np.int64)
         self.wilds = np.zeros(16, dtype=np.int64)
-        self.last_used = np.zeros(16, dtype=np.int64)
+        self.born = np.zeros(16, dtype=np.int64)
+        self.free: list[int] = []
         self.active = np.zeros(16, dtype=bool)
         self.sizes = np.zeros(16, dtype=np.int64)
         self.n = 0
@@ -74,7 +72,7 @@ class Clusterer:
 
     def _grow(self) -> None:
         cap = self.templates.shape[0] * 2
-        for name in ("templates", "wilds", "last_used", "active", "sizes"):
+        for name in ("templates", "wilds", "born", "active", "sizes"):
             arr = getattr(self, name)
             shape = (cap,) + arr.shape[1:]
             new = np.zeros(shape, dtype=arr.dtype)
@@ -110,7 +108,7 @@ class Clusterer:
                 s = sims[ok]
                 w = self.wilds[cand]
                 # Highest similarity, then most wildcards, then the oldest cluster.
-                order = np.lexsort((cand, -w, -s))
+                order = np.lexsort((self.born[cand], -w, -s))
                 best = int(cand[order[0]])
         if best >= 0:
             t = self.templates[best]
@@ -118,37 +116,41 @@ class Clusterer:
             if diff.any():
                 t[diff] = _WILD
                 self.wilds[best] = int((t == _WILD).sum())
-            self.last_used[best] = self.clock
             self.sizes[best] += weight
             return best
-        if self.n == self.templates.shape[0]:
-            self._grow()
-        if self.active[: self.n].sum() >= self.max_clusters:
-            live = np.flatnonzero(self.active[: self.n])
-            self.active[live[np.argmin(self.last_used[live])]] = False
-        c = self.n
-        self.n += 1
+        if self.free:
+            c = self.free.pop()
+        else:
+            if self.n == self.templates.shape[0]:
+                self._grow()
+            c = self.n
+            self.n += 1
         row = x.copy()
         row[row == _OPEN] = _WILD
         self.templates[c] = row
         self.wilds[c] = int((row == _WILD).sum())
-        self.last_used[c] = self.clock
+        self.born[c] = self.clock
         self.active[c] = True
         self.sizes[c] = weight
         return c
 
+    def drop(self, c: int) -> None:
+        """Forget a cluster; its place is used again."""
+        self.active[c] = False
+        self.free.append(c)
+
     def template(self, c: int) -> str:
         return " ".join(WILDCARD if i < 0 else self.words[i] for i in self.templates[c][: self.length])
 
 
-def cluster_token_lists(token_lists, weights=None, sim_th=0.4, max_clusters=1024, similarity="positional"):
+def cluster_token_lists(token_lists, weights=None, sim_th=0.4, similarity="positional"):
     """Cluster equal-length token lists in the given order.
 
     Returns (cluster index per list, final template text per cluster).
     """
     if not token_lists:
         return [], []
-    c = Clusterer(len(token_lists[0]), sim_th, max_clusters, similarity)
+    c = Clusterer(len(token_lists[0]), sim_th, similarity)
     weights = weights if weights is not None else [1] * len(token_lists)
     encoded = c.encode_all(token_lists)
     assigned = [c.add_ids(x, w) for x, w in zip(encoded, weights)]

@@ -10,10 +10,10 @@ from logsift.functions import jsonvals as J
 _MICROS_PER_DAY = 86_400_000_000
 
 # ISO-8601 date-time with seconds, optional fraction, and Z or an hh:mm offset.
-ISO_TS_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})$"
+ISO_TS_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})\z"
 
 # Standard Base64: groups of four, '=' padding only at the end.
-BASE64_PATTERN = r"^(?:[A-Za-z0-9+/]{4})*(?:[A-Za-z0-9+/]{2}==|[A-Za-z0-9+/]{3}=)?$"
+BASE64_PATTERN = r"^(?:[A-Za-z0-9+/]{4})*(?:[A-Za-z0-9+/]{2}==|[A-Za-z0-9+/]{3}=)?\z"
 
 # Log levels a line may carry.
 KNOWN_LEVELS = ("INFO", "WARN", "ERROR", "DEBUG")

@@ -3,10 +3,10 @@
 Lines are masked and tokenised by JVM expressions, then collapsed to distinct
 token lists with their line counts, so the Python step sees each distinct list
 once however often it repeats.  Lists are grouped into blocks (token count and
-leading token, with the fan-out cap).  A block larger than
-``target_group_rows`` distinct lists is split into salted sub-blocks by a hash
-of the list, so no task ever holds more than about that many lists, even when
-one block carries a third of all lines.
+leading token, with the fan-out cap).  Every block is dealt into the same number
+of groups by a hash of the list, so a list's group never depends on how many
+other lists there are, and a block that carries a third of all lines is shared
+out.
 
 Each (block, salt) group is clustered in ``applyInPandas`` in a fixed order
 (line count descending, then text), giving local templates.  The local
@@ -22,6 +22,7 @@ side of that join is handled by adaptive skew-join splitting.
 from __future__ import annotations
 
 import math
+from collections import OrderedDict
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -71,25 +72,21 @@ def assign_blocks(lists: DataFrame, config: MiningConfig) -> DataFrame:
         "signature", "tokens", "count", F.size("tokens").cast("int").alias("token_count"),
         _lead_expr(F.col("tokens"), config.lead_tokens).alias("raw_lead"))
     lead_stats = (keyed.groupBy("token_count", F.col("raw_lead").alias("lead"))
-                  .agg(F.sum("count").alias("lines"), F.count(F.lit(1)).alias("lists")))
-    capped = capped_leads(lead_stats, config.max_children)
-    sizes = capped.groupBy("token_count", "kept_lead").agg(F.sum("lists").alias("block_lists"))
-    leads = (capped.join(sizes, ["token_count", "kept_lead"])
-             .select("token_count", F.col("lead").alias("raw_lead"), F.col("kept_lead"),
-                     F.greatest(F.lit(1), F.ceil(F.col("block_lists") / F.lit(config.target_group_rows)))
-                     .cast("long").alias("n_salts")))
+                  .agg(F.sum("count").alias("lines")))
+    leads = capped_leads(lead_stats, config.max_children).select(
+        "token_count", F.col("lead").alias("raw_lead"), "kept_lead")
     return (keyed.join(leads, ["token_count", "raw_lead"])
             .select("signature", "count", "token_count", F.col("kept_lead").alias("lead"),
-                    F.pmod(F.xxhash64("signature"), F.col("n_salts")).alias("salt"), "n_salts"))
+                    F.pmod(F.xxhash64("signature"), F.lit(config.groups)).alias("salt")))
 
 
 def _local_clusters(config: MiningConfig):
-    sim_th, max_clusters, similarity = config.sim_th, config.max_clusters, config.similarity
+    sim_th, similarity = config.sim_th, config.similarity
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values(["count", "signature"], ascending=[False, True], kind="mergesort")
         lists = [s.split(" ") for s in pdf["signature"]]
-        assigned, templates = cluster_token_lists(lists, pdf["count"].tolist(), sim_th, max_clusters, similarity)
+        assigned, templates = cluster_token_lists(lists, pdf["count"].tolist(), sim_th, similarity)
         return pd.DataFrame({
             "token_count": pdf["token_count"].values, "lead": pdf["lead"].values, "salt": pdf["salt"].values,
             "signature": pdf["signature"].values, "template": [templates[a] for a in assigned],
@@ -99,12 +96,12 @@ def _local_clusters(config: MiningConfig):
 
 
 def _merge_clusters(config: MiningConfig):
-    sim_th, max_clusters, similarity = config.sim_th, config.max_clusters, config.similarity
+    sim_th, similarity = config.sim_th, config.similarity
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values(["count", "template"], ascending=[False, True], kind="mergesort")
         lists = [t.split(" ") for t in pdf["template"]]
-        assigned, templates = cluster_token_lists(lists, pdf["count"].tolist(), sim_th, max_clusters, similarity)
+        assigned, templates = cluster_token_lists(lists, pdf["count"].tolist(), sim_th, similarity)
         return pd.DataFrame({
             "token_count": pdf["token_count"].values, "lead": pdf["lead"].values, "salt": pdf["salt"].values,
             "template": pdf["template"].values, "merged": [templates[a] for a in assigned],
@@ -135,8 +132,7 @@ def mine_signatures(lines: DataFrame, config: MiningConfig = MiningConfig(), raw
              .repartition(parallel, "token_count", "lead", "salt")
              .groupBy("token_count", "lead", "salt")
              .applyInPandas(_local_clusters(config), _LOCAL_SCHEMA)).checkpoint()
-    # The largest salt decides how many merge levels run; one number reaches the driver.
-    n_groups = (local.agg(F.max("salt")).first()[0] or 0) + 1
+    n_groups = config.groups
     block = ["token_count", "lead"]
     # Lineage of every local template: (block, salt0, template0) -> (current group, current template).
     lineage = (local.groupBy(*block, "salt", "template").agg(F.sum("count").alias("count"))
@@ -149,7 +145,7 @@ def mine_signatures(lines: DataFrame, config: MiningConfig = MiningConfig(), raw
         merged = (templates.withColumn("salt", parent)
                   .groupBy(*block, "salt", "template").agg(F.sum("count").alias("count"))
                   .groupBy(*block, "salt")
-                  .applyInPandas(_merge_clusters(config), _MERGE_SCHEMA))
+                  .applyInPandas(_merge_clusters(config), _MERGE_SCHEMA)).checkpoint()
         step = merged.select(*block, "salt", "template", "merged")
         lineage = (lineage.withColumn("salt", parent)
                    .join(step, [*block, "salt", "template"])
@@ -207,6 +203,7 @@ def _online_miner(config: MiningConfig):
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values(["object_key", "line_no"], kind="mergesort")
+        recent: OrderedDict[tuple, None] = OrderedDict()  # all clusters of this miner, least recently matched first
         leads_seen: dict[int, set] = {}
         clusterers: dict[tuple, Clusterer] = {}
         out = []
@@ -229,28 +226,33 @@ def _online_miner(config: MiningConfig):
             key = (n, lead)
             c = clusterers.get(key)
             if c is None:
-                c = clusterers[key] = Clusterer(n, sim_th, max_clusters, similarity)
-            out.append(c.template(c.add(tokens)))
+                c = clusterers[key] = Clusterer(n, sim_th, similarity)
+            cluster = c.add(tokens)
+            out.append(c.template(cluster))
+            recent[key, cluster] = None
+            recent.move_to_end((key, cluster))
+            if len(recent) > max_clusters:
+                (old_key, old), _ = recent.popitem(last=False)
+                clusterers[old_key].drop(old)
         return pd.DataFrame({"shard": pdf["shard"].values, "object_key": pdf["object_key"].values,
                              "line_no": pdf["line_no"].values, "raw": pdf["raw"].values, "template": out})
 
     return run
 
 
-def tag_lines_online(lines: DataFrame, config: MiningConfig = MiningConfig(), shards: int | None = None) -> DataFrame:
+def tag_lines_online(lines: DataFrame, config: MiningConfig = MiningConfig(), shards: int = 64) -> DataFrame:
     """Tag each line with its template as of its arrival, one miner per shard.
 
     A shard is a hash bucket of landed objects, read in (object_key, line_no)
     order; whole objects stay together, as when one task reads a set of files.
-    By default there are as many shards as the input has partitions (about one
-    128 MB split each, known from planning without running a job), and the
-    miner state is capped by ``max_clusters``, so each task stays bounded.
+    ``shards`` is part of what is computed: more shards mean more miners with
+    less to learn from each.  Choose it so that a shard fits a task.  The miner
+    state is capped by ``max_clusters``.
     Masking and tokenising run in the JVM; only the clustering runs in Python.
     """
     ship_package(lines.sparkSession)
-    n_shards = shards or max(1, lines.rdd.getNumPartitions())
     masked = mask_column(F.col("raw"), config.mask_rules)
     sig = signature_column(tokens_column(masked, config.extra_delimiters))
-    sharded = lines.select(F.pmod(F.xxhash64("object_key"), F.lit(n_shards)).alias("shard"),
+    sharded = lines.select(F.pmod(F.xxhash64("object_key"), F.lit(shards)).alias("shard"),
                            "object_key", "line_no", "raw", sig.alias("signature"))
     return sharded.groupBy("shard").applyInPandas(_online_miner(config), _ONLINE_SCHEMA)

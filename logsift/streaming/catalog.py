@@ -43,7 +43,7 @@ def build_catalog(lines: DataFrame, config: MiningConfig = MiningConfig()) -> Da
 
 
 def _merge(config: MiningConfig):
-    sim_th, max_clusters, similarity = config.sim_th, config.max_clusters, config.similarity
+    sim_th, similarity = config.sim_th, config.similarity
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         # Saved templates first (oldest clusters), then new ones by count.
@@ -52,8 +52,7 @@ def _merge(config: MiningConfig):
             merged = list(pdf["template"])
         else:
             lists = [t.split(" ") for t in pdf["template"]]
-            assigned, templates = cluster_token_lists(lists, pdf["count"].tolist(), sim_th, max_clusters,
-                                                      similarity)
+            assigned, templates = cluster_token_lists(lists, pdf["count"].tolist(), sim_th, similarity)
             merged = [templates[a] for a in assigned]
         return pd.DataFrame({"token_count": pdf["token_count"].values, "lead": pdf["lead"].values,
                              "origin": pdf["origin"].values, "template": pdf["template"].values,
@@ -72,19 +71,26 @@ def update_catalog(catalog: DataFrame, new_lines: DataFrame, config: MiningConfi
     ship_package(new_lines.sparkSession)
     assignments = mining.mine_signatures(new_lines, config)
     fresh = catalog_from_assignments(assignments)
+    # A leading token stays in the block where the catalog has it, also when the
+    # fan-out cap places it elsewhere among the new lines.
+    first = F.split("template", " ", 2)[0]
+    saved = catalog.groupBy("token_count", first.alias("first")).agg(F.min("lead").alias("saved_lead"))
+    fresh = fresh.withColumn("first", first).join(saved, ["token_count", "first"], "left").withColumn(
+        "lead", F.coalesce("saved_lead", "lead"))
     both = (catalog.select("token_count", "lead", F.lit(0).alias("origin"), "template", "count")
             .unionByName(fresh.select("token_count", "lead", F.lit(1).alias("origin"), "template", "count")))
     merged = (both.groupBy("token_count", "lead")
               .applyInPandas(_merge(config), _MERGE_SCHEMA)).checkpoint()
-    updated = (merged.groupBy("token_count", "lead", F.col("merged").alias("template"))
-               .agg(F.sum("count").cast("long").alias("count"))
+    updated = (merged.groupBy(F.col("merged").alias("template"))
+               .agg(F.min("token_count").alias("token_count"), F.min("lead").alias("lead"),
+                    F.sum("count").cast("long").alias("count"))
                .select(F.md5("template").alias("template_id"), "template", "token_count", "lead", "count"))
     id_map = (merged.where(F.col("origin") == 0)
               .select(F.md5("template").alias("old_id"), F.md5("merged").alias("new_id"),
                       F.col("template").alias("old_template"), F.col("merged").alias("new_template"))
               .withColumn("changed", F.col("old_id") != F.col("new_id")))
-    new_map = merged.where(F.col("origin") == 1).select("token_count", "lead", "template", "merged")
-    tagged = (assignments.join(new_map, ["token_count", "lead", "template"], "left")
+    new_map = merged.where(F.col("origin") == 1).groupBy("token_count", "template").agg(F.min("merged").alias("merged"))
+    tagged = (assignments.join(new_map, ["token_count", "template"], "left")
               .select("signature", F.coalesce("merged", "template").alias("template"), "count"))
     return updated, id_map, tagged
 

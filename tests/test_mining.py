@@ -25,11 +25,13 @@ def test_clusterer_hand_cases():
     assert assigned == [0, 0] and templates == ["job one <*> <*> <*>"]
 
 
-def test_clusterer_cap_keeps_evicted_clusters():
-    lists = [[f"w{i}", "x"] for i in range(5)]
-    assigned, templates = cluster_token_lists(lists, sim_th=0.9, max_clusters=2)
-    assert assigned == [0, 1, 2, 3, 4]
-    assert len(templates) == 5
+def test_online_cap_covers_all_blocks(spark):
+    """The third cluster pushes out the first, whose next line starts afresh; made-up lines."""
+    rows = [("a", 1, "open one"), ("a", 2, "start it now"), ("a", 3, "close x y z"), ("a", 4, "open two")]
+    df = spark.createDataFrame(rows, "object_key string, line_no long, raw string")
+    last = lambda cap: {r["line_no"]: r["template"] for r in mining.tag_lines_online(
+        df, MiningConfig(max_clusters=cap), shards=1).collect()}[4]
+    assert last(2) == "open two" and last(3) == "open <*>"
 
 
 def test_jaccard_similarity_counts_token_sets():
@@ -106,7 +108,7 @@ def test_mining_ignores_partitioning_and_order(spark, lines_df):
 
 def test_salted_blocks_merge_back(spark, lines_df):
     """Tiny salted groups plus the tree merge still find the same five templates."""
-    config = MiningConfig(target_group_rows=5, merge_fan_in=2)
+    config = MiningConfig(groups=16, merge_fan_in=2)
     counts = {r["template"]: r["count"] for r in mining.mine_and_tag(lines_df, config)[1].collect()}
     assert sum(counts.values()) == lines_df.count()
     for t in ["session <:NUM:> clicked <*> from <:IP:>", "worker <:NUM:> executed cmd <:CMD:> trace <:SEQ:>",
@@ -167,15 +169,16 @@ def test_fan_out_cap_keeps_top_leads(spark):
     assert got == dict(want)
 
 
-def test_hot_block_is_split_into_bounded_groups(spark):
-    """One block holding most lines is salted into groups near the target size."""
-    rows = [(f"user u{i} did thing t{i % 13}",) for i in range(3000)] + [("other line here",)] * 50
-    df = spark.createDataFrame(rows, "raw string")
-    config = MiningConfig(target_group_rows=200)
-    lists = mining.token_lists(df, config)
-    blocked = mining.assign_blocks(lists, config)
-    sizes = [r["count"] for r in blocked.groupBy("token_count", "lead", "salt").count().collect()]
-    assert max(sizes) <= 2 * 200, sizes
-    counts = {r["template"]: r["count"] for r in mining.mine_and_tag(df, config)[1].collect()}
-    assert counts["user <*> did thing <*>"] == 3000
-    assert counts["other line here"] == 50
+def test_groups_do_not_depend_on_other_lines(spark):
+    """A token list stays in its group however many lines are added, and a hot block is shared out."""
+    few = [(f"user u{i} did thing t{i % 13}",) for i in range(300)]
+    more = few + [(f"user v{i} did thing t{i % 7}",) for i in range(5000)] + [("other line here",)] * 50
+    groups = []
+    for rows in (few, more):
+        df = spark.createDataFrame(rows, "raw string")
+        blocked = mining.assign_blocks(mining.token_lists(df, MiningConfig()), MiningConfig())
+        groups.append({r["signature"]: (r["token_count"], r["lead"], r["salt"]) for r in blocked.collect()})
+    assert all(groups[1][signature] == group for signature, group in groups[0].items())
+    assert max(collections.Counter(groups[1].values()).values()) < 5300 / 32 * 2
+    counts = {r["template"]: r["count"] for r in mining.mine_and_tag(df)[1].collect()}
+    assert counts == {"user <*> did thing <*>": 5300, "other line here": 50}
