@@ -126,6 +126,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def path_depth(spark: SparkSession, path: str) -> int:
+    """Number of folders from the root of the file system to ``path``, itself included."""
+    p, fs = _hadoop_path(spark, path)
+    return int(fs.makeQualified(p).depth())
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """Names of the entries directly inside a folder; empty when it does not exist."""
     p, fs = _hadoop_path(spark, folder)

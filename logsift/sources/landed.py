@@ -17,13 +17,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logsift.session import path_depth
+
 
 def read_logs(spark: SparkSession, root: str, include_errors: bool = False) -> DataFrame:
     """One row per landed line: ``path`` and ``raw`` (blank lines kept)."""
-    df = (spark.read.option("recursiveFileLookup", "true").text(root)
+    df = (spark.read.option("recursiveFileLookup", "true").option("lineSep", "\n").text(root)
           .select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("raw")))
     if not include_errors:
-        df = df.where(~F.col("path").contains("/errors/"))
+        # Only folders below the root count: the root itself may lie under one of that name.
+        below = F.slice(F.split(F.regexp_replace("path", "^[^/]*:(//[^/]*)?/", ""), "/"), 1 + path_depth(spark, root), 1_000)
+        df = df.where(~F.array_contains(below, "errors"))
     return df
 
 
@@ -33,12 +37,12 @@ def read_template_summaries(spark: SparkSession, root: str) -> DataFrame:
     Summaries are folders (``...-template-summary/part-*.json``) or, from some
     runs, single ``...-template-summary.json`` files; both are found by path.
     """
-    df = (spark.read.option("recursiveFileLookup", "true").text(root)
+    df = (spark.read.option("recursiveFileLookup", "true").option("lineSep", "\n").text(root)
           .select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("raw")))
     return df.where(F.col("path").rlike(r"-template-summary(/|\.json$)"))
 
 
 def read_job_outputs(spark: SparkSession, root: str) -> DataFrame:
     """Every line of every earlier job output under ``root`` (summaries, tagged lines, findings)."""
-    return (spark.read.option("recursiveFileLookup", "true").text(root)
+    return (spark.read.option("recursiveFileLookup", "true").option("lineSep", "\n").text(root)
             .select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("raw")))

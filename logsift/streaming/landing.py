@@ -31,9 +31,9 @@ def _done(spark, path: str) -> bool:
 
 
 def _with_date(df: DataFrame) -> DataFrame:
-    d = utc_date(F.col("arrival_ts"))
-    y, m, dd = date_parts(d)
-    return df.withColumn("_y", y).withColumn("_m", m).withColumn("_d", dd)
+    """Add the folder names of the arrival date; a row without one goes to 0000/00/00."""
+    parts = zip(("_y", "_m", "_d"), date_parts(utc_date(F.col("arrival_ts"))), ("0000", "00", "00"))
+    return df.withColumns({name: F.coalesce(part, F.lit(none)) for name, part, none in parts})
 
 
 def _write_groups(batch: DataFrame, batch_id: int, keys: list[str], folder_of, write, max_file_bytes: int,
@@ -68,7 +68,7 @@ def land_batch(batch: DataFrame, batch_id: int, landed_root: str,
     staged = _with_date(batch.select("raw", "arrival_ts")).withColumn("_size", utf8_bytes(F.col("raw")) + 1)
 
     def write(df: DataFrame, path: str) -> None:
-        df.select("raw").write.mode("overwrite").option("compression", "gzip").text(path)
+        df.select("raw").write.mode("overwrite").option("compression", "gzip").option("lineSep", "\n").text(path)
 
     _write_groups(staged, batch_id, ["_y", "_m", "_d"],
                   lambda y, m, d: f"{landed_root.rstrip('/')}/{y}/{m}/{d}", write, max_file_bytes, "_size")
@@ -88,7 +88,7 @@ def read_landed(spark, landed_root: str) -> DataFrame:
     """Every landed line with the year, month and day of the folder it landed under."""
     if not path_exists(spark, landed_root):
         return spark.createDataFrame([], "year string, month string, day string, raw string")
-    df = (spark.read.option("recursiveFileLookup", "true").text(landed_root)
+    df = (spark.read.option("recursiveFileLookup", "true").option("lineSep", "\n").text(landed_root)
           .select(F.col("value").alias("raw"), F.col("_metadata.file_path").alias("_path")))
     parts = r"/([0-9]{4})/([0-9]{2})/([0-9]{2})/batch-[0-9]+/[^/]+$"
     return df.select(F.regexp_extract("_path", parts, 1).alias("year"),
@@ -102,7 +102,7 @@ ERROR_COLUMNS = ("record_id", "error_type", "object_key", "arrival_ts", "attempt
 
 def route_batch(batch: DataFrame, batch_id: int, errors_root: str,
                 max_file_bytes: int = DEFAULT_MAX_FILE_BYTES) -> None:
-    """Write failed records as JSON lines under errors/<error_type>/yyyy/MM/dd/."""
+    """Write failed records as JSON lines under errors/<error_type>/yyyy/MM/dd/; a null type goes to unknown/."""
     staged = (_with_date(batch.select(*ERROR_COLUMNS))
               .withColumn("_size", F.length(F.to_json(F.struct(*ERROR_COLUMNS))) + 1))
 
@@ -110,7 +110,8 @@ def route_batch(batch: DataFrame, batch_id: int, errors_root: str,
         (df.select(*ERROR_COLUMNS).write.mode("overwrite").option("ignoreNullFields", "false")
          .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").json(path))
 
-    _write_groups(staged, batch_id, ["error_type", "_y", "_m", "_d"],
+    staged = staged.withColumn("_type", F.coalesce("error_type", F.lit("unknown")))
+    _write_groups(staged, batch_id, ["_type", "_y", "_m", "_d"],
                   lambda t, y, m, d: f"{errors_root.rstrip('/')}/{t}/{y}/{m}/{d}", write, max_file_bytes, "_size")
 
 
