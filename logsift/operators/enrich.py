@@ -13,14 +13,13 @@ contains ``ThrottlingException`` are retried, after ``base_delay * 2**n``
 seconds.  Any other error ends the call; it shows as status ``error`` and
 leaves the other batches untouched.
 
-A client is any callable ``client(prompt) -> response body`` (a JSON
+A client is any callable ``client(prompt, max_tokens) -> response body`` (a JSON
 envelope whose ``content[0].text`` holds the model's reply), created on the
 executors by a picklable ``client_factory``.
 """
 
 from __future__ import annotations
 
-import json
 import time
 from collections.abc import Callable
 from datetime import datetime, timezone
@@ -30,7 +29,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from logsift.operators.replies import MAX_ATTEMPTS, THROTTLE_MARK
+from logsift.operators.replies import (FINDING_LEVELS, MAX_ATTEMPTS, REPLY_ARRAY_KEY, REPLY_FIELDS, THROTTLE_MARK,
+                                       TRIAGE_LABELS)
 from logsift.operators.summaries import dense_index
 from logsift.session import ensure_checkpoint_dir, path_exists, ship_package
 
@@ -39,31 +39,26 @@ CALLS_SCHEMA = T.StructType([
     T.StructField("kind", T.StringType()), T.StructField("templates", T.ArrayType(T.StringType())),
     T.StructField("attempt_errors", T.ArrayType(T.StringType())), T.StructField("body", T.StringType())])
 
-# Instructions per prompt kind, in this library's own wording.
+MAX_REPLY_TOKENS = 50_000
+
+
+def _header(purpose: str, kind: str, notes: str = "") -> str:
+    """What the reader of the reply needs, then the reply's form as the parser reads it."""
+    key, fields = REPLY_ARRAY_KEY[kind], ", ".join(REPLY_FIELDS[kind])
+    form = f'a JSON object {{"{key}": [...]}}' if key else "a JSON array"
+    return f"{purpose}\nReply with {form} and no other text. Keys of each element: {fields}.{notes}\n\n"
+
+
+# One purpose per prompt kind; the items follow, one JSON object a line.
 PROMPT_HEADERS = {
-    "analysis": (
-        "You review log message templates produced by a template miner. For each template below, "
-        "decide whether it reports an error; if so, give the likely root cause and contributing factors, "
-        "the technical and business impact, and how it relates to the other templates. Order the results "
-        "from most to least important and rate each template's level as INFO, WARNING, ERROR or CRITICAL. "
-        "Reply with JSON only: an array of objects with the string fields patternName, level, template "
-        "(copied exactly from the input), possibleRootCause, impact and relationships, and the number "
-        "field count (copied exactly from the input). Strings must be on one line.\n\nTemplates:\n"),
-    "patterns": (
-        "Find the five to seven most significant patterns or issues in the log templates below. For each "
-        "pattern give two or three example templates and three questions that would help explain it. "
-        "Reply with JSON only: an object with a patterns array of objects with name, description, "
-        "examples and questions.\n\nTemplates:\n"),
-    "actions": (
-        "Turn the analysed log findings below into a prioritised remediation plan. For each issue give "
-        "immediate actions, long-term fixes, required resources and expertise, and success criteria. "
-        "Reply with JSON only: an object with an actions array of objects with patternName, template "
-        "(copied exactly from the input), priority, immediateActions, longTermFixes, resources and "
-        "successCriteria.\n\nFindings:\n"),
-    "triage": (
-        "Classify each log template statistic below as IMPORTANT, SUSPICIOUS or NOISE for an on-call "
-        "engineer, using its counts and rarity. Reply with JSON only: an array of objects with template "
-        "(copied exactly from the input), classification and reason.\n\nStatistics:\n"),
+    "analysis": _header("An engineer on call has the log templates below, with the number of lines behind each. "
+                        "Which of them need attention, and why?", "analysis",
+                        f" Levels: {', '.join(FINDING_LEVELS)}. Quote each template unchanged."),
+    "patterns": _header("A team wants an overview of what its systems log. Group the templates below.", "patterns"),
+    "actions": _header("A team plans its work for the coming weeks from the findings below. What should it do?",
+                       "actions", " Quote each template unchanged."),
+    "triage": _header("Each line below is one log template's traffic on one day. Sort them for a daily review.", "triage",
+                      f" Classifications: {', '.join(TRIAGE_LABELS)}. Quote each template unchanged."),
 }
 
 
@@ -85,13 +80,14 @@ def build_prompts(batched: DataFrame, kind: str, line_col: str, template_col: st
                                    F.array_join(F.transform("items", lambda x: x["line"]), "\n")).alias("prompt"))
 
 
-def invoke_with_backoff(client: Callable[[str], str], prompt: str, max_attempts: int = MAX_ATTEMPTS,
-                        base_delay: float = 2.0, sleep: Callable[[float], None] = time.sleep):
+def invoke_with_backoff(client: Callable[[str, int], str], prompt: str, max_attempts: int = MAX_ATTEMPTS,
+                        base_delay: float = 2.0, sleep: Callable[[float], None] = time.sleep,
+                        max_tokens: int = MAX_REPLY_TOKENS):
     """(attempt_errors, body) of one call; body is None when no attempt answered."""
     errors: list[str] = []
     for attempt in range(max_attempts):
         try:
-            return errors, client(prompt)
+            return errors, client(prompt, max_tokens)
         except Exception as exc:  # the client's own failure types are unknown here
             text = f"{type(exc).__name__}: {exc}"
             errors.append(text)
@@ -102,9 +98,9 @@ def invoke_with_backoff(client: Callable[[str], str], prompt: str, max_attempts:
     return errors, None
 
 
-def call_model(prompts: DataFrame, client_factory: Callable[[], Callable[[str], str]], concurrency: int = 8,
+def call_model(prompts: DataFrame, client_factory: Callable[[], Callable[[str, int], str]], concurrency: int = 8,
                base_delay: float = 2.0, sleep: Callable[[float], None] = time.sleep,
-               run_ts: datetime | None = None) -> DataFrame:
+               run_ts: datetime | None = None, max_tokens: int = MAX_REPLY_TOKENS) -> DataFrame:
     """Call the model once per prompt row; returns a model-calls table."""
     ship_package(prompts.sparkSession)
     # Callers checkpoint the replies before parsing them.
@@ -116,7 +112,8 @@ def call_model(prompts: DataFrame, client_factory: Callable[[], Callable[[str],
         for pdf in batches:
             rows = []
             for cid, kind, templates, prompt in zip(pdf["call_id"], pdf["kind"], pdf["templates"], pdf["prompt"]):
-                errors, body = invoke_with_backoff(client, prompt, base_delay=base_delay, sleep=sleep)
+                errors, body = invoke_with_backoff(client, prompt, base_delay=base_delay, sleep=sleep,
+                                                   max_tokens=max_tokens)
                 rows.append({"call_id": int(cid), "run_ts": stamp, "kind": kind,
                              "templates": list(templates) if templates is not None else [],
                              "attempt_errors": errors, "body": body})
@@ -127,7 +124,7 @@ def call_model(prompts: DataFrame, client_factory: Callable[[], Callable[[str],
             .mapInPandas(run, CALLS_SCHEMA))
 
 
-def call_model_once(prompts: DataFrame, client_factory: Callable[[], Callable[[str], str]], reply_store: str,
+def call_model_once(prompts: DataFrame, client_factory: Callable[[], Callable[[str, int], str]], reply_store: str,
                     concurrency: int = 8, **call_args) -> DataFrame:
     """Like ``call_model``, but answered prompts are kept in ``reply_store`` and not sent again.
 
@@ -152,86 +149,3 @@ def call_model_once(prompts: DataFrame, client_factory: Callable[[], Callable[[s
               .agg(F.max_by(F.struct(*CALLS_SCHEMA.fieldNames()), F.col("body").isNotNull()).alias("r")))
     return (keyed.select("call_id", "prompt_hash").join(latest, "prompt_hash")
             .select("call_id", "r.run_ts", "r.kind", "r.templates", "r.attempt_errors", "r.body"))
-
-
-# --- an offline client ---------------------------------------------------------------
-
-
-def _envelope(text: str, stop: str = "end_turn") -> str:
-    return json.dumps({"id": "offline", "type": "message", "role": "assistant",
-                       "content": [{"type": "text", "text": text}], "stop_reason": stop,
-                       "usage": {"input_tokens": 0, "output_tokens": 0}})
-
-
-def _level_of(template: str) -> str:
-    upper = template.upper()
-    if "FATAL" in upper or "CRITICAL" in upper:
-        return "CRITICAL"
-    if "ERROR" in upper or "EXCEPTION" in upper or "FAILED" in upper:
-        return "ERROR"
-    if "WARN" in upper or "TIMED OUT" in upper or "SLOW" in upper:
-        return "WARNING"
-    return "INFO"
-
-
-class RuleBasedModel:
-    """A deterministic offline client that answers every prompt kind by simple rules.
-
-    It lets the enrichment jobs run end to end without network access: levels
-    follow keywords in the template, counts are echoed from the prompt.  It is
-    a stand-in for a real model client, not an analysis.
-    """
-
-    def __call__(self, prompt: str) -> str:
-        kind = next((k for k, h in PROMPT_HEADERS.items() if prompt.startswith(h)), None)
-        body = prompt[len(PROMPT_HEADERS[kind]):] if kind else ""
-        lines = [ln for ln in body.split("\n") if ln.strip()]
-        if prompt.startswith(PROMPT_HEADERS["analysis"]):
-            out = []
-            for ln in lines:
-                item = json.loads(ln)
-                t = item.get("template", "")
-                out.append({"patternName": " ".join(t.split()[:3]) or "blank line", "level": _level_of(t),
-                            "count": item.get("count"), "template": t,
-                            "possibleRootCause": "unknown" if _level_of(t) == "INFO" else "see matching lines",
-                            "impact": "low" if _level_of(t) == "INFO" else "degraded service",
-                            "relationships": "none identified"})
-            return _envelope(json.dumps(out))
-        if prompt.startswith(PROMPT_HEADERS["triage"]):
-            out = []
-            for ln in lines:
-                item = json.loads(ln)
-                lvl = _level_of(item.get("template_text") or item.get("template") or "")
-                rare = (item.get("rarity") or 0) > 0.99
-                label = "IMPORTANT" if lvl in ("ERROR", "CRITICAL") else "SUSPICIOUS" if lvl == "WARNING" or rare \
-                    else "NOISE"
-                out.append({"template": item.get("template_text"), "classification": label,
-                            "reason": f"level {lvl}"})
-            return _envelope(json.dumps(out))
-        if prompt.startswith(PROMPT_HEADERS["patterns"]):
-            items = [json.loads(ln).get("template", "") for ln in lines]
-            groups: dict[str, list[str]] = {}
-            for t in items:
-                groups.setdefault(_level_of(t), []).append(t)
-            out = [{"name": f"{lvl.lower()} templates", "description": f"templates rated {lvl}",
-                    "examples": ts[:3], "questions": ["Which services emit it?", "Since when?",
-                                                      "Does it follow a deploy?"]}
-                   for lvl, ts in sorted(groups.items())]
-            return _envelope(json.dumps({"patterns": out}))
-        if prompt.startswith(PROMPT_HEADERS["actions"]):
-            out = []
-            for ln in lines:
-                f = json.loads(ln)
-                lvl = f.get("level") or "INFO"
-                out.append({"patternName": f.get("patternName"), "template": f.get("template"),
-                            "priority": {"CRITICAL": 1, "ERROR": 2, "WARNING": 3}.get(lvl, 4),
-                            "immediateActions": ["inspect recent lines of this template"],
-                            "longTermFixes": "add a regression check", "resources": "owning team",
-                            "successCriteria": "template rate back to baseline"})
-            return _envelope(json.dumps({"actions": out}))
-        return _envelope("I cannot help with that.")
-
-
-def rule_based_client() -> RuleBasedModel:
-    return RuleBasedModel()
-

@@ -1,7 +1,7 @@
 """Command-line entry points for the two batch jobs of the log service.
 
     python -m logsift.plans.cli mine <landed_root> <output_root> [--run-ts ...] [--online]
-    python -m logsift.plans.cli analyze <output_root> [<findings_root>] [--client module:factory]
+    python -m logsift.plans.cli analyze <output_root> [<findings_root>] --client module:factory
 
 ``mine`` reads every landed line under ``landed_root`` (gzip text, any depth,
 ``errors/`` left out), mines templates and writes ``-logs`` and
@@ -12,7 +12,6 @@ template's count from the latest run that lists it, asks the model about
 batches of five templates and writes the findings as ``-log-analysis`` under
 ``findings_root`` (default: ``output_root``).  Replies are kept by prompt hash
 under ``<findings_root>/model-replies`` so a rerun does not ask again.
-Without ``--client`` the offline rule-based client answers.
 """
 
 from __future__ import annotations
@@ -37,9 +36,7 @@ def _run_ts(text: str | None) -> datetime:
     return datetime.fromisoformat(text.replace("Z", "+00:00")).astimezone(timezone.utc)
 
 
-def _client_factory(spec: str | None):
-    if not spec:
-        return enrich.rule_based_client
+def _client_factory(spec: str):
     module, _, name = spec.partition(":")
     return getattr(importlib.import_module(module), name)
 
@@ -56,11 +53,11 @@ def run_mine(spark, landed_root: str, output_root: str, run_ts: datetime, config
     return jobs.run_mining_job(lines.select("raw"), output_root, run_ts, config)
 
 
-def run_analyze(spark, output_root: str, findings_root: str, run_ts: datetime, client_factory=None):
+def run_analyze(spark, output_root: str, findings_root: str, run_ts: datetime, client_factory):
     lines = read_template_summaries(spark, output_root).withColumn("line_id", F.lit(None).cast("long"))
     latest = summaries.latest_template_counts(summaries.parse_template_summaries(lines))
     batches = enrich.batch_items(latest.select("template", "count"), "template", 5)
-    findings, _ = enrichment.analyze_templates(batches, latest, client_factory or enrich.rule_based_client,
+    findings, _ = enrichment.analyze_templates(batches, latest, client_factory,
                                                reply_store=f"{findings_root.rstrip('/')}/model-replies")
     out = jobs.run_folder(findings_root, run_ts, "log-analysis")
     jobs.write_json_lines(findings, out)
@@ -80,7 +77,7 @@ def main(argv: list[str] | None = None) -> int:
     analyze.add_argument("output_root")
     analyze.add_argument("findings_root", nargs="?")
     analyze.add_argument("--run-ts", help="UTC run time, ISO 8601 (default: now)")
-    analyze.add_argument("--client", help="module:factory returning a model client")
+    analyze.add_argument("--client", required=True, help="module:factory returning a model client")
     try:
         args = parser.parse_args(argv)
     except SystemExit:

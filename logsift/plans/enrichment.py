@@ -2,9 +2,7 @@
 
 Each job builds a prompt table with Spark, calls the model through
 ``operators.enrich.call_model`` and parses the replies with the same parsers
-as recorded calls.  The ``(spark, tables_dir)`` functions run with the offline
-rule-based client; pass another ``client_factory`` to the job functions to
-use a real model.  Findings are written as JSON lines under the run stamp and
+as recorded calls.  Every job takes the ``client_factory`` of the model to ask.  Findings are written as JSON lines under the run stamp and
 returned as read back.
 """
 
@@ -36,7 +34,7 @@ def _template_batches(spark: SparkSession, tables_dir: str, batch_size: int = 5)
     return enrich.batch_items(latest.select("template", "count"), "template", batch_size)
 
 
-def analyze_templates(batches: DataFrame, latest: DataFrame, client_factory=enrich.rule_based_client,
+def analyze_templates(batches: DataFrame, latest: DataFrame, client_factory,
                       concurrency: int = 8, reply_store: str | None = None,
                       **call_args) -> tuple[DataFrame, DataFrame]:
     """(findings, calls) for template batches (template, count, batch_id, position).
@@ -59,28 +57,28 @@ def analyze_templates(batches: DataFrame, latest: DataFrame, client_factory=enri
                         "relationships", "level_valid", "template_known"), calls)
 
 
-def analyze_templates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def analyze_templates_job(spark: SparkSession, tables_dir: str, client_factory, reply_store: str | None = None) -> DataFrame:
     """Findings for every distinct template of earlier summaries, written under a run stamp."""
     latest = summaries.latest_template_counts(
         summaries.parse_template_summaries(tables.summary_lines(spark, tables_dir)))
     batches = _template_batches(spark, tables_dir)
     work = new_work_dir(spark, "analysis")
-    findings, _ = analyze_templates(batches, latest, reply_store=f"{work}/replies")
+    findings, _ = analyze_templates(batches, latest, client_factory, reply_store=reply_store)
     out = jobs.run_folder(f"{work}/output", datetime.now(timezone.utc), "log-analysis")
     jobs.write_json_lines(findings, out)
     return spark.read.schema(FINDINGS_SCHEMA).json(out)
 
 
-def identify_patterns_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def identify_patterns_job(spark: SparkSession, tables_dir: str, client_factory) -> DataFrame:
     """Named patterns with examples and questions per batch of templates."""
     batches = _template_batches(spark, tables_dir)
     lines = batches.withColumn("line", F.to_json(F.struct("template", "count")))
     prompts = enrich.build_prompts(lines, "patterns", "line")
-    calls = enrich.call_model(prompts, enrich.rule_based_client).checkpoint()
+    calls = enrich.call_model(prompts, client_factory).checkpoint()
     return replies.parse_pattern_replies(calls)
 
 
-def plan_actions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def plan_actions_job(spark: SparkSession, tables_dir: str, client_factory) -> DataFrame:
     """Remediation actions for the findings of recorded analysis calls, one plan per call."""
     recorded = tables.model_calls(spark, tables_dir)
     latest = summaries.latest_template_counts(
@@ -93,14 +91,14 @@ def plan_actions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
                                                     "impact")))
              .withColumnRenamed("call_id", "batch_id"))
     prompts = enrich.build_prompts(items, "actions", "line")
-    calls = enrich.call_model(prompts, enrich.rule_based_client).checkpoint()
+    calls = enrich.call_model(prompts, client_factory).checkpoint()
     return replies.parse_action_replies(calls)
 
 
 TRIAGE_DATE = date(2025, 6, 15)
 
 
-def daily_triage_job(spark: SparkSession, tables_dir: str, day: date = TRIAGE_DATE) -> DataFrame:
+def daily_triage_job(spark: SparkSession, tables_dir: str, client_factory, day: date = TRIAGE_DATE) -> DataFrame:
     """Label one date's template statistics and store the labels under interesting/date=<d>/."""
     stats = jobs.stats_for_date(spark, tables_dir, day)
     keyed = stats.withColumn("_key", F.concat_ws("\u0001", "template_id", F.col("cnt_24h").cast("string"),
@@ -108,7 +106,7 @@ def daily_triage_job(spark: SparkSession, tables_dir: str, day: date = TRIAGE_DA
     batched = enrich.batch_items(keyed, "_key", 5).withColumn(
         "line", F.to_json(F.struct("template_id", "template_text", "cnt_24h", "cnt_7d", "rarity")))
     prompts = enrich.build_prompts(batched, "triage", "line", template_col="template_text")
-    calls = enrich.call_model(prompts, enrich.rule_based_client,
+    calls = enrich.call_model(prompts, client_factory,
                               run_ts=datetime(day.year, day.month, day.day, 12, tzinfo=timezone.utc)).checkpoint()
     labels = replies.triage_classifications(calls).select("call_id", "run_ts", "position", "template",
                                                           "classification")

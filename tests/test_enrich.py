@@ -28,7 +28,7 @@ class ScriptedModel:
     def __init__(self):
         self.seen = {}
 
-    def __call__(self, prompt):
+    def __call__(self, prompt, max_tokens):
         case = json.loads(prompt.rsplit("\n", 1)[-1])["template"].split(" ", 1)[1]
         self.seen[case] = self.seen.get(case, 0) + 1
         if case == "complete":
@@ -102,7 +102,7 @@ def test_findings(calls):
 def test_backoff_policy_without_spark():
     sleeps = []
 
-    def client(_):
+    def client(_, max_tokens):
         raise RuntimeError("ThrottlingException: slow down")
 
     errors, body = enrich.invoke_with_backoff(client, "p", sleep=sleeps.append)
@@ -110,24 +110,13 @@ def test_backoff_policy_without_spark():
     assert sleeps == [2.0, 4.0, 8.0, 16.0], "no sleep after the last attempt"
 
 
-def test_rule_based_client_runs_every_kind(spark):
-    rows = [(0, "analysis", ["a"], enrich.PROMPT_HEADERS["analysis"] + json.dumps({"template": "a ERROR b", "count": 2})),
-            (1, "triage", ["t"], enrich.PROMPT_HEADERS["triage"] + json.dumps({"template_text": "t", "rarity": 0.5})),
-            (2, "patterns", ["x"], enrich.PROMPT_HEADERS["patterns"] + json.dumps({"template": "x", "count": 1})),
-            (3, "actions", ["y"], enrich.PROMPT_HEADERS["actions"] + json.dumps({"template": "y", "level": "ERROR"}))]
-    prompts = spark.createDataFrame(rows, "call_id long, kind string, templates array<string>, prompt string")
-    calls = enrich.call_model(prompts, enrich.rule_based_client, concurrency=2)
-    statuses = {r["kind"]: r["status"] for r in replies.model_call_outcomes(calls).collect()}
-    assert statuses == {"analysis": "ok", "triage": "ok", "patterns": "ok", "actions": "ok"}
-
-
 class CountingModel:
     """Counts calls in a file so the test can see how many prompts were sent; made up for the test."""
 
     def __init__(self, log_path):
         self.log_path = log_path
 
-    def __call__(self, prompt):
+    def __call__(self, prompt, max_tokens):
         with open(self.log_path, "a") as fh:
             fh.write("x\n")
         return _env("[]")

@@ -3,17 +3,32 @@
 from __future__ import annotations
 
 import collections
+import json
 import os
+import sys
 from datetime import datetime, timedelta
 
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from logsift.streaming import counts, landing
 
+# Ship the scripted client to executors by value.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 LOG_SCHEMA = T.StructType([T.StructField("raw", T.StringType()), T.StructField("arrival_ts", T.TimestampType())])
 
 
+def echo_client():
+    """A scripted model that returns each template as a finding; made up for the test."""
+    def answer(prompt, max_tokens):
+        items = [json.loads(line) for line in prompt.splitlines() if line.startswith('{"template"')]
+        return json.dumps({"content": [{"type": "text", "text": json.dumps(items)}]})
+
+    return answer
+
+
 def _log_rows(day_offset: int, n: int):
     base = datetime(2025, 6, 1, 23, 58) + timedelta(days=day_offset)
     rows = [(f"session {i} timed out after {i % 7}", base + timedelta(minutes=i)) for i in range(n)]
@@ -180,7 +195,8 @@ def test_command_line_jobs_run_end_to_end(spark, tmp_path):
     _run(spark, source, lambda s: landing.land_stream(s, landed, ckpt, available_now=True))
     assert cli.main(["mine"]) == 1, "missing arguments end with status 1"
     assert cli.main(["mine", landed, out, "--run-ts", "2025-06-20T05:35:37Z"]) == 0
-    assert cli.main(["analyze", out, "--run-ts", "2025-06-20T06:00:00Z"]) == 0
+    assert cli.main(["analyze", out, "--run-ts", "2025-06-20T06:00:00Z"]) == 1, "no findings without a model"
+    assert cli.main(["analyze", out, "--run-ts", "2025-06-20T06:00:00Z", "--client", f"{__name__}:echo_client"]) == 0
     findings = spark.read.json(f"{out}/2025/06/20/2025-06-20T06-00-00-log-analysis")
     templates = {r["template"] for r in findings.collect()}
     assert "session <:NUM:> timed out after <:NUM:>" in templates
