@@ -31,6 +31,7 @@ TERM = r"[^\x00-\x40\x5B-\x60\x7B-\x7F]{3,}"  # letters of any script
 KINDS = ("email", "ip", "card", "phone", "term")
 NEAR = 48  # characters on either side of a value in which terms are weighed
 DISCLOSURE = 0.8  # share of a value's information that a term may give away
+_RUN = 256
 SUPPORT = 3  # different surroundings in which a term and a value must meet
 
 
@@ -49,7 +50,17 @@ def find_spans(text: Column, pattern: str) -> Column:
             state["spans"], F.array(F.struct(begin.alias("start"), end.alias("end"), part["value"].alias("value")))
         ).alias("spans")))
 
-    return F.when(F.size(found) > 0, F.aggregate(parts, start, add, lambda state: state["spans"])).otherwise(empty)
+    # Places are added up in runs of matches, then the runs are moved into place: appending
+    # to one long array would take quadratic time in a text with very many matches.
+    runs = F.transform(F.sequence(F.lit(0), F.floor((F.size(parts) - 1) / _RUN).cast("int")), lambda run: F.aggregate(
+        F.slice(parts, run * _RUN + 1, F.lit(_RUN)), start, add))
+    begins = F.aggregate(
+        runs, F.struct(F.lit(0).alias("at"), F.array().cast("array<int>").alias("begins")),
+        lambda state, run: F.struct((state["at"] + run["at"]).alias("at"), F.concat(
+            state["begins"], F.array(state["at"])).alias("begins")), lambda state: state["begins"])
+    spans = F.flatten(F.zip_with(runs, begins, lambda run, begin: F.transform(run["spans"], lambda s: F.struct(
+        (s["start"] + begin).alias("start"), (s["end"] + begin).alias("end"), s["value"].alias("value")))))
+    return F.when(F.size(found) > 0, spans).otherwise(empty)
 
 
 def _digits(value: Column) -> Column:
