@@ -11,6 +11,7 @@ the offending sentences.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -74,12 +75,15 @@ def fit(texts: pa.Array, toxic: np.ndarray, weight: np.ndarray, steps: int = 300
     if not len(toxic) or toxic.min() == toxic.max():
         return SentenceModel(nothing, np.zeros(0), 20.0 if len(toxic) and toxic[0] else -20.0)
     data, offsets = text_bytes(texts)
-    parts = [(a, *_sentence_terms(data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a]))
-             for a, b in texts_in_chunks(offsets)]
+
+    def chunks():
+        """Terms are cut anew for each pass, so that memory holds one chunk at a time."""
+        for a, b in texts_in_chunks(offsets):
+            yield (a, *_sentence_terms(data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a]))
 
     # Terms by documents of either class, counted once a document.
     seen, labels = [], []
-    for a, terms, sentence, text, _, _ in parts:
+    for a, terms, sentence, text, _, _ in chunks():
         document = text[sentence] + a
         order = np.lexsort((terms, document))
         terms, document = terms[order], document[order]
@@ -98,7 +102,7 @@ def fit(texts: pa.Array, toxic: np.ndarray, weight: np.ndarray, steps: int = 300
 
     # The features that are left: (sentence, term) pairs; sentences without any matter through the bias alone.
     rows, columns, of_text, total = [], [], [], 0
-    for a, terms, sentence, text, _, _ in parts:
+    for a, terms, sentence, text, _, _ in chunks():
         at = np.minimum(np.searchsorted(vocabulary, terms), max(len(vocabulary) - 1, 0))
         known = vocabulary[at] == terms if len(vocabulary) else np.zeros(len(terms), bool)
         rows.append(sentence[known] + total)
@@ -152,23 +156,25 @@ def score_batch(texts: pa.Array, model: SentenceModel, threshold: float) -> pa.S
     return pa.StructArray.from_arrays([pa.array(np.concatenate(scores)), lists], ["score", "sentences"])
 
 
-def train(labelled: DataFrame, text: str = "text", toxic: str = "toxic",
-          max_per_class: int = MAX_PER_CLASS) -> SentenceModel:
+def train(documents: DataFrame, labels: DataFrame, max_per_class: int = MAX_PER_CLASS) -> SentenceModel:
     """Fit the model on at most ``max_per_class`` labelled documents of either class.
 
-    The documents with the smallest text hashes are taken, so reruns agree.
-    Rows without a label or a text are not used.
+    ``documents`` has ``doc_id`` and ``text``, ``labels`` one ``toxic`` for each
+    ``doc_id``.  The documents with the smallest hashes of their ids are taken, so
+    reruns agree.  They are chosen by id; no other text leaves its place.
     """
-    rows = labelled.select(F.col(text).alias("text"), (F.col(toxic) > 0).cast("int").alias("toxic")).where(
-        "text is not null and toxic is not null").withColumn("at", F.xxhash64("text"))
+    usable = documents.where("doc_id is not null and text is not null").select("doc_id")
+    rows = labels.select("doc_id", (F.col("toxic") > 0).cast("int").alias("toxic")).join(usable, "doc_id", "left_semi")
     sizes = {r["toxic"]: r["count"] for r in rows.groupBy("toxic").count().collect()}
-    picked = [rows.where(F.col("toxic") == k).orderBy("at", "text").limit(max_per_class).toArrow() for k in sizes]
-    if not picked:
+    if not sizes:
         return fit(pa.array([], pa.string()), np.zeros(0, int), np.zeros(0))
-    table = pa.concat_tables(picked)
-    labels = table["toxic"].to_numpy()
+    picked = [rows.where(F.col("toxic") == k).orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_per_class) for k in sizes]
+    chosen = reduce(DataFrame.unionByName, picked)
+    table = documents.select("doc_id", "text").where("text is not null").join(F.broadcast(chosen), "doc_id").groupBy(
+        "doc_id", "toxic").agg(F.min("text").alias("text")).toArrow().sort_by("doc_id")
+    labels_of = table["toxic"].to_numpy()
     share = {k: n / min(n, max_per_class) for k, n in sizes.items()}
-    return fit(table["text"], labels, np.array([share[k] for k in labels]))
+    return fit(table["text"], labels_of, np.array([share[k] for k in labels_of]))
 
 
 def toxicity(spark: SparkSession, text: Column, model: SentenceModel, threshold: float = 0.5) -> Column:
@@ -195,7 +201,7 @@ def toxicity_scores(spark: SparkSession, tables: str) -> DataFrame:
     documents = spark.read.parquet(f"{tables}/documents.parquet").select("doc_id", "text")
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
     labels = labels_by_document(spark.read.parquet(f"{tables}/labels.parquet")).where(~held_out)
-    model = train(documents.join(labels, "doc_id"))
+    model = train(documents, labels)
     found = documents.select("doc_id", toxicity(spark, F.col("text"), model).alias("found"))
     return found.select("doc_id", held_out.alias("held_out"), "found.score",
                         (F.col("found.score") >= 0.5).cast("int").alias("predicted"),
