@@ -17,7 +17,7 @@ from logsift.session import stage_table
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Drop documents that are more likely toxic than not, by a model trained on the labelled ones."""
     labels = toxicity.labels_by_document(spark.read.parquet(f"{tables}/labels.parquet"))
-    model = toxicity.train(docs.select("doc_id", "text").join(labels, "doc_id"))
+    model = toxicity.train(docs, labels)
     return docs.where(toxicity.toxicity(spark, F.col("text"), model)["score"] < 0.5)
 
 
