@@ -10,6 +10,7 @@ the offending sentences.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
 
@@ -161,7 +162,8 @@ def train(documents: DataFrame, labels: DataFrame, max_per_class: int = MAX_PER_
 
     ``documents`` has ``doc_id`` and ``text``, ``labels`` one ``toxic`` for each
     ``doc_id``.  The documents with the smallest hashes of their ids are taken, so
-    reruns agree.  They are chosen by id; no other text leaves its place.
+    reruns agree.  They are chosen by id; no other text leaves its place.  One
+    task trains on them, and only the model comes back to the driver.
     """
     usable = documents.where("doc_id is not null and text is not null").select("doc_id")
     rows = labels.select("doc_id", (F.col("toxic") > 0).cast("int").alias("toxic")).join(usable, "doc_id", "left_semi")
@@ -170,11 +172,22 @@ def train(documents: DataFrame, labels: DataFrame, max_per_class: int = MAX_PER_
         return fit(pa.array([], pa.string()), np.zeros(0, int), np.zeros(0))
     picked = [rows.where(F.col("toxic") == k).orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_per_class) for k in sizes]
     chosen = reduce(DataFrame.unionByName, picked)
-    table = documents.select("doc_id", "text").where("text is not null").join(F.broadcast(chosen), "doc_id").groupBy(
-        "doc_id", "toxic").agg(F.min("text").alias("text")).toArrow().sort_by("doc_id")
-    labels_of = table["toxic"].to_numpy()
+    sample = documents.select("doc_id", "text").where("text is not null").join(F.broadcast(chosen), "doc_id").groupBy(
+        "doc_id", "toxic").agg(F.min("text").alias("text"))
     share = {k: n / min(n, max_per_class) for k, n in sizes.items()}
-    return fit(table["text"], labels_of, np.array([share[k] for k in labels_of]))
+    ship_package(documents.sparkSession)
+
+    def fitted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = pa.Table.from_batches(batches).sort_by("doc_id")
+        labels_of = table["toxic"].to_numpy()
+        model = fit(table["text"], labels_of, np.array([share[k] for k in labels_of]))
+        yield pa.record_batch({"terms": pa.array([model.terms.view(np.int64)], pa.list_(pa.int64())),
+                               "weights": pa.array([model.weights], pa.list_(pa.float64())),
+                               "bias": pa.array([model.bias], pa.float64())})
+
+    found = sample.repartition(1).mapInArrow(fitted, "terms array<long>, weights array<double>, bias double").first()
+    return SentenceModel(np.array(found["terms"], np.int64).view(np.uint64), np.array(found["weights"], np.float64),
+                         found["bias"])
 
 
 def toxicity(spark: SparkSession, text: Column, model: SentenceModel, threshold: float = 0.5) -> Column:

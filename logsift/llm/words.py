@@ -93,7 +93,7 @@ def hash_words(data: np.ndarray, starts: np.ndarray, ends: np.ndarray,
     return mix(out)
 
 
-def texts_in_chunks(offsets: np.ndarray, size: int = 1 << 22) -> list[tuple[int, int]]:
+def texts_in_chunks(offsets: np.ndarray, size: int = 1 << 20) -> list[tuple[int, int]]:
     """Ranges of neighbouring texts of about ``size`` bytes together; a longer text stands alone."""
     ranges, first = [], 0
     while first < len(offsets) - 1:
