@@ -74,8 +74,10 @@ GROUP BY object_key
 
 def redelivered_records(logs: DataFrame) -> DataFrame:
     """Records found at two or more (object_key, line_no) places."""
-    # One row per place first: repeats of a row collapse before the record-level shuffle.
-    places = (logs
+    # Most records landed once.  Comparing hashes of places finds the others without moving any text.
+    place = F.xxhash64("object_key", "line_no")
+    spread = logs.groupBy(F.col("record_id").alias("_id")).agg(F.min(place).alias("_a"), F.max(place).alias("_b")).where("_a < _b")
+    places = (logs.join(spread, F.col("record_id").eqNullSafe(F.col("_id")), "left_semi")
               .groupBy("record_id", "object_key", "line_no")
               .agg(F.count(F.lit(1)).alias("rows"),
                    F.min("arrival_ts").alias("first_arrival"),

@@ -9,7 +9,7 @@ back from storage.
 
 from __future__ import annotations
 
-from datetime import date, datetime, timezone
+from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -155,7 +155,7 @@ def _write_read_stats(spark: SparkSession, stats: DataFrame, label: str) -> Data
 
 def masked_template_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily and seven-day statistics per signature and service, stored by date."""
-    rows = masked_processed_rows(spark, tables_dir)
+    rows = parameters.signature_rows(tables.log_records(spark, tables_dir))
     return _write_read_stats(spark, parameters.template_stats(rows), "stats-masked")
 
 
@@ -169,8 +169,10 @@ STATS_DATE = date(2025, 6, 15)
 
 
 def stats_for_date(spark: SparkSession, tables_dir: str, day: date = STATS_DATE) -> DataFrame:
-    """One date's signature statistics, the input to triage."""
-    return parameters.stats_for_date(masked_template_stats(spark, tables_dir), day)
+    """One date's signature statistics, the input to triage; only the seven days they cover are masked."""
+    rows = parameters.signature_rows(tables.log_records(spark, tables_dir))
+    week = rows.where(utc_date(F.col("ts")).between(F.lit(day - timedelta(days=6)), F.lit(day)))
+    return parameters.stats_for_date(parameters.template_stats(week), day)
 
 
 # --- failed deliveries, quarantine and triage labels ---------------------------------
@@ -180,12 +182,8 @@ def run_quarantine(logs: DataFrame, clean_path: str, quarantine_path: str) -> No
     """Write clean lines (all columns, unchanged) and quarantined lines to separate tables."""
     from logsift.operators import landing
 
-    flagged = landing.flag_bad_lines(logs).persist()
-    try:
-        flagged.where(~F.col("_bad")).drop("_bad").write.mode("overwrite").parquet(clean_path)
-        flagged.where(F.col("_bad")).drop("_bad").write.mode("overwrite").parquet(quarantine_path)
-    finally:
-        flagged.unpersist()
+    for rows, path in zip(landing.split_bad_lines(logs), (clean_path, quarantine_path)):
+        rows.write.mode("overwrite").parquet(path)
 
 
 def quarantine_bad_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -124,6 +124,24 @@ def read_id_maps(spark, root: str) -> DataFrame:
             .withColumn("version", F.regexp_extract("_path", r"/v=([0-9]+)/", 1).cast("long")).drop("_path"))
 
 
+def follow_ids(history: DataFrame, id_map: DataFrame) -> DataFrame:
+    """``earlier_id, template_id``: every id a template ever had, led on to its current one by the newest id map."""
+    steps = id_map.select("old_id", "new_id")
+    known = history.select("earlier_id", F.col("template_id").alias("old_id")).unionByName(
+        steps.select(F.col("old_id").alias("earlier_id"), "old_id"))
+    return known.join(steps, "old_id").where("earlier_id <> new_id").select(
+        "earlier_id", F.col("new_id").alias("template_id")).distinct()
+
+
+def read_id_history(spark, root: str, before: int | None = None) -> DataFrame:
+    """Earlier ids of the templates in the newest catalog version (see ``follow_ids``)."""
+    versions = _versions(spark, root.rstrip("/"), before)
+    schema = "earlier_id string, template_id string"
+    if not versions:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(f"{root.rstrip('/')}/v={versions[-1]:012d}/id_history")
+
+
 def update_batch(batch: DataFrame, batch_id: int, root: str, config: MiningConfig = MiningConfig()) -> None:
     """Fold one micro-batch of lines into the catalog as version ``batch_id``.
 
@@ -136,6 +154,8 @@ def update_batch(batch: DataFrame, batch_id: int, root: str, config: MiningConfi
         return
     saved = read_catalog(spark, root, before=batch_id)
     updated, id_map, _ = update_catalog(saved, batch.select("raw"), config)
+    history = follow_ids(read_id_history(spark, root, before=batch_id), id_map)
+    history.write.mode("overwrite").parquet(f"{target}/id_history")
     updated.write.mode("overwrite").parquet(f"{target}/catalog")
     id_map.write.mode("overwrite").parquet(f"{target}/id_map")
 

@@ -99,6 +99,19 @@ def test_mining_properties(spark, lines_df):
     assert expected <= set(counts)
 
 
+def test_parameters_fill_the_mined_template(spark, lines_df):
+    """Values put back for masks and wildcards give the tokens of the line again."""
+    from logsift.plans import jobs
+
+    rows = jobs.mined_processed_rows(spark, lines_df.where("trim(raw) <> ''")).collect()
+    assert any("<*>" in r["template_text"] for r in rows)
+    for r in rows:
+        gaps = re.split(r"<\*>|<:[A-Z]+:>", r["template_text"])
+        assert len(gaps) == len(r["parameters"]) + 1, r
+        filled = gaps[0] + "".join(value + gap for value, gap in zip(r["parameters"], gaps[1:]))
+        assert re.split(r"[\s_]+", filled.strip()) == re.split(r"[\s_]+", r["message"].strip())
+
+
 def test_mining_ignores_partitioning_and_order(spark, lines_df):
     base = sorted((r["template"] or "~", r["count"]) for r in mining.mine_and_tag(lines_df)[1].collect())
     shuffled = lines_df.orderBy(F.rand(3)).repartition(7)

@@ -329,6 +329,23 @@ def test_masked_template_stats(spark, odd_dir, logs):
     got = rows_of(jobs.masked_template_stats(spark, odd_dir),
                   ["template_id", "service", "date", "cnt_24h", "cnt_7d", "rarity", "first_seen", "last_seen"])
     assert got == want
+    texts = {B.md5(B.signature(r["raw"])): B.signature(r["raw"]) for r in logs}
+    day = max(svc_day, key=svc_day.get)[1]
+    got = rows_of(jobs.stats_for_date(spark, odd_dir, day), ["template_id", "template_text", "cnt_24h", "cnt_7d", "rarity"])
+    assert got == collections.Counter((w[0], texts[w[0]], *w[3:6]) for w in want.elements() if w[2] == day)
+
+
+def test_top_parameter_values(spark, odd_dir):
+    lines, values = collections.Counter(), collections.defaultdict(collections.Counter)
+    for r in jobs.extract_mask_parameters(spark, odd_dir).collect():
+        lines[r["signature"]] += 1
+        for i, value in enumerate(r["parameters"]):
+            values[r["signature"], i + 1][value] += 1
+    want = collections.Counter()
+    for (signature, position), counts in values.items():
+        least = sorted(counts.values(), reverse=True)[:5][-1]
+        want.update((signature, position, v, n, round(n / lines[signature], 9)) for v, n in counts.items() if n >= least)
+    assert rows_of(jobs.top_parameter_values(spark, odd_dir), ["signature", "position", "value", "lines", "share"]) == want
 
 
 def test_jvm_parameters_match_the_exact_helper(spark, odd_dir, logs):

@@ -214,3 +214,12 @@ def test_command_line_online_mining(spark, tmp_path):
     tagged = spark.read.json(f"{out}/2025/06/20/2025-06-20T05-35-37-logs")
     got = {r["raw"]: r["template"] for r in tagged.collect()}
     assert got == {"open file alpha ok": "open file alpha ok", "open file beta ok": "open file <*> ok"}
+
+
+def test_earlier_ids_lead_to_the_current_template(spark):
+    from logsift.streaming import catalog
+
+    history = spark.createDataFrame([], "earlier_id string, template_id string")
+    for steps in ([("a", "b"), ("x", "x")], [("b", "c"), ("x", "x")], [("c", "c"), ("x", "c")]):
+        history = catalog.follow_ids(history, spark.createDataFrame(steps, "old_id string, new_id string"))
+    assert {tuple(r) for r in history.collect()} == {("a", "c"), ("b", "c"), ("x", "c")}
