@@ -1,8 +1,7 @@
 """Plain-Python versions of the reports, row by row, used to check the Spark jobs.
 
 They are deliberately naive: one Python loop over all rows, the standard
-``json`` module and ``re``.  They share nothing with the library except the
-masking rules' Python patterns.
+``json`` module and ``re``.  They share nothing with the library.
 """
 
 from __future__ import annotations
@@ -15,7 +14,10 @@ import json
 import re
 from datetime import datetime, timezone
 
-from logsift.config import DEFAULT_MASK_RULES
+# Masking rules in their plain form; the first six may not touch ASCII letters or digits.
+MASKS = [("ID", "([0-9a-f]{2,}:){3,}[0-9a-f]{2,}"), ("IP", r"[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}"),
+         ("SEQ", "([0-9a-f]{6,} ?){3,}"), ("SEQ", "([0-9A-F]{4} ?){4,}"), ("HEX", "0x[0-9a-fA-F]+"), ("NUM", "[-+]?[0-9]+")]
+COMMAND = '(?<=executed cmd )".+?"'
 
 KNOWN_LEVELS = {"INFO", "WARN", "ERROR", "DEBUG"}
 ISO = re.compile(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})$")
@@ -97,9 +99,9 @@ def fields(raw):
 
 def mask(raw):
     text = raw
-    for rule in DEFAULT_MASK_RULES:
-        text = re.sub(rule.py_pattern, f"<:{rule.name}:>", text)
-    return text
+    for name, pattern in MASKS:
+        text = re.sub(f"(?<![A-Za-z0-9])(?:{pattern})(?![A-Za-z0-9])", f"<:{name}:>", text)
+    return re.sub(COMMAND, "<:CMD:>", text)
 
 
 _TOKEN_SPLIT = re.compile("[" + re.escape(UNICODE_SPACE) + "_]+")

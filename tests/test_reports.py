@@ -47,6 +47,19 @@ def test_mask_and_tokens(spark, odd_dir, logs):
     want = collections.Counter((r["object_key"], r["line_no"], tuple(B.tokens(r["raw"])), B.signature(r["raw"]))
                                for r in logs)
     assert got == want
+    got = collect(reports.mask_log_lines(spark, odd_dir), ["object_key", "line_no", "masked"])
+    assert got == collections.Counter((r["object_key"], r["line_no"], B.mask(r["raw"])) for r in logs)
+
+
+def test_masked_processed_rows(spark, odd_dir, logs):
+    got = collect(jobs.masked_processed_rows(spark, odd_dir),
+                  ["template_id", "template_text", "ts", "service", "level", "message", "year", "month", "day"])
+    want = collections.Counter()
+    for r in logs:
+        f, signature = B.fields(r["raw"]), B.signature(r["raw"])
+        date = f"{f['ts']:%Y %m %d}".split() if f["ts"] else [None] * 3
+        want[(B.md5(signature), signature, f["ts"], f["service"], f["level"], r["raw"], *date)] += 1
+    assert got == want
 
 
 def test_masked_template_counts(spark, odd_dir, logs):
