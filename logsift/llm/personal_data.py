@@ -32,6 +32,7 @@ KINDS = ("email", "ip", "card", "phone", "term")
 NEAR = 48  # characters on either side of a value in which terms are weighed
 DISCLOSURE = 0.8  # share of a value's information that a term may give away
 _RUN = 256
+_BLOCK = 4096
 SUPPORT = 3  # different surroundings in which a term and a value must meet
 
 
@@ -91,11 +92,28 @@ def personal_spans(text: Column) -> Column:
     return F.array_sort(F.concat(*found))
 
 
-def _nearby_terms(text: Column, span: Column) -> Column:
+def _with_blocks(text: Column, use) -> Column:
+    """``use(blocks)`` with the text cut once into blocks.
+
+    Cutting a piece out of a text takes time up to its end, so a very long text
+    with very many values would take quadratic time without blocks.
+    """
+    blocks = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_BLOCK}}}"), F.lit(0))
+    return F.element_at(F.transform(F.array(blocks), use), 1)
+
+
+def _cut(blocks: Column, begin: Column, end: Column) -> Column:
+    """The characters from ``begin`` up to ``end`` of a text in blocks."""
+    first = F.floor(begin / _BLOCK).cast("int")
+    count = F.floor(end / _BLOCK).cast("int") - first + 1
+    return F.substring(F.array_join(F.slice(blocks, first + 1, count), ""), begin - first * _BLOCK + 1, end - begin)
+
+
+def _nearby_terms(blocks: Column, span: Column) -> Column:
     """Whole terms within ``NEAR`` characters of a value, with their places in the text."""
     first = F.greatest(span["start"] - NEAR, F.lit(0))
-    before = F.substring(text, first + 1, span["start"] - first)
-    after = F.substring(text, span["end"] + 1, F.lit(NEAR))
+    before = _cut(blocks, first, span["start"])
+    after = _cut(blocks, span["end"], span["end"] + NEAR)
     shift = lambda spans, by: F.transform(spans, lambda s: F.struct(
         (s["start"] + by).alias("start"), (s["end"] + by).alias("end"), F.xxhash64(F.lower(s["value"])).alias("term")))
     # A term that touches the outer edge may be cut off there.
@@ -130,8 +148,8 @@ def find_personal_data(documents: DataFrame) -> DataFrame:
     text = F.coalesce(F.col("text"), F.lit(""))
     found = documents.select("doc_id", F.xxhash64("text").alias("text_key"), text.alias("text"),
                              personal_spans(text).alias("found"))
-    near = F.transform("found", lambda s: F.struct(
-        F.xxhash64(s["kind"], s["value"]).alias("value"), _nearby_terms(F.col("text"), s).alias("terms")))
+    near = F.when(F.size("found") > 0, _with_blocks(F.col("text"), lambda blocks: F.transform("found", lambda s: F.struct(
+        F.xxhash64(s["kind"], s["value"]).alias("value"), _nearby_terms(blocks, s).alias("terms")))))
     rows = stage_table(found.select("doc_id", "text_key", F.transform("found", lambda s: F.struct(
         s["start"].alias("start"), s["kind"].alias("kind"), s["end"].alias("end"))).alias("spans"),
         near.alias("near")), "personal")
@@ -148,16 +166,22 @@ def find_personal_data(documents: DataFrame) -> DataFrame:
 def redact(text: Column, spans: Column) -> Column:
     """The text with each span replaced by the name of its kind; spans that overlap are joined."""
     labels = F.array(*[F.lit(f"[{kind.upper()}]") for kind in KINDS])
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("pieces"))
+    empty = F.array().cast("array<struct<from:int,to:int,kind:int>>")
 
     def add(state: Column, span: Column) -> Column:
-        piece = F.concat(F.substring(text, state["at"] + 1, span["start"] - state["at"]), F.get(labels, span["kind"]))
+        # A span that begins inside an earlier one only moves the end of what is left out.
+        gap = F.struct(state["at"].alias("from"), span["start"].alias("to"), span["kind"].alias("kind"))
         return F.struct(F.greatest(state["at"], span["end"]).alias("at"), F.when(
-            span["start"] < state["at"], state["pieces"]).otherwise(F.concat(state["pieces"], F.array(piece))).alias("pieces"))
+            span["start"] < state["at"], state["gaps"]).otherwise(F.concat(state["gaps"], F.array(gap))).alias("gaps"))
+
+    def fill(blocks: Column) -> Column:
+        start = F.struct(F.lit(0).alias("at"), empty.alias("gaps"))
+        return F.aggregate(spans, start, add, lambda s: F.concat(
+            F.array_join(F.transform(s["gaps"], lambda g: F.concat(
+                _cut(blocks, g["from"], g["to"]), F.get(labels, g["kind"]))), ""),
+            _cut(blocks, s["at"], F.length(text))))
 
-    clean = F.aggregate(spans, start, add, lambda s: F.concat(
-        F.array_join(s["pieces"], ""), F.substring(text, s["at"] + 1, F.length(text))))
-    return F.when(F.size(spans) > 0, clean).otherwise(text)
+    return F.when(F.size(spans) > 0, _with_blocks(text, fill)).otherwise(text)
 
 
 def redact_documents(documents: DataFrame) -> DataFrame:

@@ -43,21 +43,31 @@ def landmarks(texts: pa.Array, width: int) -> pa.ListArray:
 
 
 def windows_at(texts: pa.Array, wanted: pa.ListArray, width: int) -> pa.ListArray:
-    """Name (two hashes) and first word of each window whose landmark is among those ``wanted`` of its text."""
+    """The distinct windows of each text whose landmark is among those ``wanted`` of it.
+
+    A window has a name (two hashes) and the numbers of the words it starts at, so
+    a text that says one thing over and over gives one window.
+    """
     data, offsets = text_bytes(texts)
-    counts, found = [], [(np.zeros(0, np.int64),) * 3]
+    none = np.zeros(0, np.int64)
+    counts, places, found = [], [none], [(none,) * 3]
     for a, b in texts_in_chunks(offsets):
         windows = Windows(data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a], width)
         part = wanted.slice(a, b - a)
         marks = np.unique(part.flatten().to_numpy(zero_copy_only=False).astype(np.int64))
-        keep = np.isin(windows.landmark.view(np.int64), marks)
-        text = windows.text[keep]
-        counts.append(np.bincount(text, minlength=b - a))
-        found.append((windows.names[0][keep].view(np.int64), windows.names[1][keep].view(np.int64),
-                      windows.start[keep] - windows.first[text]))
+        keep = np.flatnonzero(np.isin(windows.landmark.view(np.int64), marks))
+        name, check = (names[keep].view(np.int64) for names in windows.names)
+        order = np.lexsort((check, name, windows.text[keep]))
+        name, check, text = name[order], check[order], windows.text[keep][order]
+        new = np.ones(len(order), bool)
+        new[1:] = (text[1:] != text[:-1]) | (name[1:] != name[:-1]) | (check[1:] != check[:-1])
+        first = np.flatnonzero(new)
+        counts.append(np.bincount(text[first], minlength=b - a))
+        places.append(np.diff(np.append(first, len(order))))
+        found.append((name[first], check[first], windows.start[keep][order] - windows.first[text]))
     name, check, start = (np.concatenate(x) for x in zip(*found))
     return _lists(counts, pa.StructArray.from_arrays(
-        [pa.array(name), pa.array(check), pa.array(start, pa.int32())], ["name", "check", "start"]))
+        [pa.array(name), pa.array(check), _lists(places, pa.array(start, pa.int32()))], ["name", "check", "starts"]))
 
 
 def keep_words(text: str | None, starts: list[int], width: int) -> tuple[bytes, int, int]:
@@ -84,7 +94,7 @@ def repeated_windows(spark: SparkSession, documents: DataFrame, width: int = WID
     def marked(texts: pa.Array) -> pa.Array:
         return landmarks(texts, width)
 
-    @F.arrow_udf("array<struct<name: long, check: long, start: int>>")
+    @F.arrow_udf("array<struct<name: long, check: long, starts: array<int>>>")
     def named(texts: pa.Array, wanted: pa.Array) -> pa.Array:
         return windows_at(texts, wanted, width)
 
@@ -97,11 +107,14 @@ def repeated_windows(spark: SparkSession, documents: DataFrame, width: int = WID
     first = rows.groupBy("text_key").agg(F.min("doc_id").alias("doc_id"))
     wanted = stage_table(shared.join(first, "text_key"), "shared-landmarks")
     texts = rows.join(wanted, ["doc_id", "text_key"])
-    windows = texts.select("doc_id", "text_key", F.explode(named("text", "marks")).alias("w")).select(
-        "doc_id", "text_key", "w.*")
-    earliest = F.min("doc_id").over(Window.partitionBy("name", "check"))
-    return stage_table(windows.withColumn("earliest", earliest).where("earliest < doc_id").groupBy(
-        "doc_id", "text_key").agg(F.collect_set("start").alias("starts")), "repeated-windows")
+    windows = stage_table(texts.select("doc_id", "text_key", F.explode(named("text", "marks")).alias("w")).select(
+        "doc_id", "text_key", "w.*"), "shared-windows")
+    # An aggregate and a join, as a passage may stand in a third of all texts: a window
+    # function would take all of them into one task.
+    earliest = windows.groupBy("name", "check").agg(
+        F.min("doc_id").alias("earliest"), F.max("doc_id").alias("last")).where("earliest < last").drop("last")
+    return stage_table(windows.join(earliest, ["name", "check"]).where("earliest < doc_id").groupBy(
+        "doc_id", "text_key").agg(F.flatten(F.collect_list("starts")).alias("starts")), "repeated-windows")
 
 
 def remove_repeated_passages(spark: SparkSession, documents: DataFrame, width: int = WIDTH) -> DataFrame:

@@ -120,6 +120,13 @@ def test_long_runs_take_linear_time(spark):
     assert personal_data.find_personal_data(documents(spark, [text])).count() == 1
 
 
+def test_very_long_text_with_many_values(spark):
+    # Invented addresses.
+    text = " ".join(f"é{i % 7 * 'x'} u{i}@x.org" for i in range(20_000))
+    clean = personal_data.redact_documents(documents(spark, [text])).first()["text"]
+    assert clean == re.sub(r"u[0-9]+@x\.org", "[EMAIL]", text)
+
+
 def test_toxicity_is_learned_and_located(spark, folder):
     # Made-up insults stand in for real ones.
     texts = [f"{invented(i, 30)}. {'You grumblesnout, go' if i % 4 == 0 else 'Go on'}. {invented(i + 900, 30)}" for i in range(400)]
