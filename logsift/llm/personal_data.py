@@ -36,11 +36,16 @@ _BLOCK = 4096
 SUPPORT = 3  # different surroundings in which a term and a value must meet
 
 
+def _once(value: Column, use) -> Column:
+    """``use(value)`` with the value worked out once, however often and deep in loops it is used."""
+    return F.element_at(F.transform(F.array(value), use), 1)
+
+
 def find_spans(text: Column, pattern: str) -> Column:
     """All matches from left to right: ``array<struct<start, end, value>>`` in characters, end exclusive."""
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    parts = F.zip_with(F.transform(F.split(text, pattern, -1), F.length), found,
-                       lambda gap, value: F.struct(gap.alias("gap"), value.alias("value")))
+    matches = F.zip_with(F.transform(F.split(text, pattern, -1), F.length), found,
+                         lambda gap, value: F.struct(gap.alias("gap"), value.alias("value")))
     empty = F.array().cast("array<struct<start:int,end:int,value:string>>")
     start = F.struct(F.lit(0).alias("at"), empty.alias("spans"))
 
@@ -53,15 +58,20 @@ def find_spans(text: Column, pattern: str) -> Column:
 
     # Places are added up in runs of matches, then the runs are moved into place: appending
     # to one long array would take quadratic time in a text with very many matches.
-    runs = F.transform(F.sequence(F.lit(0), F.floor((F.size(parts) - 1) / _RUN).cast("int")), lambda run: F.aggregate(
-        F.slice(parts, run * _RUN + 1, F.lit(_RUN)), start, add))
-    begins = F.aggregate(
-        runs, F.struct(F.lit(0).alias("at"), F.array().cast("array<int>").alias("begins")),
-        lambda state, run: F.struct((state["at"] + run["at"]).alias("at"), F.concat(
-            state["begins"], F.array(state["at"])).alias("begins")), lambda state: state["begins"])
-    spans = F.flatten(F.zip_with(runs, begins, lambda run, begin: F.transform(run["spans"], lambda s: F.struct(
-        (s["start"] + begin).alias("start"), (s["end"] + begin).alias("end"), s["value"].alias("value")))))
-    return F.when(F.size(found) > 0, spans).otherwise(empty)
+    def in_runs(parts: Column) -> Column:
+        numbers = F.sequence(F.lit(0), F.floor((F.size(parts) - 1) / _RUN).cast("int"))
+        return F.transform(numbers, lambda run: F.aggregate(F.slice(parts, run * _RUN + 1, F.lit(_RUN)), start, add))
+
+    def in_place(runs: Column) -> Column:
+        begins = F.aggregate(
+            runs, F.struct(F.lit(0).alias("at"), F.array().cast("array<int>").alias("begins")),
+            lambda state, run: F.struct((state["at"] + run["at"]).alias("at"), F.concat(
+                state["begins"], F.array(state["at"])).alias("begins")), lambda state: state["begins"])
+        return F.flatten(F.zip_with(runs, begins, lambda run, begin: F.transform(run["spans"], lambda s: F.struct(
+            (s["start"] + begin).alias("start"), (s["end"] + begin).alias("end"), s["value"].alias("value")))))
+
+    # One part more than there are matches: what follows the last one.
+    return _once(matches, lambda parts: F.when(F.size(parts) > 1, _once(in_runs(parts), in_place)).otherwise(empty))
 
 
 def _digits(value: Column) -> Column:
@@ -99,7 +109,7 @@ def _with_blocks(text: Column, use) -> Column:
     with very many values would take quadratic time without blocks.
     """
     blocks = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_BLOCK}}}"), F.lit(0))
-    return F.element_at(F.transform(F.array(blocks), use), 1)
+    return _once(blocks, use)
 
 
 def _cut(blocks: Column, begin: Column, end: Column) -> Column:
