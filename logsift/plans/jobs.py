@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from logsift.config import MiningConfig
 from logsift.functions.fields import utc_date
-from logsift.operators import mining, parameters, replies, signatures
+from logsift.operators import mining, parameters, replies, saved_templates, signatures, summaries
 from logsift.session import new_work_dir
 from logsift.sources import tables
 
@@ -95,6 +95,13 @@ def mine_templates_jaccard(spark: SparkSession, tables_dir: str) -> DataFrame:
     return signatures.rank_by_count(summary, "count")
 
 
+def match_saved_templates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every landed line with the template of earlier runs that explains it, if any."""
+    parsed = summaries.parse_template_summaries(tables.summary_lines(spark, tables_dir))
+    return saved_templates.match_saved_templates(tables.log_records(spark, tables_dir),
+                                                 summaries.latest_template_counts(parsed))
+
+
 # --- parameters, processed rows and statistics --------------------------------------
 
 
@@ -102,6 +109,14 @@ def extract_mask_parameters(spark: SparkSession, tables_dir: str) -> DataFrame:
     return parameters.extract_mask_parameters(tables.log_records(spark, tables_dir))
 
 
+def extract_template_parameters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The original text behind the masks and wildcards of each line's mined template."""
+    logs = tables.log_records(spark, tables_dir).select("object_key", "line_no", "raw")
+    tagged, _ = mining.mine_and_tag(logs)
+    values = parameters.template_parameters(F.col("template"), F.col("signature"), F.col("parameters"))
+    return parameters.with_parameters(tagged).select("object_key", "line_no", "template", values.alias("parameters"))
+
+
 def top_parameter_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     return parameters.top_parameter_values(tables.log_records(spark, tables_dir), 5)
 

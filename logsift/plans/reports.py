@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from logsift.config import MiningConfig
-from logsift.operators import failed, landing, profiling, replies, signatures, summaries
+from logsift.operators import failed, follow_up, incidents, landing, profiling, replies, signatures, summaries
 from logsift.sources import tables
 
 # --- landed store -------------------------------------------------------------
@@ -64,6 +64,16 @@ def lines_per_service_level(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profiling.lines_per_service_level(tables.log_records(spark, tables_dir))
 
 
+def error_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many users and requests each kind of error hit."""
+    return incidents.error_impact(tables.log_records(spark, tables_dir))
+
+
+def related_error_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Error events that occur together more often than chance."""
+    return incidents.related_error_events(tables.log_records(spark, tables_dir))
+
+
 # --- failed deliveries --------------------------------------------------------
 
 
@@ -180,6 +190,23 @@ def findings_with_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
                                         latest_template_counts(spark, tables_dir))
 
 
+def _findings_with_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    runs = tables.model_calls(spark, tables_dir).select("call_id", "run_ts")
+    return parse_analysis_replies(spark, tables_dir).join(runs, "call_id")
+
+
+def issue_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is known of each template, for the people on call."""
+    return follow_up.issue_report(latest_template_counts(spark, tables_dir), _findings_with_run(spark, tables_dir),
+                                  triage_classifications(spark, tables_dir), parse_action_replies(spark, tables_dir))
+
+
+def next_analysis_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Model requests for templates that are new or were counted again since their last finding."""
+    return follow_up.next_analysis_requests(latest_template_counts(spark, tables_dir),
+                                            _findings_with_run(spark, tables_dir))
+
+
 def preview(df: DataFrame, n: int = 20) -> DataFrame:
     """The first ``n`` rows of any result, for a quick look at a job's input or output.
 
