@@ -2,15 +2,15 @@
 
 Some values are personal by their form: e-mail addresses, IP addresses, payment
 cards and telephone numbers.  Other terms only reveal such a value by the
-company they keep, like a surname that nearly always stands beside one address.
+company they keep, like a surname whose documents nearly all hold one address.
 After Sanchez and Batet, *C-sanitized: a privacy model for document redaction
 and sanitization* (JASIST 2016), a term discloses a value by their pointwise
 mutual information, as a share of the information that the value itself holds:
 
     log(p(value | term) / p(value)) / log(1 / p(value))
 
-Terms beyond a threshold are treated like the value.  All counts are taken over
-the whole corpus, and everything runs as built-in Spark functions.
+Terms beyond a threshold are treated like the value.  All counts are numbers of
+documents in the whole corpus, and everything runs as built-in Spark functions.
 """
 
 from __future__ import annotations
@@ -29,7 +29,7 @@ PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 TERM = r"[^\x00-\x40\x5B-\x60\x7B-\x7F]{3,}"  # letters of any script
 
 KINDS = ("email", "ip", "card", "phone", "term")
-NEAR = 48  # characters on either side of a value in which terms are weighed
+NEAR = 48  # characters on either side of a value that make up its surrounding
 DISCLOSURE = 0.8  # share of a value's information that a term may give away
 _RUN = 256
 _BLOCK = 4096
@@ -120,40 +120,60 @@ def _cut(blocks: Column, begin: Column, end: Column) -> Column:
 
 
 def _nearby_terms(blocks: Column, span: Column) -> Column:
-    """Whole terms within ``NEAR`` characters of a value, with their places in the text."""
+    """Hashes of the whole terms within ``NEAR`` characters of a value."""
     first = F.greatest(span["start"] - NEAR, F.lit(0))
     before = _cut(blocks, first, span["start"])
     after = _cut(blocks, span["end"], span["end"] + NEAR)
-    shift = lambda spans, by: F.transform(spans, lambda s: F.struct(
-        (s["start"] + by).alias("start"), (s["end"] + by).alias("end"), F.xxhash64(F.lower(s["value"])).alias("term")))
     # A term that touches the outer edge may be cut off there.
     left = F.filter(find_spans(before, TERM), lambda s: (s["start"] > 0) | (first == 0))
     right = F.filter(find_spans(after, TERM), lambda s: s["end"] < NEAR)
-    return F.concat(shift(left, first), shift(right, span["end"]))
+    return F.transform(F.concat(left, right), lambda s: F.xxhash64(F.lower(s["value"])))
 
 
-def _disclosing(meetings: DataFrame, documents: DataFrame) -> DataFrame:
-    """Pairs ``(value, term)`` in which the term gives the value away."""
+def _terms(text: Column) -> Column:
+    """Hashes of the different terms of a text."""
+    return F.array_distinct(F.transform(F.regexp_extract_all(F.lower(text), F.lit(TERM), F.lit(0)), lambda w: F.xxhash64(w)))
+
+
+def _telling_terms(texts: DataFrame, documents: DataFrame) -> DataFrame:
+    """``text_key, term`` of the terms that give away a value of the same text.
+
+    ``texts(text_key, copies, text, near)`` are the different texts that hold values.
+    """
+    near = texts.select("text_key", "copies", F.explode("near").alias("n")).select(
+        "text_key", "copies", "n.value", "n.terms", F.xxhash64("n.terms").alias("surrounding"))
     # Copies of a passage are one surrounding, however often it is repeated.
-    pairs = meetings.groupBy("value", "term", "surrounding").agg(F.lit(1).alias("one")).groupBy("value", "term").agg(
-        F.count("*").alias("together")).where(F.col("together") >= SUPPORT)
-    values = meetings.groupBy("value", "surrounding").agg(F.lit(1).alias("one")).groupBy("value").agg(
-        F.count("*").alias("of_value"))
-    words = F.transform(F.regexp_extract_all(F.lower("text"), F.lit(TERM), F.lit(0)), lambda w: F.xxhash64(w))
-    terms = documents.select(F.explode(F.array_distinct(words)).alias("term")).groupBy("term").agg(
-        F.count("*").alias("of_term"))
+    varied = near.select("value", "surrounding").distinct().groupBy("value").agg(F.count("*").alias("surroundings")).where(
+        F.col("surroundings") >= SUPPORT).select("value")
+    near = near.join(varied, "value")
+    holds = near.groupBy("value", "text_key").agg(F.first("copies").alias("copies"), F.min("surrounding").alias("surrounding"))
+    holds = holds.join(holds.groupBy("value").agg(F.sum("copies").alias("of_value")), "value")
+    terms = documents.select(F.explode(_terms(F.col("text"))).alias("term")).groupBy("term").agg(F.count("*").alias("of_term"))
     total = documents.agg(F.count("*").alias("n"))
-    share = F.log(F.col("together") * F.col("n") / (F.greatest("of_term", "together") * F.col("of_value"))) / F.log(
-        F.col("n") / F.col("of_value"))
-    return pairs.join(values, "value").join(terms, "term").crossJoin(F.broadcast(total)).where(
-        (F.col("n") > F.col("of_value")) & (share >= DISCLOSURE)).select("value", "term")
+    words = texts.join(holds.select("text_key"), "text_key", "left_semi").select(
+        "text_key", F.explode(_terms(F.col("text"))).alias("term")).join(terms, "term").crossJoin(F.broadcast(total))
+    # A term in too many documents could not disclose the value even if it stood in all that hold it.
+    information = F.log(F.col("n") / F.col("of_value"))
+    rare = F.log(F.col("n") / F.col("of_term")) >= DISCLOSURE * information - 1e-9
+    pairs = stage_table(words.join(holds, "text_key").where((F.col("n") > F.col("of_value")) & rare), "value-terms")
+    columns = ["value", "term", "surrounding", "copies", "of_value", "of_term", "n"]
+    beside = near.select("value", F.explode("terms").alias("term"), "surrounding", F.lit(0).cast("long").alias("copies"),
+                         *[F.lit(None).cast("long").alias(c) for c in columns[4:]])
+    counts = [F.sum("copies").alias("copies"), *[F.max(c).alias(c) for c in columns[4:]]]
+    met = pairs.select(columns).unionByName(beside).groupBy("value", "term", "surrounding").agg(*counts).groupBy(
+        "value", "term").agg(F.count("*").alias("surroundings"), *counts)
+    share = F.log(F.col("copies") * F.col("n") / (F.col("of_term") * F.col("of_value"))) / information
+    disclosing = met.where((F.col("surroundings") >= SUPPORT) & (F.col("copies") > 0)).where(share >= DISCLOSURE)
+    return pairs.join(disclosing.select("value", "term"), ["value", "term"], "left_semi").select("text_key", "term").distinct()
 
 
 def find_personal_data(documents: DataFrame) -> DataFrame:
     """``doc_id, text_key, spans`` of every row; spans are ordered by start, then kind.
 
     A span is ``struct<start, kind, end>`` with ``kind`` a number in ``KINDS``.
-    A null text has no spans.  Repeated rows get the same spans each.
+    A term that gives a value away is found wherever it stands in a text that
+    holds the value.  A null text has no spans.  Repeated rows get the same
+    spans each.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     found = documents.select("doc_id", F.xxhash64("text").alias("text_key"), text.alias("text"),
@@ -162,20 +182,28 @@ def find_personal_data(documents: DataFrame) -> DataFrame:
         F.xxhash64(s["kind"], s["value"]).alias("value"), _nearby_terms(blocks, s).alias("terms")))))
     rows = stage_table(found.select("doc_id", "text_key", F.transform("found", lambda s: F.struct(
         s["start"].alias("start"), s["kind"].alias("kind"), s["end"].alias("end"))).alias("spans"),
-        near.alias("near")), "personal")
-    meetings = rows.where(F.size("near") > 0).select("doc_id", "text_key", F.explode("near").alias("n")).select(
-        "doc_id", "text_key", "n.value", F.xxhash64("n.terms.term").alias("surrounding"),
-        F.explode("n.terms").alias("t")).select("doc_id", "text_key", "value", "surrounding", "t.*")
-    telling = meetings.join(_disclosing(meetings, documents), ["value", "term"]).groupBy("doc_id", "text_key").agg(
-        F.collect_set(F.struct("start", F.lit(len(KINDS) - 1).alias("kind"), "end")).alias("more"))
-    same = F.col("r.doc_id").eqNullSafe(F.col("m.doc_id")) & (F.col("r.text_key") == F.col("m.text_key"))
-    return rows.alias("r").join(telling.alias("m"), same, "left").select(
-        "r.doc_id", "r.text_key", F.array_sort(F.concat("spans", F.coalesce("more", F.array()))).alias("spans"))
-
-
-def redact(text: Column, spans: Column) -> Column:
-    """The text with each span replaced by the name of its kind; spans that overlap are joined."""
-    labels = F.array(*[F.lit(f"[{kind.upper()}]") for kind in KINDS])
+        near.alias("near"), F.when(F.size("found") > 0, F.col("text")).alias("text")), "personal")
+    holding = rows.where("near is not null")
+    texts = stage_table(holding.groupBy("text_key").agg(F.max(F.lit(1).cast("long")).alias("copies"), *[
+        F.first(c).alias(c) for c in ("text", "spans", "near")]), "personal-texts")
+    telling = stage_table(_telling_terms(texts, documents), "telling-terms")
+    places = texts.join(telling, "text_key", "left_semi").select(
+        "text_key", F.explode(find_spans(blank(F.col("text"), F.col("spans")), TERM)).alias("s")).select(
+        "text_key", "s.start", "s.end", F.xxhash64(F.lower("s.value")).alias("term"))
+    more = places.join(telling, ["text_key", "term"]).groupBy("text_key").agg(
+        F.collect_list(F.struct("start", F.lit(len(KINDS) - 1).alias("kind"), "end")).alias("more"))
+    whole = holding.join(more, "text_key", "left").select(
+        "doc_id", "text_key", F.array_sort(F.concat("spans", F.coalesce("more", F.array()))).alias("spans"))
+    return rows.where("near is null").select("doc_id", "text_key", "spans").unionByName(whole)
+
+
+def _rebuild(text: Column, spans: Column, join) -> Column:
+    """``join(blocks, kept, end)`` of a text with spans, else the text.
+
+    ``kept`` holds what stands in front of each span, ``struct<from, to, kind>``
+    with the kind of the span, and ``end`` is where the last span ends.  Spans
+    that overlap count as one.
+    """
     empty = F.array().cast("array<struct<from:int,to:int,kind:int>>")
 
     def add(state: Column, span: Column) -> Column:
@@ -184,14 +212,29 @@ def redact(text: Column, spans: Column) -> Column:
         return F.struct(F.greatest(state["at"], span["end"]).alias("at"), F.when(
             span["start"] < state["at"], state["gaps"]).otherwise(F.concat(state["gaps"], F.array(gap))).alias("gaps"))
 
-    def fill(blocks: Column) -> Column:
-        start = F.struct(F.lit(0).alias("at"), empty.alias("gaps"))
-        return F.aggregate(spans, start, add, lambda s: F.concat(
-            F.array_join(F.transform(s["gaps"], lambda g: F.concat(
-                _cut(blocks, g["from"], g["to"]), F.get(labels, g["kind"]))), ""),
-            _cut(blocks, s["at"], F.length(text))))
+    start = F.struct(F.lit(0).alias("at"), empty.alias("gaps"))
+    return F.when(F.size(spans) > 0, _with_blocks(text, lambda blocks: F.aggregate(
+        spans, start, add, lambda s: join(blocks, s["gaps"], s["at"])))).otherwise(text)
+
+
+def blank(text: Column, spans: Column) -> Column:
+    """The text with spaces in place of each span, so that all else keeps its place."""
+    def join(blocks: Column, kept: Column, end: Column) -> Column:
+        last = lambda i: F.coalesce(F.get(kept, i - 1)["to"], F.lit(0))
+        return F.concat(F.array_join(F.transform(kept, lambda g, i: F.concat(
+            F.repeat(F.lit(" "), g["from"] - last(i)), _cut(blocks, g["from"], g["to"]))), ""),
+            F.repeat(F.lit(" "), end - last(F.size(kept))), _cut(blocks, end, F.length(text)))
+
+    return _rebuild(text, spans, join)
 
-    return F.when(F.size(spans) > 0, _with_blocks(text, fill)).otherwise(text)
+
+def redact(text: Column, spans: Column) -> Column:
+    """The text with each span replaced by the name of its kind; spans that overlap are joined."""
+    labels = F.array(*[F.lit(f"[{kind.upper()}]") for kind in KINDS])
+    return _rebuild(text, spans, lambda blocks, kept, end: F.concat(
+        F.array_join(F.transform(kept, lambda g: F.concat(
+            _cut(blocks, g["from"], g["to"]), F.get(labels, g["kind"]))), ""),
+        _cut(blocks, end, F.length(text))))
 
 
 def redact_documents(documents: DataFrame) -> DataFrame:

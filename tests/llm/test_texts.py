@@ -115,6 +115,16 @@ def test_terms_that_give_a_value_away(spark):
     assert terms == {"zorbanak"}
 
 
+def test_terms_that_give_a_value_away_stand_anywhere_in_its_documents(spark):
+    # Invented person and address.
+    texts = [f"Zorbanak came. {invented(i, 40)} mail zor@ban.org {invented(i + 50, 40)} Yours, zorbanak" for i in range(6)]
+    texts += [f"came mail yours {invented(i, 80)}" for i in range(200, 280)]
+    clean = {r["doc_id"]: r["text"] for r in personal_data.redact_documents(documents(spark, texts)).collect()}
+    assert [clean[i] for i in range(6)] == [
+        f"[TERM] came. {invented(i, 40)} mail [EMAIL] {invented(i + 50, 40)} Yours, [TERM]" for i in range(6)]
+    assert [clean[i] for i in range(6, len(texts))] == texts[6:]
+
+
 def test_long_runs_take_linear_time(spark):
     text = "a.b" * 100_000 + "@" + "1." * 10_000 + "1 " * 100_000
     assert personal_data.find_personal_data(documents(spark, [text])).count() == 1
