@@ -184,7 +184,7 @@ def find_personal_data(documents: DataFrame) -> DataFrame:
         s["start"].alias("start"), s["kind"].alias("kind"), s["end"].alias("end"))).alias("spans"),
         near.alias("near"), F.when(F.size("found") > 0, F.col("text")).alias("text")), "personal")
     holding = rows.where("near is not null")
-    texts = stage_table(holding.groupBy("text_key").agg(F.max(F.lit(1).cast("long")).alias("copies"), *[
+    texts = stage_table(holding.groupBy("text_key").agg(F.count("*").alias("copies"), *[
         F.first(c).alias(c) for c in ("text", "spans", "near")]), "personal-texts")
     telling = stage_table(_telling_terms(texts, documents), "telling-terms")
     places = texts.join(telling, "text_key", "left_semi").select(

@@ -125,6 +125,16 @@ def test_terms_that_give_a_value_away_stand_anywhere_in_its_documents(spark):
     assert [clean[i] for i in range(6, len(texts))] == texts[6:]
 
 
+def test_copies_do_not_hide_terms_that_give_a_value_away(spark):
+    # Invented person and address.
+    texts = [f"{invented(i, 12)} zorbanak writes from zor@ban.org {invented(i + 50, 12)}" for i in range(5)]
+    texts += texts[:1] * 40 + [f"writes from here {invented(i, 30)}" for i in range(200, 400)]
+    found = personal_data.find_personal_data(documents(spark, texts)).where("doc_id < 45").collect()
+    assert len(found) == 45
+    for r in found:
+        assert {texts[r["doc_id"]][s["start"]:s["end"]] for s in r["spans"] if s["kind"] == 4} == {"zorbanak"}
+
+
 def test_long_runs_take_linear_time(spark):
     text = "a.b" * 100_000 + "@" + "1." * 10_000 + "1 " * 100_000
     assert personal_data.find_personal_data(documents(spark, [text])).count() == 1
