@@ -17,21 +17,27 @@ _INLINE = frozenset("""a abbr acronym b bdi bdo big br cite code data del dfn em
     small span strike strong sub sup time tt u var wbr""".split())
 _LEAF = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd tr td th blockquote pre figcaption".split())
 _CONTENT_TAGS = frozenset("article main".split())
-_OTHER_TAGS = frozenset("nav footer aside form button select menu dialog head".split())
+_OTHER_TAGS = frozenset("nav footer aside button select menu dialog head".split())
 
 # Words in class, id and role that name what an element holds.
 _CONTENT_NAMES = frozenset("article content entry main post story".split())
-_OTHER_NAMES = frozenset("""ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs comment comments
-    consent cookie cookies disqus footer form login menu nav navbar navigation newsletter notice notices notification
-    pager pagination popup promo promoted promotion recommended related respond share sharing sidebar signup social
-    sponsor sponsored subscribe toolbar widget""".split())
+_OTHER_TEXTS = frozenset("""ad ads advert advertisement advertising adverts comment comments disqus promo promoted
+    promotion recommended related respond sponsor sponsored widget""".split())
+_PAGE_PARTS = frozenset("""banner breadcrumb breadcrumbs consent cookie cookies footer form login menu nav navbar navigation
+    newsletter notice notices notification pager pagination popup share sharing sidebar signup social subscribe
+    toolbar""".split())
+# With one of these, a name tells the state of a page ("has-sidebar", "comments-open"), not what the element holds.
+_STATES = frozenset("has no with without open closed".split())
+
+# Hints: how an element is named.  Page parts and forms may also wrap a whole page.
+CONTENT, UNNAMED, PAGE_PART, OTHER_TEXT, OTHER_ELEMENT = 1, 0, -1, -2, -3
 
 
 class Block(NamedTuple):
     text: str
     node: tuple[int, int]  # the container it stands in, and its own hint
     parent: int  # what the container stands in
-    hint: int  # 1: named as content, -1: named as something else, 0: unnamed
+    hint: int  # CONTENT to OTHER_ELEMENT
     linked: int  # characters inside links
 
 
@@ -41,17 +47,28 @@ class _Element(NamedTuple):
     hint: int
 
 
+def _names(attributes: str) -> set[str]:
+    """The words in class, id and role, without names that tell a state."""
+    names = [set(_WORD.findall(name)) for value in _NAMES.findall(attributes) for name in value.lower().split()]
+    return {word for words in names if not words & _STATES for word in words}
+
+
 def _hint(name: str, attributes: str, above: int) -> int:
-    """What an element says about its contents; boilerplate stays boilerplate further down."""
-    if above < 0 or name in _OTHER_TAGS or name == "header" and above <= 0:
-        return -1
-    if attributes and name not in ("html", "body"):
-        named = {word for value in _NAMES.findall(attributes) for word in _WORD.findall(value.lower())}
-        if named & _OTHER_NAMES or "header" in named and above <= 0:
-            return -1
-        if named & _CONTENT_NAMES:
-            return 1
-    return 1 if name in _CONTENT_TAGS else above
+    """What an element says about its contents.
+
+    Boilerplate stays boilerplate further down, but an article or main element
+    inside a page part or a form shows that this only wraps the page.
+    """
+    if above == OTHER_ELEMENT or name in _OTHER_TAGS or name == "header" and above <= UNNAMED:
+        return OTHER_ELEMENT
+    named = _names(attributes) if attributes and name not in ("html", "body") else set()
+    if above == OTHER_TEXT or named & _OTHER_TEXTS:
+        return OTHER_TEXT
+    if name in _CONTENT_TAGS:
+        return CONTENT
+    if above == PAGE_PART or name == "form" or named & _PAGE_PARTS or "header" in named and above <= UNNAMED:
+        return PAGE_PART
+    return CONTENT if named & _CONTENT_NAMES else above
 
 
 def blocks(html: str) -> list[Block]:

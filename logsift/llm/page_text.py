@@ -16,11 +16,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logsift.llm.html_blocks import Block, blocks
+from logsift.llm.html_blocks import CONTENT, OTHER_ELEMENT, OTHER_TEXT, PAGE_PART, UNNAMED, Block, blocks
 from logsift.session import ship_package
 
 FIT_PAGES = 1000  # pages that train the classifier
-NAMED = 20.0  # cost of going against what an element is named as
+# What a node gains as content by its name.  The look of a text can outvote names in class, id and role.
+NAMED = {CONTENT: 20.0, UNNAMED: 0.0, PAGE_PART: -2.0, OTHER_TEXT: -5.0, OTHER_ELEMENT: -20.0}
 MOST = 6.0  # largest cost that the look of a text alone can give
 FOLLOWS, SIBLINGS = 0.5, 0.5  # smoothness between neighbours in page order, and between children of one parent
 
@@ -101,7 +102,7 @@ def main_text(html: str | None, weights: np.ndarray) -> str:
     if not nodes:
         return ""
     looks = np.clip(np.array([look(n) for n in nodes]) @ weights, -MOST, MOST)
-    gain = [n[0].hint * NAMED + worth for n, worth in zip(nodes, looks)]
+    gain = [NAMED[n[0].hint] + worth for n, worth in zip(nodes, looks)]
     ties = [(i, i + 1, FOLLOWS) for i in range(len(nodes) - 1)]
     last: dict[int, int] = {}
     for i, node in enumerate(nodes):

@@ -83,6 +83,20 @@ def test_main_text_leaves_everything_else_out(spark):
     assert [r["t"] for r in found[:4]] == [text, "", "", ""]
 
 
+def test_wrappers_of_a_page_do_not_hide_its_text():
+    text = "It rained all day, and the river rose. People left their houses.\nBy night the water fell again."
+    body = "".join(f"<p>{line}</p>" for line in text.split("\n"))
+    other = '<nav><a href="/">Home</a></nav>{}<div class="related"><article><a href="/x">More</a></article></div>'
+    weights = page_text.fit([PAGE, other.format(f"<article>{body}</article>")] * 20)
+    for page in (f"<form id='page'>{other.format(f'<main>{body}</main>')}</form>",
+                 f"<form id='page'>{other.format(f'<div>{body}</div>')}</form>",
+                 f"<div class='has-sidebar'>{other.format(f'<div>{body}</div>')}</div>",
+                 f"<div class='layout no-sidebar'>{other.format(f'<article>{body}</article>')}</div>",
+                 f"<div class='sidebar-right'>{other.format(f'<article>{body}</article>')}</div>",
+                 other.format(f"<article class='post comments-open'>{body}</article>")):
+        assert page_text.main_text(page, weights) == text, page
+
+
 def test_minimum_cut_against_all_labellings():
     draw = np.random.default_rng(1)
     for _ in range(50):
