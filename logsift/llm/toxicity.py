@@ -33,6 +33,7 @@ _SENTENCE_END[list(b".!?\n")] = True
 STEM_BYTES = 5  # a word also counts by its first bytes, so that inflected forms share evidence
 MAX_PER_CLASS = 4000  # labelled documents of either class that training takes at most
 MIN_SUPPORT = 3  # toxic training documents a term must occur in
+SURPRISE = 4.0  # standard deviations by which a term must be more frequent in them than by chance
 
 SCORE_TYPE = "score double, sentences array<struct<start: int, end: int, score: double>>"
 
@@ -69,7 +70,8 @@ def fit(texts: pa.Array, toxic: np.ndarray, weight: np.ndarray, steps: int = 300
     """Learn sentence weights from document labels.
 
     Terms that are not clearly more frequent in toxic documents are left out
-    before training.  ``weight`` undoes unequal sampling of the classes.
+    before training.  ``weight`` undoes unequal sampling of the classes; terms are
+    tested without it, because weights add no evidence.
     Without documents of both classes the model answers with the known class.
     """
     nothing = np.zeros(0, np.uint64)
@@ -92,14 +94,13 @@ def fit(texts: pa.Array, toxic: np.ndarray, weight: np.ndarray, steps: int = 300
         once[1:] = (np.diff(document) > 0) | (terms[1:] != terms[:-1])
         counted, where = np.unique(terms[once], return_inverse=True)
         seen.append(counted)
-        labels.append(np.stack([np.bincount(where, (toxic[document[once]] == k) * weight[document[once]], len(counted))
-                                for k in (0, 1)] + [np.bincount(where, toxic[document[once]] == 1, len(counted))]))
+        labels.append(np.stack([np.bincount(where, toxic[document[once]] == k, len(counted)) for k in (0, 1)]))
     vocabulary, where = np.unique(np.concatenate(seen), return_inverse=True)
-    clean, dirty, support = (np.bincount(where, np.concatenate([x[k] for x in labels]), len(vocabulary))
-                             for k in range(3))
+    clean, dirty = (np.bincount(where, np.concatenate([x[k] for x in labels]), len(vocabulary)) for k in (0, 1))
+    chance = np.mean(toxic)
+    surprise = (dirty - chance * (clean + dirty)) / np.sqrt(chance * (1 - chance) * (clean + dirty))
+    vocabulary = vocabulary[(dirty >= MIN_SUPPORT) & (surprise > SURPRISE)]
     base = np.sum(weight * toxic) / np.sum(weight)
-    surprise = (dirty - base * (clean + dirty)) / np.sqrt(base * (1 - base) * (clean + dirty))
-    vocabulary = vocabulary[(support >= MIN_SUPPORT) & (surprise > 6)]
 
     # The features that are left: (sentence, term) pairs; sentences without any matter through the bias alone.
     rows, columns, of_text, total = [], [], [], 0

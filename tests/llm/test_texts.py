@@ -161,6 +161,13 @@ def test_toxicity_is_learned_and_located(spark, folder):
     assert all(found[1000 + i]["predicted"] == 0 for i in range(len(ODD)))
 
 
+def test_toxic_terms_depend_on_the_sample_alone():
+    texts = pa.array([f"{invented(i, 30)} {'grumblesnout' if i % 2 else ''}" for i in range(200)])  # a made-up insult
+    toxic = np.arange(200) % 2
+    small, large = (toxicity.fit(texts, toxic, np.full(200, weight), steps=1).terms for weight in (1.0, 1000.0))
+    assert len(small) == 2 and small.tolist() == large.tolist()
+
+
 def test_shards_are_minimax_and_keep_equal_texts_together(spark):
     texts = [invented(i, 5 + i % 40) for i in range(300)] + [invented(3, 8)] * 40 + ODD
     rows = sharding.shard_documents(documents(spark, texts), 4).collect()
