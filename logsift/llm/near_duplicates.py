@@ -121,13 +121,14 @@ def _verified(members: DataFrame, similarity: float, width: int) -> DataFrame:
 
 def near_duplicate_classes(spark: SparkSession, documents: DataFrame, similarity: float = SIMILARITY,
                            width: int = WIDTH) -> DataFrame:
-    """``doc_id, text_key, class_id`` of every row; the class is named by its smallest ``doc_id``.
+    """``doc_id, text_key, class_id, component`` of every row; the class is named by its smallest ``doc_id``.
 
     Documents with the same words in the same order are one class from the
     start and are compared once.  Null texts and texts without words are like
     nothing: each row keeps its own ``doc_id`` as class.  Repeated rows share a
     class.  ``text_key`` tells rows apart that repeat a ``doc_id`` with another
-    text.
+    text, and ``component`` tells classes apart whatever their ids; it is null
+    for rows without words.
     """
     ship_package(spark)
 
@@ -151,25 +152,27 @@ def near_duplicate_classes(spark: SparkSession, documents: DataFrame, similarity
         "component", F.coalesce("component", "sequence"))
     names = placed.where("sequence <> 0").groupBy("component").agg(F.min("doc_id").alias("class_id"))
     return placed.join(names, "component", "left").select(
-        "doc_id", "text_key", F.when(F.col("sequence") != 0, F.col("class_id")).otherwise(F.col("doc_id")).alias("class_id"))
+        "doc_id", "text_key", F.when(F.col("sequence") != 0, F.col("class_id")).otherwise(F.col("doc_id")).alias("class_id"),
+        F.when(F.col("sequence") != 0, F.col("component")).alias("component"))
 
 
 def keep_one_of_each(spark: SparkSession, documents: DataFrame, **options) -> DataFrame:
     """The rows of ``documents`` without near duplicates: of each class, one with the smallest ``doc_id`` stays.
 
-    Texts without words stay.  A row that repeats another in full goes.
+    Every row without words stays.  Of rows with the same id and text, one stays at most.
+    Ids may be null or repeated.
     """
-    classes = near_duplicate_classes(spark, documents, **options)
-    kept = stage_table(classes.where(F.col("doc_id").eqNullSafe(F.col("class_id"))).groupBy("doc_id", "text_key").agg(
-        F.count("*").alias("rows"), F.first("class_id").alias("class_id")), "kept")
-    # Several texts of one class can share the smallest id; the one with the smallest hash stays.
-    first = Window.partitionBy("doc_id").orderBy("text_key")
-    kept = kept.withColumn("turn", F.row_number().over(first)).where("turn = 1")
-    rows = documents.select(F.struct(*documents.columns).alias("d"), F.col("doc_id").alias("of"), F.xxhash64("text").alias("key"))
+    classes = near_duplicate_classes(spark, documents, **options).where("component is not null")
+    row = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_key", "rows")
+    kept = stage_table(classes.groupBy("component", "doc_id", "text_key").agg(F.count("*").alias("rows")).groupBy(
+        "component").agg(F.min(row).alias("row")).select("row.doc_id", "row.text_key", "row.rows"), "kept")
+    has_words = F.coalesce(F.col("text").rlike(r"[^\x20\x09-\x0D]"), F.lit(False))
+    rows = documents.where(has_words).select(
+        F.struct(*documents.columns).alias("d"), F.col("doc_id").alias("of"), F.xxhash64("text").alias("key"))
     chosen = rows.join(kept, F.col("of").eqNullSafe(F.col("doc_id")) & (F.col("key") == F.col("text_key")))
     single = chosen.where("rows = 1").select("d")
     repeated = chosen.where("rows > 1").groupBy("of", "key").agg(F.min("d").alias("d")).select("d")
-    return single.unionByName(repeated).select("d.*")
+    return single.unionByName(repeated).select("d.*").unionByName(documents.where(~has_words))
 
 
 def near_duplicates(spark: SparkSession, tables: str) -> DataFrame:

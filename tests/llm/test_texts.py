@@ -91,6 +91,16 @@ def test_near_duplicates_match_all_pairs(spark):
     assert sorted(r["doc_id"] for r in kept.collect()) == sorted(set(classes))
 
 
+def test_one_of_each_class_stays_whatever_the_ids(spark):
+    texts = [invented(i, 60) for i in range(4)]
+    rows = [(None, texts[0]), (None, texts[1]), (None, texts[1] + " more"), (7, texts[2]), (7, texts[3]), (8, texts[3]),
+            (7, texts[3]), (None, texts[2]), (None, None), (None, " "), (7, ""), (7, "")]
+    kept = near_duplicates.keep_one_of_each(spark, spark.createDataFrame([document(i, t) for i, t in rows], DOCUMENTS))
+    found = Counter((r["doc_id"], r["text"]) for r in kept.collect())
+    second = next(t for t in (texts[1], texts[1] + " more") if (None, t) in found)
+    assert found == Counter([(None, texts[0]), (None, second), (7, texts[2]), (7, texts[3]), *rows[8:]])
+
+
 def test_personal_data_and_redaction(spark):
     # Invented values: the card number is a well-known test number.
     texts = ["mail a.b@x.org, c@y.co.uk_d@z.org!", "at 10.0.0.255 not 10.0.0.256; card 4111 1111 1111 1111",
