@@ -23,7 +23,7 @@ from logsift.session import ship_package, stage_table
 WIDTH = 5  # words of a shingle
 SIMILARITY = 0.8
 BANDS, ROWS = 24, 5  # a pair at 0.8 shares no band in 1 of 14,000 cases
-SLACK = 0.12  # over three standard errors of the similarity that two signatures show
+SLACK = 0.16  # the signatures of a pair at 0.8 differ by more in 1 of 58,000 cases
 BLOCK = 500  # documents of a candidate group that are loaded together
 
 

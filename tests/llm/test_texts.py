@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import random
 import re
 from collections import Counter, defaultdict
@@ -91,6 +92,13 @@ def test_near_duplicates_match_all_pairs(spark):
     assert sorted(r["doc_id"] for r in kept.collect()) == sorted(set(classes))
 
 
+def test_comparing_signatures_loses_fewer_pairs_than_the_bands():
+    size, alike = near_duplicates.BANDS * near_duplicates.ROWS, near_duplicates.SIMILARITY
+    lost = sum(math.comb(size, k) * alike ** k * (1 - alike) ** (size - k) for k in range(size)
+               if k / size < alike - near_duplicates.SLACK)
+    assert lost < (1 - alike ** near_duplicates.ROWS) ** near_duplicates.BANDS
+
+
 def test_one_of_each_class_stays_whatever_the_ids(spark):
     texts = [invented(i, 60) for i in range(4)]
     rows = [(None, texts[0]), (None, texts[1]), (None, texts[1] + " more"), (7, texts[2]), (7, texts[3]), (8, texts[3]),
