@@ -1,11 +1,12 @@
 from __future__ import annotations
 
 import itertools
+import math
 
 import numpy as np
 from pyspark.sql import functions as F
 
-from logsift.llm import embedding_duplicates, nearest, page_text
+from logsift.llm import embedding_duplicates, hard_negatives, nearest, page_text
 from logsift.llm.hilbert import hilbert_keys
 
 VECTORS = "vec_id long, embedding array<float>, label int"
@@ -109,3 +110,36 @@ def test_minimum_cut_against_all_labellings():
 
         best = min(cost(c) for c in itertools.product([False, True], repeat=6))
         assert abs(cost(page_text.minimum_cut(gain, ties)) - best) < 1e-6
+
+
+def test_products_of_quarters_are_exact():
+    draw = np.random.default_rng(1)
+    for m, k, n in [(1, 1, 1), (33, 70, 129), (64, 64, 64), (200, 3, 77), (5, 0, 4), (101, 99, 97)]:
+        a, b = draw.integers(-1 << 40, 1 << 40, (m, k)), draw.integers(-1 << 40, 1 << 40, (k, n))
+        assert (hard_negatives.multiply(a, b) == a @ b).all()
+
+
+def test_hard_negatives_match_all_pairs(spark, monkeypatch):
+    for name, size in (("ANCHORS", 7), ("ROWS", 60), ("STEP", 16)):
+        monkeypatch.setattr(hard_negatives, name, size)
+    draw = np.random.default_rng(2)
+    rows = [(i, [float(x) for x in np.round(draw.normal(size=5), 1)], int(draw.integers(4)) if i % 20 else None)
+            for i in range(1, 400)]
+    rows += [(1000 + i, vector, 1) for i, vector in enumerate([None, [], [float("nan")] * 5, [None] * 5, [0.0] * 5, [1.0, 2.0]])]
+    rows += [(2000, [1.0] * 5, 9), (2001, [float("inf")] * 5, 1), (None, [1.0] * 5, 1), rows[4], rows[4]]
+    table = spark.createDataFrame(rows, VECTORS).withColumn("ranges", F.lit(1)).withColumn("a.b", F.lit(1))
+    whole = {i: ([math.floor(256 * float(np.float32(x))) for x in v], label) for i, v, label in rows
+             if None not in (i, v, label) and all(x is not None and math.isfinite(x) for x in v)}
+    expected = []
+    for a in (i for i in whole if i % 10 == 3 or i >= 1000):
+        vector, label = whole[a]
+        scores = sorted((-sum(x * y for x, y in zip(vector, v)), i, other) for i, (v, other) in whole.items()
+                        if i != a and len(v) == len(vector))
+        for minus, p, _ in [s for s in scores if s[2] == label][:5]:
+            window = [s for s in scores if s[2] != label and -80 * minus <= -100 * s[0] <= -100 * minus][:5]
+            expected += [(a, p, rank, n, -minus, -score) for rank, (score, n, _) in enumerate(window, 1)]
+    anchors = (F.col("vec_id") % 10 == 3) | (F.col("vec_id") >= 1000)
+    found = hard_negatives.hard_negatives(spark, table, anchors)
+    assert sorted(map(tuple, found.collect())) == sorted(expected)
+    assert len(expected) > 500
+    assert hard_negatives.hard_negatives(spark, table.limit(0), anchors).collect() == []
