@@ -97,7 +97,6 @@ class MiningConfig:
     groups: parts into which every block is dealt by a hash of the token list.
         The number is the same for all blocks, so the part of a list, and with
         it the result, does not depend on how many other lines there are.
-    merge_fan_in: sub-block results merged per task in the tree merge.
     """
 
     sim_th: float = 0.4
@@ -109,7 +108,6 @@ class MiningConfig:
     similarity: str = "positional"
     prefix_tokens: int | None = None
     groups: int = 32
-    merge_fan_in: int = 8
 
     @property
     def lead_tokens(self) -> int:

@@ -12,7 +12,8 @@ differing positions of its template become ``<*>``.  Otherwise the line starts
 a new cluster.  A caller that must bound its memory can ``drop`` clusters.
 
 The similarity search is a vectorised comparison of the line against all
-active templates (numpy), so one task handles tens of thousands of lines.
+active templates (numpy).  Lists come in batches, and only words of templates are
+kept from one batch to the next, so memory grows with the clusters, not the lines.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ from logsift.config import WILDCARD
 
 _WILD = -1      # wildcard position of a template
 _OPEN = -2      # wildcard in an input line: equal to nothing
+_ROWS = ("templates", "single", "wilds", "born", "active")
 
 
 class Clusterer:
@@ -31,48 +33,34 @@ class Clusterer:
         self.length = length
         self.sim_th = sim_th
         self.jaccard = similarity == "jaccard"
-        self.vocab: dict[str, int] = {}
         self.words: list[str] = []
-        self.templates = np.empty((16, max(length, 1)), dtype=np.int64)
+        self.templates = np.empty((16, length), dtype=np.int64)
+        self.single = np.empty((16, length), dtype=np.int64)  # the templates, each token where it stands first
         self.wilds = np.zeros(16, dtype=np.int64)
         self.born = np.zeros(16, dtype=np.int64)
         self.free: list[int] = []
         self.active = np.zeros(16, dtype=bool)
-        self.sizes = np.zeros(16, dtype=np.int64)
         self.n = 0
         self.clock = 0
 
-    def _ids(self, tokens) -> np.ndarray:
-        out = np.empty(self.length, dtype=np.int64)
-        for i, t in enumerate(tokens):
-            if t == WILDCARD:
-                out[i] = _OPEN
-                continue
-            idx = self.vocab.get(t)
-            if idx is None:
-                idx = len(self.words)
-                self.vocab[t] = idx
-                self.words.append(t)
-            out[i] = idx
-        return out
-
-    def encode_all(self, token_lists) -> np.ndarray:
-        """Token ids of many equal-length lists at once (wildcards never equal anything)."""
-        flat = np.array([t for toks in token_lists for t in toks], dtype=object)
-        codes, uniques = pd.factorize(flat)
-        base = len(self.words)
-        for w in uniques:
-            self.vocab[w] = len(self.words)
-            self.words.append(w)
-        ids = codes.astype(np.int64) + base
-        wild = self.vocab.get(WILDCARD)
-        if wild is not None:
-            ids[ids == wild] = _OPEN
+    def encode(self, token_lists: list[list[str]]) -> np.ndarray:
+        """Token numbers of the next lists; those of earlier lists lose their meaning."""
+        used = np.unique(self.templates[: self.n][self.active[: self.n]])
+        used = used[used >= 0]
+        known = [self.words[i] for i in used]
+        for rows in (self.templates, self.single):
+            held = rows[: self.n]
+            rows[: self.n] = np.where(held < 0, held, np.searchsorted(used, held))
+        codes, words = pd.factorize(np.array(known + [t for tokens in token_lists for t in tokens], dtype=object))
+        self.words = list(words)
+        ids = codes[len(known):].astype(np.int64)
+        if WILDCARD in self.words:
+            ids[ids == self.words.index(WILDCARD)] = _OPEN
         return ids.reshape(len(token_lists), self.length)
 
     def _grow(self) -> None:
         cap = self.templates.shape[0] * 2
-        for name in ("templates", "wilds", "born", "active", "sizes"):
+        for name in _ROWS:
             arr = getattr(self, name)
             shape = (cap,) + arr.shape[1:]
             new = np.zeros(shape, dtype=arr.dtype)
@@ -80,44 +68,39 @@ class Clusterer:
             setattr(self, name, new)
 
     def _similarities(self, x: np.ndarray, idx: np.ndarray) -> np.ndarray:
-        tmpl = self.templates[idx]
         if not self.jaccard:
-            return (tmpl == x).sum(axis=1) / float(self.length)
-        line_set = set(x[x >= 0].tolist())
-        sims = np.empty(len(idx))
-        for j, row in enumerate(tmpl):
-            tset = set(row[row >= 0].tolist())
-            union = len(tset | line_set)
-            sims[j] = len(tset & line_set) / union if union else 1.0
-        return sims
-
-    def add(self, tokens, weight: int = 1) -> int:
-        """Cluster one token list; returns the cluster index."""
-        return self.add_ids(self._ids(tokens), weight)
-
-    def add_ids(self, x: np.ndarray, weight: int = 1) -> int:
-        """Cluster one list given as token ids (see ``encode_all``)."""
+            return (self.templates[idx] == x).sum(axis=1) / float(self.length)
+        # One flag for each word, and two that stay down for the wildcards at -1 and -2.
+        flags = np.zeros(len(self.words) + 2, dtype=bool)
+        flags[x[x >= 0]] = True
+        single = self.single[idx]
+        shared = flags[single].sum(axis=1)
+        union = (single >= 0).sum(axis=1) + flags.sum() - shared
+        return np.where(union > 0, shared / np.maximum(union, 1), 1.0)
+
+    def _set_template(self, c: int, row: np.ndarray) -> None:
+        self.templates[c] = row
+        self.wilds[c] = int((row == _WILD).sum())
+        if self.jaccard:
+            first = np.unique(row, return_index=True)[1]
+            self.single[c] = _WILD
+            self.single[c, first] = row[first]
+
+    def add(self, x: np.ndarray) -> int:
+        """Cluster one list of the batch last encoded; returns the number of its cluster."""
         self.clock += 1
         idx = np.flatnonzero(self.active[: self.n])
-        best = -1
         if len(idx):
             sims = self._similarities(x, idx)
             ok = sims >= self.sim_th - 1e-12
             if ok.any():
                 cand = idx[ok]
-                s = sims[ok]
-                w = self.wilds[cand]
                 # Highest similarity, then most wildcards, then the oldest cluster.
-                order = np.lexsort((self.born[cand], -w, -s))
-                best = int(cand[order[0]])
-        if best >= 0:
-            t = self.templates[best]
-            diff = t != x
-            if diff.any():
-                t[diff] = _WILD
-                self.wilds[best] = int((t == _WILD).sum())
-            self.sizes[best] += weight
-            return best
+                best = int(cand[np.lexsort((self.born[cand], -self.wilds[cand], -sims[ok]))[0]])
+                differs = self.templates[best] != x
+                if differs.any():
+                    self._set_template(best, np.where(differs, _WILD, self.templates[best]))
+                return best
         if self.free:
             c = self.free.pop()
         else:
@@ -125,13 +108,9 @@ class Clusterer:
                 self._grow()
             c = self.n
             self.n += 1
-        row = x.copy()
-        row[row == _OPEN] = _WILD
-        self.templates[c] = row
-        self.wilds[c] = int((row == _WILD).sum())
+        self._set_template(c, np.where(x == _OPEN, _WILD, x))
         self.born[c] = self.clock
         self.active[c] = True
-        self.sizes[c] = weight
         return c
 
     def drop(self, c: int) -> None:
@@ -140,10 +119,10 @@ class Clusterer:
         self.free.append(c)
 
     def template(self, c: int) -> str:
-        return " ".join(WILDCARD if i < 0 else self.words[i] for i in self.templates[c][: self.length])
+        return " ".join(WILDCARD if i < 0 else self.words[i] for i in self.templates[c])
 
 
-def cluster_token_lists(token_lists, weights=None, sim_th=0.4, similarity="positional"):
+def cluster_token_lists(token_lists, sim_th=0.4, similarity="positional"):
     """Cluster equal-length token lists in the given order.
 
     Returns (cluster index per list, final template text per cluster).
@@ -151,7 +130,5 @@ def cluster_token_lists(token_lists, weights=None, sim_th=0.4, similarity="posit
     if not token_lists:
         return [], []
     c = Clusterer(len(token_lists[0]), sim_th, similarity)
-    weights = weights if weights is not None else [1] * len(token_lists)
-    encoded = c.encode_all(token_lists)
-    assigned = [c.add_ids(x, w) for x, w in zip(encoded, weights)]
+    assigned = [c.add(x) for x in c.encode(token_lists)]
     return assigned, [c.template(i) for i in range(c.n)]

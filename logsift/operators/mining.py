@@ -8,12 +8,11 @@ of groups by a hash of the list, so a list's group never depends on how many
 other lists there are, and a block that carries a third of all lines is shared
 out.
 
-Each (block, salt) group is clustered in ``applyInPandas`` in a fixed order
-(line count descending, then text), giving local templates.  The local
-templates of a block are then merged by the same clustering in a tree: groups
-of ``merge_fan_in`` salts at a time, level by level, until one group per block
-remains.  The result depends only on the multiset of input lines and the
-configuration, not on how Spark partitioned the input.
+Each (block, salt) group is clustered in a fixed order (line count descending,
+then text), giving local templates.  Its lists pass through in batches, so a task
+holds the templates of one group and never its lists.  Similar local templates
+are then merged through an index (see ``merging``).  The result depends only on the
+multiset of input lines and the configuration, not on how Spark partitioned the input.
 
 Tagging joins every line to the final template of its token list; the hot-key
 side of that join is handled by adaptive skew-join splitting.
@@ -21,22 +20,24 @@ side of that join is handled by adaptive skew-join splitting.
 
 from __future__ import annotations
 
-import math
-from collections import OrderedDict
+from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logsift.config import WILDCARD, MiningConfig
-from logsift.functions.drain import Clusterer, cluster_token_lists
+from logsift.functions.drain import Clusterer
 from logsift.functions.masking import mask_column, signature_column, tokens_column
+from logsift.functions.online import OnlineMiner
+from logsift.operators.merging import BLOCK, merge_templates
 from logsift.operators.signatures import capped_leads
-from logsift.session import ensure_checkpoint_dir, ship_package, stage_table
+from logsift.session import ship_package, stage_table
 
-_LOCAL_SCHEMA = "token_count int, lead string, salt long, signature string, template string, count long"
-_MERGE_SCHEMA = "token_count int, lead string, salt long, template string, merged string, count long"
-_ONLINE_SCHEMA = "shard long, object_key string, line_no bigint, raw string, template string"
+_GROUP = [*BLOCK, "salt"]
+_LOCAL_SCHEMA = "token_count int, lead string, salt long, cluster int, signature string, template string, count long"
+ONLINE_SCHEMA = "shard long, object_key string, line_no bigint, raw string, template string"
 
 
 def _lead_expr(tokens, n_lead: int):
@@ -81,31 +82,35 @@ def assign_blocks(lists: DataFrame, config: MiningConfig) -> DataFrame:
 
 
 def _local_clusters(config: MiningConfig):
-    sim_th, similarity = config.sim_th, config.similarity
+    """Cluster groups of token lists that come one after the other, each in one or more batches.
 
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(["count", "signature"], ascending=[False, True], kind="mergesort")
-        lists = [s.split(" ") for s in pdf["signature"]]
-        assigned, templates = cluster_token_lists(lists, pdf["count"].tolist(), sim_th, similarity)
-        return pd.DataFrame({
-            "token_count": pdf["token_count"].values, "lead": pdf["lead"].values, "salt": pdf["salt"].values,
-            "signature": pdf["signature"].values, "template": [templates[a] for a in assigned],
-            "count": pdf["count"].values})
-
-    return run
-
-
-def _merge_clusters(config: MiningConfig):
-    sim_th, similarity = config.sim_th, config.similarity
-
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(["count", "template"], ascending=[False, True], kind="mergesort")
-        lists = [t.split(" ") for t in pdf["template"]]
-        assigned, templates = cluster_token_lists(lists, pdf["count"].tolist(), sim_th, similarity)
-        return pd.DataFrame({
-            "token_count": pdf["token_count"].values, "lead": pdf["lead"].values, "salt": pdf["salt"].values,
-            "template": pdf["template"].values, "merged": [templates[a] for a in assigned],
-            "count": pdf["count"].values})
+    Yields the cluster of every list, and the template of every cluster once its group is complete.
+    """
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        group, clusterer = None, None
+
+        def templates() -> pd.DataFrame:
+            found = pd.DataFrame({"cluster": range(clusterer.n), "template": map(clusterer.template, range(clusterer.n))})
+            return found.assign(**dict(zip(_GROUP, group)), signature=None, count=0)
+
+        for pdf in batches:
+            keys = [pdf[name].to_numpy() for name in _GROUP]
+            lists = [signature.split(" ") for signature in pdf["signature"]]
+            new = np.zeros(len(pdf), bool)
+            for key in keys:
+                new[1:] |= key[1:] != key[:-1]
+            edges = [0, *np.flatnonzero(new), len(pdf)]
+            clusters, done = [], []
+            for a, b in zip(edges[:-1], edges[1:]):
+                here = tuple(key[a] for key in keys)
+                if here != group:
+                    if group:
+                        done.append(templates())
+                    group, clusterer = here, Clusterer(len(lists[a]), config.sim_th, config.similarity)
+                clusters += [clusterer.add(ids) for ids in clusterer.encode(lists[a:b])]
+            yield pd.concat([pdf.assign(cluster=clusters, template=None), *done])
+        if group:
+            yield templates()
 
     return run
 
@@ -115,52 +120,30 @@ def mine_signatures(lines: DataFrame, config: MiningConfig = MiningConfig(), raw
 
     A blank line's signature is '' with template ''; null lines give a null
     signature and template.  The distinct lists and the local clusters are
-    checkpointed to the shared checkpoint folder, so each expensive step runs
+    written to the shared checkpoint folder, so each expensive step runs
     once and a lost executor does not force the Python step to rerun.
     """
-    ensure_checkpoint_dir(lines.sparkSession)
     ship_package(lines.sparkSession)
-    lists = token_lists(lines, config, raw_col).checkpoint()
+    lists = stage_table(token_lists(lines, config, raw_col), "token-lists")
     specials = (lists.where(F.coalesce(F.size("tokens"), F.lit(-1)) <= 0)
                 .select("signature", F.col("signature").alias("template"), "count",
                         F.lit(0).alias("token_count"), F.lit(None).cast("string").alias("lead")))
-    blocked = assign_blocks(lists, config)
     # An explicit partition count keeps adaptive execution from folding the
     # clustering groups into a few tasks; the groups are CPU-bound, not large.
-    parallel = 2 * lines.sparkSession.sparkContext.defaultParallelism
-    local = (blocked.select("token_count", "lead", "salt", "signature", "count")
-             .repartition(parallel, "token_count", "lead", "salt")
-             .groupBy("token_count", "lead", "salt")
-             .applyInPandas(_local_clusters(config), _LOCAL_SCHEMA)).checkpoint()
-    n_groups = config.groups
-    block = ["token_count", "lead"]
-    # Lineage of every local template: (block, salt0, template0) -> (current group, current template).
-    lineage = (local.groupBy(*block, "salt", "template").agg(F.sum("count").alias("count"))
-               .select(*block, F.col("salt").alias("salt0"), F.col("template").alias("template0"),
-                       "salt", "template", "count"))
-    templates = lineage.groupBy(*block, "salt", "template").agg(F.sum("count").alias("count"))
-    fan_in = config.merge_fan_in
-    while n_groups > 1:
-        parent = F.floor(F.col("salt") / F.lit(fan_in)).cast("long")
-        merged = (templates.withColumn("salt", parent)
-                  .groupBy(*block, "salt", "template").agg(F.sum("count").alias("count"))
-                  .groupBy(*block, "salt")
-                  .applyInPandas(_merge_clusters(config), _MERGE_SCHEMA)).checkpoint()
-        step = merged.select(*block, "salt", "template", "merged")
-        lineage = (lineage.withColumn("salt", parent)
-                   .join(step, [*block, "salt", "template"])
-                   .select(*block, "salt0", "template0", "salt", F.col("merged").alias("template"), "count"))
-        templates = merged.groupBy(*block, "salt", F.col("merged").alias("template")).agg(
-            F.sum("count").alias("count"))
-        n_groups = math.ceil(n_groups / fan_in)
-    final = lineage.select(*block, F.col("salt0").alias("salt"), F.col("template0").alias("local"),
-                           F.col("template").alias("final"))
-    lo, fi = local.alias("lo"), final.alias("fi")
-    mined = (lo.join(fi, [F.col("lo.token_count") == F.col("fi.token_count"), F.col("lo.lead") == F.col("fi.lead"),
-                          F.col("lo.salt") == F.col("fi.salt"), F.col("lo.template") == F.col("fi.local")])
-             .select(F.col("lo.signature").alias("signature"), F.col("fi.final").alias("template"),
-                     F.col("lo.count").alias("count"), F.col("lo.token_count").alias("token_count"),
-                     F.col("lo.lead").alias("lead")))
+    parallel = max(2 * lines.sparkSession.sparkContext.defaultParallelism,
+                   int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    local = stage_table(assign_blocks(lists, config).select(*_GROUP, "signature", "count")
+                        .repartition(parallel, *_GROUP)
+                        .sortWithinPartitions(*_GROUP, F.desc("count"), "signature")
+                        .mapInPandas(_local_clusters(config), _LOCAL_SCHEMA), "local-clusters")
+    assigned = local.where(F.col("template").isNull()).drop("template")
+    sizes = assigned.groupBy(*_GROUP, "cluster").agg(F.sum("count").alias("lines"))
+    found = local.where(F.col("template").isNotNull()).select(*_GROUP, "cluster", "template").join(
+        sizes, [*_GROUP, "cluster"]).checkpoint()
+    merged = merge_templates(found.groupBy(*BLOCK, "template").agg(F.sum("lines").alias("lines")).withColumn(
+        "saved", F.lit(False)), config)
+    final = found.join(merged, [*BLOCK, "template"]).select(*_GROUP, "cluster", F.col("merged").alias("template"))
+    mined = assigned.join(final, [*_GROUP, "cluster"]).select("signature", "template", "count", *BLOCK)
     return mined.unionByName(specials)
 
 
@@ -194,48 +177,22 @@ def mine_and_tag(lines: DataFrame, config: MiningConfig = MiningConfig(), raw_co
 # --- online mode: one miner per shard, template as of each line's arrival ----------
 
 
-def _online_miner(config: MiningConfig):
-    sim_th, max_clusters, similarity = config.sim_th, config.max_clusters, config.similarity
-    max_children = config.max_children
-
-    def lead_of(tokens, n_lead):
-        return " ".join(WILDCARD if any("0" <= ch <= "9" for ch in t) else t for t in tokens[:n_lead])
-
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(["object_key", "line_no"], kind="mergesort")
-        recent: OrderedDict[tuple, None] = OrderedDict()  # all clusters of this miner, least recently matched first
-        leads_seen: dict[int, set] = {}
-        clusterers: dict[tuple, Clusterer] = {}
-        out = []
-        for raw, sig in zip(pdf["raw"], pdf["signature"]):
-            if raw is None:
-                out.append(None)
-                continue
-            if not sig:
-                out.append("")
-                continue
-            tokens = sig.split(" ")
-            n = len(tokens)
-            lead = lead_of(tokens, config.lead_tokens)
-            seen = leads_seen.setdefault(n, set())
-            if lead not in seen:
-                # The first max_children - 1 leads seen keep their own branch.
-                if lead != WILDCARD and len(seen - {WILDCARD}) >= max_children - 1:
-                    lead = WILDCARD
-                seen.add(lead)
-            key = (n, lead)
-            c = clusterers.get(key)
-            if c is None:
-                c = clusterers[key] = Clusterer(n, sim_th, similarity)
-            cluster = c.add(tokens)
-            out.append(c.template(cluster))
-            recent[key, cluster] = None
-            recent.move_to_end((key, cluster))
-            if len(recent) > max_clusters:
-                (old_key, old), _ = recent.popitem(last=False)
-                clusterers[old_key].drop(old)
-        return pd.DataFrame({"shard": pdf["shard"].values, "object_key": pdf["object_key"].values,
-                             "line_no": pdf["line_no"].values, "raw": pdf["raw"].values, "template": out})
+def with_shards(lines: DataFrame, config: MiningConfig, shards: int) -> DataFrame:
+    """The lines with their signature and the shard of their landed object."""
+    masked = mask_column(F.col("raw"), config.mask_rules)
+    signature = signature_column(tokens_column(masked, config.extra_delimiters))
+    return lines.select(F.pmod(F.xxhash64("object_key"), F.lit(shards)).alias("shard"), "object_key", "line_no", "raw",
+                        signature.alias("signature"))
+
+
+def _tag_shards(config: MiningConfig):
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        shard, miner = None, None
+        for pdf in batches:
+            for here, part in pdf.groupby("shard", sort=False):
+                if here != shard:
+                    shard, miner = here, OnlineMiner(config)
+                yield part.assign(template=miner.tag(part["signature"].tolist())).drop(columns="signature")
 
     return run
 
@@ -246,13 +203,10 @@ def tag_lines_online(lines: DataFrame, config: MiningConfig = MiningConfig(), sh
     A shard is a hash bucket of landed objects, read in (object_key, line_no)
     order; whole objects stay together, as when one task reads a set of files.
     ``shards`` is part of what is computed: more shards mean more miners with
-    less to learn from each.  Choose it so that a shard fits a task.  The miner
-    state is capped by ``max_clusters``.
+    less to learn from each.  Lines pass through a miner in batches, and its state
+    is capped by ``max_clusters``, so no task holds a whole shard.
     Masking and tokenising run in the JVM; only the clustering runs in Python.
     """
     ship_package(lines.sparkSession)
-    masked = mask_column(F.col("raw"), config.mask_rules)
-    sig = signature_column(tokens_column(masked, config.extra_delimiters))
-    sharded = lines.select(F.pmod(F.xxhash64("object_key"), F.lit(shards)).alias("shard"),
-                           "object_key", "line_no", "raw", sig.alias("signature"))
-    return sharded.groupBy("shard").applyInPandas(_online_miner(config), _ONLINE_SCHEMA)
+    return (with_shards(lines, config, shards).repartition(shards, "shard")
+            .sortWithinPartitions("shard", "object_key", "line_no").mapInPandas(_tag_shards(config), ONLINE_SCHEMA))

@@ -120,8 +120,8 @@ def test_mining_ignores_partitioning_and_order(spark, lines_df):
 
 
 def test_salted_blocks_merge_back(spark, lines_df):
-    """Tiny salted groups plus the tree merge still find the same five templates."""
-    config = MiningConfig(groups=16, merge_fan_in=2)
+    """Tiny salted groups whose templates are merged still find the same templates."""
+    config = MiningConfig(groups=16)
     counts = {r["template"]: r["count"] for r in mining.mine_and_tag(lines_df, config)[1].collect()}
     assert sum(counts.values()) == lines_df.count()
     for t in ["session <:NUM:> clicked <*> from <:IP:>", "worker <:NUM:> executed cmd <:CMD:> trace <:SEQ:>",
@@ -195,3 +195,71 @@ def test_groups_do_not_depend_on_other_lines(spark):
     assert max(collections.Counter(groups[1].values()).values()) < 5300 / 32 * 2
     counts = {r["template"]: r["count"] for r in mining.mine_and_tag(df)[1].collect()}
     assert counts == {"user <*> did thing <*>": 5300, "other line here": 50}
+
+
+def test_similar_templates_merge_through_shared_tokens(spark):
+    """Close pairs merge, the threshold holds, and blocks stay apart; made-up templates."""
+    from logsift.operators.merging import merge_templates
+
+    rows = [(5, "job", "job one ran very fast", 50), (5, "job", "job one ran <*> slow", 3), (5, "job", "job two ran quite fast", 9),
+            (5, "job", "job x <*> <*> <*>", 2), (5, "task", "job one ran very fast", 1), (2, "a", "a b", 1), (2, "a", "a c", 1),
+            (1, "<*>", "<*>", 4)]
+    table = spark.createDataFrame([(*row, False) for row in rows],
+                                  "token_count int, lead string, template string, lines long, saved boolean")
+    got = {(r["lead"], r["template"]): r["merged"] for r in merge_templates(table).collect()}
+    assert got == {
+        ("job", "job one ran very fast"): "job <*> ran <*> <*>", ("job", "job one ran <*> slow"): "job <*> ran <*> <*>",
+        ("job", "job two ran quite fast"): "job <*> ran <*> <*>", ("job", "job x <*> <*> <*>"): "job x <*> <*> <*>",
+        ("task", "job one ran very fast"): "job one ran very fast", ("a", "a b"): "a <*>", ("a", "a c"): "a <*>",
+        ("<*>", "<*>"): "<*>"}
+
+
+def test_batches_do_not_change_the_clusters():
+    """Lists that come in batches of any size give the clusters of one batch, also for token sets."""
+    from logsift.functions.drain import Clusterer
+
+    draw = random.Random(5)
+    lists = [[draw.choice("abcdef<") + str(draw.randrange(3)) for _ in range(6)] for _ in range(300)]
+    lists = [["<*>" if t[0] == "<" else t for t in tokens] for tokens in lists]
+    for kind in ("positional", "jaccard"):
+        assigned, templates = cluster_token_lists(lists, similarity=kind)
+        clusterer = Clusterer(6, similarity=kind)
+        again = [clusterer.add(ids) for at in range(0, 300, 7) for ids in clusterer.encode(lists[at:at + 7])]
+        assert again == assigned and [clusterer.template(i) for i in range(clusterer.n)] == templates
+
+
+def test_jaccard_clusters_match_plain_sets():
+    draw = random.Random(6)
+    lists = [[draw.choice("abcdefgh") for _ in range(5)] for _ in range(200)]
+    clusters, expected = [], []
+    for tokens in lists:
+        def like(template):
+            a, b = set(template) - {"<*>"}, set(tokens)
+            return len(a & b) / len(a | b)
+
+        best = max(range(len(clusters)), key=lambda i: (like(clusters[i]), clusters[i].count("<*>"), -i), default=None)
+        if best is None or like(clusters[best]) < 0.4:
+            best = len(clusters)
+            clusters.append(tokens)
+        clusters[best] = [a if a == b else "<*>" for a, b in zip(clusters[best], tokens)]
+        expected.append(best)
+    assigned, templates = cluster_token_lists(lists, similarity="jaccard")
+    assert assigned == expected and templates == [" ".join(c) for c in clusters]
+
+
+def test_restarted_stream_tags_like_one_run(spark, tmp_path):
+    """A stream that stops after every part goes on with its saved miners."""
+    from logsift.streaming.tagging import start_tagging
+
+    rows = [(f"{i // 40:03}", i % 40, line) for i, line in enumerate(_lines() * 2)]
+    schema = "object_key string, line_no long, raw string"
+    config = MiningConfig(max_clusters=6)
+    for part in range(3):
+        size = 40 * 7
+        spark.createDataFrame(rows[part * size:(part + 1) * size], schema).coalesce(1).write.parquet(f"{tmp_path}/in/part={part}")
+        lines = spark.readStream.schema(schema).parquet(f"{tmp_path}/in")
+        start_tagging(lines, f"{tmp_path}/out", f"{tmp_path}/checkpoint", config, 3, available_now=True).awaitTermination()
+    got = spark.read.schema("object_key string, line_no long, raw string, template string").json(f"{tmp_path}/out").collect()
+    whole = mining.tag_lines_online(spark.createDataFrame(rows, schema), config, 3).drop("shard").collect()
+    assert len(got) == len(rows)
+    assert sorted(map(tuple, got), key=str) == sorted(map(tuple, whole), key=str)
