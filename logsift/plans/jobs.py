@@ -210,23 +210,17 @@ def quarantine_bad_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return landing.quarantine_report(spark.read.parquet(f"{work}/quarantine"))
 
 
-def write_landed_lines(lines: DataFrame, landed_root: str, batch_id: int = 0) -> None:
-    """Write lines as gzip text under ``yyyy/MM/dd/`` of their arrival date, as the stream does."""
-    from logsift.streaming.landing import land_batch
-
-    land_batch(lines.select("raw", "arrival_ts"), batch_id, landed_root)
-
-
 def recover_failed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Decoded lines of failed records that never landed, re-admitted to a landed store."""
     from logsift.operators import failed
+    from logsift.streaming import landing
 
     recovered = failed.recover_failed_lines(tables.error_records(spark, tables_dir),
                                             tables.log_records(spark, tables_dir))
     work = new_work_dir(spark, "recovered")
     recovered.write.mode("overwrite").parquet(f"{work}/table")
     back = spark.read.parquet(f"{work}/table")
-    write_landed_lines(back, f"{work}/landed")
+    landing.land_records(back, f"{work}/landed")
     return back
 
 

@@ -1,87 +1,59 @@
 """Landing a log stream, and routing records that could not be delivered.
 
-Both sinks are ``foreachBatch`` writers that put each micro-batch into a folder
-named by its batch id under the date folder (``yyyy/MM/dd/batch-<id>/``), so a
-batch replayed after a crash rewrites its own folder instead of adding a second
-copy: with the query's checkpoint this gives exactly-once landing.  A folder
-that already holds a completed write (``_SUCCESS``) is left alone on replay.
-
-Files are gzip text (landed lines) or JSON lines (failed records).  Within a
-batch, each date's rows are cut into files of about ``max_file_bytes``; the
-trigger interval bounds how long a file stays open.
+Each line goes unchanged to a folder named for its arrival date (``yyyy/MM/dd/``); failed
+records go to such folders below one for their error type.  The sink closes files by size,
+and the trigger interval bounds how long a file stays open.  Stops, restarts and batches that
+run twice neither lose nor repeat a line (see ``folder_sink``).
+
+Every task writes its own files, so the partitions of the stream decide how many there are.
 """
 
 from __future__ import annotations
 
-import math
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from logsift.functions.fields import date_parts, utc_date, utf8_bytes
+from logsift.functions.fields import date_parts, utc_date
 from logsift.session import path_exists
+from logsift.streaming import folder_sink
 
 DEFAULT_MAX_FILE_BYTES = 128 * 1024 * 1024
 DEFAULT_TRIGGER = "300 seconds"
+TIMESTAMPS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
-def _done(spark, path: str) -> bool:
-    return path_exists(spark, f"{path}/_SUCCESS")
-
-
-def _with_date(df: DataFrame) -> DataFrame:
-    """Add the folder names of the arrival date; a row without one goes to 0000/00/00."""
-    parts = zip(("_y", "_m", "_d"), date_parts(utc_date(F.col("arrival_ts"))), ("0000", "00", "00"))
-    return df.withColumns({name: F.coalesce(part, F.lit(none)) for name, part, none in parts})
-
-
-def _write_groups(batch: DataFrame, batch_id: int, keys: list[str], folder_of, write, max_file_bytes: int,
-                  size_col: str) -> None:
-    """Write each key group of a batch to its own batch folder, sized by bytes."""
-    batch = batch.persist()
-    groups = (batch.groupBy(*keys)
-              .agg(F.sum(size_col).alias("_bytes"))
-              .collect())  # one row per date (and type) present in this micro-batch
-    try:
-        _write_each(batch, batch_id, keys, groups, folder_of, write, max_file_bytes)
-    finally:
-        batch.unpersist()
+def _date_folder() -> Column:
+    """``yyyy/MM/dd`` of the arrival date; a row without one goes to 0000/00/00."""
+    year, month, day = date_parts(utc_date(F.col("arrival_ts")))
+    return F.coalesce(F.concat(year, F.lit("/"), month, F.lit("/"), day), F.lit("0000/00/00"))
 
 
-def _write_each(batch, batch_id, keys, groups, folder_of, write, max_file_bytes) -> None:
-    for g in groups:
-        values = [g[k] for k in keys]
-        path = f"{folder_of(*values)}/batch-{batch_id:012d}"
-        if _done(batch.sparkSession, path):
-            continue
-        cond = F.lit(True)
-        for k, v in zip(keys, values):
-            cond = cond & (F.col(k) == F.lit(v))
-        n_files = max(1, math.ceil((g["_bytes"] or 0) / max_file_bytes))
-        write(batch.where(cond).repartition(n_files), path)
+def landed_lines(records: DataFrame) -> DataFrame:
+    """``folder, line`` of records with ``raw`` and ``arrival_ts``."""
+    return records.select(_date_folder().alias("folder"), F.col("raw").alias("line"))
 
 
-def land_batch(batch: DataFrame, batch_id: int, landed_root: str,
-               max_file_bytes: int = DEFAULT_MAX_FILE_BYTES) -> None:
-    """Write one micro-batch of (raw, arrival_ts) as gzip text under yyyy/MM/dd/."""
-    staged = _with_date(batch.select("raw", "arrival_ts")).withColumn("_size", utf8_bytes(F.col("raw")) + 1)
-
-    def write(df: DataFrame, path: str) -> None:
-        df.select("raw").write.mode("overwrite").option("compression", "gzip").option("lineSep", "\n").text(path)
-
-    _write_groups(staged, batch_id, ["_y", "_m", "_d"],
-                  lambda y, m, d: f"{landed_root.rstrip('/')}/{y}/{m}/{d}", write, max_file_bytes, "_size")
+def _start(lines: DataFrame, root: str, checkpoint: str, suffix: str, trigger: str | None, available_now: bool,
+           max_file_bytes: int):
+    folder_sink.register(lines.sparkSession)
+    writer = (lines.writeStream.format(folder_sink.FORMAT).option("path", root.rstrip("/")).option("suffix", suffix)
+              .option("maxFileBytes", max_file_bytes).option("checkpointLocation", checkpoint))
+    return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=trigger)).start()
 
 
 def land_stream(records: DataFrame, landed_root: str, checkpoint: str, trigger: str | None = DEFAULT_TRIGGER,
                 available_now: bool = False, max_file_bytes: int = DEFAULT_MAX_FILE_BYTES):
     """Start landing a streaming DataFrame with ``raw`` and ``arrival_ts``; returns the query."""
-    writer = (records.select("raw", "arrival_ts").writeStream
-              .foreachBatch(lambda df, bid: land_batch(df, bid, landed_root, max_file_bytes))
-              .option("checkpointLocation", checkpoint))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=trigger)
-    return writer.start()
+    return _start(landed_lines(records), landed_root, checkpoint, ".txt.gz", trigger, available_now, max_file_bytes)
+
+
+def land_records(records: DataFrame, landed_root: str, batch: int = 0,
+                 max_file_bytes: int = DEFAULT_MAX_FILE_BYTES) -> None:
+    """Land a table of records as the stream does; a ``batch`` that has landed already is left alone."""
+    folder_sink.register(records.sparkSession)
+    (landed_lines(records).write.format(folder_sink.FORMAT).mode("append").option("path", landed_root.rstrip("/"))
+     .option("batch", batch).option("maxFileBytes", max_file_bytes).save())
 
 
 def read_landed(spark, landed_root: str) -> DataFrame:
@@ -100,28 +72,17 @@ ERROR_COLUMNS = ("record_id", "error_type", "object_key", "arrival_ts", "attempt
                  "error_message", "raw_data")
 
 
-def route_batch(batch: DataFrame, batch_id: int, errors_root: str,
-                max_file_bytes: int = DEFAULT_MAX_FILE_BYTES) -> None:
-    """Write failed records as JSON lines under errors/<error_type>/yyyy/MM/dd/; a null type goes to unknown/."""
-    staged = (_with_date(batch.select(*ERROR_COLUMNS))
-              .withColumn("_size", F.length(F.to_json(F.struct(*ERROR_COLUMNS))) + 1))
-
-    def write(df: DataFrame, path: str) -> None:
-        (df.select(*ERROR_COLUMNS).write.mode("overwrite").option("ignoreNullFields", "false")
-         .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").json(path))
-
-    staged = staged.withColumn("_type", F.coalesce("error_type", F.lit("unknown")))
-    _write_groups(staged, batch_id, ["_type", "_y", "_m", "_d"],
-                  lambda t, y, m, d: f"{errors_root.rstrip('/')}/{t}/{y}/{m}/{d}", write, max_file_bytes, "_size")
+def routed_lines(records: DataFrame) -> DataFrame:
+    """``folder, line`` of failed records: one JSON object each; a null type goes to unknown/."""
+    record = F.to_json(F.struct(*ERROR_COLUMNS), {"ignoreNullFields": "false", "timestampFormat": TIMESTAMPS})
+    return records.select(F.concat_ws("/", F.coalesce("error_type", F.lit("unknown")), _date_folder()).alias("folder"),
+                          record.alias("line"))
 
 
 def route_stream(records: DataFrame, errors_root: str, checkpoint: str, trigger: str | None = DEFAULT_TRIGGER,
                  available_now: bool = False, max_file_bytes: int = DEFAULT_MAX_FILE_BYTES):
-    writer = (records.writeStream
-              .foreachBatch(lambda df, bid: route_batch(df, bid, errors_root, max_file_bytes))
-              .option("checkpointLocation", checkpoint))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=trigger)
-    return writer.start()
+    """Write failed records as JSON lines under ``<errors_root>/<error_type>/yyyy/MM/dd/``; returns the query."""
+    return _start(routed_lines(records), errors_root, checkpoint, ".json", trigger, available_now, max_file_bytes)
 
 
 def read_routed(spark, errors_root: str, schema) -> DataFrame:
@@ -131,7 +92,7 @@ def read_routed(spark, errors_root: str, schema) -> DataFrame:
                              + [schema[c] for c in ERROR_COLUMNS])
         return spark.createDataFrame([], empty)
     df = (spark.read.schema(schema).option("recursiveFileLookup", "true")
-          .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").json(errors_root)
+          .option("timestampFormat", TIMESTAMPS).json(errors_root)
           .withColumn("_path", F.col("_metadata.file_path")))
     parts = r"/([^/]+)/([0-9]{4})/([0-9]{2})/([0-9]{2})/batch-[0-9]+/[^/]+$"
     return df.select(F.regexp_extract("_path", parts, 1).alias("folder_type"),

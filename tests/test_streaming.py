@@ -223,3 +223,57 @@ def test_earlier_ids_lead_to_the_current_template(spark):
     for steps in ([("a", "b"), ("x", "x")], [("b", "c"), ("x", "x")], [("c", "c"), ("x", "c")]):
         history = catalog.follow_ids(history, spark.createDataFrame(steps, "old_id string, new_id string"))
     assert {tuple(r) for r in history.collect()} == {("a", "c"), ("b", "c"), ("x", "c")}
+
+
+def test_landing_closes_full_files_and_finishes_a_batch_that_broke_off(spark, tmp_path):
+    """The list of a batch counts: files it names are moved, those of a second attempt are not."""
+    from logsift.streaming.folder_sink import StreamWriter
+
+    import pyarrow as pa
+
+    root = str(tmp_path / "landed")
+    writer = StreamWriter({"path": root, "maxfilebytes": "20"})
+    rows = pa.record_batch({"folder": ["a", "b", "a", "a"], "line": ["x" * 12, None, "y" * 12, "ö"]})
+    first = writer.write(iter([rows.slice(0, 2), rows.slice(2, 1), rows.slice(3)]))
+    assert [folder for _, folder in first.files] == ["a", "b", "a"]
+    move, moved = type(writer._open()[0]).move, []
+
+    class Breaks(Exception):
+        """Stands for a machine that is lost half-way; made up for the test."""
+
+    class Failing:
+        def __init__(self, system):
+            self.system = system
+
+        def __getattr__(self, name):
+            return getattr(self.system, name)
+
+        def move(self, source, target):
+            if len(moved) == 2:
+                raise Breaks
+            moved.append(target)
+            move(self.system, source, target)
+
+    whole = writer._open
+    writer._open = lambda: (Failing(whole()[0]), whole()[1])
+    try:
+        writer.commit([first, None], 5)
+    except Breaks:
+        pass
+    writer._open = whole
+    assert spark.read.text(f"{root}/*/batch-*").count() < 4
+    second = writer.write(iter([rows]))
+    writer.commit([second], 5)
+    writer.commit([writer.write(iter([rows]))], 5)
+    got = spark.read.option("recursiveFileLookup", "true").text(root).collect()
+    assert sorted(r["value"] for r in got) == ["", "x" * 12, "y" * 12, "ö"]
+    assert not [f for _, _, files in os.walk(f"{root}/_staged") for f in files]
+
+
+def test_failed_lines_land_in_one_write(spark, tmp_path):
+    rows = _log_rows(0, 5) + [(None, None)]
+    table = spark.createDataFrame(rows, LOG_SCHEMA)
+    for _ in range(2):
+        landing.land_records(table, str(tmp_path), batch=3)
+    got = collections.Counter(tuple(r) for r in landing.read_landed(spark, str(tmp_path)).collect())
+    assert got == collections.Counter((f"{t:%Y}", f"{t:%m}", f"{t:%d}", raw) if t else ("0000", "00", "00", "") for raw, t in rows)
