@@ -1,145 +1,98 @@
 """A template catalog carried across runs.
 
 Instead of re-mining everything each run, only newly landed lines are mined;
-their templates are then merged block by block into the saved catalog, with
-the saved templates taking the place of the older clusters.  A saved template
-that absorbs new lines may become more general, which changes its id (the MD5
-of its text); the update emits the mapping from every saved id to its new id,
-so tables keyed by the old ids can be rewritten.
-
-The catalog is a small table (one row per template); the expensive part, the
-new lines, goes through the salted distributed miner.
+their templates are then merged into the blocks of the catalog that they fall in,
+where the saved templates lead.  A saved template that absorbs new lines may become
+more general, which changes its id (the MD5 of its text).  Each update emits the
+mapping from old to new ids, and every template keeps a list of the ids it had, so
+tables keyed by them can be rewritten.
+
+The catalog is a bucketed table: blocks without new lines keep their files.
 """
 
 from __future__ import annotations
 
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from logsift.config import MiningConfig
-from logsift.functions.drain import cluster_token_lists
 from logsift.operators import mining
-from logsift.session import list_names, path_exists, ship_package
+from logsift.operators.merging import BLOCK, merge_templates
+from logsift.session import ensure_checkpoint_dir
+from logsift.streaming import bucket_table
 
 CATALOG_SCHEMA = T.StructType([
     T.StructField("template_id", T.StringType()), T.StructField("template", T.StringType()),
     T.StructField("token_count", T.IntegerType()), T.StructField("lead", T.StringType()),
-    T.StructField("count", T.LongType())])
-
-_MERGE_SCHEMA = "token_count int, lead string, origin int, template string, merged string, count long"
+    T.StructField("count", T.LongType()), T.StructField("previous_ids", T.ArrayType(T.StringType()))])
 
+ID_MAP_SCHEMA = "old_id string, new_id string, old_template string, new_template string, changed boolean"
 
-def catalog_from_assignments(assignments: DataFrame) -> DataFrame:
-    """Catalog rows (template_id, template, token_count, lead, count) from mining output."""
-    return (assignments.where(F.col("template").isNotNull())
-            .groupBy("token_count", "lead", "template").agg(F.sum("count").cast("long").alias("count"))
-            .select(F.md5("template").alias("template_id"), "template", "token_count", "lead", "count"))
 
+def new_templates(lines: DataFrame, catalog: DataFrame, config: MiningConfig = MiningConfig()) -> DataFrame:
+    """``token_count, lead, template, count`` of new lines, each in the block where the catalog would have it.
 
-def build_catalog(lines: DataFrame, config: MiningConfig = MiningConfig()) -> DataFrame:
-    return catalog_from_assignments(mining.mine_signatures(lines, config))
+    A leading token stays in the block where the catalog has it, also when the
+    fan-out cap places it elsewhere among the new lines.
+    """
+    mined = mining.mine_signatures(lines, config).where(F.col("template").isNotNull())
+    first = F.split("template", " ", 2)[0].alias("first")
+    known = catalog.groupBy("token_count", first).agg(F.min("lead").alias("saved_lead"))
+    return mined.select("token_count", first, F.coalesce("lead", F.lit("")).alias("lead"), "template", "count").join(
+        known, ["token_count", "first"], "left").groupBy(
+        "token_count", F.coalesce("saved_lead", "lead").alias("lead"), "template").agg(F.sum("count").alias("count"))
 
 
-def _merge(config: MiningConfig):
-    sim_th, similarity = config.sim_th, config.similarity
+def follow_ids(history: DataFrame, id_map: DataFrame) -> DataFrame:
+    """``earlier_id, template_id``: every id a template ever had, led on to its current one by the newest id map."""
+    steps = id_map.select("old_id", "new_id")
+    known = history.select("earlier_id", F.col("template_id").alias("old_id")).unionByName(
+        steps.select(F.col("old_id").alias("earlier_id"), "old_id"))
+    return known.join(steps, "old_id").where("earlier_id <> new_id").select(
+        "earlier_id", F.col("new_id").alias("template_id")).distinct()
 
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        # Saved templates first (oldest clusters), then new ones by count.
-        pdf = pdf.sort_values(["origin", "count", "template"], ascending=[True, False, True], kind="mergesort")
-        if (pdf["token_count"] == 0).all():
-            merged = list(pdf["template"])
-        else:
-            lists = [t.split(" ") for t in pdf["template"]]
-            assigned, templates = cluster_token_lists(lists, pdf["count"].tolist(), sim_th, similarity)
-            merged = [templates[a] for a in assigned]
-        return pd.DataFrame({"token_count": pdf["token_count"].values, "lead": pdf["lead"].values,
-                             "origin": pdf["origin"].values, "template": pdf["template"].values,
-                             "merged": merged, "count": pdf["count"].values})
 
-    return run
+def id_history(catalog: DataFrame) -> DataFrame:
+    """``earlier_id, template_id`` of a catalog."""
+    return catalog.select(F.explode("previous_ids").alias("earlier_id"), "template_id")
 
 
-def update_catalog(catalog: DataFrame, new_lines: DataFrame, config: MiningConfig = MiningConfig()):
-    """Merge newly landed lines into a saved catalog.
+def update_catalog(catalog: DataFrame, fresh: DataFrame, config: MiningConfig = MiningConfig()) -> tuple[DataFrame, DataFrame]:
+    """Merge new templates into a catalog: the updated catalog, and the id map of the blocks they touch.
 
-    Returns (updated catalog, id map old_id -> new_id, new-line assignments
-    signature -> catalog template).  Counts of the updated catalog are the saved
-    counts plus the new lines.
+    Counts of the updated catalog are the saved counts plus the new lines.
     """
-    ship_package(new_lines.sparkSession)
-    assignments = mining.mine_signatures(new_lines, config)
-    fresh = catalog_from_assignments(assignments)
-    # A leading token stays in the block where the catalog has it, also when the
-    # fan-out cap places it elsewhere among the new lines.
-    first = F.split("template", " ", 2)[0]
-    saved = catalog.groupBy("token_count", first.alias("first")).agg(F.min("lead").alias("saved_lead"))
-    fresh = fresh.withColumn("first", first).join(saved, ["token_count", "first"], "left").withColumn(
-        "lead", F.coalesce("saved_lead", "lead"))
-    both = (catalog.select("token_count", "lead", F.lit(0).alias("origin"), "template", "count")
-            .unionByName(fresh.select("token_count", "lead", F.lit(1).alias("origin"), "template", "count")))
-    merged = (both.groupBy("token_count", "lead")
-              .applyInPandas(_merge(config), _MERGE_SCHEMA)).checkpoint()
-    updated = (merged.groupBy(F.col("merged").alias("template"))
-               .agg(F.min("token_count").alias("token_count"), F.min("lead").alias("lead"),
-                    F.sum("count").cast("long").alias("count"))
-               .select(F.md5("template").alias("template_id"), "template", "token_count", "lead", "count"))
-    id_map = (merged.where(F.col("origin") == 0)
-              .select(F.md5("template").alias("old_id"), F.md5("merged").alias("new_id"),
-                      F.col("template").alias("old_template"), F.col("merged").alias("new_template"))
-              .withColumn("changed", F.col("old_id") != F.col("new_id")))
-    new_map = merged.where(F.col("origin") == 1).groupBy("token_count", "template").agg(F.min("merged").alias("merged"))
-    tagged = (assignments.join(new_map, ["token_count", "template"], "left")
-              .select("signature", F.coalesce("merged", "template").alias("template"), "count"))
-    return updated, id_map, tagged
-
-
-def _versions(spark, root: str, before: int | None = None) -> list[int]:
-    out = []
-    for name in list_names(spark, root):
-        if name.startswith("v=") and path_exists(spark, f"{root}/{name}/catalog/_SUCCESS"):
-            v = int(name[2:])
-            if before is None or v < before:
-                out.append(v)
-    return sorted(out)
-
-
-def read_catalog(spark, root: str, before: int | None = None) -> DataFrame:
+    blocks = fresh.select(*BLOCK).distinct()
+    touched = catalog.join(blocks, BLOCK, "left_semi")
+    both = touched.select(*BLOCK, "template", "count", F.lit(True).alias("saved")).unionByName(
+        fresh.withColumn("saved", F.lit(False))).groupBy(*BLOCK, "template").agg(
+        F.sum("count").alias("lines"), F.max("saved").alias("saved"))
+    merged = merge_templates(both, config)
+    id_map = touched.join(merged, [*BLOCK, "template"]).select(
+        F.col("template_id").alias("old_id"), F.md5("merged").alias("new_id"), F.col("template").alias("old_template"),
+        F.col("merged").alias("new_template")).withColumn("changed", F.col("old_id") != F.col("new_id"))
+    earlier = follow_ids(id_history(touched), id_map).groupBy("template_id").agg(
+        F.sort_array(F.collect_set("earlier_id")).alias("previous_ids"))
+    counted = both.join(merged, [*BLOCK, "template"]).groupBy(*BLOCK, F.col("merged").alias("template")).agg(
+        F.sum("lines").alias("count")).withColumn("template_id", F.md5("template"))
+    updated = counted.join(earlier, "template_id", "left").withColumn(
+        "previous_ids", F.coalesce("previous_ids", F.array().cast("array<string>")))
+    return updated.select(*CATALOG_SCHEMA.fieldNames()).unionByName(catalog.join(blocks, BLOCK, "left_anti")), id_map
+
+
+def read_catalog(spark: SparkSession, root: str, before: int | None = None) -> DataFrame:
     """The newest complete catalog version under ``root`` (empty when there is none)."""
-    versions = _versions(spark, root.rstrip("/"), before)
-    if not versions:
-        return spark.createDataFrame([], CATALOG_SCHEMA)
-    return spark.read.schema(CATALOG_SCHEMA).parquet(f"{root.rstrip('/')}/v={versions[-1]:012d}/catalog")
+    return bucket_table.read_table(spark, root, CATALOG_SCHEMA, before)
 
 
-def read_id_maps(spark, root: str) -> DataFrame:
+def read_id_maps(spark: SparkSession, root: str) -> DataFrame:
     """Every id map written so far, with the version that wrote it."""
-    paths = [f"{root.rstrip('/')}/v={v:012d}/id_map" for v in _versions(spark, root.rstrip("/"))]
-    paths = [p for p in paths if path_exists(spark, f"{p}/_SUCCESS")]
+    paths = [f"{bucket_table.version_path(root, v)}/id_map" for v in bucket_table.versions(spark, root)]
     if not paths:
-        return spark.createDataFrame([], "old_id string, new_id string, old_template string, "
-                                         "new_template string, changed boolean, version long")
-    return (spark.read.parquet(*paths).withColumn("_path", F.col("_metadata.file_path"))
-            .withColumn("version", F.regexp_extract("_path", r"/v=([0-9]+)/", 1).cast("long")).drop("_path"))
-
-
-def follow_ids(history: DataFrame, id_map: DataFrame) -> DataFrame:
-    """``earlier_id, template_id``: every id a template ever had, led on to its current one by the newest id map."""
-    steps = id_map.select("old_id", "new_id")
-    known = history.select("earlier_id", F.col("template_id").alias("old_id")).unionByName(
-        steps.select(F.col("old_id").alias("earlier_id"), "old_id"))
-    return known.join(steps, "old_id").where("earlier_id <> new_id").select(
-        "earlier_id", F.col("new_id").alias("template_id")).distinct()
-
-
-def read_id_history(spark, root: str, before: int | None = None) -> DataFrame:
-    """Earlier ids of the templates in the newest catalog version (see ``follow_ids``)."""
-    versions = _versions(spark, root.rstrip("/"), before)
-    schema = "earlier_id string, template_id string"
-    if not versions:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(f"{root.rstrip('/')}/v={versions[-1]:012d}/id_history")
+        return spark.createDataFrame([], f"{ID_MAP_SCHEMA}, version long")
+    return spark.read.schema(ID_MAP_SCHEMA).parquet(*paths).withColumn(
+        "version", F.regexp_extract(F.col("_metadata.file_path"), r"/v=([0-9]+)/", 1).cast("long"))
 
 
 def update_batch(batch: DataFrame, batch_id: int, root: str, config: MiningConfig = MiningConfig()) -> None:
@@ -149,15 +102,15 @@ def update_batch(batch: DataFrame, batch_id: int, root: str, config: MiningConfi
     replayed after a crash rebuilds the same version from the same inputs.
     """
     spark = batch.sparkSession
-    target = f"{root.rstrip('/')}/v={batch_id:012d}"
-    if path_exists(spark, f"{target}/id_map/_SUCCESS"):
+    if bucket_table.is_complete(spark, root, batch_id):
         return
-    saved = read_catalog(spark, root, before=batch_id)
-    updated, id_map, _ = update_catalog(saved, batch.select("raw"), config)
-    history = follow_ids(read_id_history(spark, root, before=batch_id), id_map)
-    history.write.mode("overwrite").parquet(f"{target}/id_history")
-    updated.write.mode("overwrite").parquet(f"{target}/catalog")
-    id_map.write.mode("overwrite").parquet(f"{target}/id_map")
+    ensure_checkpoint_dir(spark)
+    bucket = bucket_table.bucket_of(*BLOCK)
+    fresh = new_templates(batch.select("raw"), read_catalog(spark, root, batch_id), config).checkpoint()
+    saved = bucket_table.read_table(spark, root, CATALOG_SCHEMA, batch_id, fresh.withColumn("bucket", bucket))
+    updated, id_map = update_catalog(saved, fresh, config)
+    id_map.write.mode("overwrite").parquet(f"{bucket_table.version_path(root, batch_id)}/id_map")
+    bucket_table.write_version(updated.withColumn("bucket", bucket), root, batch_id)
 
 
 def start_catalog_updates(lines: DataFrame, root: str, checkpoint: str, available_now: bool = False,

@@ -4,9 +4,9 @@ The stream is aggregated by Structured Streaming itself (``groupBy`` on the
 signature with a checkpointed state store), so each landed row is counted once
 across micro-batches, stops and restarts.  In update mode each micro-batch
 emits the signatures whose totals changed, with their absolute totals; the
-sink upserts them into a versioned Parquet table (``v=<batch id>``), reading
-the latest complete version before it.  A replayed batch recomputes the same
-version from the same inputs, so the table is exactly-once as well.
+sink upserts them into a table that rewrites only the buckets of these signatures
+(see ``bucket_table``).  A replayed batch recomputes the same version from the same
+inputs, so the table is exactly-once as well.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from logsift.config import MiningConfig
 from logsift.functions.masking import mask_column, signature_column, tokens_column
-from logsift.session import list_names, path_exists
+from logsift.streaming import bucket_table
 
 COUNTS_SCHEMA = T.StructType([T.StructField("template", T.StringType()), T.StructField("count", T.LongType()),
                               T.StructField("last_arrival", T.TimestampType())])
@@ -32,34 +32,19 @@ def running_signature_counts(stream: DataFrame, config: MiningConfig = MiningCon
             .agg(F.count(F.lit(1)).alias("count"), F.max("arrival_ts").alias("last_arrival")))
 
 
-def latest_version(spark: SparkSession, table_root: str, before: int | None = None) -> str | None:
-    """Folder of the newest complete version (optionally older than ``before``)."""
-    root = table_root.rstrip("/")
-    versions = []
-    for name in list_names(spark, root):
-        if name.startswith("v=") and path_exists(spark, f"{root}/{name}/_SUCCESS"):
-            v = int(name[2:])
-            if before is None or v < before:
-                versions.append(v)
-    return f"{table_root.rstrip('/')}/v={max(versions):012d}" if versions else None
-
-
 def upsert_batch(changed: DataFrame, batch_id: int, table_root: str) -> None:
-    """Write version ``batch_id``: the previous version with changed rows replaced."""
+    """Write version ``batch_id``: the buckets of the changed rows, with these rows replaced."""
     spark = changed.sparkSession
-    target = f"{table_root.rstrip('/')}/v={batch_id:012d}"
-    if path_exists(spark, f"{target}/_SUCCESS"):
-        # Already written by an earlier attempt; the batch must still be consumed
-        # so the streaming state of this batch is committed.
-        changed.write.format("noop").mode("overwrite").save()
+    # Also written when the version is complete: a replayed batch must be consumed so that its state is committed.
+    changes = f"{bucket_table.version_path(table_root, batch_id)}/changes"
+    changed.withColumn("bucket", bucket_table.bucket_of("template")).write.mode("overwrite").parquet(changes)
+    if bucket_table.is_complete(spark, table_root, batch_id):
         return
-    prev_path = latest_version(spark, table_root, before=batch_id)
-    rows = changed.select("template", "count", "last_arrival")
-    if prev_path is not None:
-        prev = spark.read.schema(COUNTS_SCHEMA).parquet(prev_path)
-        keep = prev.join(rows.select("template"), prev["template"].eqNullSafe(rows["template"]), "left_anti")
-        rows = keep.unionByName(rows)
-    rows.write.mode("overwrite").parquet(target)
+    rows = spark.read.parquet(changes)
+    before = bucket_table.read_table(spark, table_root, COUNTS_SCHEMA, batch_id, rows)
+    keep = before.join(rows.select("template"), before["template"].eqNullSafe(rows["template"]), "left_anti")
+    bucket_table.write_version(keep.withColumn("bucket", bucket_table.bucket_of("template")).unionByName(rows),
+                               table_root, batch_id)
 
 
 def start_incremental_counts(stream: DataFrame, table_root: str, checkpoint: str, available_now: bool = False,
@@ -73,7 +58,4 @@ def start_incremental_counts(stream: DataFrame, table_root: str, checkpoint: str
 
 
 def read_counts(spark: SparkSession, table_root: str) -> DataFrame:
-    path = latest_version(spark, table_root)
-    if path is None:
-        return spark.createDataFrame([], COUNTS_SCHEMA)
-    return spark.read.schema(COUNTS_SCHEMA).parquet(path)
+    return bucket_table.read_table(spark, table_root, COUNTS_SCHEMA)

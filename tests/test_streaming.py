@@ -277,3 +277,35 @@ def test_failed_lines_land_in_one_write(spark, tmp_path):
         landing.land_records(table, str(tmp_path), batch=3)
     got = collections.Counter(tuple(r) for r in landing.read_landed(spark, str(tmp_path)).collect())
     assert got == collections.Counter((f"{t:%Y}", f"{t:%m}", f"{t:%d}", raw) if t else ("0000", "00", "00", "") for raw, t in rows)
+
+
+def test_updates_leave_the_files_of_other_blocks_alone(spark, tmp_path):
+    from logsift.streaming import bucket_table, catalog
+
+    def state(root):
+        return {(os.path.join(folder, f), os.stat(os.path.join(folder, f)).st_mtime_ns)
+                for folder, _, files in os.walk(root) for f in files if "/table/bucket=" in folder}
+
+    t = datetime(2025, 6, 1)
+    lines = [(" ".join(["word"] * n), t) for n in range(1, 30)]
+    root = str(tmp_path / "catalog")
+    catalog.update_batch(spark.createDataFrame(lines, LOG_SCHEMA), 0, root)
+    before = state(root)
+    catalog.update_batch(spark.createDataFrame([("word other word", t)], LOG_SCHEMA), 1, root)
+    after = state(root)
+    assert before < after
+    new = {path.split("/table/bucket=")[1].split("/")[0] for path, _ in after - before}
+    assert len(new) == 1, "one bucket is written"
+    got = {r["template"]: (r["count"], len(r["previous_ids"])) for r in catalog.read_catalog(spark, root).collect()}
+    expected = {line: (1, 0) for line, _ in lines if line != "word word word"}
+    assert got == expected | {"word <*> word": (2, 1)}
+
+    table = str(tmp_path / "counts")
+    schema = "template string, count long, last_arrival timestamp"
+    counts.upsert_batch(spark.createDataFrame([(str(i), 1, t) for i in range(200)] + [(None, 1, t)], schema), 0, table)
+    before = state(table)
+    counts.upsert_batch(spark.createDataFrame([("7", 5, t), (None, 2, t)], schema), 1, table)
+    assert before < state(table) and len({p.split("/table/")[1].split("/")[0] for p, _ in state(table) - before}) <= 2
+    got = {r["template"]: r["count"] for r in counts.read_counts(spark, table).collect()}
+    assert got == {str(i): 1 for i in range(200)} | {"7": 5, None: 2}
+    assert list(bucket_table.versions(spark, table)) == [1, 0]
