@@ -25,6 +25,7 @@ from collections.abc import Callable
 from datetime import datetime, timezone
 
 import pandas as pd
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -98,10 +99,32 @@ def invoke_with_backoff(client: Callable[[str, int], str], prompt: str, max_atte
     return errors, None
 
 
+def paced(client: Callable[[str, int], str], seconds: float, first: float = 0.0,
+          clock: Callable[[], float] = time.monotonic, sleep: Callable[[float], None] = time.sleep):
+    """A client that waits ``first`` seconds, and then begins no two calls within ``seconds`` of each other."""
+    due = clock() + first
+
+    def call(prompt: str, max_tokens: int) -> str:
+        nonlocal due
+        wait = due - clock()
+        if wait > 0:
+            sleep(wait)
+        due = max(due, clock()) + seconds
+        return client(prompt, max_tokens)
+
+    return call
+
+
 def call_model(prompts: DataFrame, client_factory: Callable[[], Callable[[str, int], str]], concurrency: int = 8,
                base_delay: float = 2.0, sleep: Callable[[float], None] = time.sleep,
-               run_ts: datetime | None = None, max_tokens: int = MAX_REPLY_TOKENS) -> DataFrame:
-    """Call the model once per prompt row; returns a model-calls table."""
+               run_ts: datetime | None = None, max_tokens: int = MAX_REPLY_TOKENS,
+               calls_per_second: float | None = None) -> DataFrame:
+    """Call the model once per prompt row; returns a model-calls table.
+
+    ``calls_per_second`` bounds the calls of all tasks together, retries included.
+    At most ``concurrency`` tasks run at a time, so each keeps to its share and they
+    begin one after the other; no task has to know of the others.
+    """
     ship_package(prompts.sparkSession)
     # Callers checkpoint the replies before parsing them.
     ensure_checkpoint_dir(prompts.sparkSession)
@@ -109,6 +132,9 @@ def call_model(prompts: DataFrame, client_factory: Callable[[], Callable[[str, i
 
     def run(batches):
         client = client_factory()
+        if calls_per_second:
+            turn = TaskContext.get().partitionId() / calls_per_second
+            client = paced(client, concurrency / calls_per_second, turn)
         for pdf in batches:
             rows = []
             for cid, kind, templates, prompt in zip(pdf["call_id"], pdf["kind"], pdf["templates"], pdf["prompt"]):

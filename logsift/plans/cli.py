@@ -84,12 +84,18 @@ def main(argv: list[str] | None = None) -> int:
         return 1
     spark = build_session(app_name=f"logsift-{args.command}")
     if args.command == "mine":
+        jobs.preview(read_logs(spark, args.landed_root).select("raw"), "first lines")
         dirs = run_mine(spark, args.landed_root, args.output_root, _run_ts(args.run_ts), online=args.online)
+        if dirs:
+            counts = spark.read.schema(jobs.SUMMARY_SCHEMA).json(dirs["template-summary"])
+            jobs.preview(counts.orderBy(F.desc("count"), "template"), "most frequent templates")
         print("no lines; nothing written" if dirs is None else f"{dirs['lines']} lines -> {dirs['logs']}, "
               f"{dirs['template-summary']}")
     else:
         out = run_analyze(spark, args.output_root, args.findings_root or args.output_root, _run_ts(args.run_ts),
                           _client_factory(args.client))
+        jobs.preview(spark.read.schema(enrichment.FINDINGS_SCHEMA).json(out).select(
+            "level", "count", "template", "possibleRootCause"), "first findings")
         print(f"findings -> {out}")
     return 0
 

@@ -57,8 +57,7 @@ def run_mining_job(lines: DataFrame, output_root: str, run_ts: datetime | None =
         return None
     run_ts = run_ts or _now()
     if mode == "online":
-        tagged = mining.tag_lines_online(lines.select("object_key", "line_no", "raw"), config)
-        summary = tagged.groupBy("template").agg(F.count(F.lit(1)).alias("count"))
+        tagged, summary = mining.tag_lines_online(lines.select("object_key", "line_no", "raw"), config), None
     else:
         tagged, summary = mining.mine_and_tag(lines.select("raw"), config)
     # The tagged-lines write counts its rows on the way, without another scan.
@@ -67,10 +66,19 @@ def run_mining_job(lines: DataFrame, output_root: str, run_ts: datetime | None =
     logs_dir = run_folder(output_root, run_ts, "logs")
     summary_dir = run_folder(output_root, run_ts, "template-summary")
     write_json_lines(tagged.select("raw", "template"), logs_dir)
+    if summary is None:  # counted from what was written, so that lines pass through the miners once
+        summary = lines.sparkSession.read.schema(TAGGED_SCHEMA).json(logs_dir).groupBy("template").agg(
+            F.count(F.lit(1)).alias("count"))
     write_json_lines(summary.orderBy(F.col("count").desc(), F.col("template")), summary_dir)
     return {"logs": logs_dir, "template-summary": summary_dir, "lines": observation.get["lines"]}
 
 
+def preview(df: DataFrame, title: str, n: int = 20) -> None:
+    """Print the first rows of a job's input or output; Spark stops reading once it has them."""
+    print(f"{title}:")
+    df.show(n, truncate=120)
+
+
 def mine_templates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mine all landed lines and return the written template summary, ranked."""
     out = new_work_dir(spark, "mining")
@@ -176,8 +184,8 @@ def masked_template_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def template_stats_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily and seven-day statistics per mined template and service, stored by date."""
-    rows = processed_rows_job(spark, tables_dir)
-    return _write_read_stats(spark, parameters.template_stats(rows), "stats-mined")
+    tagged, _ = mining.mine_and_tag(tables.log_records(spark, tables_dir).select("raw"))
+    return _write_read_stats(spark, parameters.template_stats(parameters.mined_rows(tagged)), "stats-mined")
 
 
 STATS_DATE = date(2025, 6, 15)

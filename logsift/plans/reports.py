@@ -205,12 +205,3 @@ def next_analysis_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Model requests for templates that are new or were counted again since their last finding."""
     return follow_up.next_analysis_requests(latest_template_counts(spark, tables_dir),
                                             _findings_with_run(spark, tables_dir))
-
-
-def preview(df: DataFrame, n: int = 20) -> DataFrame:
-    """The first ``n`` rows of any result, for a quick look at a job's input or output.
-
-    Only a limit: Spark stops reading once it has ``n`` rows, so previews of
-    large scans stay cheap.
-    """
-    return df.limit(n)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import sys
+import time
 
 import pytest
 from pyspark import cloudpickle
@@ -135,3 +136,37 @@ def test_stored_replies_are_not_requested_again(spark, tmp_path):
     assert sorted(r["call_id"] for r in second.collect()) == [0, 1, 2, 3, 4, 5]
     with open(log) as fh:
         assert len(fh.readlines()) == 6
+
+
+class TimedModel:
+    """Writes down when it is called; made up for the test."""
+
+    def __init__(self, log_path):
+        self.log_path = log_path
+
+    def __call__(self, prompt, max_tokens):
+        with open(self.log_path, "a") as log:
+            log.write(f"{time.monotonic()}\n")
+        return _env("[]")
+
+
+def test_all_tasks_keep_to_a_joint_rate(spark, tmp_path):
+    model, rate, tasks = TimedModel(str(tmp_path / "log")), 10, 4
+    prompts = spark.createDataFrame([(i, "analysis", ["t"], "p") for i in range(30)],
+                                    "call_id long, kind string, templates array<string>, prompt string")
+    assert len(enrich.call_model(prompts, lambda: model, tasks, calls_per_second=rate).collect()) == 30
+    with open(model.log_path) as log:
+        calls = sorted(map(float, log))
+    for i, start in enumerate(calls):
+        for j, end in enumerate(calls[i:], 1):
+            assert j <= (end - start) * rate + tasks + 1e-6
+
+
+def test_a_paced_client_waits_for_its_turn():
+    now, called = [0.0], []
+    client = enrich.paced(lambda prompt, tokens: called.append(now[0]), 2.0, 0.5, lambda: now[0],
+                          lambda seconds: now.__setitem__(0, now[0] + seconds))
+    for pause in (0, 0, 7, 0):
+        now[0] += pause
+        client("p", 1)
+    assert called == [0.5, 2.5, 9.5, 11.5]

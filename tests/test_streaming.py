@@ -309,3 +309,26 @@ def test_updates_leave_the_files_of_other_blocks_alone(spark, tmp_path):
     got = {r["template"]: r["count"] for r in counts.read_counts(spark, table).collect()}
     assert got == {str(i): 1 for i in range(200)} | {"7": 5, None: 2}
     assert list(bucket_table.versions(spark, table)) == [1, 0]
+
+
+def test_daily_statistics_stay_current_with_late_lines(spark, tmp_path):
+    from logsift.operators import parameters
+    from logsift.streaming import daily_stats
+
+    source, root, ckpt = str(tmp_path / "src"), str(tmp_path / "stats"), str(tmp_path / "ckpt")
+
+    def line(day, service, word):
+        return json.dumps({"ts": f"2025-06-{day:02}T0{day % 10}:00:00Z", "service": service, "event": word}), datetime(2025, 6, 20)
+
+    # The last part holds lines that are up to 18 days late, one of them a repeat.
+    parts = [[line(2, "a", "x"), line(3, "a", "x"), ("no time", None)], [line(15, "a", "y"), line(15, None, "x")],
+             [line(2, "a", "x"), line(1, "b", "x"), line(20, "a", "x")]]
+    for i, part in enumerate(parts):
+        spark.createDataFrame(part, LOG_SCHEMA).coalesce(1).write.parquet(f"{source}/part={i}")
+        _run(spark, source, lambda s: daily_stats.start_daily_stats(s, root, ckpt, available_now=True))
+    _drop_last_commit(ckpt)
+    _run(spark, source, lambda s: daily_stats.start_daily_stats(s, root, ckpt, available_now=True))
+    whole = parameters.template_stats(parameters.signature_rows(spark.createDataFrame(sum(parts, []), LOG_SCHEMA)))
+    got = daily_stats.read_stats(spark, root).select(whole.columns)
+    assert sorted(map(str, got.collect())) == sorted(map(str, whole.collect()))
+    assert got.count() == 6
