@@ -3,6 +3,8 @@
 Only whole documents carry labels, but what offends is a sentence.  Every
 sentence gets a probability from its words, and a document is toxic when at
 least one of its sentences is: ``1 - prod(1 - p(sentence))`` (noisy-or).
+Very many harmless sentences would add up to a toxic document, so of all sentences
+that are unlikely to offend only the likeliest counts in a score.
 Training maximises the likelihood of the document labels through that formula,
 so the sentence scores are learned without sentence labels and then point at
 the offending sentences.
@@ -35,6 +37,8 @@ MAX_PER_CLASS = 4000  # labelled documents of either class that training takes a
 MIN_SUPPORT = 3  # toxic training documents a term must occur in
 SURPRISE = 4.0  # standard deviations by which a term must be more frequent in them than by chance
 
+EVIDENCE = 0.1  # probability from which every sentence counts
+
 SCORE_TYPE = "score double, sentences array<struct<start: int, end: int, score: double>>"
 
 
@@ -141,8 +145,11 @@ def score_batch(texts: pa.Array, model: SentenceModel, threshold: float) -> pa.S
             place = np.minimum(np.searchsorted(model.terms, terms), len(model.terms) - 1)
             known = model.terms[place] == terms
             z += np.bincount(sentence[known], model.weights[place[known]], len(text))
-        scores.append(-np.expm1(-np.bincount(text, np.logaddexp(0, z), b - a)))
         p = _sigmoid(z)
+        doubt, weak = np.logaddexp(0, z), p < EVIDENCE
+        likeliest = np.zeros(b - a)
+        np.maximum.at(likeliest, text[weak], doubt[weak])
+        scores.append(-np.expm1(-np.bincount(text, np.where(weak, 0, doubt), b - a) - likeliest))
         bad = p >= threshold
         characters = np.concatenate([[0], np.cumsum((part & 0xC0) != 0x80)])
         zero = characters[at[text[bad]]]

@@ -179,6 +179,18 @@ def test_toxicity_is_learned_and_located(spark, folder):
     assert all(found[1000 + i]["predicted"] == 0 for i in range(len(ODD)))
 
 
+def test_many_clean_texts_do_not_make_a_toxic_one():
+    """Length alone does not raise a score; one made-up insult among a thousand clean texts does."""
+    texts = [f"{invented(i, 30)}. {'You grumblesnout' if i % 4 == 0 else 'Go on'}. {invented(i + 900, 30)}." for i in range(400)]
+    model = toxicity.fit(pa.array(texts), (np.arange(400) % 4 == 0).astype(int), np.ones(400))
+    # A weak model, which is never quite sure: harmless sentences have a chance of 1 in 100.
+    model = toxicity.SentenceModel(model.terms, model.weights, -4.6)
+    clean = [f"{invented(i + 5000, 30)}. Go on." for i in range(1000)]
+    joined = [" ".join(clean[:n]) for n in (1, 50, 200, 1000)]
+    scores = toxicity.score_batch(pa.array([*joined, f"{joined[-1]} You grumblesnout. {joined[-1]}"]), model, 0.5).field("score")
+    assert max(scores.to_pylist()[:4]) < 0.1 and scores[4].as_py() > 0.5
+
+
 def test_toxic_terms_depend_on_the_sample_alone():
     texts = pa.array([f"{invented(i, 30)} {'grumblesnout' if i % 2 else ''}" for i in range(200)])  # a made-up insult
     toxic = np.arange(200) % 2
