@@ -9,7 +9,9 @@ mutual information, as a share of the information that the value itself holds:
 
     log(p(value | term) / p(value)) / log(1 / p(value))
 
-Terms beyond a threshold are treated like the value.  All counts are numbers of
+Terms beyond a threshold are treated like the value, unless chance explains that
+they meet: among very many terms, some stand only in documents that hold a frequent
+value without having to do with it.  All counts are numbers of
 documents in the whole corpus, and everything runs as built-in Spark functions.
 """
 
@@ -33,6 +35,7 @@ NEAR = 48  # characters on either side of a value that make up its surrounding
 DISCLOSURE = 0.8  # share of a value's information that a term may give away
 _RUN = 256
 _BLOCK = 4096
+CHANCE = 0.01  # probability of taking any term for telling that met its value by chance
 SUPPORT = 3  # different surroundings in which a term and a value must meet
 
 
@@ -135,10 +138,11 @@ def _terms(text: Column) -> Column:
     return F.array_distinct(F.transform(F.regexp_extract_all(F.lower(text), F.lit(TERM), F.lit(0)), lambda w: F.xxhash64(w)))
 
 
-def _telling_terms(texts: DataFrame, documents: DataFrame) -> DataFrame:
+def _telling_terms(texts: DataFrame, documents: DataFrame, total: DataFrame) -> DataFrame:
     """``text_key, term`` of the terms that give away a value of the same text.
 
-    ``texts(text_key, copies, text, near)`` are the different texts that hold values.
+    ``texts(text_key, copies, text, near)`` are the different texts that hold values,
+    ``total(n, different)`` counts all documents and all different texts.
     """
     near = texts.select("text_key", "copies", F.explode("near").alias("n")).select(
         "text_key", "copies", "n.value", "n.terms", F.xxhash64("n.terms").alias("surrounding"))
@@ -147,23 +151,28 @@ def _telling_terms(texts: DataFrame, documents: DataFrame) -> DataFrame:
         F.col("surroundings") >= SUPPORT).select("value")
     near = near.join(varied, "value")
     holds = near.groupBy("value", "text_key").agg(F.first("copies").alias("copies"), F.min("surrounding").alias("surrounding"))
-    holds = holds.join(holds.groupBy("value").agg(F.sum("copies").alias("of_value")), "value")
+    holds = holds.join(holds.groupBy("value").agg(
+        F.sum("copies").alias("of_value"), F.count("*").alias("texts_of_value")), "value")
     terms = documents.select(F.explode(_terms(F.col("text"))).alias("term")).groupBy("term").agg(F.count("*").alias("of_term"))
-    total = documents.agg(F.count("*").alias("n"))
     words = texts.join(holds.select("text_key"), "text_key", "left_semi").select(
         "text_key", F.explode(_terms(F.col("text"))).alias("term")).join(terms, "term").crossJoin(F.broadcast(total))
     # A term in too many documents could not disclose the value even if it stood in all that hold it.
     information = F.log(F.col("n") / F.col("of_value"))
     rare = F.log(F.col("n") / F.col("of_term")) >= DISCLOSURE * information - 1e-9
-    pairs = stage_table(words.join(holds, "text_key").where((F.col("n") > F.col("of_value")) & rare), "value-terms")
-    columns = ["value", "term", "surrounding", "copies", "of_value", "of_term", "n"]
+    unlikely = F.log(F.col("different") / F.col("texts_of_value"))
+    pairs = stage_table(words.join(holds, "text_key").where((F.col("n") > F.col("of_value")) & rare).withColumn(
+        "unlikely", unlikely), "value-terms")
+    columns = ["value", "term", "surrounding", "copies", "of_value", "of_term", "n", "unlikely"]
     beside = near.select("value", F.explode("terms").alias("term"), "surrounding", F.lit(0).cast("long").alias("copies"),
                          *[F.lit(None).cast("long").alias(c) for c in columns[4:]])
     counts = [F.sum("copies").alias("copies"), *[F.max(c).alias(c) for c in columns[4:]]]
-    met = pairs.select(columns).unionByName(beside).groupBy("value", "term", "surrounding").agg(*counts).groupBy(
-        "value", "term").agg(F.count("*").alias("surroundings"), *counts)
+    met = stage_table(pairs.select(columns).unionByName(beside).groupBy("value", "term", "surrounding").agg(*counts).groupBy(
+        "value", "term").agg(F.count("*").alias("surroundings"), *counts), "term-meetings")
+    # By chance, a surrounding of the term holds the value as often as any text does.
+    tests = F.broadcast(met.agg(F.log(F.count("*") / CHANCE).alias("tests")))
     share = F.log(F.col("copies") * F.col("n") / (F.col("of_term") * F.col("of_value"))) / information
-    disclosing = met.where((F.col("surroundings") >= SUPPORT) & (F.col("copies") > 0)).where(share >= DISCLOSURE)
+    disclosing = met.where((F.col("surroundings") >= SUPPORT) & (F.col("copies") > 0)).where(
+        share >= DISCLOSURE).crossJoin(tests).where(F.col("surroundings") * F.col("unlikely") >= F.col("tests"))
     return pairs.join(disclosing.select("value", "term"), ["value", "term"], "left_semi").select("text_key", "term").distinct()
 
 
@@ -186,7 +195,8 @@ def find_personal_data(documents: DataFrame) -> DataFrame:
     holding = rows.where("near is not null")
     texts = stage_table(holding.groupBy("text_key").agg(F.count("*").alias("copies"), *[
         F.first(c).alias(c) for c in ("text", "spans", "near")]), "personal-texts")
-    telling = stage_table(_telling_terms(texts, documents), "telling-terms")
+    total = rows.agg(F.count("*").alias("n"), F.countDistinct("text_key").alias("different"))
+    telling = stage_table(_telling_terms(texts, documents, total), "telling-terms")
     places = texts.join(telling, "text_key", "left_semi").select(
         "text_key", F.explode(find_spans(blank(F.col("text"), F.col("spans")), TERM)).alias("s")).select(
         "text_key", "s.start", "s.end", F.xxhash64(F.lower("s.value")).alias("term"))

@@ -143,6 +143,39 @@ def test_terms_that_give_a_value_away_stand_anywhere_in_its_documents(spark):
     assert [clean[i] for i in range(6, len(texts))] == texts[6:]
 
 
+def test_words_that_meet_a_value_by_chance_do_not_give_it_away(spark):
+    # An invented contact address in a third of all texts, and words of which many stand in few texts.
+    texts = [f"{invented(i, 30, 4000)}{' contact info@corp.org ' if i % 3 == 0 else ' '}{invented(i + 9000, 30, 4000)}"
+             for i in range(1500)]
+    found = personal_data.find_personal_data(documents(spark, texts)).collect()
+    terms = {texts[r["doc_id"]][s["start"]:s["end"]] for r in found for s in r["spans"] if s["kind"] == 4}
+    assert terms == {"contact"}
+
+
+def test_values_match_the_plain_patterns(spark):
+    """Kinds that have a fixed form, against the patterns written out, on random made-up texts."""
+    draw = random.Random(4)
+    pieces = ["a.b@x.org", "@", ".", "1", "10.0.0.1", "256", "+4", "+49 (30) 1234567", "-", " ", "  ", "4111111111111111", "é", "x",
+              "4111 1111-1111 1111", "(", ")", "%", "_", "\n", "0", "+"]
+    texts = ["".join(draw.choice(pieces) for _ in range(draw.randrange(1, 25))) for _ in range(3000)]
+
+    def luhn(digits):
+        return sum(int(d) if i % 2 == 0 else sum(divmod(2 * int(d), 10)) for i, d in enumerate(reversed(digits))) % 10 == 0
+
+    def only(text):
+        return re.sub("[^0-9]", "", text)
+
+    rules = [(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda v: True),
+             (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda v: all(int(p) <= 255 for p in v.split("."))),
+             (r"[0-9]([\x20-]?[0-9])+", lambda v: 14 <= len(only(v)) <= 19 and luhn(only(v))),
+             (r"\+[0-9][\x20().0-9-]+[0-9]", lambda v: 10 <= len(only(v)) <= 15)]
+    found = {r["doc_id"]: r["spans"] for r in personal_data.find_personal_data(documents(spark, texts)).collect()}
+    for i, text in enumerate(texts):
+        expected = sorted((m.start(), kind, m.end()) for kind, (pattern, valid) in enumerate(rules)
+                          for m in re.finditer(pattern, text) if valid(m[0]))
+        assert [tuple(s) for s in found[i] if s["kind"] < 4] == expected, text
+
+
 def test_copies_do_not_hide_terms_that_give_a_value_away(spark):
     # Invented person and address.
     texts = [f"{invented(i, 12)} zorbanak writes from zor@ban.org {invented(i + 50, 12)}" for i in range(5)]

@@ -112,6 +112,22 @@ def test_minimum_cut_against_all_labellings():
         assert abs(cost(page_text.minimum_cut(gain, ties)) - best) < 1e-6
 
 
+def test_links_of_a_dense_group_count_for_both_ends(spark, monkeypatch):
+    """Many small shards of one dense group, copies among them, and a pair of shorter vectors."""
+    monkeypatch.setattr(embedding_duplicates, "SHARD", 64)
+    draw = np.random.default_rng(3)
+    rows = (draw.normal(size=8) + draw.normal(size=(500, 8)) * 0.35).astype(np.float32)
+    rows[100:120] = rows[99]
+    table = [(i, [float(x) for x in row], 1) for i, row in enumerate(rows)]
+    table += [(600, [1.0, -9.0], 2), (601, [1.0, -9.0], 2), (602, [-9.0, 1.0], 2)]
+    unit = rows.astype(float) / np.linalg.norm(rows.astype(float), axis=1, keepdims=True)
+    expected = ((unit @ unit.T >= 0.93).sum(axis=1) - 1).tolist()
+    found = {r["vec_id"]: r for r in embedding_duplicates.embedding_duplicates(
+        spark, spark.createDataFrame(table, VECTORS)).collect()}
+    assert [found[i]["n_links"] for i in range(500)] == expected and min(expected) < 100 < max(expected)
+    assert [(found[i]["n_links"], found[i]["component_id"]) for i in (600, 601, 602)] == [(1, 600), (1, 600), (0, 602)]
+
+
 def test_products_of_quarters_are_exact():
     draw = np.random.default_rng(1)
     for m, k, n in [(1, 1, 1), (33, 70, 129), (64, 64, 64), (200, 3, 77), (5, 0, 4), (101, 99, 97)]:
