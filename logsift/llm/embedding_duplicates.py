@@ -1,9 +1,10 @@
 """Near duplicates among embedding vectors with the same label.
 
 Vectors of a label are dealt into shards of bounded size, each with a navigable
-small-world graph.  Every vector queries every shard of its label.  In each
-shard the beam is widened until an audit against brute force finds nothing
-missing.  Linked vectors are joined into components.
+small-world graph.  Every two shards of a label meet once: the vectors of one query the
+graph of the other, and what they find counts for both sides.  In each shard the
+beam is widened until an audit against brute force finds nothing missing.  Linked
+vectors are joined into components.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from logsift.llm.components import connected_components
 from logsift.llm.groups import sorted_groups
 from logsift.llm.hnsw import Graph
-from logsift.llm.vectors import common_length, matrix, unit, usable
+from logsift.llm.vectors import equally_long, matrix, unit, usable
 from logsift.session import ship_package, stage_table
 
 SIMILARITY = 0.93
@@ -28,7 +29,10 @@ FIRST_BEAM = 32
 
 
 def audited_pairs(graph: Graph, queries: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs with a cosine of at least ``least``; the beam doubles until the audited queries miss none."""
+    """Pairs with a cosine of at least ``least``.
+
+    The beam doubles until the audited queries miss none, and once more for the others.
+    """
     sample = np.unique(np.linspace(0, len(queries) - 1, AUDIT).astype(int))
     true = sum(int((np.einsum("ij,j->i", graph.vectors, queries[i]) >= least).sum()) for i in sample)
     width = FIRST_BEAM
@@ -37,7 +41,7 @@ def audited_pairs(graph: Graph, queries: np.ndarray, least: float) -> tuple[np.n
         if len(found) >= true:
             break
         width *= 2
-    return graph.within(queries, least, min(width, len(graph.vectors)))
+    return graph.within(queries, least, min(2 * width, len(graph.vectors)))
 
 
 def _joined(query_ids: np.ndarray, point_ids: np.ndarray, q: np.ndarray, p: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -56,14 +60,14 @@ def _joined(query_ids: np.ndarray, point_ids: np.ndarray, q: np.ndarray, p: np.n
 def embedding_duplicates(spark: SparkSession, vectors: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """``vec_id, n_links, component_id, kept`` of every row of ``vectors(vec_id, embedding, label)``.
 
-    Rows without a label or an id, vectors without a direction and vectors of
-    another length than most link with nothing.  Repeated rows count once as a
+    Rows without a label or an id and vectors without a direction link with nothing.
+    Shorter vectors count as if zeros followed.  Repeated rows count once as a
     neighbour.  Equal vectors are searched once.
     """
     ship_package(spark)
-    rows = stage_table(vectors.select("vec_id", "label", F.col("embedding").alias("vector")), "vectors")
+    rows = vectors.select("vec_id", "label", F.col("embedding").alias("vector"))
+    rows = stage_table(equally_long(rows, "vector"), "vectors")
     good = rows.where(F.col("label").isNotNull() & F.col("vec_id").isNotNull() & usable(F.col("vector")))
-    good = good.where(F.size("vector") == common_length(good, "vector"))
     points = good.distinct().groupBy("label", "vector").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies"))
     sizes = points.groupBy("label").agg(F.ceil(F.count("*") / SHARD).cast("int").alias("shards"))
     points = stage_table(points.join(sizes, "label").withColumn(
@@ -79,18 +83,20 @@ def embedding_duplicates(spark: SparkSession, vectors: DataFrame, similarity: fl
                 "copies": pa.array([group["copies"].to_pylist()], pa.list_(pa.int64())),
                 "graph": pa.array([graph.to_bytes()], pa.binary())})
 
+    # A stated number of partitions: small tables need many tasks too, as the work is in the searches.
+    spread = int(spark.conf.get("spark.sql.shuffle.partitions"))
     shape = points.select(F.col("label").cast("int"), "shard", "id", "copies", "vector")
-    graphs = stage_table(shape.repartition("label", "shard").sortWithinPartitions("label", "shard", "id").mapInArrow(
+    graphs = stage_table(shape.repartition(spread, "label", "shard").sortWithinPartitions("label", "shard", "id").mapInArrow(
         built, "label int, shard int, ids array<long>, copies array<long>, graph binary"), "graphs")
 
-    # Queries are dealt like the shards themselves; each share of them meets every graph of its label.
-    every = F.explode(F.sequence(F.lit(0), F.col("shards") - 1))
+    # Queries are dealt like the shards themselves; each share of them meets the graphs from its own one on.
     none = {"ids": "array<long>", "copies": "array<long>", "graph": "binary"}
-    asks = points.select(F.col("label").cast("int"), F.col("shard").alias("share"), every.alias("shard"), "id", "vector",
-                         *[F.lit(None).cast(kind).alias(name) for name, kind in none.items()])
-    meets = graphs.join(sizes.withColumn("label", F.col("label").cast("int")), "label").select(
-        "label", every.alias("share"), "shard", F.lit(None).cast("long").alias("id"),
-        F.lit(None).cast("array<float>").alias("vector"), *none)
+    later = F.explode(F.sequence("shard", F.col("shards") - 1))
+    asks = points.select(F.col("label").cast("int"), F.col("shard").alias("share"), later.alias("shard"), "id", "vector",
+                         F.col("copies").alias("own"), *[F.lit(None).cast(kind).alias(name) for name, kind in none.items()])
+    meets = graphs.select("label", F.explode(F.sequence(F.lit(0), "shard")).alias("share"), "shard",
+                          F.lit(None).cast("long").alias("id"), F.lit(None).cast("array<float>").alias("vector"),
+                          F.lit(None).cast("long").alias("own"), *none)
     keys = ["label", "shard", "share"]
 
     def searched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -103,17 +109,29 @@ def embedding_duplicates(spark: SparkSession, vectors: DataFrame, similarity: fl
             ids, copies = (np.array(here[name][0].as_py()) for name in ("ids", "copies"))
             queries = asking["id"].to_numpy()
             q, p = audited_pairs(graph, unit(matrix(asking["vector"])), similarity)
-            links = np.bincount(q, copies[p], len(queries)).astype(np.int64)
+            own = asking["own"].to_numpy()
+            if group["shard"][0] == group["share"][0]:
+                # Both ends search here, and either may find the other: each pair counts once.
+                place = {vector: i for i, vector in enumerate(ids.tolist())}
+                q_place = np.array([place[vector] for vector in queries.tolist()])
+                pairs = np.unique(np.sort(np.stack([q_place[q], p], axis=1), axis=1), axis=0)
+                one, other = pairs[pairs[:, 0] != pairs[:, 1]].T
+                queries, own, q, p = ids, copies, one, other
+                itself = copies - 1
+            else:
+                itself = np.zeros(len(ids), np.int64)
             a, b = _joined(queries, ids, q, p)
-            yield pa.record_batch({"a": pa.array(np.concatenate([queries, a])), "b": pa.array(np.concatenate([queries, b])),
-                                   "links": pa.array(np.concatenate([links, np.zeros(len(a), np.int64)]))})
+            counts = [np.bincount(q, copies[p], len(queries)), np.bincount(p, own[q], len(ids)) + itself]
+            yield pa.record_batch({
+                "a": pa.array(np.concatenate([queries, ids, a])), "b": pa.array(np.concatenate([queries, ids, b])),
+                "links": pa.array(np.concatenate([*counts, np.zeros(len(a))]).astype(np.int64))})
 
-    found = stage_table(asks.unionByName(meets).repartition(*keys).sortWithinPartitions(*keys).mapInArrow(
+    found = stage_table(asks.unionByName(meets).repartition(spread, *keys).sortWithinPartitions(*keys).mapInArrow(
         searched, "a long, b long, links long"), "links")
     counts = found.groupBy(F.col("a").alias("id")).agg(F.sum("links").alias("links"))
     components = connected_components(found.select("a", "b"))
     known = points.select("label", "vector", "id").join(counts, "id").join(components, "id", "left").select(
-        "label", "vector", (F.col("links") - 1).alias("n_links"), F.coalesce("component", "id").alias("component"))
+        "label", "vector", F.col("links").alias("n_links"), F.coalesce("component", "id").alias("component"))
     return rows.join(known, ["label", "vector"], "left").select(
         "vec_id", F.when(F.col("vec_id").isNotNull(), F.col("n_links")).alias("n_links"),
         F.when(F.col("vec_id").isNotNull(), F.coalesce("component", "vec_id")).alias("component_id")).select(

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from logsift.llm.groups import sorted_groups
 from logsift.llm.hilbert import Curves
-from logsift.llm.vectors import common_length, cosine, matrix, unit, usable
+from logsift.llm.vectors import cosine, equally_long, matrix, unit, usable
 from logsift.session import ship_package, stage_table
 
 CURVES = 16
@@ -99,14 +99,14 @@ def nearest(spark: SparkSession, vectors: DataFrame, is_query, count: int = 5, c
     """``query_id, rank, vec_id, score`` of the ``count`` nearest rows found for each query.
 
     ``vectors`` has ``vec_id`` and ``embedding``; ``is_query`` is a condition on
-    ``vec_id``.  Vectors without a direction, without an id, or of another length
-    than most take no part.  Repeated rows count once.  Equal vectors are placed
+    ``vec_id``.  Equally near rows are ranked by the smaller id.  Vectors without a
+    direction or an id take no part; shorter ones count as if zeros followed.  Repeated rows count once.  Equal vectors are placed
     on the curves once, by the smallest ids among them.
     """
     ship_package(spark)
     rows = vectors.select("vec_id", F.col("embedding").alias("vector")).where(
         F.col("vec_id").isNotNull() & usable(F.col("embedding")))
-    rows = stage_table(rows.where(F.size("vector") == common_length(rows, "vector")).distinct(), "vectors")
+    rows = stage_table(equally_long(rows, "vector").distinct(), "vectors")
     # A query needs no more than the first few of many equal vectors: its own id and ``count`` others.
     order = F.row_number().over(Window.partitionBy("vector").orderBy("vec_id"))
     points = stage_table(rows.withColumn("n", order).where(F.col("n") <= count + 1).groupBy("vector").agg(

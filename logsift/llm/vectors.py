@@ -14,10 +14,11 @@ def usable(vector: Column) -> Column:
     return F.coalesce(finite & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
-def common_length(vectors: DataFrame, vector: str) -> int:
-    """The most frequent number of components (0 without rows)."""
-    row = vectors.groupBy(F.size(vector).alias("size")).count().orderBy(F.desc("count"), "size").first()
-    return row["size"] if row else 0
+def equally_long(rows: DataFrame, vector: str) -> DataFrame:
+    """The rows with zeros behind shorter vectors, which changes no cosine between vectors of one length."""
+    size = rows.agg(F.max(F.size(vector))).first()[0] or 0
+    zeros = F.array_repeat(F.lit(0).cast("float"), F.lit(size) - F.size(vector))
+    return rows.withColumn(vector, F.when(F.size(vector) < size, F.concat(vector, zeros)).otherwise(F.col(vector)))
 
 
 def matrix(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
