@@ -1,4 +1,4 @@
-"""Facts about errors: whom they hit, and which ones come together."""
+"""Facts about errors: whom they hit, which ones come together, and where in a request they began."""
 
 from __future__ import annotations
 
@@ -45,3 +45,23 @@ def related_error_events(logs: DataFrame, seconds: int = WINDOW_SECONDS) -> Data
     return both.join(of_a, "a").join(of_b, "b").select(
         F.col("a.service").alias("service_a"), F.col("a.event").alias("event_a"), F.col("b.service").alias("service_b"),
         F.col("b.event").alias("event_b"), "windows_a", "windows_b", "windows_both", lift.alias("lift"))
+
+
+def trace_requests(logs: DataFrame) -> DataFrame:
+    """Each request across services: its steps in order of time, its duration and its first error.
+
+    Redelivered records count once.  Steps without a time come last.
+    """
+    names = ("ts", "service", "event", "level")
+    fields = log_fields(F.col("raw"))
+    records = dedup_log_records(logs).select(*[fields[n].alias(n) for n in ("request_id", *names)]).where("request_id <> ''")
+    # Nulls sort first in a struct, so each field has a flag in front of it.
+    step = F.struct(*[c for n in names for c in (F.col(n).isNull().alias(f"no_{n}"), F.col(n))])
+    traced = records.groupBy("request_id").agg(
+        F.count(F.lit(1)).alias("lines"), F.min("ts").alias("start_ts"), F.max("ts").alias("end_ts"),
+        F.sort_array(F.collect_list(step)).alias("sorted"))
+    errors = F.filter("steps", lambda s: s["level"] == "ERROR")
+    services = F.array_distinct(F.filter(F.transform("steps", lambda s: s["service"]), lambda s: s.isNotNull()))
+    return traced.withColumn("steps", F.transform("sorted", lambda s: F.struct(*[s[n].alias(n) for n in names]))).select(
+        "request_id", "lines", "start_ts", "end_ts", services.alias("services"), F.size(errors).cast("long").alias("errors"),
+        F.get(errors, F.lit(0))["service"].alias("error_service"), F.get(errors, F.lit(0))["event"].alias("error_event"), "steps")

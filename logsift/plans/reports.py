@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from logsift.config import MiningConfig
-from logsift.operators import failed, follow_up, incidents, landing, profiling, replies, signatures, summaries
+from logsift.operators import (failed, follow_up, incidents, landing, profiling, replies, saved_templates, signatures,
+                               summaries)
 from logsift.sources import tables
 
 # --- landed store -------------------------------------------------------------
@@ -205,3 +206,13 @@ def next_analysis_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Model requests for templates that are new or were counted again since their last finding."""
     return follow_up.next_analysis_requests(latest_template_counts(spark, tables_dir),
                                             _findings_with_run(spark, tables_dir))
+
+
+def trace_requests_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each request across services, to find where a failure began."""
+    return incidents.trace_requests(tables.log_records(spark, tables_dir))
+
+
+def check_findings_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each finding of the model beside the landed lines behind its template."""
+    return saved_templates.check_findings(parse_analysis_replies(spark, tables_dir), tables.log_records(spark, tables_dir))
