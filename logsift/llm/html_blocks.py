@@ -22,12 +22,12 @@ _OTHER_TAGS = frozenset("nav footer aside button select menu dialog head".split(
 # Words in class, id and role that name what an element holds.
 _CONTENT_NAMES = frozenset("article content entry main post story".split())
 _OTHER_TEXTS = frozenset("""ad ads advert advertisement advertising adverts comment comments disqus promo promoted
-    promotion recommended related respond sponsor sponsored widget""".split())
+    promotion recommended related respond sponsor sponsored""".split())
 _PAGE_PARTS = frozenset("""banner breadcrumb breadcrumbs consent cookie cookies footer form login menu nav navbar navigation
     newsletter notice notices notification pager pagination popup share sharing sidebar signup social subscribe
-    toolbar""".split())
-# With one of these, a name tells the state of a page ("has-sidebar", "comments-open"), not what the element holds.
-_STATES = frozenset("has no with without open closed".split())
+    toolbar widget""".split())
+# With one of these, a name tells the state of a page ("has-sidebar", "ad-free"), not what the element holds.
+_STATES = frozenset("has no with without open closed free".split())
 
 # Hints: how an element is named.  Page parts and forms may also wrap a whole page.
 CONTENT, UNNAMED, PAGE_PART, OTHER_TEXT, OTHER_ELEMENT = 1, 0, -1, -2, -3

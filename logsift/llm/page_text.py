@@ -9,7 +9,7 @@ with the lowest total cost.
 
 from __future__ import annotations
 
-from collections import deque
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -64,35 +64,53 @@ def minimum_cut(gain: list[float], ties: list[tuple[int, int, float]]) -> list[b
     ``ties`` are edges that cost their weight when their ends part.
     """
     source, sink = len(gain), len(gain) + 1
-    room: list[dict[int, float]] = [{} for _ in range(len(gain) + 2)]
+    edges: list[list[int]] = [[] for _ in range(len(gain) + 2)]  # numbers of the edges that leave each node
+    to: list[int] = []
+    room: list[float] = []  # an edge and its way back have neighbouring numbers
 
     def add(a: int, b: int, there: float, back: float) -> None:
-        room[a][b] = room[a].get(b, 0.0) + there
-        room[b][a] = room[b].get(a, 0.0) + back
+        edges[a].append(len(to))
+        edges[b].append(len(to) + 1)
+        to.extend((b, a))
+        room.extend((there, back))
 
     for node, worth in enumerate(gain):
         add(*((source, node) if worth > 0 else (node, sink)), abs(worth), 0.0)
     for a, b, weight in ties:
         add(a, b, weight, weight)
     while True:
-        came = {source: source}
-        queue = deque([source])
-        while queue and sink not in came:
-            a = queue.popleft()
-            for b, left in room[a].items():
-                if left > 1e-9 and b not in came:
-                    came[b] = a
-                    queue.append(b)
-        if sink not in came:
-            return [node in came for node in range(len(gain))]
-        path, b = [], sink
-        while b != source:
-            path.append((came[b], b))
-            b = came[b]
-        flow = min(room[a][b] for a, b in path)
-        for a, b in path:
-            room[a][b] -= flow
-            room[b][a] += flow
+        # After Dinic: all shortest ways are filled before the distances are taken again.
+        distance = [-1] * len(edges)
+        distance[source] = 0
+        queue = [source]
+        for a in queue:
+            for e in edges[a]:
+                if room[e] > 1e-9 and distance[to[e]] < 0:
+                    distance[to[e]] = distance[a] + 1
+                    queue.append(to[e])
+        if distance[sink] < 0:
+            return [distance[node] >= 0 for node in range(len(gain))]
+        tried = [0] * len(edges)
+        way: list[int] = []
+        while True:
+            a = to[way[-1]] if way else source
+            if a == sink:
+                flow = min(room[e] for e in way)
+                for e in way:
+                    room[e] -= flow
+                    room[e ^ 1] += flow
+                del way[next(i for i, e in enumerate(way) if room[e] <= 1e-9):]
+                continue
+            while tried[a] < len(edges[a]):
+                e = edges[a][tried[a]]
+                if room[e] > 1e-9 and distance[to[e]] == distance[a] + 1:
+                    way.append(e)
+                    break
+                tried[a] += 1
+            else:
+                if not way:
+                    break
+                tried[to[way.pop() ^ 1]] += 1
 
 
 def main_text(html: str | None, weights: np.ndarray) -> str:
@@ -110,13 +128,30 @@ def main_text(html: str | None, weights: np.ndarray) -> str:
             ties.append((last[node[0].parent], i, SIBLINGS))
         last[node[0].parent] = i
     content = {nodes[i][0].node for i, stays in enumerate(minimum_cut(gain, ties)) if stays}
+    if not content:
+        # A very short article looks like a notice.  Unless all text is named as something else, the likeliest stays.
+        unnamed = [i for i, node in enumerate(nodes) if node[0].hint >= UNNAMED]
+        content = {nodes[max(unnamed, key=lambda i: gain[i])][0].node} if unnamed else set()
     return "\n".join(block.text for block in page if block.node in content)
 
 
 def train(pages: DataFrame, html: str = "html", most: int = FIT_PAGES) -> np.ndarray:
-    """Fit the classifier on the ``most`` pages with the smallest hashes."""
-    sample = pages.select(F.col(html).alias("html")).where("html is not null")
-    return fit([r["html"] for r in sample.orderBy(F.xxhash64("html"), "html").limit(most).toLocalIterator()])
+    """Fit the classifier on the ``most`` different pages with the smallest hashes.
+
+    Pages are picked by their hashes first; only those picked leave their place, for one task.
+    """
+    ship_package(pages.sparkSession)
+    rows = pages.where(F.col(html).isNotNull()).select(F.xxhash64(html).alias("hash"), F.col(html).alias("html"))
+    last = rows.select("hash").distinct().orderBy("hash").limit(most).agg(F.max("hash")).first()[0]
+    if last is None:
+        return fit([])
+
+    def fitted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        picked = pa.Table.from_batches(batches).sort_by("hash")
+        yield pa.record_batch({"weights": pa.array([fit(picked["html"].to_pylist())], pa.list_(pa.float64()))})
+
+    sample = rows.where(F.col("hash") <= last).dropDuplicates(["hash"])
+    return np.array(sample.repartition(1).mapInArrow(fitted, "weights array<double>").first()["weights"])
 
 
 def extract(spark: SparkSession, html: Column, weights: np.ndarray) -> Column:

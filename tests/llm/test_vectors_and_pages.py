@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import itertools
 import math
+import time
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -98,6 +99,26 @@ def test_wrappers_of_a_page_do_not_hide_its_text():
         assert page_text.main_text(page, weights) == text, page
 
 
+def test_short_articles_are_kept():
+    """Little text in plain or oddly named elements, beside a menu and comments; all of it made up."""
+    weights = page_text.fit([PAGE] * 20)
+    text = "The bakery on the corner opens again on Monday. It was closed for two weeks because the oven had to be replaced."
+    other = '<nav><a href="/">Home</a></nav>{}<div class="comments"><p>I love their bread, and I have missed it.</p></div>'
+    for page in (f"<div>{text}</div>", f"<div><p>{text}</p></div>", f"<div class='elementor-widget'><article>{text}</article></div>",
+                 f"<div class='ad-free'><p>{text}</p></div>"):
+        assert page_text.main_text(other.format(page), weights) == text, page
+    assert page_text.main_text("Closed on Sunday.", weights) == "Closed on Sunday."
+    assert page_text.main_text(other.format(""), weights) == ""
+
+
+def test_pages_with_very_many_containers_take_little_time():
+    weights = page_text.fit([PAGE] * 20)
+    page = "".join(f"<div><div>{'Some words here. ' * (i * 7 % 12)}x</div></div>" for i in range(25_000))
+    start = time.monotonic()
+    assert page_text.main_text(page, weights)
+    assert time.monotonic() - start < 15
+
+
 def test_minimum_cut_against_all_labellings():
     draw = np.random.default_rng(1)
     for _ in range(50):
