@@ -133,18 +133,19 @@ def mix_documents(spark: SparkSession, documents: DataFrame, **options) -> DataF
     """
     rows = documents.select("source", word_count(F.col("text")).alias("size"), row_key().alias("key"))
     _, plan = plan_mix(stage_table(rows, "mix-rows"), **options)
-    whole = documents.select(F.struct(*documents.columns).alias("d"), F.col("source").alias("of"), row_key().alias("key"))
+    whole = documents.select(F.struct("*").alias("d"), F.col("source").alias("of"), row_key().alias("key"))
     used = _uses(F.col("of"), F.col("key"), whole, plan).select("d", "key", F.posexplode("taken_by"))
     return used.repartitionByRange(F.col("col.shard"), F.xxhash64("key", "pos")).sortWithinPartitions(
         F.col("col.shard"), F.xxhash64("key", "pos")).select("d.*")
 
 
 def mixed_words(spark: SparkSession, tables: str) -> DataFrame:
-    """How many words of each document the mix takes, with its source's target."""
+    """How many words of each document the mix takes, with its source's target and the shards that hold it."""
     documents = spark.read.parquet(f"{tables}/documents.parquet")
     rows = stage_table(documents.select("doc_id", "source", word_count(F.col("text")).alias("size"),
                                         row_key().alias("key")), "mix-rows")
     sources, plan = plan_mix(rows)
     used = _uses(F.col("r.source"), F.col("key"), rows.alias("r"), plan)
     return used.join(sources.alias("s"), F.col("r.source").eqNullSafe(F.col("s.source"))).select(
-        "doc_id", "size", "source_size", "target", (F.size("taken_by") * F.col("size")).alias("taken"))
+        "doc_id", "size", "source_size", "target", (F.size("taken_by") * F.col("size")).alias("taken"),
+        F.sort_array(F.transform("taken_by", lambda use: use["shard"])).alias("shards"))

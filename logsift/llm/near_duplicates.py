@@ -168,7 +168,7 @@ def keep_one_of_each(spark: SparkSession, documents: DataFrame, **options) -> Da
         "component").agg(F.min(row).alias("row")).select("row.doc_id", "row.text_key", "row.rows"), "kept")
     has_words = F.coalesce(F.col("text").rlike(r"[^\x20\x09-\x0D]"), F.lit(False))
     rows = documents.where(has_words).select(
-        F.struct(*documents.columns).alias("d"), F.col("doc_id").alias("of"), F.xxhash64("text").alias("key"))
+        F.struct("*").alias("d"), F.col("doc_id").alias("of"), F.xxhash64("text").alias("key"))
     chosen = rows.join(kept, F.col("of").eqNullSafe(F.col("doc_id")) & (F.col("key") == F.col("text_key")))
     single = chosen.where("rows = 1").select("d")
     repeated = chosen.where("rows > 1").groupBy("of", "key").agg(F.min("d").alias("d")).select("d")

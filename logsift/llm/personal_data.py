@@ -250,7 +250,7 @@ def redact(text: Column, spans: Column) -> Column:
 def redact_documents(documents: DataFrame) -> DataFrame:
     """``documents`` with personal data replaced in ``text``; all else, null texts too, stays as it is."""
     found = find_personal_data(documents).where(F.size("spans") > 0).dropDuplicates(["doc_id", "text_key"])
-    rows = documents.select(F.struct(*documents.columns).alias("d"), F.xxhash64("text").alias("key"))
+    rows = documents.select(F.struct("*").alias("d"), F.xxhash64("text").alias("key"))
     same = F.col("d.doc_id").eqNullSafe(F.col("f.doc_id")) & (F.col("key") == F.col("f.text_key"))
     text = F.when(F.col("f.spans").isNull(), F.col("d.text")).otherwise(redact(F.col("d.text"), F.col("f.spans")))
     return rows.join(found.alias("f"), same, "left").withColumn("clean", text).select(

@@ -11,6 +11,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from logsift.llm import (mixing, near_duplicates, packing, personal_data, repeated_passages, sharding, toxicity)
 from logsift.llm.bag_minhash import shingle_bags, signatures
@@ -290,3 +291,22 @@ def test_empty_tables(spark):
                    personal_data.redact_documents(none), sharding.shard_documents(none, 8),
                    mixing.mix_documents(spark, none), packing.pack_documents(spark, none)):
         assert result.count() == 0
+
+
+def test_extra_columns_may_have_any_name(spark):
+    """Names with dots, and names that the operators use themselves."""
+    texts = [invented(i, 40) for i in range(6)] + [invented(0, 40), "mail a@b.org", *ODD]
+    names = ["a.b", "d", "key", "of", "col", "clean", "spans", "text_key", "taken_by", "block"]
+    rows = documents(spark, texts).select("*", *[F.col("doc_id").alias(name) for name in names])
+    for result in (near_duplicates.keep_one_of_each(spark, rows), personal_data.redact_documents(rows),
+                   mixing.mix_documents(spark, rows)):
+        assert result.columns == rows.columns
+        found = result.collect()
+        assert found and all(r[name] == r["doc_id"] for r in found for name in names)
+
+
+def test_shards_of_the_mix_hold_each_taken_document(spark, folder):
+    rows = [document(i, invented(i, 5 + i % 30), "ab"[i % 2]) for i in range(200)]
+    found = mixing.mixed_words(spark, folder(documents=(rows, DOCUMENTS))).collect()
+    assert all(len(r["shards"]) * r["size"] == r["taken"] for r in found)
+    assert len({shard for r in found for shard in r["shards"]}) > 1
