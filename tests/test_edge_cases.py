@@ -48,7 +48,7 @@ def test_landed_lines_read_back_unchanged(spark, tmp_path):
     root = str(tmp_path / "errors" / "landed")
     stamp = datetime(2025, 6, 3, 12)
     batch = spark.createDataFrame([("a\rb", stamp), ("c\r", stamp), ("no date", None)], "raw string, arrival_ts timestamp")
-    landing.land_batch(batch, 0, root)
+    landing.land_records(batch, root)
     assert sorted(r["raw"] for r in landing.read_landed(spark, root).collect()) == ["a\rb", "c\r", "no date"]
     assert sorted(r["raw"] for r in read_logs(spark, root).collect()) == ["a\rb", "c\r", "no date"]
     spark.createDataFrame([("failed",)], "value string").write.text(f"{root}/errors/x")
