@@ -1,7 +1,7 @@
 """Readers for the raw Parquet tables of the log service.
 
 ``tables_dir`` is a folder holding one ``<name>.parquet`` per table.  Readers
-return plain scans so Catalyst can prune columns and push filters into them.
+return scans so Catalyst can prune columns and push filters into them.
 """
 
 from __future__ import annotations
@@ -23,7 +23,15 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def log_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, LOG_RECORDS)
+    """The landed lines, in at least as many partitions as there are cores.
+
+    Masking and parsing cost far more than reading, and a file with one row group is
+    read by one task.  Only scans with fewer tasks than cores are dealt out again;
+    a large table is left as it is.
+    """
+    logs = read_table(spark, tables_dir, LOG_RECORDS)
+    cores = spark.sparkContext.defaultParallelism
+    return logs.repartition(cores, "object_key", "line_no") if logs.rdd.getNumPartitions() < cores else logs
 
 
 def error_records(spark: SparkSession, tables_dir: str) -> DataFrame:
