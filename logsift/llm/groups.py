@@ -1,4 +1,4 @@
-"""Walk through sorted Arrow batches one group of rows at a time."""
+"""Large groups of rows: joined in shares, and read one group at a time."""
 
 from __future__ import annotations
 
@@ -6,6 +6,21 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+SHARES = 64  # tasks that the rows of one key are dealt to
+
+
+def join_in_shares(rows: DataFrame, found: DataFrame, key: str, spread: list[str], how: str = "inner") -> DataFrame:
+    """Join ``found``, which has one row for each ``key``, to rows of which very many may have the same key.
+
+    The values of ``spread`` deal the rows of a key into shares, and each share is
+    joined by itself.  ``rows`` is read twice, so it should be a stored table.
+    """
+    rows = rows.withColumn("share", F.pmod(F.xxhash64(*spread), F.lit(SHARES)))
+    shares = rows.select(key, "share").distinct().join(found, key, how)
+    return rows.join(shares, [key, "share"]).drop("share")
 
 
 def sorted_groups(batches: Iterator[pa.RecordBatch], keys: Sequence[str]) -> Iterator[pa.Table]:

@@ -69,22 +69,26 @@ def test_signatures_estimate_weighted_similarity():
     assert np.mean(found[0] == found[1]) == pytest.approx(exact, abs=0.04)
 
 
-def test_near_duplicates_match_all_pairs(spark):
-    base = invented(7, 300).split()
-    near = [" ".join(base[:k] + ["new"] + base[k + 1:]) for k in (20, 150, 280)]
-    texts = [" ".join(base), *near, "  ".join(base), " ".join(base[:150]), invented(8, 300), *ODD]
-
+def classes_by_all_pairs(texts):
     def bag(text):
         words = (text or "").split()
         return Counter(tuple(words[i:i + 5]) for i in range(max(1, len(words) - 4))) if words else Counter()
 
-    classes = list(range(len(texts)))
+    bags, classes = [bag(text) for text in texts], list(range(len(texts)))
     for i in range(len(texts)):
         for j in range(i):
-            a, b = bag(texts[i]), bag(texts[j])
+            a, b = bags[i], bags[j]
             if a and b and sum((a & b).values()) >= 0.8 * sum((a | b).values()):
                 old, new = max(classes[i], classes[j]), min(classes[i], classes[j])
                 classes = [new if c == old else c for c in classes]
+    return classes
+
+
+def test_near_duplicates_match_all_pairs(spark):
+    base = invented(7, 300).split()
+    near = [" ".join(base[:k] + ["new"] + base[k + 1:]) for k in (20, 150, 280)]
+    texts = [" ".join(base), *near, "  ".join(base), " ".join(base[:150]), invented(8, 300), *ODD]
+    classes = classes_by_all_pairs(texts)
     rows = documents(spark, texts)
     found = near_duplicates.near_duplicate_classes(spark, rows)
     assert {r["doc_id"]: r["class_id"] for r in found.collect()} == dict(enumerate(classes))
@@ -93,6 +97,20 @@ def test_near_duplicates_match_all_pairs(spark):
     assert sorted(r["doc_id"] for r in kept.collect()) == sorted(set(classes))
 
 
+def test_large_groups_of_candidates_match_all_pairs(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK", 4)
+    words = invented(9, 400).split()
+    drifting = [" ".join(words[k:k + 200]) for k in range(0, 200, 15)]  # each is like its neighbours only
+    copies = [" ".join(words[:k] + ["new"] + words[k + 1:200]) for k in range(5, 195, 12)]
+    apart = [" ".join(words[:60] + invented(20 + k, 8).split() + words[68:140]) for k in range(5)]
+    loose = [" ".join(words[:150] + invented(30 + k, 50).split()) for k in range(9)]  # share bands, not alike
+    texts = [t for group in (loose, apart, drifting, copies) for t in group]
+    found = near_duplicates.near_duplicate_classes(spark, documents(spark, texts))
+    classes = classes_by_all_pairs(texts)
+    assert 5 < len(set(classes)) < len(texts) - 20
+    assert {r["doc_id"]: r["class_id"] for r in found.collect()} == dict(enumerate(classes))
+
+
 def test_comparing_signatures_loses_fewer_pairs_than_the_bands():
     size, alike = near_duplicates.BANDS * near_duplicates.ROWS, near_duplicates.SIMILARITY
     lost = sum(math.comb(size, k) * alike ** k * (1 - alike) ** (size - k) for k in range(size)
