@@ -30,8 +30,9 @@ class MaskRule:
     required: str | None = None
 
 
-def _bounded(core: str) -> str:
-    return f"{BEFORE}(?:{core}){AFTER}"
+def _bounded(core: str, start: str) -> str:
+    """``core`` between boundaries; ``start``, of fixed length, rules most places out before the costlier look back."""
+    return f"(?={start}){BEFORE}(?:{core}){AFTER}"
 
 
 # The seven masking rules, applied in this order; each rule sees the output of
@@ -63,12 +64,12 @@ _CMD_JAVA = '(?<=executed cmd )".+?"'
 _CMD_PY = '(?<=executed cmd )"[^\n\r\u0085\u2028\u2029]+?"'
 
 DEFAULT_MASK_RULES: tuple[MaskRule, ...] = (
-    MaskRule("ID", _bounded(_ID), _bounded(_ID)),
-    MaskRule("IP", _bounded(_IP), _bounded(_IP)),
-    MaskRule("SEQ", _bounded(_SEQ_LOWER), _bounded(_SEQ_LOWER)),
-    MaskRule("SEQ", _bounded(_SEQ_UPPER), _bounded(_SEQ_UPPER)),
-    MaskRule("HEX", _bounded(_HEX), _bounded(_HEX), "0x"),
-    MaskRule("NUM", _bounded(_NUM), _bounded(_NUM)),
+    MaskRule("ID", *[_bounded(_ID, "[0-9a-f]{2}")] * 2),
+    MaskRule("IP", *[_bounded(_IP, "[0-9]")] * 2),
+    MaskRule("SEQ", *[_bounded(_SEQ_LOWER, "[0-9a-f]{6}")] * 2),
+    MaskRule("SEQ", *[_bounded(_SEQ_UPPER, "[0-9A-F]{4}")] * 2),
+    MaskRule("HEX", *[_bounded(_HEX, "0x")] * 2, "0x"),
+    MaskRule("NUM", *[_bounded(_NUM, "[-+0-9]")] * 2),
     MaskRule("CMD", _CMD_JAVA, _CMD_PY, "executed cmd "),
 )
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logsift.functions import jsonvals as J
@@ -31,7 +31,7 @@ def seconds_between(later: Column, earlier: Column) -> Column:
 
 def parse_iso_ts(text: Column) -> Column:
     """Timestamp of an ISO-8601 string with an explicit zone, else null."""
-    return F.when(text.rlike(ISO_TS_PATTERN), text.try_cast("timestamp"))
+    return F.regexp_extract(text, ISO_TS_PATTERN, 0).try_cast("timestamp")
 
 
 def date_parts(d: Column) -> tuple[Column, Column, Column]:
@@ -76,3 +76,16 @@ def log_fields_of(v: Column) -> dict[str, Column]:
         "error_type": F.when(is_obj, J.string_field(err, "type")),
         "error_message": F.when(is_obj, J.string_field(err, "message")).otherwise(J.as_string(err)),
     }
+
+
+def with_log_fields(logs: DataFrame, *names: str) -> DataFrame:
+    """Add the named fields of ``raw``, parsing each line once.
+
+    Spark copies the expression of a column into every filter on it, and a field
+    mentions the parsed line many times.  It does not move filters below the rows
+    that a generator makes, so the fields pass through one.
+    """
+    fields = log_fields_of(F.col("_line"))
+    found = logs.withColumn("_line", J.json_object(F.col("raw"))).select(
+        *logs.columns, F.struct(*[fields[name].alias(name) for name in names]).alias("_fields"))
+    return found.select(*logs.columns, F.inline(F.array("_fields")))

@@ -13,7 +13,7 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from logsift.config import DEFAULT_MASK_RULES, MASK_PREFIX, MASK_SUFFIX, MaskRule
+from logsift.config import BEFORE, DEFAULT_MASK_RULES, MASK_PREFIX, MASK_SUFFIX, MaskRule
 
 
 def mask_token(name: str) -> str:
@@ -50,6 +50,11 @@ def signature_column(tokens: Column) -> Column:
     return F.array_join(tokens, " ")
 
 
+def signature_of(masked: Column, extra_delimiters: tuple[str, ...] = ("_",)) -> Column:
+    """The signature of a masked line, for callers that do not need its tokens."""
+    return F.trim(F.regexp_replace(masked, f"{_delimiter_class(extra_delimiters)}+", " "))
+
+
 def with_mask_columns(df, raw_col: str = "raw", rules: tuple[MaskRule, ...] = DEFAULT_MASK_RULES,
                       extra_delimiters: tuple[str, ...] = ("_",)):
     """Add ``masked``, ``tokens`` and ``signature`` computed from ``raw_col``."""
@@ -171,7 +176,7 @@ def with_masks_and_parameters(df, raw_col: str = "raw", rules: tuple[MaskRule, .
             masked = F.replace(masked, F.lit(mask_token(name)), F.lit(mask_token(rule.name)))
     risky = F.col(raw_col).contains(MASK_PREFIX)
     for r in rules:
-        if r.pattern.startswith("(?<!["):
+        if BEFORE in r.pattern:
             continue
         if "executed cmd" in r.pattern:
             risky = risky | F.col(raw_col).contains("executed cmd ")

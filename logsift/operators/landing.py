@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logsift.functions import jsonvals as J
-from logsift.functions.fields import log_fields, seconds_between, utc_date, utf8_bytes
+from logsift.functions.fields import seconds_between, utc_date, utf8_bytes, with_log_fields
 from logsift.session import materialize
 
 
@@ -130,8 +130,7 @@ WHERE rn = 1
 
 def late_line_dates(logs: DataFrame) -> DataFrame:
     """Lines whose own timestamp falls on another UTC date than their landing date."""
-    ts = log_fields(F.col("raw"))["ts"]
-    return (logs.select("arrival_ts", ts.alias("ts"))
+    return (with_log_fields(logs.select("arrival_ts", "raw"), "ts")
             .where(F.col("ts").isNotNull())
             .select(utc_date(F.col("arrival_ts")).alias("landing_date"),
                     utc_date(F.col("ts")).alias("event_date"),

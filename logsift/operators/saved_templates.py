@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logsift.config import WILDCARD, MiningConfig
-from logsift.functions.fields import log_fields
+from logsift.functions.fields import with_log_fields
 from logsift.functions.masking import signature_column, tokens_column
 from logsift.operators.landing import dedup_log_records
 from logsift.operators.signatures import with_signature
@@ -85,8 +85,7 @@ def check_findings(findings: DataFrame, logs: DataFrame, config: MiningConfig =
     Redelivered records count once.  Templates are first reduced to the different
     ones, so findings about the same template share their evidence.
     """
-    fields = log_fields(F.col("raw"))
-    records = dedup_log_records(logs).select("raw", "arrival_ts", *[fields[n].alias(n) for n in ("level", "service", "user_id")])
+    records = with_log_fields(dedup_log_records(logs).select("raw", "arrival_ts"), "level", "service", "user_id")
     lines = stage_table(with_signature(records, config).drop("raw"), "records-with-signature")
     findings = findings.select("call_id", "position", "template", "level", as_signature("template", config).alias("asked"))
     matches = matching_templates(lines, findings.select(F.col("asked").alias("template")))

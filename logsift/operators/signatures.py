@@ -17,15 +17,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logsift.config import MASK_NAMES, WILDCARD, MiningConfig
-from logsift.functions.fields import log_fields, utc_date
+from logsift.functions.fields import utc_date, with_log_fields
 from logsift.functions.masking import (count_occurrences, mask_column, mask_token, signature_column,
-                                       token_pattern, tokens_column)
+                                       signature_of, token_pattern, tokens_column)
 from logsift.session import materialize
 
 
 def with_signature(logs: DataFrame, config: MiningConfig = MiningConfig()) -> DataFrame:
     masked = mask_column(F.col("raw"), config.mask_rules)
-    return logs.withColumn("signature", signature_column(tokens_column(masked, config.extra_delimiters)))
+    return logs.withColumn("signature", signature_of(masked, config.extra_delimiters))
 
 
 def mask_log_lines(logs: DataFrame, config: MiningConfig = MiningConfig()) -> DataFrame:
@@ -110,9 +110,7 @@ def new_templates_by_day(logs: DataFrame, config: MiningConfig = MiningConfig())
 
 
 def _service_and_signature(logs: DataFrame, config: MiningConfig) -> DataFrame:
-    fields = log_fields(F.col("raw"))
-    return with_signature(logs.select("raw", fields["service"].alias("service"),
-                                      fields["level"].alias("level")), config)
+    return with_signature(with_log_fields(logs.select("raw"), "service", "level"), config)
 
 
 def _share_of_group(counts: DataFrame, group_col: str, lines_col: str = "lines") -> DataFrame:
@@ -174,7 +172,7 @@ def has_tokens(raw: Column, extra_delimiters: tuple[str, ...] = ("_",)) -> Colum
 def block_summary(logs: DataFrame, config: MiningConfig = MiningConfig()) -> DataFrame:
     """Lines and distinct token lists per mining block (token count, lead)."""
     masked = mask_column(F.col("raw"), config.mask_rules)
-    sig = signature_column(tokens_column(masked, config.extra_delimiters))
+    sig = signature_of(masked, config.extra_delimiters)
     per_list = (logs.where(has_tokens(F.col("raw"), config.extra_delimiters))
                 .select(sig.alias("signature"))
                 .groupBy("signature").agg(F.count(F.lit(1)).alias("lines")))

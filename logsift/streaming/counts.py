@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from logsift.config import MiningConfig
-from logsift.functions.masking import mask_column, signature_column, tokens_column
+from logsift.functions.masking import mask_column, signature_of
 from logsift.streaming import bucket_table
 
 COUNTS_SCHEMA = T.StructType([T.StructField("template", T.StringType()), T.StructField("count", T.LongType()),
@@ -26,7 +26,7 @@ COUNTS_SCHEMA = T.StructType([T.StructField("template", T.StringType()), T.Struc
 def running_signature_counts(stream: DataFrame, config: MiningConfig = MiningConfig()) -> DataFrame:
     """Streaming (template, count, last_arrival) over a stream with raw and arrival_ts."""
     masked = mask_column(F.col("raw"), config.mask_rules)
-    sig = signature_column(tokens_column(masked, config.extra_delimiters))
+    sig = signature_of(masked, config.extra_delimiters)
     return (stream.select(sig.alias("template"), "arrival_ts")
             .groupBy("template")
             .agg(F.count(F.lit(1)).alias("count"), F.max("arrival_ts").alias("last_arrival")))
