@@ -2,7 +2,26 @@
 
 from __future__ import annotations
 
-from logsift.operators import parameters
+from pyspark.sql import functions as F
+
+from logsift.functions.fields import with_log_fields
+from logsift.operators import landing, parameters
+
+# Made up for the test.
+LINE = '{"ts": "2025-06-02T00:00:01Z", "service": "orders", "lvl": "INFO", "event": "made_up_%d"}'
+
+
+def _plan(df) -> str:
+    return df._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_a_filter_on_a_field_does_not_parse_the_line_again(spark):
+    logs = spark.createDataFrame([(LINE % 1,), ("not json",), (None,)], "raw string").withColumn(
+        "arrival_ts", F.timestamp_micros(F.lit(1_748_995_200_000_000)))
+    fields = with_log_fields(logs, "ts", "service").where("ts IS NOT NULL AND service <> 'x'")
+    assert [r["service"] for r in fields.collect()] == ["orders"]
+    assert _plan(landing.late_line_dates(logs)).count("parseJson") < 8
+    assert _plan(parameters.daily_counts(parameters.signature_rows(logs))).count("parseJson") < 8
 
 
 def test_stored_parameter_values_do_not_repeat_the_signature(spark, monkeypatch):
@@ -15,3 +34,14 @@ def test_stored_parameter_values_do_not_repeat_the_signature(spark, monkeypatch)
     assert [(r["signature"], r["value"], r["lines"], r["share"]) for r in top] == [
         (signature, value, 1, 1.0) for value in "123"]
     assert sum(signature in r.asDict().values() for r in stored[0].collect()) == 1
+
+
+def test_values_of_a_template_with_wildcards():
+    assert parameters.fill_template("<*> took <:NUM:> of <*>", "a<:NUM:>-<:IP:> took <:NUM:> of all",
+                                    ["-1", "10.0.0.1", "7"]) == ["a-1-10.0.0.1", "7", "all"]
+
+
+def test_daily_counts_are_hashed_not_sorted(spark):
+    rows = spark.createDataFrame([(LINE % 1,)], "raw string")
+    counts = parameters.daily_counts(parameters.signature_rows(rows))
+    assert "SortAggregate" not in counts._jdf.queryExecution().sparkPlan().toString()
