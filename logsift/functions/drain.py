@@ -25,6 +25,8 @@ from logsift.config import WILDCARD
 
 _WILD = -1      # wildcard position of a template
 _OPEN = -2      # wildcard in an input line: equal to nothing
+_FEW = 8        # lists without a change after which several are compared at once
+_CELLS = 2_000_000
 _ROWS = ("templates", "single", "wilds", "born", "active")
 
 
@@ -42,6 +44,7 @@ class Clusterer:
         self.active = np.zeros(16, dtype=bool)
         self.n = 0
         self.clock = 0
+        self.changes = 0
 
     def encode(self, token_lists: list[list[str]]) -> np.ndarray:
         """Token numbers of the next lists; those of earlier lists lose their meaning."""
@@ -67,18 +70,21 @@ class Clusterer:
             new[: arr.shape[0]] = arr
             setattr(self, name, new)
 
-    def _similarities(self, x: np.ndarray, idx: np.ndarray) -> np.ndarray:
+    def _similarities(self, lists: np.ndarray, idx: np.ndarray) -> np.ndarray:
+        """One row for each list, one column for each of the clusters ``idx``."""
         if not self.jaccard:
-            return (self.templates[idx] == x).sum(axis=1) / float(self.length)
+            return (self.templates[idx] == lists[:, None]).sum(axis=2) / float(self.length)
         # One flag for each word, and two that stay down for the wildcards at -1 and -2.
-        flags = np.zeros(len(self.words) + 2, dtype=bool)
-        flags[x[x >= 0]] = True
+        flags = np.zeros((len(lists), len(self.words) + 2), dtype=bool)
+        np.put_along_axis(flags, lists % flags.shape[1], True, axis=1)
+        flags[:, -2:] = False
         single = self.single[idx]
-        shared = flags[single].sum(axis=1)
-        union = (single >= 0).sum(axis=1) + flags.sum() - shared
+        shared = flags[:, single].sum(axis=2)
+        union = (single >= 0).sum(axis=1) + flags.sum(axis=1)[:, None] - shared
         return np.where(union > 0, shared / np.maximum(union, 1), 1.0)
 
     def _set_template(self, c: int, row: np.ndarray) -> None:
+        self.changes += 1
         self.templates[c] = row
         self.wilds[c] = int((row == _WILD).sum())
         if self.jaccard:
@@ -91,13 +97,13 @@ class Clusterer:
         self.clock += 1
         idx = np.flatnonzero(self.active[: self.n])
         if len(idx):
-            sims = self._similarities(x, idx)
+            sims = self._similarities(x[None], idx)[0]
             ok = sims >= self.sim_th - 1e-12
             if ok.any():
                 cand = idx[ok]
                 # Highest similarity, then most wildcards, then the oldest cluster.
                 best = int(cand[np.lexsort((self.born[cand], -self.wilds[cand], -sims[ok]))[0]])
-                differs = self.templates[best] != x
+                differs = (self.templates[best] != x) & (self.templates[best] != _WILD)
                 if differs.any():
                     self._set_template(best, np.where(differs, _WILD, self.templates[best]))
                 return best
@@ -113,6 +119,45 @@ class Clusterer:
         self.active[c] = True
         return c
 
+    def add_all(self, lists: np.ndarray) -> list[int]:
+        """Clusters of many lists of the batch last encoded, as ``add`` gives them one by one.
+
+        Templates soon settle.  As many lists as came without a change before are compared
+        at once, and those up to the next one that changes a template are done.
+        """
+        found: list[int] = []
+        quiet = 0
+        while len(found) < len(lists):
+            if quiet >= _FEW:
+                settled = self._settled(lists[len(found):len(found) + quiet])
+                found += settled
+                self.clock += len(settled)
+                if len(found) == len(lists):
+                    break
+                if len(settled) >= quiet or len(settled) == self._at_once():
+                    quiet += len(settled)
+                    continue
+            before = self.changes
+            found.append(self.add(lists[len(found)]))
+            quiet = quiet // 2 if self.changes > before else quiet + 1
+        return found
+
+    def _at_once(self) -> int:
+        """How many lists may be compared with all clusters within bounded memory."""
+        return max(1, _CELLS // max(self.n * self.length, len(self.words) if self.jaccard else 1))
+
+    def _settled(self, lists: np.ndarray) -> list[int]:
+        """Clusters of the first lists, up to the one that would change a template."""
+        lists = lists[:self._at_once()]
+        idx = np.flatnonzero(self.active[: self.n])
+        idx = idx[np.lexsort((self.born[idx], -self.wilds[idx]))]  # of equally similar ones, the first counts
+        sims = self._similarities(lists, idx)
+        at = sims.argmax(axis=1)
+        best = idx[at]
+        held = self.templates[best]
+        same = (sims[np.arange(len(lists)), at] >= self.sim_th - 1e-12) & ((held == lists) | (held == _WILD)).all(axis=1)
+        return best[: len(lists) if same.all() else same.argmin()].tolist()
+
     def drop(self, c: int) -> None:
         """Forget a cluster; its place is used again."""
         self.active[c] = False
@@ -130,5 +175,5 @@ def cluster_token_lists(token_lists, sim_th=0.4, similarity="positional"):
     if not token_lists:
         return [], []
     c = Clusterer(len(token_lists[0]), sim_th, similarity)
-    assigned = [c.add(x) for x in c.encode(token_lists)]
+    assigned = c.add_all(c.encode(token_lists))
     return assigned, [c.template(i) for i in range(c.n)]

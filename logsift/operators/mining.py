@@ -61,7 +61,10 @@ def token_lists(lines: DataFrame, config: MiningConfig, raw_col: str = "raw") ->
     """
     if "_sig" not in lines.columns:
         lines = with_signatures(lines, config, raw_col)
-    counts = lines.groupBy(F.col("_sig").alias("signature")).agg(F.count(F.lit(1)).alias("count"))
+    return with_tokens(lines.groupBy(F.col("_sig").alias("signature")).agg(F.count(F.lit(1)).alias("count")))
+
+
+def with_tokens(counts: DataFrame) -> DataFrame:
     tokens = F.when(F.col("signature") == "", F.array().cast("array<string>")).otherwise(
         F.split(F.col("signature"), " "))
     return counts.select("signature", tokens.alias("tokens"), "count")
@@ -74,10 +77,11 @@ def assign_blocks(lists: DataFrame, config: MiningConfig) -> DataFrame:
         _lead_expr(F.col("tokens"), config.lead_tokens).alias("raw_lead"))
     lead_stats = (keyed.groupBy("token_count", F.col("raw_lead").alias("lead"))
                   .agg(F.sum("count").alias("lines")))
-    leads = capped_leads(lead_stats, config.max_children).select(
+    # At most ``max_children`` leads of a token count keep their name, so the lists need no shuffle to find theirs.
+    leads = capped_leads(lead_stats, config.max_children).where("kept_lead = lead").select(
         "token_count", F.col("lead").alias("raw_lead"), "kept_lead")
-    return (keyed.join(leads, ["token_count", "raw_lead"])
-            .select("signature", "count", "token_count", F.col("kept_lead").alias("lead"),
+    return (keyed.join(F.broadcast(leads), ["token_count", "raw_lead"], "left")
+            .select("signature", "count", "token_count", F.coalesce("kept_lead", F.lit(WILDCARD)).alias("lead"),
                     F.pmod(F.xxhash64("signature"), F.lit(config.groups)).alias("salt")))
 
 
@@ -107,7 +111,7 @@ def _local_clusters(config: MiningConfig):
                     if group:
                         done.append(templates())
                     group, clusterer = here, Clusterer(len(lists[a]), config.sim_th, config.similarity)
-                clusters += [clusterer.add(ids) for ids in clusterer.encode(lists[a:b])]
+                clusters += clusterer.add_all(clusterer.encode(lists[a:b]))
             yield pd.concat([pdf.assign(cluster=clusters, template=None), *done])
         if group:
             yield templates()
@@ -124,7 +128,7 @@ def mine_signatures(lines: DataFrame, config: MiningConfig = MiningConfig(), raw
     once and a lost executor does not force the Python step to rerun.
     """
     ship_package(lines.sparkSession)
-    lists = stage_table(token_lists(lines, config, raw_col), "token-lists")
+    lists = with_tokens(stage_table(token_lists(lines, config, raw_col).drop("tokens"), "token-lists", "zstd"))
     specials = (lists.where(F.coalesce(F.size("tokens"), F.lit(-1)) <= 0)
                 .select("signature", F.col("signature").alias("template"), "count",
                         F.lit(0).alias("token_count"), F.lit(None).cast("string").alias("lead")))
@@ -135,7 +139,7 @@ def mine_signatures(lines: DataFrame, config: MiningConfig = MiningConfig(), raw
     local = stage_table(assign_blocks(lists, config).select(*_GROUP, "signature", "count")
                         .repartition(parallel, *_GROUP)
                         .sortWithinPartitions(*_GROUP, F.desc("count"), "signature")
-                        .mapInPandas(_local_clusters(config), _LOCAL_SCHEMA), "local-clusters")
+                        .mapInPandas(_local_clusters(config), _LOCAL_SCHEMA), "local-clusters", "zstd")
     assigned = local.where(F.col("template").isNull()).drop("template")
     sizes = assigned.groupBy(*_GROUP, "cluster").agg(F.sum("count").alias("lines"))
     found = local.where(F.col("template").isNotNull()).select(*_GROUP, "cluster", "template").join(
@@ -167,7 +171,7 @@ def mine_and_tag(lines: DataFrame, config: MiningConfig = MiningConfig(), raw_co
     """
     # Masking is the costliest per-line step; lines are masked once and stored
     # with their signature, then both mining and tagging read that table.
-    staged = stage_table(with_signatures(lines, config, raw_col), "signed-lines")
+    staged = stage_table(with_signatures(lines, config, raw_col), "signed-lines", "zstd")
     assignments = mine_signatures(staged, config, raw_col)
     tagged = tag_lines(staged, assignments, config, raw_col)
     summary = assignments.groupBy("template").agg(F.sum("count").cast("long").alias("count"))

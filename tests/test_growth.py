@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from logsift.functions.drain import Clusterer
 from logsift.functions.fields import with_log_fields
-from logsift.operators import landing, parameters
+from logsift.operators import landing, mining, parameters
 
 # Made up for the test.
 LINE = '{"ts": "2025-06-02T00:00:01Z", "service": "orders", "lvl": "INFO", "event": "made_up_%d"}'
@@ -45,3 +46,24 @@ def test_daily_counts_are_hashed_not_sorted(spark):
     rows = spark.createDataFrame([(LINE % 1,)], "raw string")
     counts = parameters.daily_counts(parameters.signature_rows(rows))
     assert "SortAggregate" not in counts._jdf.queryExecution().sparkPlan().toString()
+
+
+def test_lists_of_a_settled_template_are_compared_together(monkeypatch):
+    single = []
+    add = Clusterer.add
+    monkeypatch.setattr(Clusterer, "add", lambda self, x: single.append(1) or add(self, x))
+    for similarity in ("positional", "jaccard"):
+        clusterer = Clusterer(4, similarity=similarity)
+        lists = [["job", f"w{i}", "is", "done"] for i in range(2000)] + [["quite", "another", "made-up", "line"]]
+        assert clusterer.add_all(clusterer.encode(lists)) == [0] * 2000 + [1]
+        assert [clusterer.template(i) for i in range(2)] == ["job <*> is done", "quite another made-up line"]
+    assert len(single) < 100
+
+
+def test_mining_stores_the_text_of_a_list_once(spark, monkeypatch):
+    stored = []
+    stage = mining.stage_table
+    monkeypatch.setattr(mining, "stage_table", lambda df, *args: stored.append(df.columns) or stage(df, *args))
+    lines = spark.createDataFrame([("made up line",), ("",), (None,)], "raw string")
+    assert {r["template"] for r in mining.mine_signatures(lines).collect()} == {"made up line", "", None}
+    assert stored[0] == ["signature", "count"]
