@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 from logsift.config import MiningConfig
 from logsift.operators import mining
 from logsift.operators.merging import BLOCK, merge_templates
-from logsift.session import ensure_checkpoint_dir
+from logsift.session import adaptive_execution, ensure_checkpoint_dir
 from logsift.streaming import bucket_table
 
 CATALOG_SCHEMA = T.StructType([
@@ -106,11 +106,12 @@ def update_batch(batch: DataFrame, batch_id: int, root: str, config: MiningConfi
         return
     ensure_checkpoint_dir(spark)
     bucket = bucket_table.bucket_of(*BLOCK)
-    fresh = new_templates(batch.select("raw"), read_catalog(spark, root, batch_id), config).checkpoint()
-    saved = bucket_table.read_table(spark, root, CATALOG_SCHEMA, batch_id, fresh.withColumn("bucket", bucket))
-    updated, id_map = update_catalog(saved, fresh, config)
-    id_map.write.mode("overwrite").parquet(f"{bucket_table.version_path(root, batch_id)}/id_map")
-    bucket_table.write_version(updated.withColumn("bucket", bucket), root, batch_id)
+    with adaptive_execution(spark):
+        fresh = new_templates(batch.select("raw"), read_catalog(spark, root, batch_id), config).checkpoint()
+        saved = bucket_table.read_table(spark, root, CATALOG_SCHEMA, batch_id, fresh.withColumn("bucket", bucket))
+        updated, id_map = update_catalog(saved, fresh, config)
+        id_map.write.mode("overwrite").parquet(f"{bucket_table.version_path(root, batch_id)}/id_map")
+        bucket_table.write_version(updated.withColumn("bucket", bucket), root, batch_id)
 
 
 def start_catalog_updates(lines: DataFrame, root: str, checkpoint: str, available_now: bool = False,

@@ -1,57 +1,65 @@
 """Signature counts kept current as new lines land.
 
-The stream is aggregated by Structured Streaming itself (``groupBy`` on the
-signature with a checkpointed state store), so each landed row is counted once
-across micro-batches, stops and restarts.  In update mode each micro-batch
-emits the signatures whose totals changed, with their absolute totals; the
-sink upserts them into a table that rewrites only the buckets of these signatures
-(see ``bucket_table``).  A replayed batch recomputes the same version from the same
-inputs, so the table is exactly-once as well.
+Each micro-batch is reduced to one row for each signature and added to a table that
+rewrites only the buckets of these signatures (see ``bucket_table``).  The table itself
+is the running state: no signature is held in memory between batches.  A batch that
+runs again finds its version complete, or builds it anew on the version before, so
+each landed row is counted once across micro-batches, stops and restarts.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from logsift.config import MiningConfig
 from logsift.functions.masking import mask_column, signature_of
+from logsift.session import adaptive_execution
 from logsift.streaming import bucket_table
 
 COUNTS_SCHEMA = T.StructType([T.StructField("template", T.StringType()), T.StructField("count", T.LongType()),
                               T.StructField("last_arrival", T.TimestampType())])
 
 
-def running_signature_counts(stream: DataFrame, config: MiningConfig = MiningConfig()) -> DataFrame:
-    """Streaming (template, count, last_arrival) over a stream with raw and arrival_ts."""
+def running_signature_counts(lines: DataFrame, config: MiningConfig = MiningConfig()) -> DataFrame:
+    """(template, count, last_arrival) of lines with raw and arrival_ts."""
     masked = mask_column(F.col("raw"), config.mask_rules)
     sig = signature_of(masked, config.extra_delimiters)
-    return (stream.select(sig.alias("template"), "arrival_ts")
+    return (lines.select(sig.alias("template"), "arrival_ts")
             .groupBy("template")
             .agg(F.count(F.lit(1)).alias("count"), F.max("arrival_ts").alias("last_arrival")))
 
 
-def upsert_batch(changed: DataFrame, batch_id: int, table_root: str) -> None:
-    """Write version ``batch_id``: the buckets of the changed rows, with these rows replaced."""
+def _write_batch(changed: DataFrame, batch_id: int, table_root: str, count: Column, last_arrival: Column) -> None:
+    """Write version ``batch_id``: the buckets of the changed rows, old and new rows of a signature made one."""
     spark = changed.sparkSession
-    # Also written when the version is complete: a replayed batch must be consumed so that its state is committed.
-    changes = f"{bucket_table.version_path(table_root, batch_id)}/changes"
-    changed.withColumn("bucket", bucket_table.bucket_of("template")).write.mode("overwrite").parquet(changes)
     if bucket_table.is_complete(spark, table_root, batch_id):
         return
-    rows = spark.read.parquet(changes)
-    before = bucket_table.read_table(spark, table_root, COUNTS_SCHEMA, batch_id, rows)
-    keep = before.join(rows.select("template"), before["template"].eqNullSafe(rows["template"]), "left_anti")
-    bucket_table.write_version(keep.withColumn("bucket", bucket_table.bucket_of("template")).unionByName(rows),
-                               table_root, batch_id)
+    changes = f"{bucket_table.version_path(table_root, batch_id)}/changes"
+    with adaptive_execution(spark):
+        changed.withColumn("bucket", bucket_table.bucket_of("template")).write.mode("overwrite").parquet(changes)
+        new = spark.read.parquet(changes)
+        before = bucket_table.read_table(spark, table_root, COUNTS_SCHEMA, batch_id, new)
+        rows = before.withColumn("new", F.lit(False)).unionByName(new.drop("bucket").withColumn("new", F.lit(True)))
+        merged = rows.groupBy("template").agg(count.alias("count"), last_arrival.alias("last_arrival"))
+        bucket_table.write_version(merged.withColumn("bucket", bucket_table.bucket_of("template")), table_root, batch_id)
+
+
+def add_batch(batch: DataFrame, batch_id: int, table_root: str, config: MiningConfig = MiningConfig()) -> None:
+    """Add the lines of one micro-batch to the counts."""
+    _write_batch(running_signature_counts(batch, config), batch_id, table_root, F.sum("count"), F.max("last_arrival"))
+
+
+def upsert_batch(changed: DataFrame, batch_id: int, table_root: str) -> None:
+    """Replace the totals of the given signatures, as after a recount."""
+    _write_batch(changed, batch_id, table_root, F.max_by("count", "new"), F.max_by("last_arrival", "new"))
 
 
 def start_incremental_counts(stream: DataFrame, table_root: str, checkpoint: str, available_now: bool = False,
                              trigger: str = "300 seconds", config: MiningConfig = MiningConfig()):
-    query = (running_signature_counts(stream, config).writeStream
-             .outputMode("update")
-             .foreachBatch(lambda df, bid: upsert_batch(df, bid, table_root))
+    query = (stream.writeStream
+             .foreachBatch(lambda df, bid: add_batch(df, bid, table_root, config))
              .option("checkpointLocation", checkpoint))
     query = query.trigger(availableNow=True) if available_now else query.trigger(processingTime=trigger)
     return query.start()

@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 
 from logsift.config import MiningConfig
 from logsift.operators import parameters
+from logsift.session import adaptive_execution
 from logsift.streaming import bucket_table
 
 DAYS_SCHEMA = T.StructType([
@@ -29,13 +30,14 @@ def add_batch(batch: DataFrame, batch_id: int, root: str, config: MiningConfig =
     if bucket_table.is_complete(spark, root, batch_id):
         return
     changes = f"{bucket_table.version_path(root, batch_id)}/changes"
-    parameters.daily_counts(parameters.signature_rows(batch, config)).withColumn(
-        "bucket", bucket_table.bucket_of("date")).write.mode("overwrite").parquet(changes)
-    new = spark.read.parquet(changes)
-    days = bucket_table.read_table(spark, root, DAYS_SCHEMA, batch_id, new).unionByName(new.drop("bucket"))
-    added = days.groupBy("template_id", "template_text", "service", "date").agg(
-        F.sum("cnt_24h").alias("cnt_24h"), F.min("day_first").alias("day_first"), F.max("last_seen").alias("last_seen"))
-    bucket_table.write_version(added.withColumn("bucket", bucket_table.bucket_of("date")), root, batch_id)
+    with adaptive_execution(spark):
+        parameters.daily_counts(parameters.signature_rows(batch, config)).withColumn(
+            "bucket", bucket_table.bucket_of("date")).write.mode("overwrite").parquet(changes)
+        new = spark.read.parquet(changes)
+        days = bucket_table.read_table(spark, root, DAYS_SCHEMA, batch_id, new).unionByName(new.drop("bucket"))
+        added = days.groupBy("template_id", "template_text", "service", "date").agg(
+            F.sum("cnt_24h").alias("cnt_24h"), F.min("day_first").alias("day_first"), F.max("last_seen").alias("last_seen"))
+        bucket_table.write_version(added.withColumn("bucket", bucket_table.bucket_of("date")), root, batch_id)
 
 
 def start_daily_stats(lines: DataFrame, root: str, checkpoint: str, available_now: bool = False,

@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import collections
+import glob
+import os
+
 from pyspark.sql import functions as F
 
 from logsift.functions.drain import Clusterer
 from logsift.functions.fields import with_log_fields
 from logsift.operators import landing, mining, parameters
+from logsift.streaming import catalog, counts, daily_stats
 
 # Made up for the test.
 LINE = '{"ts": "2025-06-02T00:00:01Z", "service": "orders", "lvl": "INFO", "event": "made_up_%d"}'
@@ -48,6 +53,33 @@ def test_daily_counts_are_hashed_not_sorted(spark):
     assert "SortAggregate" not in counts._jdf.queryExecution().sparkPlan().toString()
 
 
+def _files_per_bucket(spark, folder, start) -> list[int]:
+    """Runs a stream of made-up lines, and counts the files of each bucket that it wrote."""
+    source, table = str(folder / "source"), str(folder / "table")
+    text = F.concat(F.lit('{"ts": "2025-06-'), F.lpad((F.col("id") % 28 + 1).cast("string"), 2, "0"),
+                    F.lit('T00:00:01Z", "event": "made'), F.repeat(F.lit(" up"), (F.col("id") % 40).cast("int")),
+                    F.lit(" w"), F.col("id"), F.lit('"}'))
+    spark.range(600).select(text.alias("raw"), F.timestamp_seconds("id").alias("arrival_ts")).write.parquet(source)
+    stream = spark.readStream.schema("raw string, arrival_ts timestamp").parquet(source)
+    start(stream, table, str(folder / "checkpoint"), available_now=True).awaitTermination()
+    files = glob.glob(f"{table}/v=*/table/bucket=*/*.parquet")
+    return list(collections.Counter(map(os.path.dirname, files)).values())
+
+
+def test_a_stream_writes_each_bucket_of_its_table_once(spark, tmp_path):
+    for name, start in (("counts", counts.start_incremental_counts), ("days", daily_stats.start_daily_stats),
+                        ("catalog", catalog.start_catalog_updates)):
+        (tmp_path / name).mkdir()
+        files = _files_per_bucket(spark, tmp_path / name, start)
+        assert len(files) > 10 and set(files) == {1}, name
+
+
+def test_running_counts_hold_no_state_between_batches(spark, tmp_path):
+    _files_per_bucket(spark, tmp_path, counts.start_incremental_counts)
+    assert not (tmp_path / "checkpoint" / "state").exists()
+    assert counts.read_counts(spark, str(tmp_path / "table")).agg(F.sum("count")).first()[0] == 600
+
+
 def test_lists_of_a_settled_template_are_compared_together(monkeypatch):
     single = []
     add = Clusterer.add
