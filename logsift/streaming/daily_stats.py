@@ -1,7 +1,7 @@
 """Daily template statistics kept current as lines land.
 
-Each micro-batch is reduced to one row for each template, service and day of the
-lines' own time, and added to a table bucketed by day.  A line may arrive any time
+Each micro-batch is added to a table with one row for each template, service and day of
+the lines' own time, bucketed by day.  A line may arrive any time
 later: only the day it belongs to is written again, and no line is stored twice.
 Seven-day counts and rarity are worked out from the days when they are read.
 """
@@ -18,8 +18,7 @@ from logsift.session import adaptive_execution
 from logsift.streaming import bucket_table
 
 DAYS_SCHEMA = T.StructType([
-    T.StructField("template_id", T.StringType()), T.StructField("template_text", T.StringType()),
-    T.StructField("service", T.StringType()), T.StructField("date", T.DateType()),
+    T.StructField("template_text", T.StringType()), T.StructField("service", T.StringType()), T.StructField("date", T.DateType()),
     T.StructField("cnt_24h", T.LongType()), T.StructField("day_first", T.TimestampType()),
     T.StructField("last_seen", T.TimestampType())])
 
@@ -31,13 +30,12 @@ def add_batch(batch: DataFrame, batch_id: int, root: str, config: MiningConfig =
         return
     changes = f"{bucket_table.version_path(root, batch_id)}/changes"
     with adaptive_execution(spark):
-        parameters.daily_counts(parameters.signature_rows(batch, config)).withColumn(
+        # Stored as they come: most are only added up once, together with the days already in the table.
+        parameters.days_of_lines(parameters.signature_rows(batch, config)).withColumn(
             "bucket", bucket_table.bucket_of("date")).write.mode("overwrite").parquet(changes)
         new = spark.read.parquet(changes)
         days = bucket_table.read_table(spark, root, DAYS_SCHEMA, batch_id, new).unionByName(new.drop("bucket"))
-        added = days.groupBy("template_id", "template_text", "service", "date").agg(
-            F.sum("cnt_24h").alias("cnt_24h"), F.min("day_first").alias("day_first"), F.max("last_seen").alias("last_seen"))
-        bucket_table.write_version(added.withColumn("bucket", bucket_table.bucket_of("date")), root, batch_id)
+        bucket_table.write_version(parameters.add_up_days(days).withColumn("bucket", bucket_table.bucket_of("date")), root, batch_id)
 
 
 def start_daily_stats(lines: DataFrame, root: str, checkpoint: str, available_now: bool = False,

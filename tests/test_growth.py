@@ -53,6 +53,13 @@ def test_daily_counts_are_hashed_not_sorted(spark):
     assert "SortAggregate" not in counts._jdf.queryExecution().sparkPlan().toString()
 
 
+def test_templates_are_not_shuffled_to_meet_the_totals_of_their_service(spark):
+    rows = spark.createDataFrame([(LINE % 1,), (LINE.replace("made", "also_made") % 1,)], "raw string")
+    stats = parameters.template_stats(parameters.signature_rows(rows))
+    assert "SortMergeJoin" not in stats._jdf.queryExecution().sparkPlan().toString()
+    assert [r["rarity"] for r in stats.collect()] == [0.5, 0.5]
+
+
 def _files_per_bucket(spark, folder, start) -> list[int]:
     """Runs a stream of made-up lines, and counts the files of each bucket that it wrote."""
     source, table = str(folder / "source"), str(folder / "table")
