@@ -28,6 +28,9 @@ class MaskRule:
     py_pattern: str
     # A literal every match contains; lines without it skip the rule's regex.
     required: str | None = None
+    # A pattern found in every line that the rule changes, for rules that change few lines:
+    # one look for it spares the others all these rules.
+    clue: str | None = None
 
 
 def _bounded(core: str, start: str) -> str:
@@ -63,11 +66,16 @@ _NUM = "[-+]?[0-9]+"
 _CMD_JAVA = '(?<=executed cmd )".+?"'
 _CMD_PY = '(?<=executed cmd )"[^\n\r\u0085\u2028\u2029]+?"'
 
+# What a line with an ID or SEQ holds: three colons between hex digits, two runs of six (or one
+# of 18), or twelve uppercase digits in fours.  It starts with the digit, which finds places faster than a look ahead.
+_LONG_HEX = (f"[0-9a-fA-F](?<!{ALNUM_CLASS}[0-9a-fA-F])(?:[0-9a-f]++:[0-9a-f]++:[0-9a-f]++:"
+             "|[0-9a-f]{5,}+(?: [0-9a-f]{6}|(?<=[0-9a-f]{18}))|[0-9A-F]{3} ?[0-9A-F]{4} ?[0-9A-F]{4})")
+
 DEFAULT_MASK_RULES: tuple[MaskRule, ...] = (
-    MaskRule("ID", *[_bounded(_ID, "[0-9a-f]{2}")] * 2),
+    MaskRule("ID", *[_bounded(_ID, "[0-9a-f]{2}")] * 2, clue=_LONG_HEX),
     MaskRule("IP", *[_bounded(_IP, "[0-9]")] * 2),
-    MaskRule("SEQ", *[_bounded(_SEQ_LOWER, "[0-9a-f]{6}")] * 2),
-    MaskRule("SEQ", *[_bounded(_SEQ_UPPER, "[0-9A-F]{4}")] * 2),
+    MaskRule("SEQ", *[_bounded(_SEQ_LOWER, "[0-9a-f]{6}")] * 2, clue=_LONG_HEX),
+    MaskRule("SEQ", *[_bounded(_SEQ_UPPER, "[0-9A-F]{4}")] * 2, clue=_LONG_HEX),
     MaskRule("HEX", *[_bounded(_HEX, "0x")] * 2, "0x"),
     MaskRule("NUM", *[_bounded(_NUM, "[-+0-9]")] * 2),
     MaskRule("CMD", _CMD_JAVA, _CMD_PY, "executed cmd "),

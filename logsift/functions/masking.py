@@ -20,8 +20,28 @@ def mask_token(name: str) -> str:
     return f"{MASK_PREFIX}{name}{MASK_SUFFIX}"
 
 
+def _clues(rules: tuple[MaskRule, ...]) -> tuple[int, str | None]:
+    """How many leading rules one look for clues in the raw line decides about, and what to look for.
+
+    A clue in the raw line tells about a later rule only if no rule before it can
+    cut a run of letters and digits in two.
+    """
+    end = max((i + 1 for i, rule in enumerate(rules) if rule.clue), default=0)
+    if not end or any(BEFORE not in rule.pattern for rule in rules[:end]):
+        return 0, None
+    return end, "|".join(dict.fromkeys(rule.clue for rule in rules if rule.clue))
+
+
 def mask_column(raw: Column, rules: tuple[MaskRule, ...] = DEFAULT_MASK_RULES) -> Column:
     """Apply the rules in order, each to the previous rule's output."""
+    end, clue = _clues(rules)
+    if clue:
+        usual = tuple(rule for rule in rules[:end] if not rule.clue)
+        raw = F.when(raw.rlike(clue), _masked_by(raw, rules[:end])).otherwise(_masked_by(raw, usual))
+    return _masked_by(raw, rules[end:])
+
+
+def _masked_by(raw: Column, rules: tuple[MaskRule, ...]) -> Column:
     out = raw
     for rule in rules:
         replaced = F.regexp_replace(out, rule.pattern, mask_token(rule.name).replace("$", "\\$"))
@@ -148,11 +168,14 @@ def with_masks_and_parameters(df, raw_col: str = "raw", rules: tuple[MaskRule, .
     for rule in rules:
         seen[rule.name] = seen.get(rule.name, 0) + 1
         internal.append(f"{rule.name}{seen[rule.name]}" if seen[rule.name] > 1 else rule.name)
-    out = df.withColumn("_t", F.col(raw_col))
+    end, clue = _clues(rules)
+    out = df.withColumn("_t", F.col(raw_col)).withColumn("_clue", F.col(raw_col).rlike(clue) if clue else F.lit(True))
     for k, (rule, name) in enumerate(zip(rules, internal)):
         replaced = F.regexp_replace(F.col("_t"), rule.pattern, mask_token(name).replace("$", "\\$"))
         if rule.required:
             replaced = F.when(F.col("_t").contains(rule.required), replaced).otherwise(F.col("_t"))
+        if rule.clue and k < end:
+            replaced = F.when(F.col("_clue"), replaced).otherwise(F.col("_t"))
         # Matches are collected only where the rule changed the line.
         hits = F.when(F.col("_r") != F.col("_t"), F.regexp_extract_all(F.col("_t"), F.lit(rule.pattern), 0)
                       ).otherwise(F.array().cast("array<string>"))
@@ -186,4 +209,4 @@ def with_masks_and_parameters(df, raw_col: str = "raw", rules: tuple[MaskRule, .
     return (out.withColumn("_params", F.transform(order, value_at))
                .withColumn("_masked", masked)
                .withColumn("_exact", F.coalesce(~risky, F.lit(True)))
-               .drop("_t", "_order", *hits))
+               .drop("_t", "_order", "_clue", *hits))

@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import collections
+import dataclasses
 import glob
 import os
 
 from pyspark.sql import functions as F
 
+from logsift.config import DEFAULT_MASK_RULES
 from logsift.functions.drain import Clusterer
 from logsift.functions.fields import with_log_fields
+from logsift.functions.masking import mask_column
 from logsift.operators import landing, mining, parameters
 from logsift.streaming import catalog, counts, daily_stats
 
@@ -106,3 +109,17 @@ def test_mining_stores_the_text_of_a_list_once(spark, monkeypatch):
     lines = spark.createDataFrame([("made up line",), ("",), (None,)], "raw string")
     assert {r["template"] for r in mining.mine_signatures(lines).collect()} == {"made up line", "", None}
     assert stored[0] == ["signature", "count"]
+
+
+def test_one_look_tells_which_lines_hold_long_hex_values(spark):
+    # Made-up lines, with and without values of the rules that change few lines.
+    pieces = ["ab:cd:ef:01", "12:34:56", "abcdef 012345 abcdef", "abcdef012345abcdef", "abcdef 012345", "0123 4567 89AB CDEF",
+              "0123456789ABCDEF", "0123 4567", "10.0.0.1", "abcdef", "x", "-7", "é", "ab:cd:ef:01:", "abcdef012345 abcdef"]
+    joints = ["", " ", "_", ":", "\n", "z", "<"]
+    lines = spark.createDataFrame([(f"{j}{a}{i}{b}{j}",) for a in pieces for b in pieces for i in joints for j in joints], "raw string")
+    every = tuple(dataclasses.replace(rule, clue=None) for rule in DEFAULT_MASK_RULES)
+    got = lines.select(mask_column(F.col("raw")).alias("got"), mask_column(F.col("raw"), every).alias("want"))
+    assert got.where("NOT got <=> want").count() == 0
+    rare = [rule for rule in DEFAULT_MASK_RULES if rule.clue]
+    usual = spark.createDataFrame([(LINE % 1,)], "raw string").where(F.col("raw").rlike(rare[0].clue))
+    assert len(rare) == 3 and usual.isEmpty()
