@@ -98,14 +98,16 @@ class Clusterer:
         idx = np.flatnonzero(self.active[: self.n])
         if len(idx):
             sims = self._similarities(x[None], idx)[0]
-            ok = sims >= self.sim_th - 1e-12
-            if ok.any():
-                cand = idx[ok]
-                # Highest similarity, then most wildcards, then the oldest cluster.
-                best = int(cand[np.lexsort((self.born[cand], -self.wilds[cand], -sims[ok]))[0]])
-                differs = (self.templates[best] != x) & (self.templates[best] != _WILD)
+            highest = sims.max()
+            if highest >= self.sim_th - 1e-12:
+                cand = idx[sims == highest]
+                if len(cand) > 1:  # most wildcards, then the oldest cluster
+                    cand = cand[np.lexsort((self.born[cand], -self.wilds[cand]))]
+                best = int(cand[0])
+                held = self.templates[best]
+                differs = (held != x) & (held != _WILD)
                 if differs.any():
-                    self._set_template(best, np.where(differs, _WILD, self.templates[best]))
+                    self._set_template(best, np.where(differs, _WILD, held))
                 return best
         if self.free:
             c = self.free.pop()

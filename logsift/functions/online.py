@@ -18,7 +18,8 @@ class OnlineMiner:
 
     def __init__(self, config: MiningConfig):
         self.config = config
-        self.recent: OrderedDict[tuple, None] = OrderedDict()  # all clusters, least recently matched first
+        # The template of every cluster, least recently matched first.
+        self.recent: OrderedDict[tuple, str | None] = OrderedDict()
         self.leads: dict[int, set[str]] = {}
         self.clusterers: dict[tuple, Clusterer] = {}
 
@@ -50,9 +51,11 @@ class OnlineMiner:
 
     def _tag_one(self, block: tuple, ids) -> str:
         clusterer = self.clusterers[block]
+        before = clusterer.changes
         cluster = clusterer.add(ids)
-        template = clusterer.template(cluster)
-        self.recent[block, cluster] = None
+        template = self.recent.get((block, cluster))
+        if template is None or clusterer.changes > before:
+            template = self.recent[block, cluster] = clusterer.template(cluster)
         self.recent.move_to_end((block, cluster))
         if len(self.recent) > self.config.max_clusters:
             (old_block, old), _ = self.recent.popitem(last=False)

@@ -9,10 +9,11 @@ import os
 
 from pyspark.sql import functions as F
 
-from logsift.config import DEFAULT_MASK_RULES
+from logsift.config import DEFAULT_MASK_RULES, MiningConfig
 from logsift.functions.drain import Clusterer
 from logsift.functions.fields import with_log_fields
 from logsift.functions.masking import mask_column
+from logsift.functions.online import OnlineMiner
 from logsift.operators import landing, mining, parameters
 from logsift.streaming import catalog, counts, daily_stats
 
@@ -102,6 +103,16 @@ def test_lists_of_a_settled_template_are_compared_together(monkeypatch):
     assert len(single) < 100
 
 
+def test_an_online_miner_writes_out_a_template_only_when_it_changes(monkeypatch):
+    written = []
+    template = Clusterer.template
+    monkeypatch.setattr(Clusterer, "template", lambda self, c: written.append(c) or template(self, c))
+    miner = OnlineMiner(MiningConfig())
+    assert miner.tag(["made up line a"] + [f"made up line {i}" for i in "bcdefgh"]) == ["made up line a"] + ["made up line <*>"] * 7
+    assert OnlineMiner.load(miner.save()).tag(["made up line z", None, ""]) == ["made up line <*>", None, ""]
+    assert len(written) == 2
+
+
 def test_mining_stores_the_text_of_a_list_once(spark, monkeypatch):
     stored = []
     stage = mining.stage_table
