@@ -31,6 +31,10 @@ class MaskRule:
     # A pattern found in every line that the rule changes, for rules that change few lines:
     # one look for it spares the others all these rules.
     clue: str | None = None
+    # The rule in RE2 syntax, where letters and digits are the only word characters of the text.
+    quick: str | None = None
+    # For rules without ``quick``: an RE2 pattern found in every line that the rule changes.
+    rare: str | None = None
 
 
 def _bounded(core: str, start: str) -> str:
@@ -71,14 +75,18 @@ _CMD_PY = '(?<=executed cmd )"[^\n\r\u0085\u2028\u2029]+?"'
 _LONG_HEX = (f"[0-9a-fA-F](?<!{ALNUM_CLASS}[0-9a-fA-F])(?:[0-9a-f]++:[0-9a-f]++:[0-9a-f]++:"
              "|[0-9a-f]{5,}+(?: [0-9a-f]{6}|(?<=[0-9a-f]{18}))|[0-9A-F]{3} ?[0-9A-F]{4} ?[0-9A-F]{4})")
 
+# The same without looks around, so it finds a few lines more.
+_MAYBE_LONG_HEX = ("[0-9a-f]:[0-9a-f]+:[0-9a-f]+:[0-9a-f]|[0-9a-f]{6} [0-9a-f]{6}|[0-9a-f]{18}"
+                   "|(?:[0-9A-F]{4} ?){3}[0-9A-F]{4}")
+
 DEFAULT_MASK_RULES: tuple[MaskRule, ...] = (
-    MaskRule("ID", *[_bounded(_ID, "[0-9a-f]{2}")] * 2, clue=_LONG_HEX),
-    MaskRule("IP", *[_bounded(_IP, "[0-9]")] * 2),
-    MaskRule("SEQ", *[_bounded(_SEQ_LOWER, "[0-9a-f]{6}")] * 2, clue=_LONG_HEX),
-    MaskRule("SEQ", *[_bounded(_SEQ_UPPER, "[0-9A-F]{4}")] * 2, clue=_LONG_HEX),
-    MaskRule("HEX", *[_bounded(_HEX, "0x")] * 2, "0x"),
-    MaskRule("NUM", *[_bounded(_NUM, "[-+0-9]")] * 2),
-    MaskRule("CMD", _CMD_JAVA, _CMD_PY, "executed cmd "),
+    MaskRule("ID", *[_bounded(_ID, "[0-9a-f]{2}")] * 2, clue=_LONG_HEX, rare=_MAYBE_LONG_HEX),
+    MaskRule("IP", *[_bounded(_IP, "[0-9]")] * 2, quick=rf"\b{_IP}\b"),
+    MaskRule("SEQ", *[_bounded(_SEQ_LOWER, "[0-9a-f]{6}")] * 2, clue=_LONG_HEX, rare=_MAYBE_LONG_HEX),
+    MaskRule("SEQ", *[_bounded(_SEQ_UPPER, "[0-9A-F]{4}")] * 2, clue=_LONG_HEX, rare=_MAYBE_LONG_HEX),
+    MaskRule("HEX", *[_bounded(_HEX, "0x")] * 2, "0x", quick=rf"\b{_HEX}\b"),
+    MaskRule("NUM", *[_bounded(_NUM, "[-+0-9]")] * 2, quick=r"(?:\B[-+])?\b[0-9]+\b"),
+    MaskRule("CMD", _CMD_JAVA, _CMD_PY, "executed cmd ", rare="executed cmd "),
 )
 
 MASK_PREFIX = "<:"

@@ -1,7 +1,8 @@
 """Masking and tokenising of log lines as column expressions.
 
 Masking is a chain of ``regexp_replace`` calls, one per rule, so it runs inside
-whole-stage code generation.  Tokens are the masked text cut at runs of Unicode
+whole-stage code generation.  Signatures of most lines need only the simple rules,
+which Arrow applies to many lines at once in a fraction of the time.  Tokens are the masked text cut at runs of Unicode
 white space and the extra delimiters; the signature is the tokens joined by
 single spaces, which is also the template text of a line before clustering.
 """
@@ -10,6 +11,8 @@ from __future__ import annotations
 
 import re
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -75,6 +78,53 @@ def signature_of(masked: Column, extra_delimiters: tuple[str, ...] = ("_",)) ->
     return F.trim(F.regexp_replace(masked, f"{_delimiter_class(extra_delimiters)}+", " "))
 
 
+# White space other than a single blank, in RE2 syntax.
+_OTHER_SPACE = r"\t-\r\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}"
+_RE2_SPACES = f"[ {_OTHER_SPACE}]{{2,}}|[{_OTHER_SPACE}]"
+_JOINT = "\x1f"  # stands for "_", which RE2 takes for a letter
+_LONG_LINE = 10_000  # bytes; longer lines stay out of the Arrow batches, whose size then is bounded
+
+
+def quick_rules(rules: tuple[MaskRule, ...]) -> tuple[str | None, list[tuple[str, str]]]:
+    """What to look for in lines that need all rules, and (pattern, mask) of those that do for the others.
+
+    Both are in RE2 syntax.  The first is null where no look can tell.
+    """
+    if not all(rule.quick or rule.rare for rule in rules):
+        return None, []
+    others = "|".join(dict.fromkeys([_JOINT, *(rule.rare for rule in rules if not rule.quick)]))
+    return others, [(rule.quick, mask_token(rule.name)) for rule in rules if rule.quick]
+
+
+def line_signature(raw: Column, rules: tuple[MaskRule, ...] = DEFAULT_MASK_RULES,
+                   extra_delimiters: tuple[str, ...] = ("_",)) -> Column:
+    """The signature of a raw line, as ``signature_of`` gives it for the masked line.
+
+    Lines that only rules with a ``quick`` form can change are masked in Arrow batches.
+    The helper gives null for all others, and these go through the whole chain.
+    """
+    others, steps = quick_rules(rules)
+    if not others:
+        return signature_of(mask_column(raw, rules), extra_delimiters)
+
+    @F.arrow_udf("string")
+    def quick(lines: pa.Array) -> pa.Array:
+        text = pc.if_else(pc.match_substring_regex(lines, others), None, lines)
+        text = pc.replace_substring(text, "_", _JOINT)
+        for pattern, mask in steps:
+            text = pc.replace_substring_regex(text, pattern, mask)
+        text = pc.replace_substring(text, _JOINT, "_")
+        for delimiter in extra_delimiters:
+            text = pc.replace_substring(text, delimiter, " ")
+        return pc.utf8_trim(pc.replace_substring_regex(text, _RE2_SPACES, " "), " ")
+
+    usual = F.is_valid_utf8(raw) & (F.octet_length(raw) <= _LONG_LINE)
+    found = quick(F.when(usual, raw))
+    rest = signature_of(mask_column(F.when(found.isNull(), raw), rules), extra_delimiters)
+    # One of the two is null.  Spark evaluates both sides here, each step once; those of a condition it would repeat.
+    return F.greatest(found, rest)
+
+
 def with_mask_columns(df, raw_col: str = "raw", rules: tuple[MaskRule, ...] = DEFAULT_MASK_RULES,
                       extra_delimiters: tuple[str, ...] = ("_",)):
     """Add ``masked``, ``tokens`` and ``signature`` computed from ``raw_col``."""

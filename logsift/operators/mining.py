@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from logsift.config import WILDCARD, MiningConfig
 from logsift.functions.drain import Clusterer
-from logsift.functions.masking import mask_column, signature_of
+from logsift.functions.masking import line_signature
 from logsift.functions.online import OnlineMiner
 from logsift.operators.merging import BLOCK, merge_templates
 from logsift.operators.signatures import capped_leads
@@ -48,8 +48,7 @@ def _lead_expr(tokens, n_lead: int):
 
 def with_signatures(lines: DataFrame, config: MiningConfig, raw_col: str = "raw") -> DataFrame:
     """Add ``_sig``: the line's tokens joined by single spaces ('' for blank, null for null)."""
-    masked = mask_column(F.col(raw_col), config.mask_rules)
-    return lines.withColumn("_sig", signature_of(masked, config.extra_delimiters))
+    return lines.withColumn("_sig", line_signature(F.col(raw_col), config.mask_rules, config.extra_delimiters))
 
 
 def token_lists(lines: DataFrame, config: MiningConfig, raw_col: str = "raw") -> DataFrame:
@@ -183,8 +182,7 @@ def mine_and_tag(lines: DataFrame, config: MiningConfig = MiningConfig(), raw_co
 
 def with_shards(lines: DataFrame, config: MiningConfig, shards: int) -> DataFrame:
     """The lines with their signature and the shard of their landed object."""
-    masked = mask_column(F.col("raw"), config.mask_rules)
-    signature = signature_of(masked, config.extra_delimiters)
+    signature = line_signature(F.col("raw"), config.mask_rules, config.extra_delimiters)
     return lines.select(F.pmod(F.xxhash64("object_key"), F.lit(shards)).alias("shard"), "object_key", "line_no", "raw",
                         signature.alias("signature"))
 

@@ -18,14 +18,13 @@ from pyspark.sql import functions as F
 
 from logsift.config import MASK_NAMES, WILDCARD, MiningConfig
 from logsift.functions.fields import utc_date, with_log_fields
-from logsift.functions.masking import (count_occurrences, mask_column, mask_token, signature_column,
-                                       signature_of, token_pattern, tokens_column)
+from logsift.functions.masking import (count_occurrences, line_signature, mask_column, mask_token, signature_column,
+                                       token_pattern, tokens_column)
 from logsift.session import materialize
 
 
 def with_signature(logs: DataFrame, config: MiningConfig = MiningConfig()) -> DataFrame:
-    masked = mask_column(F.col("raw"), config.mask_rules)
-    return logs.withColumn("signature", signature_of(masked, config.extra_delimiters))
+    return logs.withColumn("signature", line_signature(F.col("raw"), config.mask_rules, config.extra_delimiters))
 
 
 def mask_log_lines(logs: DataFrame, config: MiningConfig = MiningConfig()) -> DataFrame:
@@ -171,8 +170,7 @@ def has_tokens(raw: Column, extra_delimiters: tuple[str, ...] = ("_",)) -> Colum
 
 def block_summary(logs: DataFrame, config: MiningConfig = MiningConfig()) -> DataFrame:
     """Lines and distinct token lists per mining block (token count, lead)."""
-    masked = mask_column(F.col("raw"), config.mask_rules)
-    sig = signature_of(masked, config.extra_delimiters)
+    sig = line_signature(F.col("raw"), config.mask_rules, config.extra_delimiters)
     per_list = (logs.where(has_tokens(F.col("raw"), config.extra_delimiters))
                 .select(sig.alias("signature"))
                 .groupBy("signature").agg(F.count(F.lit(1)).alias("lines")))

@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from logsift.config import DEFAULT_MASK_RULES, MiningConfig
 from logsift.functions.drain import Clusterer
 from logsift.functions.fields import with_log_fields
-from logsift.functions.masking import mask_column
+from logsift.functions.masking import line_signature, mask_column, signature_of
 from logsift.functions.online import OnlineMiner
-from logsift.operators import landing, mining, parameters
+from logsift.operators import landing, mining, parameters, signatures
 from logsift.streaming import catalog, counts, daily_stats
 
 # Made up for the test.
@@ -34,6 +34,16 @@ def test_a_filter_on_a_field_does_not_parse_the_line_again(spark):
     assert _plan(parameters.daily_counts(parameters.signature_rows(logs))).count("parseJson") < 8
 
 
+def test_signatures_from_arrow_batches_are_those_of_the_whole_chain(spark):
+    # Made up for the test: signs, joints, addresses, white space of all kinds, and lines that need every rule.
+    lines = ["a--5 -5 5-5", "_5_x_-5", "1.2.3.4.5.6.7.8 1.2.3.4a", " \u3000x\t\ty\u00a0", "", "\x1fa_5", "a0x1f _0xFF_ 0x1g", "\u0663 5\u00e9",
+             "12:34:56:78 7", "abcdef abcdef abcdef 5", "1234567890123456", 'executed cmd "a_5" 6', "x" * 20_000 + " 5", None]
+    logs = spark.createDataFrame([(line,) for line in lines], "raw string")
+    found = logs.select(line_signature(F.col("raw")).alias("s"), signature_of(mask_column(F.col("raw"))).alias("whole"))
+    assert all(r["s"] == r["whole"] for r in found.collect())
+    assert "ArrowEvalPython" in _plan(signatures.with_signature(logs))
+
+
 def test_stored_parameter_values_do_not_repeat_the_signature(spark, monkeypatch):
     stored = []
     stage = parameters.stage_table
