@@ -62,11 +62,11 @@ def test_values_of_a_template_with_wildcards():
 
 
 def test_values_are_read_off_the_raw_line(spark):
-    # Made up for the test; the last lines hold masks that reach over white space, or text like a mask.
+    # Made up for the test; the last lines hold masks that reach over white space, or text like a wildcard.
     rows = [("<*> took <:NUM:> of <*>", " a-1-10.0.0.1_took 7  of all\t", ["a-1-10.0.0.1", "7", "all"]),
             ("a-<:NUM:> <:IP:>.<:NUM:> <:HEX:>", "a--5 1.2.3.4.5 0xFf", ["-5", "1.2.3.4", "5", "0xFf"]),
             ("id <:SEQ:> <*>", "id abcdef abcdef abcdef x5", ["abcdef abcdef abcdef", "x5"]),
-            ("<*> <:NUM:>", "<:NUM:> 5", ["<:NUM:>", "5"]), ("", " ", []), (None, None, None)]
+            ("<*> <:NUM:>", "<*> 5", ["<*>", "5"]), ("", " ", []), (None, None, None)]
     made = spark.createDataFrame(rows, "template string, raw string, expected array<string>")
     found = made.select("expected", parameters.template_parameters(F.col("template"), F.col("raw")).alias("values"))
     assert [r["values"] for r in found.collect()] == [r[2] for r in rows]
